@@ -7,7 +7,7 @@ Every expression here parses its document exactly once, however Catalyst later i
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +38,14 @@ def _quote_fractions(document: Column, fields: Sequence[str]) -> Column:
     return F.when(document.rlike(_HAS_BARE_FRACTION), rewritten).otherwise(document)
 
 
+def _where(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """The value if it meets the condition, else null, while computing it only once."""
+    return F.transform(F.array(value), lambda computed: F.when(condition(computed), computed))[0]
+
+
 def _only_objects(parsed: Column) -> Column:
     """The parsed array, or null if one of its elements was a JSON null."""
-    checked = F.transform(F.array(parsed), lambda items: F.when(F.forall(items, F.isnotnull), items))
-    return checked[0]
+    return _where(parsed, lambda items: F.forall(items, F.isnotnull))
 
 
 def _parse(document: Column, fields: Sequence[str]) -> Column:
@@ -57,11 +61,23 @@ def records(name: str, fields: Sequence[str] = FIELDS) -> Column:
     return _parse(_quote_fractions(F.col(name), fields), fields)
 
 
+def _as_array(name: str) -> Column:
+    """The document's text, with a lone object put in brackets."""
+    document = F.col(name)
+    return F.when(document.rlike(r"^\s*\{"), F.concat(F.lit("["), document, F.lit("]"))).otherwise(document)
+
+
 def record_maps(name: str, value_type: DataType) -> Column:
     """The document's records as maps of all their fields, or null unless it is sound."""
-    document = F.col(name)
-    as_array = F.when(document.rlike(r"^\s*\{"), F.concat(F.lit("["), document, F.lit("]"))).otherwise(document)
-    return _only_objects(F.from_json(as_array, ArrayType(MapType(StringType(), value_type)), _STRICT_JSON))
+    return _only_objects(F.from_json(_as_array(name), ArrayType(MapType(StringType(), value_type)), _STRICT_JSON))
+
+
+def record_variants(name: str) -> Column:
+    """The document's records as one variant array, or null unless it is sound."""
+    return _where(
+        F.try_parse_json(_as_array(name)),
+        lambda parsed: F.forall(parsed.try_cast("array<struct<any_field: variant>>"), F.isnotnull),
+    )
 
 
 def record_count(name: str) -> Column:

@@ -1,6 +1,9 @@
 """Group counties by the shape of their admission curve, whatever their size."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +40,16 @@ def monthly_profiles(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFram
 def curve_clusters(current: DataFrame, k: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each profiled county's `cluster`, from 0, by k-means.
 
-    K-means can settle on a poor grouping, so it is started several times and the tightest one kept.
+    K-means can settle on a poor grouping, so several starts run side by side and the tightest wins.
     """
     profiles = monthly_profiles(current).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.select("fips_code", "weeks", F.lit(0).alias("cluster"))
-    fits = (KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-2, predictionCol="cluster").fit(profiles) for start in range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-2, predictionCol="cluster").fit(profiles)
+
+    with ThreadPoolExecutor(starts) as pool:
+        fits = pool.map(inheritable_thread_target(current.sparkSession)(fit), range(starts))
+        best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select("fips_code", "weeks", "cluster")

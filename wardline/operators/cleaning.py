@@ -1,6 +1,6 @@
 """Turn raw text into typed columns. Each step is one projection: no row is added, dropped or moved."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,24 +51,28 @@ def conform(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Iterable
     return wanted.withColumns(converted).select(*keep, *schema.names)
 
 
-def screen(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Iterable[str] = ()) -> DataFrame:
+def conform_beside_text(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Iterable[str] = ()) -> DataFrame:
+    """Like `conform`, with each field's unchanged text kept beside it as `raw_<name>`."""
+    copies = raw.selectExpr("*", *(f"{name} AS raw_{name}" for name in schema.names))
+    return conform(copies, schema, [*keep, *(f"raw_{name}" for name in schema.names)])
+
+
+def screen(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
     """Conform `raw` and say in `rejected_for` why a row must not be loaded; null if it may.
 
     The reason is the first field whose text does not convert, or 'all_null'. A rejected row also
     keeps its fields as they came, in the struct `raw`.
     """
-    keep = list(keep)
-    typed = conform(raw.withColumn("raw", F.struct(*schema.names)), schema, [*keep, "raw"])
     failures = " ".join(
-        f"WHEN {field.name} IS NULL AND trim(raw.{field.name}) <> '' THEN '{field.name}'"
+        f"WHEN {field.name} IS NULL AND trim(raw_{field.name}) <> '' THEN '{field.name}'"
         for field in schema
         if field.dataType != StringType()
     )
-    nothing = " AND ".join(f"raw.{name} IS NULL" for name in schema.names)
+    nothing = " AND ".join(f"raw_{name} IS NULL" for name in schema.names)
     reason = F.expr(f"CASE {failures} WHEN {nothing} THEN 'all_null' END")
-    rejected = typed.withColumn("rejected_for", reason)
-    raw_if_rejected = F.when(F.col("rejected_for").isNotNull(), F.col("raw")).alias("raw")
-    return rejected.select(*keep, "rejected_for", *schema.names, raw_if_rejected)
+    as_received = ", ".join(f"raw_{name} AS {name}" for name in schema.names)
+    judged = conform_beside_text(raw, schema, keep).withColumn("rejected_for", reason)
+    return judged.selectExpr(*keep, "rejected_for", *schema.names, f"IF(rejected_for IS NULL, NULL, struct({as_received})) AS raw")
 
 
 def union_layouts(*layouts: DataFrame) -> DataFrame:

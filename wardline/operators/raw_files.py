@@ -102,17 +102,16 @@ def encode_snapshots(raw: DataFrame, records_per_file: int = RECORDS_PER_FILE) -
     so a snapshot may be of any size.
     """
     stamped = raw.withColumn("snapshot_at", F.date_trunc("second", "snapshot_at"))
-    numbered = with_position(stamped, "snapshot_at", "record_id", "position")
-    pages = numbered.groupBy("snapshot_at", F.expr(f"position DIV {records_per_file} + 1 AS page")).agg(
+    paged = with_position(stamped, "snapshot_at", "record_id", "position").withColumn(
+        "page", F.expr(f"position DIV {records_per_file} + 1")
+    )
+    # Shuffle the compact rows and encode afterwards: JSON repeats every field name in every record.
+    encoded = paged.repartition("snapshot_at", "page").withColumn("json", F.to_json(F.struct(*FIELDS)))
+    pages = encoded.groupBy("snapshot_at", "page").agg(
         F.count("*").alias("records"),
         F.min("record_id").alias("first_record_id"),
         F.max("record_id").alias("last_record_id"),
-        F.collect_list(F.struct("record_id", F.struct(*FIELDS).alias("record"))).alias("rows"),
-    )
-    return pages.select(
-        calendar.stamped_name(F.concat(F.lit("feed_"), F.col("page").cast("string")), "snapshot_at").alias("file_name"),
-        "records",
-        "first_record_id",
-        "last_record_id",
-        F.to_json(F.sort_array("rows")["record"]).alias("body"),
+        F.expr("concat('[', listagg(json, ',') WITHIN GROUP (ORDER BY record_id), ']') AS content"),
     )
+    file_name = calendar.stamped_name(F.format_string("feed_%d", "page"), "snapshot_at")
+    return pages.select(file_name.alias("file_name"), "records", "first_record_id", "last_record_id", "content")

@@ -48,10 +48,11 @@ def ingest(responses: DataFrame, raw_folder: str) -> DataFrame:
 
 
 def export_snapshots(raw: DataFrame, folder: str, records_per_file: int = raw_files.RECORDS_PER_FILE) -> DataFrame:
-    """Write snapshot records to `folder` as stamped JSON array files, and return one row per file."""
-    pages = scratch.materialize(raw_files.encode_snapshots(raw, records_per_file), "documents")
-    folders.add_files(pages.withColumnRenamed("body", "content"), folder)
-    return pages
+    """Write snapshot records to `folder` as stamped JSON array files, and list the files.
+
+    The result is a raw folder like any other, so this restores one from a table of its records.
+    """
+    return folders.add_files_with_manifest(raw_files.encode_snapshots(raw, records_per_file), folder)
 
 
 def compact(spark: SparkSession, raw_folder: str, archive_folder: str) -> DataFrame:

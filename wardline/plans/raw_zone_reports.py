@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import layouts, raw_files, responses
 from wardline.plans import ingestion
-from wardline.sources import scratch, tables
+from wardline.sources import folders, scratch, tables
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +23,11 @@ def ingest_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw records back into stamped JSON files in a fresh folder; one row per file."""
-    return ingestion.export_snapshots(tables.raw_admissions(spark, data_dir), scratch.new_folder(spark, "export"))
+    """Turn the raw records back into stamped JSON files in a fresh folder, and read each `body` back."""
+    folder = scratch.new_folder(spark, "export")
+    manifest = ingestion.export_snapshots(tables.raw_admissions(spark, data_dir), folder)
+    bodies = folders.read_folder(spark, folder).selectExpr("file_name", "content AS body")
+    return manifest.join(bodies, "file_name")
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not chosen a value itself.
-_TUNING = {
-    # Raw files are mostly a few kilobytes. At the stock opening cost of 4 MB a task would read only
-    # 32 of them and then write a tiny Parquet file.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # One county or service area can hold a third of a join's rows; splitting it is worth an exchange.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit this data. They apply only where the deployment has not chosen a value."""
+    return {
+        # Raw files are mostly a few kilobytes. At the stock opening cost of 4 MB a task would read
+        # only 32 of them and then write a tiny Parquet file.
+        "spark.sql.files.openCostInBytes": str(256 * 1024),
+        # A stream looks up each new file, by default with one task per file for up to 10,000.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Converting 22 columns can generate a method too long for the JVM to compile; split it then.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # One county or area can hold a third of a join's rows, and splitting it is worth an exchange.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -21,7 +27,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     session's time zone, so that setting is always pinned.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in _TUNING.items():
+    for key, value in _tuning(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

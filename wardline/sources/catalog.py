@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.values import quoted
 from wardline.session import prepare
-from wardline.sources import paths
+from wardline.sources import datasets, paths
 
 
 def _identifier(name: str) -> str:
@@ -76,9 +76,9 @@ def recreate_table(spark: SparkSession, table: str, schema: StructType) -> DataF
     name = _identifier(table)
     blue, green = _folders(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    nothing = spark.createDataFrame([], schema).coalesce(1)
-    for folder in (green, blue):
-        nothing.write.mode("overwrite").parquet(folder)
+    datasets.replace(datasets.empty(spark, schema), blue)
+    if paths.exists(spark, green):
+        datasets.replace(datasets.empty(spark, schema), green)
     return spark.catalog.createTable(name, path=blue, source="parquet", schema=schema)
 
 

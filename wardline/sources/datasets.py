@@ -15,10 +15,15 @@ def _by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty and drops from joins and unions."""
+    return spark.range(0).limit(0).drop("id").to(schema)
+
+
 def read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The dataset's columns in `schema`; no rows if nothing has been written yet."""
     if not paths.exists(spark, folder):
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
     return spark.read.schema(schema).parquet(folder).to(schema)
 
 

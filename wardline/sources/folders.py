@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardline.session import prepare
-from wardline.sources import paths
+from wardline.sources import paths, scratch
 
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,29 +105,34 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = arrow_fs.FileSystem.from_uri(uri)
     for batch in batches:
-        written = 0
         for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content")):
             if not name or "/" in name or name in (".", ".."):
                 raise ValueError(f"{name!r} is not a plain file name")
             target = f"{root}/{name}"
-            if file_system.get_file_info(target).is_file:
-                continue
-            draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(draft, target)
-            written += 1
-        yield pa.record_batch({"written": pa.array([written], pa.int64())})
+            if not file_system.get_file_info(target).is_file:
+                draft = f"{root}/.{uuid.uuid4().hex}.draft"
+                with file_system.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(draft, target)
+        yield batch.drop_columns(["content"])
 
 
-def add_files(files: DataFrame, folder: str) -> int:
-    """Write each (file_name, content) row as a file in `folder`, and count the files written.
+def _writing(files: DataFrame, folder: str) -> DataFrame:
+    """The rows without their content, each of which is written as a file when it is computed."""
+    spark = files.sparkSession
+    paths.make_folder(spark, folder)
+    return files.mapInArrow(partial(_write_files, _arrow_uri(spark, folder)), files.drop("content").schema)
+
+
+def add_files(files: DataFrame, folder: str) -> None:
+    """Write each (file_name, content) row as a file in `folder`.
 
     A file that is already there is never replaced. A new one is written under a hidden name and then
     renamed, so readers never see part of it, and a retried task or a rerun adds no second copy.
     """
-    spark = files.sparkSession
-    paths.make_folder(spark, folder)
-    writer = partial(_write_files, _arrow_uri(spark, folder))
-    counts = files.select("file_name", "content").mapInArrow(writer, "written long")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    _writing(files.select("file_name", "content"), folder).write.format("noop").mode("append").save()
+
+
+def add_files_with_manifest(files: DataFrame, folder: str) -> DataFrame:
+    """Like `add_files`, and return the rows' other columns without computing the files twice."""
+    return scratch.materialize(_writing(files, folder), "manifest")
