@@ -55,7 +55,8 @@ def whole_number(name: str) -> Column:
     digits = "btrim(regexp_replace(CAST({} AS STRING), '[eE].*|[^0-9]', ''), '0')".format
     return F.expr(
         f"""CASE WHEN {text} RLIKE r'{_INTEGER}' THEN CAST({text} AS BIGINT)
-                 WHEN {text} RLIKE r'{_DECIMAL}' THEN IF({digits(text)} = {digits(nearest)}, {nearest}, NULL)
+                 WHEN {text} RLIKE r'{_DECIMAL}' THEN
+                     CASE {digits(text)} WHEN '' THEN 0 WHEN {digits(nearest)} THEN {nearest} END
             END"""
     )
 

@@ -10,10 +10,11 @@ from pathlib import Path
 FOLDER = Path(__file__).with_name("sql")
 
 
-def _expand(sql: str) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: _expand((FOLDER / "shared" / f"{match[1]}.sql").read_text()), sql)
+def expand(sql: str) -> str:
+    """The statement with its shared parts written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: expand((FOLDER / "shared" / f"{match[1]}.sql").read_text()), sql)
 
 
 def load(folder: Path = FOLDER) -> dict[str, str]:
     """The statements in `folder`, ready to run, by the name of the report that each describes."""
-    return {path.stem: _expand(path.read_text()) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: expand(path.read_text()) for path in sorted(folder.glob("*.sql"))}
