@@ -96,6 +96,15 @@ def test_a_refresh_carries_unlisted_fields_through(spark, tmp_path, table):
     }
 
 
+def test_no_job_replaces_a_folder_that_holds_the_raw_files(spark, tmp_path, table):
+    folder = write_files(tmp_path / "zone" / "raw", {"1.json": [{}]})
+    with pytest.raises(ValueError, match="must not contain"):
+        refresh.refresh(spark, folder, str(tmp_path / "zone"), table)
+    with pytest.raises(ValueError, match="must not contain"):
+        ingestion.compact(spark, folder, f"file://{folder}/")
+    assert ingestion.compact(spark, folder, f"{folder}-archive").count() == 1
+
+
 def test_a_given_schema_skips_inference(spark, tmp_path, table, monkeypatch):
     fail_first(monkeypatch, refresh.layouts, "infer_schema")
     folder = write_files(tmp_path / "raw", {"1.json": [{"state": "A", "sites": 2, "dropped": 1}]})

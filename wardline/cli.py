@@ -11,7 +11,7 @@ from wardline.plans import cycle, ingestion, loading
 from wardline.plans.refresh import refresh
 from wardline.plans.reports import REPORTS
 from wardline.session import build_session
-from wardline.sources import catalog, datasets, feed, folders
+from wardline.sources import catalog, feed, folders
 from wardline.streaming import runner
 from wardline.streaming.refresh import append_cleaned_files
 
@@ -99,7 +99,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__)
-    parser.add_argument("--output", help="write the result to this folder as Parquet instead of showing its first rows")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing its first rows")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, *required: str) -> argparse.ArgumentParser:
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(spark, args)
     if result is not None and args.output:
-        datasets.replace(result, args.output)
+        result.write.parquet(args.output)
     elif result is not None:
         result.show(_SHOWN_ROWS, truncate=60)
 

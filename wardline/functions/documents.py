@@ -6,7 +6,6 @@ alone holds no record. Anything else is *corrupt*.
 Every expression here parses its document exactly once, however Catalyst later inlines it.
 """
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -20,21 +19,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Hops from colon to colon, which is several times faster than trying a match at every character.
 _HAS_BARE_FRACTION = r"""^(?:[^:]*:(?: ?"|(?<=\d:)|(?!\s*(?:-?\d+[.eE]|-0))))*+[^:]*:"""
 _BARE_FRACTION = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0"
+_AFTER_FEED_FIELD = "|".join(f'(?<="{name}")' for name in FIELDS)
+_FIELD_WITH_BARE_FRACTION = rf'"(?=\s*:\s*-?\d)(?:{_AFTER_FEED_FIELD})(\s*:\s*)({_BARE_FRACTION})(?=\s*[,}}])'
 
 # Text up to and including the next brace that stands outside every string.
 _UP_TO_NEXT_BRACE = r"""\G(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]"""
 
 
-def _quote_fractions(document: Column, fields: Sequence[str]) -> Column:
-    """Put quotes around the fields' unquoted fractions, so that they keep their spelling.
+def _quote_fractions(document: Column) -> Column:
+    """Put quotes around the feed fields' unquoted fractions, so that they keep their spelling.
 
     Spark would otherwise print them afresh: 7.50 as '7.5' and 18350127.0 as '1.8350127E7'.
     """
-    names = "|".join(name for name in fields if re.fullmatch(r"\w+", name, re.ASCII))
-    if not names:
-        return document
-    member = rf'"(?=\s*:\s*-?\d)(?<="(?:{names})")(\s*:\s*)({_BARE_FRACTION})(?=\s*[,}}])'
-    rewritten = F.regexp_replace(document, member, '"$1"$2"')
+    rewritten = F.regexp_replace(document, _FIELD_WITH_BARE_FRACTION, '"$1"$2"')
     return F.when(document.rlike(_HAS_BARE_FRACTION), rewritten).otherwise(document)
 
 
@@ -58,7 +55,7 @@ def records(name: str, fields: Sequence[str] = FIELDS) -> Column:
 
     Names match exactly. Absent fields and JSON nulls are null, and unquoted values keep their text.
     """
-    return _parse(_quote_fractions(F.col(name), fields), fields)
+    return _parse(_quote_fractions(F.col(name)), fields)
 
 
 def _as_array(name: str) -> Column:

@@ -16,18 +16,22 @@ _RIDGE = 1e-4
 _EXAMPLES_PER_FEATURE = 5
 
 
-def days_before_newest(rows: DataFrame, weeks: DataFrame | None = None) -> Column:
-    """How far a row's `week` lies before the greatest week of `weeks`, by default of `rows`."""
-    newest = (rows if weeks is None else weeks).agg(F.max(F.unix_date("week"))).first()[0]
+def days_before_newest(rows: DataFrame) -> Column:
+    """How far a `week` lies before the greatest week of `rows`."""
+    newest = rows.agg(F.max(F.unix_date("week"))).first()[0]
     return F.lit(newest).cast("int") - F.unix_date("week")
 
 
 def _linear_score(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> Column | None:
-    training = examples.select(array_to_vector(F.array(*features).cast("array<double>")).alias("features"), label.alias("label"))
-    count, lowest, highest = examples.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if count < _EXAMPLES_PER_FEATURE * (len(features) + 1) or lowest == highest:
-        return None
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(training)
+    training = examples.select(F.array(*features).cast("array<double>").alias("values"), label.alias("label")).persist()
+    try:
+        count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if count < _EXAMPLES_PER_FEATURE * (len(features) + 1) or lowest == highest:
+            return None
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
+        model = regression.fit(training.withColumn("features", array_to_vector("values")))
+    finally:
+        training.unpersist()
     terms = [f"{float(weight)!r}D * {quoted(name)}" for weight, name in zip(model.coefficients, features)]
     return F.expr(" + ".join([f"{float(model.intercept)!r}D", *terms]))
 

@@ -7,6 +7,7 @@ record seven days later. The newest weeks are held out, so the results double as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions import calendar
 from wardline.models import fitting
 from wardline.operators.records import KEY
 from wardline.operators.totals import LEVELS
@@ -47,21 +48,43 @@ def _with_history(records: DataFrame, load: Column, stand_in: Column) -> DataFra
     return filled.withColumn("middle", F.expr("sort_array(array(now, week_before, two_before))[1]"))
 
 
-def _split(described: DataFrame, outcome: str, test_days: int) -> tuple[DataFrame, DataFrame]:
+def _labelled(described: DataFrame, outcome: str) -> DataFrame:
+    """The records with their county's `next` outcome, computed once for the several passes of a fit."""
+    return scratch.checkpoint(described.withColumn("next", weeks_ago(outcome, -1)))
+
+
+def _split(records: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
     """Training and test examples: the records with a `next` outcome, dated by that outcome's week."""
-    records = scratch.checkpoint(described.withColumn("next", weeks_ago(outcome, -1)))
     age = fitting.days_before_newest(records)
     examples = records.where("next IS NOT NULL").withColumn("week", F.date_add("week", 7))
     return examples.where(age >= test_days), examples.where(age < test_days)
 
 
-def forecast_admissions(current: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Per test record, its `actual` count, the week before's (`previous`) and the `predicted` one."""
+def _count_records(current: DataFrame) -> DataFrame:
     counted = current.select(*KEY, F.col(ADMISSIONS).alias("previous"), BEDS).where("previous >= 0")
-    described = _with_history(counted, F.col("previous"), F.lit(0.0)).select(*KEY, "previous", *_HISTORY_FEATURES)
-    training, test = _split(described, "previous", test_days)
+    described = _with_history(counted, F.col("previous"), F.lit(0.0))
+    return _labelled(described.select(*KEY, "previous", *_HISTORY_FEATURES), "previous")
+
+
+def _next_count(training: DataFrame) -> Column:
     estimate = fitting.least_squares(training, _HISTORY_FEATURES, F.log1p("next"), fallback=F.col("now"))
-    return test.select(*KEY, F.col("next").alias("actual"), "previous", fitting.count_from_log(estimate).alias("predicted"))
+    return fitting.count_from_log(estimate).alias("predicted")
+
+
+def forecast_admissions(current: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+    """Per test record, its `actual` count, the week before's (`previous`) and the `predicted` one."""
+    training, test = _split(_count_records(current), test_days)
+    return test.select(*KEY, F.col("next").alias("actual"), "previous", _next_count(training))
+
+
+def coming_week(current: DataFrame) -> DataFrame:
+    """The `predicted` count for the Saturday after the feed's newest, learned from the whole history.
+
+    A county that has no count for the newest Saturday (`previous`) gets no forecast.
+    """
+    records = _count_records(current.where(calendar.is_saturday("week")))
+    newest = records.where(fitting.days_before_newest(records) == 0).withColumn("week", F.date_add("week", 7))
+    return newest.select(*KEY, "previous", _next_count(records.where("next IS NOT NULL")))
 
 
 def predict_high_level(current: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -75,7 +98,7 @@ def predict_high_level(current: DataFrame, test_days: int = TEST_DAYS) -> DataFr
         {"often_high": F.avg("high").over(days(-21, 0)), "beds": F.coalesce("beds", F.lit(0.0)), "no_beds": F.isnull("beds").cast("double")}
     )
     features = (*_HISTORY_FEATURES, "high", "medium", "often_high", "beds", "no_beds")
-    training, test = _split(described.select(*KEY, *features), "high", test_days)
+    training, test = _split(_labelled(described.select(*KEY, *features), "high"), test_days)
     probability = fitting.logistic(training, features, F.col("next") == 1, fallback=F.col("often_high"))
     return test.select(
         *KEY, (F.col("next") == 1).alias("is_high"), (F.col("high") == 1).alias("was_high"), probability.alias("probability")

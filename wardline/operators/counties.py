@@ -1,6 +1,6 @@
 """Who the counties are: their names, codes and service areas. Inputs are raw snapshot records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import values
@@ -57,6 +57,22 @@ def repair_codes(raw: DataFrame) -> DataFrame:
     return repaired.select("record_id", *place, "fips_code", F.coalesce("donors", F.lit(0)).alias("donors"))
 
 
+def shortened_codes(raw: DataFrame) -> DataFrame:
+    """Codes that lost their leading zeros, which makes each look like a county of its own.
+
+    A numeric code counts as shortened if the same state and county name also occur with a code of
+    the same value and more zeros in front. `full_code` is the most common of those spellings.
+    """
+    place = ["state", "county"]
+    named = raw.select(*(values.non_empty(name).alias(name) for name in (*place, "fips_code"))).dropna()
+    spellings = named.groupBy(*place, "fips_code").agg(F.count("*").alias("records")).where(r"fips_code RLIKE r'^[0-9]+\z'")
+    # A window holds the spellings of one value for one county, so it has a few rows at most.
+    same_value = Window.partitionBy(*place, F.ltrim("fips_code", F.lit("0"))).orderBy(F.length("fips_code"))
+    longer = same_value.rowsBetween(1, Window.unboundedFollowing)
+    full_code = F.max(F.struct("records", "fips_code")).over(longer)["fips_code"]
+    return spellings.select(*place, "fips_code", full_code.alias("full_code"), "records").where("full_code IS NOT NULL")
+
+
 def linked_regions(raw: DataFrame) -> DataFrame:
     """Group counties into regions that no county ever left by changing its service area.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions import calendar, documents
 from wardline.operators.ranking import with_position
 from wardline.schema import FIELDS
+from wardline.sources import scratch
 
 RECORDS_PER_FILE = 1000
 
@@ -85,6 +86,20 @@ def salvage(files: DataFrame) -> DataFrame:
     return exploded.selectExpr("file_name", "pos + 1 AS ordinal", "col.*")
 
 
+def copies(files: DataFrame) -> DataFrame:
+    """The JSON files whose content an earlier file already has, with that `original` and their `records`.
+
+    Only a digest of each file is shuffled. Files without a record are left out, as they add no row.
+    """
+    digested = files.where(is_json()).select(
+        "file_name", "modified_at", F.sha2("content", 256).alias("digest"), documents.record_count("content").alias("records")
+    )
+    described = scratch.materialize(digested, "digests").where("records > 0")
+    originals = described.groupBy("digest").agg(F.min_by("file_name", F.struct("modified_at", "file_name")).alias("original"))
+    paired = described.join(scratch.materialize(originals, "originals"), "digest")
+    return paired.where("file_name <> original").select("file_name", "original", "records")
+
+
 def distinct_records(files: DataFrame) -> DataFrame:
     """Each distinct record once, with its number of `copies` and the first and last snapshot of it."""
     return (

@@ -38,6 +38,16 @@ def earliest(keyed_rows: DataFrame) -> DataFrame:
     return first_per_group(keyed_rows, KEY, [F.asc("snapshot_at"), F.asc("record_id")])
 
 
+def latest_reported(keyed_rows: DataFrame) -> DataFrame:
+    """Each county-week's typed row with the latest report date and then the highest count.
+
+    This is the rule for stored rows, which no longer say which snapshot brought them.
+    """
+    decisive = ("report_date", ADMISSIONS)
+    order = [*decisive, *(name for name in FIELDS if name not in decisive)]
+    return first_per_group(keyed_rows, KEY, [F.desc_nulls_last(name) for name in order])
+
+
 def current_records(raw: DataFrame) -> DataFrame:
     """The feed's latest word on each county and week, in the declared types.
 
@@ -53,9 +63,7 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     The incoming version wins only if none is stored or it was reported strictly later, so merging
     the same input again changes nothing. `outcome` is 'inserted', 'updated' or 'kept'.
     """
-    preference = ["report_date", ADMISSIONS, *(name for name in FIELDS if name not in ("report_date", ADMISSIONS))]
-    best_stored = first_per_group(keyed(stored), KEY, [F.desc_nulls_last(name) for name in preference])
-    old = best_stored.select(*KEY, F.struct(*FIELDS).alias("old"))
+    old = latest_reported(keyed(stored)).select(*KEY, F.struct(*FIELDS).alias("old"))
     new = current_records(incoming).select(*KEY, F.struct(*FIELDS).alias("new"))
     outcome = F.expr(
         """CASE WHEN old IS NULL THEN 'inserted'

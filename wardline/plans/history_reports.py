@@ -67,6 +67,11 @@ def repair_missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.repair_codes(tables.raw_admissions(spark, data_dir))
 
 
+def shortened_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County codes that lost their leading zeros, with the full code and the records affected."""
+    return counties.shortened_codes(tables.raw_admissions(spark, data_dir))
+
+
 def linked_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions of counties that stay comparable over time although counties change service area."""
     return counties.linked_regions(tables.raw_admissions(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardline.functions import calendar, documents
 from wardline.operators import raw_files
 from wardline.operators import responses as response_log
-from wardline.sources import datasets, folders, scratch
+from wardline.sources import datasets, folders, paths, scratch
 
 
 def land_runs(responses: DataFrame, raw_folder: str, within: str | None = None) -> DataFrame:
@@ -57,4 +57,5 @@ def export_snapshots(raw: DataFrame, folder: str, records_per_file: int = raw_fi
 
 def compact(spark: SparkSession, raw_folder: str, archive_folder: str) -> DataFrame:
     """Rewrite the raw folder as a Parquet archive of its distinct records. The raw files stay."""
+    paths.require_apart(spark, raw_folder, archive_folder)
     return datasets.replace(raw_files.distinct_records(folders.read_folder(spark, raw_folder)), archive_folder)

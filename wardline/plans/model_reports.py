@@ -12,6 +12,11 @@ def forecast_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_week.forecast_admissions(current_records(spark, data_dir))
 
 
+def next_week_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's expected admissions in the week that has not been reported yet."""
+    return next_week.coming_week(current_records(spark, data_dir))
+
+
 def predict_high_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of the high level one week ahead, backtested on the newest eight weeks."""
     return next_week.predict_high_level(current_records(spark, data_dir))

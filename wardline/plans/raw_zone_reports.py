@@ -45,6 +45,11 @@ def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.check(tables.raw_files(spark, data_dir)).drop("sound")
 
 
+def copied_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files that repeat an earlier file byte for byte, and so only add rows to every refresh."""
+    return raw_files.copies(tables.raw_files(spark, data_dir))
+
+
 def salvage_truncated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records inside files that broke off, which a refresh loses."""
     return raw_files.salvage(tables.raw_files(spark, data_dir))

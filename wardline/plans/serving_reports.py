@@ -31,6 +31,11 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(tables.processed_admissions(spark, data_dir), tables.served_admissions(spark, data_dir))
 
 
+def served_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, by how much the table's repeated records inflate a plain sum of admissions."""
+    return quality.overcount(tables.served_admissions(spark, data_dir))
+
+
 def validate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release checklist over the raw files and both stores, each check passed or failed."""
     return quality.release_checklist(
@@ -53,6 +58,31 @@ def dashboard_page(spark: SparkSession, data_dir: str, state: str = DEFAULT_STAT
     return dashboard.page(tables.served_admissions(spark, data_dir), state)
 
 
+def view_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's list of states to choose from."""
+    return dashboard.states(recent_weeks(spark, data_dir))
+
+
+def view_admission_trend(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The points of the dashboard's line chart for one state."""
+    return dashboard.admission_trend(recent_weeks(spark, data_dir), state)
+
+
+def view_bed_utilization(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The segments of the dashboard's bar chart for one state."""
+    return dashboard.bed_use(recent_weeks(spark, data_dir), state)
+
+
+def view_bed_by_county(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The bars of that chart: per county, the height to which its segments stack, and their mean."""
+    return dashboard.beds_by_county(dashboard.for_state(recent_weeks(spark, data_dir), state)).drop("state")
+
+
+def view_admission_levels(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The dashboard's level table for one state."""
+    return dashboard.admission_levels(recent_weeks(spark, data_dir), state)
+
+
 def state_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, sql: str = STATE_HISTORY_SQL) -> DataFrame:
     """Run `sql` on the view `admissions` with `:state` bound; by default the state's whole history."""
     tables.served_admissions(spark, data_dir).createOrReplaceTempView(SERVING_VIEW)

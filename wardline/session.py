@@ -12,7 +12,7 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         # only 32 of them and then write a tiny Parquet file.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         # A stream looks up each new file, by default with one task per file for up to 10,000.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 16)),
         # Converting 22 columns can generate a method too long for the JVM to compile; split it then.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # One county or area can hold a third of a join's rows, and splitting it is worth an exchange.

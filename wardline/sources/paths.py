@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_apart(spark: SparkSession, source: str, replaced: str) -> None:
+    """Refuse to go on if replacing the folder `replaced` would take `source` with it."""
+    if join(qualified(spark, source), "").startswith(join(qualified(spark, replaced), "")):
+        raise ValueError(f"{replaced} is replaced by this job, so it must not contain {source}.")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
