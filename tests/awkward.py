@@ -22,11 +22,60 @@ _CODES = ["01001", " 01001", "01001  ", "1001", "02001", "02002", "03001", "0300
 _STATES = ["Aldervane", "Aldervane", " Aldervane", "aldervane", "Brix", "Brix ", "Éa", "Éa", "😀", "￮", "", None]
 _NAMES = ["Lake", "Lake ", "lake", "Hill", "O'Hara", "", None]
 _LEVELS = ["Low", "Medium", "High", "High", " High", "HIGH", "Insufficient Data", "", None]
-_WHOLE = ["0", "1", "2", "3", "7", "12", "12.0", " 12 ", "+5", "1e2", "250", "-4", "12.5", "16777217", "NaN", "N/A", "", None]
-_FRACTIONS = ["0.1", "2.5", "7", "-0.0", "0.0", "-3.25", "99.5", "101", "1e1", "NaN", "Infinity", "-Infinity", "5%", "", None]
+_WHOLE = [
+    "0",
+    "1",
+    "2",
+    "3",
+    "7",
+    "12",
+    "12.0",
+    " 12 ",
+    "+5",
+    "1e2",
+    "250",
+    "-4",
+    "12.5",
+    "16777217",
+    "NaN",
+    "N/A",
+    "",
+    None,
+]
+_FRACTIONS = [
+    "0.1",
+    "2.5",
+    "7",
+    "-0.0",
+    "0.0",
+    "-3.25",
+    "99.5",
+    "101",
+    "1e1",
+    "NaN",
+    "Infinity",
+    "-Infinity",
+    "5%",
+    "",
+    None,
+]
 _BAD_TIMES = ["", "unknown", "05/06/2025", "2025-02-30", "12:00:00", "20250", "2025", "2025-03", None]
-_TIME_SPELLINGS = ["{}T00:00:00.000"] * 6 + ["{}", " {} ", "{} 13:45:00", "{}T00:00:00Z", "{}T23:30:00-05:00", "{}T00:00:00+02:00"]
-_FETCHES = [utc(2025, 3, 1, 0, 0, 9), utc(2025, 3, 1, 0, 0, 9, 500), utc(2025, 3, 1, 11, 59, 59), utc(2025, 3, 1, 12), utc(2025, 4, 9), utc(2024, 12, 1)]
+_TIME_SPELLINGS = ["{}T00:00:00.000"] * 6 + [
+    "{}",
+    " {} ",
+    "{} 13:45:00",
+    "{}T00:00:00Z",
+    "{}T23:30:00-05:00",
+    "{}T00:00:00+02:00",
+]
+_FETCHES = [
+    utc(2025, 3, 1, 0, 0, 9),
+    utc(2025, 3, 1, 0, 0, 9, 500),
+    utc(2025, 3, 1, 11, 59, 59),
+    utc(2025, 3, 1, 12),
+    utc(2025, 4, 9),
+    utc(2024, 12, 1),
+]
 
 _DAMAGED = [
     "",
@@ -121,7 +170,11 @@ def _files(draw: random.Random) -> list[dict]:
 
 
 def _responses(draw: random.Random) -> list[dict]:
-    runs = [utc(2026, 6, 1, 0, 0, 7), utc(2026, 6, 1, 0, 0, 7, 250), *(utc(2026, 6, day, 12, 1) for day in (1, 2, 5, 6, 9))]
+    runs = [
+        utc(2026, 6, 1, 0, 0, 7),
+        utc(2026, 6, 1, 0, 0, 7, 250),
+        *(utc(2026, 6, day, 12, 1) for day in (1, 2, 5, 6, 9)),
+    ]
     return [
         {
             "response_id": number,

@@ -43,7 +43,9 @@ def record(code: str, week: int, admissions: object = 1, fetch: int = 0, **field
 
 def raw(spark: SparkSession, records: Iterable[Mapping], first_id: int = 1) -> DataFrame:
     """Raw snapshot records, with ids in the order given unless they bring their own."""
-    numbered = ({"record_id": number, "snapshot_at": utc(2026, 1, 1), **row} for number, row in enumerate(records, first_id))
+    numbered = (
+        {"record_id": number, "snapshot_at": utc(2026, 1, 1), **row} for number, row in enumerate(records, first_id)
+    )
     return frame(spark, SNAPSHOT_RECORD_SCHEMA, numbered)
 
 
@@ -58,7 +60,9 @@ def text_of(document: object) -> str:
 
 def files(spark: SparkSession, documents: Mapping[str, object]) -> DataFrame:
     """Raw files by name. A document that is not text already is written as indented JSON."""
-    rows = ({"file_name": name, "modified_at": utc(2026, 5, 1), "content": text_of(doc)} for name, doc in documents.items())
+    rows = (
+        {"file_name": name, "modified_at": utc(2026, 5, 1), "content": text_of(doc)} for name, doc in documents.items()
+    )
     return frame(spark, FILE_SCHEMA, rows)
 
 

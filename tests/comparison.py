@@ -43,7 +43,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        repr(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [repr(float(f"{value:.7g}") + 0.0) for value in row if isinstance(value, float)]
 
 

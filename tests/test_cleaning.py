@@ -27,7 +27,9 @@ def test_other_feeds_bring_their_own_rules(spark):
 
 
 def test_conforming_matches_by_name_and_loses_no_digits(spark):
-    rows = frame(spark, f"{RATE} string, extra int, {POPULATION} string", [{RATE: "0.1", "extra": 1, POPULATION: "16777217"}])
+    rows = frame(
+        spark, f"{RATE} string, extra int, {POPULATION} string", [{RATE: "0.1", "extra": 1, POPULATION: "16777217"}]
+    )
     conformed = cleaning.conform(rows)
     assert conformed.schema == DECLARED_SCHEMA
     assert {name: value for name, value in conformed.first().asDict().items() if value is not None} == {
@@ -45,10 +47,19 @@ def test_screening_names_the_first_failing_field(spark):
         {},
         {"state": ""},
     ]
-    screened = cleaning.screen(raw(spark, rows), keep=["record_id"]).select("record_id", "rejected_for", f"raw.{ADMISSIONS}")
+    screened = cleaning.screen(raw(spark, rows), keep=["record_id"]).select(
+        "record_id", "rejected_for", f"raw.{ADMISSIONS}"
+    )
     assert_same_rows(
         screened,
-        [(1, None, None), (2, None, None), (3, POPULATION, "12.5"), (4, "report_date", "1"), (5, "all_null", None), (6, None, None)],
+        [
+            (1, None, None),
+            (2, None, None),
+            (3, POPULATION, "12.5"),
+            (4, "report_date", "1"),
+            (5, "all_null", None),
+            (6, None, None),
+        ],
     )
 
 

@@ -23,7 +23,8 @@ def test_a_day_in_operation(spark, tmp_path, table, capsys):
     run("incremental", "--raw", raw, "--processed", tmp_path / "growing", "--checkpoint", tmp_path / "checkpoint")
     run("compact", "--raw", raw, "--archive", tmp_path / "archive")
     run("export", "--processed", processed, "--connector", "orc", "--option", f"path={tmp_path / 'outside'}")
-    assert spark.read.parquet(str(tmp_path / "growing")).count() == spark.read.orc(str(tmp_path / "outside")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "growing")).count() == 2
+    assert spark.read.orc(str(tmp_path / "outside")).count() == 2
     assert rows_of(spark.read.parquet(str(tmp_path / "archive")).select("copies")) == [(2,)]
 
     write_files(tmp_path / "raw", {"interrupted.json": ""})

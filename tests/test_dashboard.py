@@ -13,14 +13,27 @@ def served(spark, *rows):
         spark,
         DECLARED_SCHEMA,
         (
-            {"state": state, "county": county, "week_end_date": day and utc(2025, 1, day), ADMISSIONS: count, BEDS: beds, TREND_LEVEL: "Low"}
+            {
+                "state": state,
+                "county": county,
+                "week_end_date": day and utc(2025, 1, day),
+                ADMISSIONS: count,
+                BEDS: beds,
+                TREND_LEVEL: "Low",
+            }
             for state, county, day, count, beds in rows
         ),
     )
 
 
 def test_the_frame_is_newest_first_with_ties_in_a_fixed_order(spark):
-    ordered = [("A", "x", 18, 1, 5.0), ("A", "x", 18, 1, math.inf), ("A", "x", 18, 1, None), ("a", "x", 18, 0, 0.0), (None, "x", 18, 0, 0.0)]
+    ordered = [
+        ("A", "x", 18, 1, 5.0),
+        ("A", "x", 18, 1, math.inf),
+        ("A", "x", 18, 1, None),
+        ("a", "x", 18, 0, 0.0),
+        (None, "x", 18, 0, 0.0),
+    ]
     ordered += [("A", "x", 11, 0, 0.0), ("A", "x", None, 0, 0.0)]
     shown = rows_of(dashboard.recent_weeks(served(spark, *reversed(ordered)), n=6))
     assert [(state, county, week.day, count, beds) for state, county, week, count, beds, _ in shown] == ordered[:6]
@@ -35,7 +48,14 @@ def test_the_cut_comes_before_the_choice_of_state(spark):
 
 
 def test_the_views_keep_one_row_per_record_of_exactly_that_state(spark):
-    table = served(spark, ("A", "x", 18, 1, 2.0), ("A", "x", 11, 3, 4.0), ("a", "x", 18, 9, 9.0), ("A ", "x", 18, 9, 9.0), (None, "x", 18, 9, 9.0))
+    table = served(
+        spark,
+        ("A", "x", 18, 1, 2.0),
+        ("A", "x", 11, 3, 4.0),
+        ("a", "x", 18, 9, 9.0),
+        ("A ", "x", 18, 9, 9.0),
+        (None, "x", 18, 9, 9.0),
+    )
     assert_same_rows(dashboard.bed_use(table, "A"), [("x", 2.0), ("x", 4.0)])
     assert_same_rows(dashboard.admission_levels(table, "A"), [("x", "Low", 1), ("x", "Low", 3)])
     assert rows_of(dashboard.beds_by_county(dashboard.for_state(table, "A"))) == [("A", "x", 6.0, 3.0, 2, 2)]
@@ -44,7 +64,9 @@ def test_the_views_keep_one_row_per_record_of_exactly_that_state(spark):
 
 
 def test_namesakes_count_once_and_an_empty_table_has_no_null_count(spark):
-    assert rows_of(quality.summary(served(spark, ("A", "Lake", 4, None, 0.0), ("B", "Lake", 4, 1, 0.0)))) == [(2, 2, 1, 1)]
+    assert rows_of(
+        quality.summary(served(spark, ("A", "Lake", 4, None, 0.0), ("B", "Lake", 4, 1, 0.0)))
+    ) == [(2, 2, 1, 1)]
     assert rows_of(quality.summary(served(spark))) == [(0, 0, 0, None)]
     assert rows_of(quality.coverage(served(spark))) == [(0, 0, None, None)]
 

@@ -79,6 +79,8 @@ def test_a_feed_that_ignores_paging_is_not_fetched_for_ever(spark, tmp_path):
 
 def test_answers_are_kept_so_that_the_feed_is_asked_once(spark, tmp_path):
     write_files(tmp_path, {"1.json": [{"state": "before"}]})
-    responses = feed.fetch_pages(frame(spark, "page int, url string", [{"page": 1, "url": (tmp_path / "1.json").as_uri()}]))
+    responses = feed.fetch_pages(
+        frame(spark, "page int, url string", [{"page": 1, "url": (tmp_path / "1.json").as_uri()}])
+    )
     write_files(tmp_path, {"1.json": [{"state": "after"}]})
     assert rows_of(feed.read_records(responses).select("state")) == [("before",)]

@@ -30,7 +30,10 @@ def groups_by_flooding(edges):
 def test_components_of_a_long_chain_a_star_and_random_edges(spark, small_graph_edges):
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(1000)] + [(-1, -leaf) for leaf in range(1, 300)]
-    edges += [(draw.randrange(5000, 5400), draw.randrange(5000, 5400)) for _ in range(220)] + [(2**63 - 1, -(2**63)), (9999, 9999)]
+    edges += [(draw.randrange(5000, 5400), draw.randrange(5000, 5400)) for _ in range(220)] + [
+        (2**63 - 1, -(2**63)),
+        (9999, 9999),
+    ]
     graph = frame(spark, "source long, target long", ({"source": source, "target": target} for source, target in edges))
     labelled = rows_of(components.connected_components(graph, small_graph_edges))
     groups = defaultdict(set)
@@ -41,13 +44,33 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, small_graph_e
 
 
 def test_regions_join_areas_only_through_counties_that_moved(spark):
-    links = [("b", "1"), ("b", "2.0"), ("a", "2"), ("a ", "3"), ("c", "3"), ("1", "4"), ("01", "5"), ("d", "5.5"), ("", "1"), ("", "4")]
+    links = [
+        ("b", "1"),
+        ("b", "2.0"),
+        ("a", "2"),
+        ("a ", "3"),
+        ("c", "3"),
+        ("1", "4"),
+        ("01", "5"),
+        ("d", "5.5"),
+        ("", "1"),
+        ("", "4"),
+    ]
     regions = counties.linked_regions(raw(spark, [{"fips_code": code, AREA: area} for code, area in links]))
-    assert_same_rows(regions, [("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("1", "1", 1, 1), ("01", "01", 1, 1)])
+    assert_same_rows(
+        regions, [("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("1", "1", 1, 1), ("01", "01", 1, 1)]
+    )
 
 
 def test_a_missing_code_needs_a_majority_from_its_own_state(spark):
-    rows = [("A", "Lake", "1"), ("A", "Lake ", "1"), ("A", "Lake", "2"), ("B", "Lake", "3"), ("B", "Lake", "4"), (None, "Lake", "5")]
+    rows = [
+        ("A", "Lake", "1"),
+        ("A", "Lake ", "1"),
+        ("A", "Lake", "2"),
+        ("B", "Lake", "3"),
+        ("B", "Lake", "4"),
+        (None, "Lake", "5"),
+    ]
     rows += [("A", "Lake", " "), ("B", "Lake", None), ("", "Lake", None)]
     repaired = counties.repair_codes(raw(spark, [dict(zip(("state", "county", "fips_code"), row)) for row in rows]))
     assert_same_rows(repaired, [(7, "A", "Lake", "1", 3), (8, "B", "Lake", None, 2), (9, None, "Lake", None, 0)])
@@ -55,8 +78,19 @@ def test_a_missing_code_needs_a_majority_from_its_own_state(spark):
 
 def test_positions_follow_the_ids_however_they_are_spread(spark):
     draw = random.Random(2)
-    ids = {-(2**63), 2**63 - 1, *range(65_500, 65_600), *range(2**40 - 50, 2**40 + 50), *(draw.randrange(-(2**62), 2**62) for _ in range(200))}
-    members = {"even": sorted(number for number in ids if number % 2 == 0), "odd": sorted(number for number in ids if number % 2)}
-    rows = frame(spark, "kind string, id long", ({"kind": kind, "id": number} for kind in members for number in members[kind]))
+    ids = {
+        -(2**63),
+        2**63 - 1,
+        *range(65_500, 65_600),
+        *range(2**40 - 50, 2**40 + 50),
+        *(draw.randrange(-(2**62), 2**62) for _ in range(200)),
+    }
+    members = {
+        "even": sorted(number for number in ids if number % 2 == 0),
+        "odd": sorted(number for number in ids if number % 2),
+    }
+    rows = frame(
+        spark, "kind string, id long", ({"kind": kind, "id": number} for kind in members for number in members[kind])
+    )
     expected = [(kind, number, position) for kind in members for position, number in enumerate(members[kind])]
     assert_same_rows(ranking.with_position(rows.repartition(3), "kind", "id", "position"), expected)

@@ -70,7 +70,9 @@ def test_compaction_leaves_the_raw_files_in_place(spark, tmp_path):
 
 def test_a_refresh_keeps_repeats_and_a_second_one_changes_nothing(spark, tmp_path, table, caplog):
     payload = [{"state": " A ", ADMISSIONS: "3"}, {"state": "B", ADMISSIONS: "N/A"}]
-    folder = write_files(tmp_path / "raw", {"1.json": payload, "2.json": payload, "3.json": "[{", "4.json.tmp": payload})
+    folder = write_files(
+        tmp_path / "raw", {"1.json": payload, "2.json": payload, "3.json": "[{", "4.json.tmp": payload}
+    )
     for _ in range(2):
         with caplog.at_level(logging.INFO, "wardline"):
             served = refresh.refresh(spark, folder, str(tmp_path / "processed"), table)
@@ -90,8 +92,21 @@ def test_a_refresh_carries_unlisted_fields_through(spark, tmp_path, table):
     served = refresh.refresh(spark, write_files(tmp_path / "raw", documents), str(tmp_path / "processed"), table)
     found = {row.state: {k: v for k, v in row.asDict(True).items() if v is not None} for row in served.collect()}
     assert found == {
-        "A": {"state": "A", "State_": " x", "sites": 2.0, "location": {"at": [1.5, 2.0], "kind": None}, "a.b": True, "none": "{}"},
-        "B": {"state": "B", "sites": 2.5, "location": {"at": None, "kind": "P"}, "mixed": "[1]", "twins": '{"a":1,"A":2}'},
+        "A": {
+            "state": "A",
+            "State_": " x",
+            "sites": 2.0,
+            "location": {"at": [1.5, 2.0], "kind": None},
+            "a.b": True,
+            "none": "{}",
+        },
+        "B": {
+            "state": "B",
+            "sites": 2.5,
+            "location": {"at": None, "kind": "P"},
+            "mixed": "[1]",
+            "twins": '{"a":1,"A":2}',
+        },
         "C": {"state": "C", "mixed": "text"},
     }
 
@@ -159,13 +174,17 @@ def test_a_cycle_whose_fetch_fails_twice_changes_nothing_and_cleans_up(spark, tm
 
 def test_provisioning_describes_the_new_empty_table(spark, table):
     catalog.publish(spark.range(5), table)
-    expected = [(field.name, place, field.dataType.simpleString(), True, 0) for place, field in enumerate(DECLARED_SCHEMA, 1)]
+    expected = [
+        (field.name, place, field.dataType.simpleString(), True, 0) for place, field in enumerate(DECLARED_SCHEMA, 1)
+    ]
     assert_same_rows(loading.provision(spark, table), expected)
 
 
 def test_a_strict_load_puts_each_record_in_exactly_one_place(spark, tmp_path, table):
     loading.provision(spark, table)
-    rows = raw(spark, [complete_record(state=" A"), complete_record(state=" A"), complete_record(**{ADMISSIONS: " 1.5"}), {}])
+    rows = raw(
+        spark, [complete_record(state=" A"), complete_record(state=" A"), complete_record(**{ADMISSIONS: " 1.5"}), {}]
+    )
     for _ in range(2):
         loading.load_declared(rows, table, str(tmp_path / "quarantine"))
         assert spark.table(table).schema == DECLARED_SCHEMA
@@ -176,9 +195,21 @@ def test_a_strict_load_puts_each_record_in_exactly_one_place(spark, tmp_path, ta
 
 def test_a_merge_takes_only_later_reports_and_can_be_stopped_and_repeated(spark, table, monkeypatch):
     def stored(code, admissions, day):
-        return {"fips_code": code, "week_end_date": utc(2025, 1, 4), ADMISSIONS: admissions, "report_date": day and utc(2025, 1, day)}
+        return {
+            "fips_code": code,
+            "week_end_date": utc(2025, 1, 4),
+            ADMISSIONS: admissions,
+            "report_date": day and utc(2025, 1, day),
+        }
 
-    old = [stored("a", 1, 9), stored("b", 2, 9), stored("b", 3, 9), stored("c", 4, None), stored("d", 5, 9), stored("", 6, 9)]
+    old = [
+        stored("a", 1, 9),
+        stored("b", 2, 9),
+        stored("b", 3, 9),
+        stored("c", 4, None),
+        stored("d", 5, 9),
+        stored("", 6, 9),
+    ]
     catalog.publish(frame(spark, DECLARED_SCHEMA, old), table)
     reports = {"a": "2025-01-16", "b": "2025-01-09", "c": "2025-01-01", "d": "unknown", "e": None}
     incoming = raw(spark, [record(code, 0, 50, report_date=day) for code, day in reports.items()])
@@ -187,7 +218,9 @@ def test_a_merge_takes_only_later_reports_and_can_be_stopped_and_repeated(spark,
     with pytest.raises(ConnectionError):
         loading.upsert(incoming, table)
     first = loading.upsert(incoming, table).select("fips_code", ADMISSIONS, "outcome")
-    assert_same_rows(first, [("a", 50, "updated"), ("b", 3, "kept"), ("c", 50, "updated"), ("d", 5, "kept"), ("e", 50, "inserted")])
+    assert_same_rows(
+        first, [("a", 50, "updated"), ("b", 3, "kept"), ("c", 50, "updated"), ("d", 5, "kept"), ("e", 50, "inserted")]
+    )
     merged = rows_of(spark.table(table))
     assert rows_of(loading.upsert(incoming, table).select("outcome").distinct()) == [("kept",)]
     assert_same_rows(spark.table(table), merged)
@@ -205,14 +238,21 @@ def test_a_backfill_replaces_its_weeks_and_leaves_the_files_of_the_others(spark,
     loading.store_by_week(clean(raw(spark, old)), str(tmp_path))
 
     def other_weeks():
-        return {name: data for name, data in contents(tmp_path).items() if str(saturday(0)) in name or "DEFAULT" in name}
+        return {
+            name: data for name, data in contents(tmp_path).items() if str(saturday(0)) in name or "DEFAULT" in name
+        }
 
     before = other_weeks()
     new = raw(spark, [record("c", 1, "N/A"), record("c", 2), record("c", 2), record("c", 0, week_end_date="unknown")])
     for _ in range(2):
         assert_same_rows(
             loading.backfill(new, str(tmp_path)),
-            [(saturday(0), 1, 1, 0, False), (saturday(1), 1, 1, 1, True), (saturday(2), 2, 1, 0, True), (None, 1, 1, 0, False)],
+            [
+                (saturday(0), 1, 1, 0, False),
+                (saturday(1), 1, 1, 1, True),
+                (saturday(2), 2, 1, 0, True),
+                (None, 1, 1, 0, False),
+            ],
         )
     assert before and other_weeks() == before
     assert datasets.read(spark, str(tmp_path), loading.WEEKLY_SCHEMA).count() == 5

@@ -33,7 +33,15 @@ def test_no_report_forms_a_cross_product_or_runs_python_row_by_row(plan_of, name
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_admissions", "conform_early_layout", "union_layouts", "check_value_rules", "check_raw_files", "decode_feed_responses", "salvage_truncated_files"],
+    [
+        "clean_admissions",
+        "conform_early_layout",
+        "union_layouts",
+        "check_value_rules",
+        "check_raw_files",
+        "decode_feed_responses",
+        "salvage_truncated_files",
+    ],
 )
 def test_row_wise_work_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
@@ -49,7 +57,9 @@ def test_documents_are_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
 
 
-@pytest.mark.parametrize("name", ["current_records", "county_latest_levels", "spot_check_sample", "top_counties_by_rate", "reporting_delay"])
+@pytest.mark.parametrize(
+    "name", ["current_records", "county_latest_levels", "spot_check_sample", "top_counties_by_rate", "reporting_delay"]
+)
 def test_every_ranking_drops_rows_before_its_shuffle(plan_of, name):
     limits = re.findall(r"WindowGroupLimit .*(Partial|Final)", plan_of(name))
     assert limits and limits == ["Final", "Partial"] * (len(limits) // 2)

@@ -14,7 +14,18 @@ from wardline.plans.raw_zone_reports import export_snapshot_documents, salvage_t
 from wardline.schema import BEDS, FIELDS, POPULATION, RATE
 from wardline.sources import folders, tables
 
-CORRUPT = ["null", "7", "[1]", "[null]", '[{"state": "A"}, 5]', "[[{}]]", '[{"state": "A"}', '{"state":', "<p>", '[{"x": NaN}]']
+CORRUPT = [
+    "null",
+    "7",
+    "[1]",
+    "[null]",
+    '[{"state": "A"}, 5]',
+    "[[{}]]",
+    '[{"state": "A"}',
+    '{"state":',
+    "<p>",
+    '[{"x": NaN}]',
+]
 
 
 def test_each_kind_of_document_gives_its_rows(spark):
@@ -27,15 +38,24 @@ def test_each_kind_of_document_gives_its_rows(spark):
         "upload.json.tmp": [{"state": "D"}],
         **{f"bad{number}.json": text for number, text in enumerate(CORRUPT)},
     }
-    sound = [("array.json", False, "A")] * 2 + [("array.json", False, None), ("lone.json", False, "C"), ("error.json", False, None)]
+    sound = [("array.json", False, "A")] * 2 + [
+        ("array.json", False, None),
+        ("lone.json", False, "C"),
+        ("error.json", False, None),
+    ]
     corrupt = [(f"bad{number}.json", True, None) for number in range(len(CORRUPT))]
-    assert_same_rows(raw_files.read_records(files(spark, documents)).select("file_name", "corrupt", "state"), sound + corrupt)
+    assert_same_rows(
+        raw_files.read_records(files(spark, documents)).select("file_name", "corrupt", "state"), sound + corrupt
+    )
 
 
 def test_unquoted_values_keep_their_spelling(spark):
     tricky = '\\"state\\": 1.50, '
-    text = f'[{{"{POPULATION}": 18350127.0, "{RATE}" :\n7.50, "{BEDS}":1E3, "county": -0, "state": "{tricky}", "fips_code": true}}]'
-    read = raw_files.read_records(files(spark, {"f.json": text})).select(POPULATION, RATE, BEDS, "county", "state", "fips_code")
+    numbers = f'"{POPULATION}": 18350127.0, "{RATE}" :\n7.50, "{BEDS}":1E3, "county": -0'
+    text = f'[{{{numbers}, "state": "{tricky}", "fips_code": true}}]'
+    read = raw_files.read_records(files(spark, {"f.json": text})).select(
+        POPULATION, RATE, BEDS, "county", "state", "fips_code"
+    )
     assert rows_of(read) == [("18350127.0", "7.50", "1E3", "-0", '"state": 1.50, ', "true")]
 
 
@@ -52,7 +72,12 @@ def test_the_check_counts_incomplete_records_and_survives_corrupt_files(spark):
         "c.json": "",
         "d.json": '[{"state": "A"}, {',
     }
-    expected = [("a.json", 3, True, False, 2), ("b.json", 0, True, False, 0), ("c.json", 0, False, False, 0), ("d.json", 0, False, True, 0)]
+    expected = [
+        ("a.json", 3, True, False, 2),
+        ("b.json", 0, True, False, 0),
+        ("c.json", 0, False, False, 0),
+        ("d.json", 0, False, True, 0),
+    ]
     assert_same_rows(raw_files.check(files(spark, documents)), expected)
 
 
@@ -68,14 +93,18 @@ def test_salvage_finds_the_complete_records_wherever_a_file_is_cut(spark, indent
     whole = " [\n" + " ,\n".join(texts) + "\n]"
     ends = [len(" [\n" + " ,\n".join(texts[:count])) for count in range(1, len(texts) + 1)]
     documents = {f"{cut}.json": whole[:cut] for cut in range(len(whole) + 1)}
-    documents.update({"lone.json": '{"a": {"state": "x"}, "b', "upload.tmp": whole[:-1], "log.json": "[warn] {busy} ..."})
+    documents.update(
+        {"lone.json": '{"a": {"state": "x"}, "b', "upload.tmp": whole[:-1], "log.json": "[warn] {busy} ..."}
+    )
     expected = [
         (f"{cut}.json", ordinal, element.get("state"), element.get("county"))
         for cut in range(len(whole))
         for ordinal, (element, end) in enumerate(zip(elements, ends), start=1)
         if end <= cut
     ]
-    assert_same_rows(raw_files.salvage(files(spark, documents)).select("file_name", "ordinal", "state", "county"), expected)
+    assert_same_rows(
+        raw_files.salvage(files(spark, documents)).select("file_name", "ordinal", "state", "county"), expected
+    )
 
 
 def test_salvage_agrees_with_trying_every_cut(spark, data_dirs):
@@ -87,7 +116,9 @@ def test_salvage_agrees_with_trying_every_cut(spark, data_dirs):
                 continue
         return []
 
-    truncated = tables.raw_files(spark, data_dirs["medium"]).where("endswith(file_name, '.json') AND try_parse_json(content) IS NULL")
+    truncated = tables.raw_files(spark, data_dirs["medium"]).where(
+        "endswith(file_name, '.json') AND try_parse_json(content) IS NULL"
+    )
     expected = [
         (name, ordinal, *(found.get(field) for field in FIELDS))
         for name, _, content in rows_of(truncated)
@@ -116,7 +147,9 @@ def test_exported_documents_decode_to_their_pages(spark, data_dirs, data):
 
 
 def test_an_export_is_a_raw_folder_with_bounded_files(spark, tmp_path):
-    rows = [{"state": f'"{number}\n', "record_id": 30_000 * number - 100_000} for number in range(7)] + [{"record_id": 5}]
+    rows = [
+        {"state": f'"{number}\n', "record_id": 30_000 * number - 100_000} for number in range(7)
+    ] + [{"record_id": 5}]
     source = raw(spark, rows)
     manifest = ingestion.export_snapshots(source, str(tmp_path), records_per_file=3)
     assert_same_rows(manifest.drop("file_name"), [(3, -100_000, -40_000), (3, -10_000, 20_000), (2, 50_000, 80_000)])
@@ -138,7 +171,9 @@ def test_distinct_records_span_the_snapshots_that_held_them(spark):
 
 def test_the_schema_report_merges_the_types_of_all_files(spark):
     documents = {
-        "a.json": [{"whole": 1, "mixed": 1, "ratio": 1, "digits": "1", "blank": "", "flag": True, "list": [], "big": 2**63}],
+        "a.json": [
+            {"whole": 1, "mixed": 1, "ratio": 1, "digits": "1", "blank": "", "flag": True, "list": [], "big": 2**63}
+        ],
         "b.json": {"whole": "", "mixed": "x", "ratio": 2.0, "blank": None, "Flag": {}, "list": None},
         "c.json": '[{"lost": 1}, 2]',
     }
@@ -162,5 +197,10 @@ def test_drift_tells_missing_sparse_and_unexpected_fields(spark):
         "c_20260402_000000.json": [],
     }
     found = layouts.drift(files(spark, documents), expected=["state", "county", "fips_code"]).drop("snapshot_at")
-    expected = [("state", 2, 2, "complete"), ("county", 2, 1, "sparse"), ("fips_code", 2, 0, "missing"), ("county_name", 2, 0, "unexpected")]
+    expected = [
+        ("state", 2, 2, "complete"),
+        ("county", 2, 1, "sparse"),
+        ("fips_code", 2, 0, "missing"),
+        ("county_name", 2, 0, "unexpected"),
+    ]
     assert_same_rows(found, expected)

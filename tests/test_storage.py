@@ -27,7 +27,9 @@ def test_files_keep_their_names_and_bytes(spark, tmp_path):
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
     write_files(tmp_path, {"a.json": "old"})
     folders.add_files(files(spark, {"a.json": "new", "b.json": "new"}), str(tmp_path))
-    assert_same_rows(folders.read_folder(spark, str(tmp_path)).drop("modified_at"), [("a.json", "old"), ("b.json", "new")])
+    assert_same_rows(
+        folders.read_folder(spark, str(tmp_path)).drop("modified_at"), [("a.json", "old"), ("b.json", "new")]
+    )
 
 
 def test_a_name_cannot_leave_the_folder(spark, tmp_path):
@@ -43,7 +45,10 @@ def test_the_inventory_lists_a_raw_folder(spark, tmp_path):
         os.utime(tmp_path / name, (landed.timestamp(),) * 2)
     assert_same_rows(
         raw_files.inventory(folders.list_folder(spark, str(tmp_path))),
-        [("f_20260410_000025.json", 2, landed, True, utc(2026, 4, 10, 0, 0, 25), 60), ("zero.json", 0, landed, True, None, None)],
+        [
+            ("f_20260410_000025.json", 2, landed, True, utc(2026, 4, 10, 0, 0, 25), 60),
+            ("zero.json", 0, landed, True, None, None),
+        ],
     )
 
 
@@ -51,7 +56,9 @@ def test_the_inventory_lists_a_partitioned_dataset(spark, tmp_path):
     datasets.replace(weekly(spark, (0, 1), (1, 2)), str(tmp_path), ["week"])
     expected = [(str(path.relative_to(tmp_path)), path.stat().st_size) for path in tmp_path.glob("*/part-*")]
     assert len(expected) == 2
-    assert_same_rows(raw_files.inventory(folders.list_folder(spark, str(tmp_path))).select("file_name", "size_bytes"), expected)
+    assert_same_rows(
+        raw_files.inventory(folders.list_folder(spark, str(tmp_path))).select("file_name", "size_bytes"), expected
+    )
 
 
 def test_replacing_a_dataset_leaves_no_old_row(spark, tmp_path):

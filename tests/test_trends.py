@@ -15,7 +15,9 @@ from wardline.sources import tables
 
 def series(spark, counts, code="a"):
     """Current records with one count per week; a week given as ... is not reported."""
-    return records.current_records(raw(spark, [record(code, week, count) for week, count in enumerate(counts) if count is not ...]))
+    return records.current_records(
+        raw(spark, [record(code, week, count) for week, count in enumerate(counts) if count is not ...])
+    )
 
 
 def test_the_trend_does_not_let_an_older_week_stand_in(spark):
@@ -26,8 +28,13 @@ def test_the_trend_does_not_let_an_older_week_stand_in(spark):
 
 def test_a_gap_or_another_level_ends_a_streak(spark):
     levels = {0: "High", 1: " High", 3: "High", 4: "HIGH", 5: "High"}
-    current = records.current_records(raw(spark, [record("a", week, week or None, **{LEVEL: level}) for week, level in levels.items()]))
-    expected = [("a", saturday(first), saturday(last), last - first + 1, total) for first, last, total in [(0, 1, 1), (3, 3, 3), (5, 5, 5)]]
+    current = records.current_records(
+        raw(spark, [record("a", week, week or None, **{LEVEL: level}) for week, level in levels.items()])
+    )
+    expected = [
+        ("a", saturday(first), saturday(last), last - first + 1, total)
+        for first, last, total in [(0, 1, 1), (3, 3, 3), (5, 5, 5)]
+    ]
     assert_same_rows(trends.level_streaks(current), expected)
 
 
@@ -39,7 +46,13 @@ def test_a_spike_is_judged_by_the_median_of_the_other_weeks(spark):
 
 def test_the_panel_carries_counts_forward_only(spark):
     panel = trends.filled_panel(series(spark, [None, 3, ..., None, 8])).drop("fips_code")
-    expected = [(None, None, False), (3, saturday(1), False), (3, saturday(1), True), (3, saturday(1), True), (8, saturday(4), False)]
+    expected = [
+        (None, None, False),
+        (3, saturday(1), False),
+        (3, saturday(1), True),
+        (3, saturday(1), True),
+        (8, saturday(4), False),
+    ]
     assert_same_rows(panel, [(saturday(week), *row) for week, row in enumerate(expected)])
 
 
@@ -72,7 +85,9 @@ def test_planted_waves_are_found_through_noise_gaps_and_entry_errors(spark):
     assert found[2].end_week is None
 
 
-@pytest.mark.parametrize("counts", [[5], [0] * 30, [100, 104, 97, 101, 110, 95] * 5, [0, 1, 0, 0, 2, 1] * 5, list(range(60, 0, -2))])
+@pytest.mark.parametrize(
+    "counts", [[5], [0] * 30, [100, 104, 97, 101, 110, 95] * 5, [0, 1, 0, 0, 2, 1] * 5, list(range(60, 0, -2))]
+)
 def test_flat_noisy_and_only_falling_series_have_no_wave(spark, counts):
     assert rows_of(waves.find_waves(series(spark, counts))) == []
 
@@ -102,7 +117,9 @@ def waves_by_hand(code, counts):
         start = max(week for week in weeks if week < peak and level[week] <= feet[0])
         stop = min(week for week in weeks if week > peak and level[week] <= feet[1]) if feet[1:] else None
         inside = [week for week in weeks if week > start and (stop is None or week < stop)]
-        yield code, (index + 1) // 2, inside[0], peak, stop and inside[-1], level[peak], len(inside), sum(map(counts.get, inside))
+        yield code, (index + 1) // 2, inside[0], peak, stop and inside[-1], level[peak], len(inside), sum(
+            map(counts.get, inside)
+        )
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward"])

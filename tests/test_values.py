@@ -28,13 +28,27 @@ def test_trimming_removes_only_outer_spaces(spark):
 def test_floats_are_rounded_to_32_bits_and_bad_text_is_null(spark):
     readable = {" 12 ": 12.0, "1e3": 1000.0, "0.1": 0.10000000149011612, "16777217": 16777216.0, "1.5f": 1.5}
     special = {"NaN": math.nan, "-Infinity": -math.inf, "1e39": math.inf}
-    assert_reads(spark, values.float32, {**readable, **special, **dict.fromkeys(["", "N/A", "1,234", "5%", "<5", None])})
+    assert_reads(
+        spark, values.float32, {**readable, **special, **dict.fromkeys(["", "N/A", "1,234", "5%", "<5", None])}
+    )
 
 
 def test_whole_numbers_stay_exact(spark):
     whole = {"12": 12, " +12 ": 12, "12.": 12, "12.0": 12, "1e3": 1000, "1250e-1": 125, "-0.0": 0, "0E90": 0, "007": 7}
     large = {"9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    others = ["12.5", ".5", "1e-30", "12.00000000000000000000001", str(2**63), "1e19", "1e-999999999", "NaN", "", "e", None]
+    others = [
+        "12.5",
+        ".5",
+        "1e-30",
+        "12.00000000000000000000001",
+        str(2**63),
+        "1e19",
+        "1e-999999999",
+        "NaN",
+        "",
+        "e",
+        None,
+    ]
     assert_reads(spark, values.whole_number, {**whole, **large, **dict.fromkeys(others)})
 
 
@@ -72,9 +86,16 @@ def test_awkward_column_names_are_quoted(spark):
 
 
 def test_stamps_are_read_back_only_from_well_formed_names(spark):
-    others = ["f_20260230_000000.json", "f_20260410_240000.json", "f_20260410_000025.json.tmp", "f_20260410_000025.json\n"]
+    others = [
+        "f_20260230_000000.json",
+        "f_20260410_240000.json",
+        "f_20260410_000025.json.tmp",
+        "f_20260410_000025.json\n",
+    ]
     others += ["20260410_000025.json", "f_manual.json", "f_20260410_000025.JSON"]
-    assert_reads(spark, calendar.snapshot_time, {"f_1_20260410_000025.json": utc(2026, 4, 10, 0, 0, 25), **dict.fromkeys(others)})
+    assert_reads(
+        spark, calendar.snapshot_time, {"f_1_20260410_000025.json": utc(2026, 4, 10, 0, 0, 25), **dict.fromkeys(others)}
+    )
 
 
 def test_a_stamped_name_gives_its_time_back(spark):

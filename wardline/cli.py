@@ -64,7 +64,9 @@ def _provision(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a table in an outside warehouse with the processed rows."""
-    catalog.export(spark.read.parquet(args.processed), args.connector, dict(option.split("=", 1) for option in args.option))
+    catalog.export(
+        spark.read.parquet(args.processed), args.connector, dict(option.split("=", 1) for option in args.option)
+    )
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +101,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__)
-    parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing its first rows")
+    parser.add_argument(
+        "--output", help="write the result to this new folder as Parquet instead of showing its first rows"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, *required: str) -> argparse.ArgumentParser:
@@ -109,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("--" + name.replace("_", "-"), required=True, help=_OPTIONS[name])
         if "url" in required:
             subparser.add_argument("--page-size", type=int, default=feed.FetchPolicy.page_size, help="records per page")
-            subparser.add_argument("--parallelism", type=int, default=feed.FetchPolicy.parallelism, help="requests at once")
+            subparser.add_argument(
+                "--parallelism", type=int, default=feed.FetchPolicy.parallelism, help="requests at once"
+            )
         return subparser
 
     command(_cycle, "url", "raw", "processed", "table").add_argument(
@@ -119,12 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "raw", "processed", "table").add_argument("--run-id", help="repeat an id to resume that run")
     command(_incremental, "raw", "processed", "checkpoint")
     command(_provision, "table")
-    command(_export, "processed", "connector").add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    command(_export, "processed", "connector").add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE"
+    )
     command(_validate, "raw", "processed", "table")
     command(_inventory, "folder")
     command(_compact, "raw", "archive")
     command(_dashboard, "table", "state")
-    command(_report, "data_dir").add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    command(_report, "data_dir").add_argument(
+        "name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"
+    )
     return parser
 
 

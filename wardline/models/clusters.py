@@ -29,10 +29,13 @@ def monthly_profiles(current: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFram
         F.expr("sum(rate * weeks) / sum(weeks) AS mean_rate"),
         F.expr("map_from_entries(collect_list(struct(month, rate))) AS monthly"),
     )
-    kept = scratch.checkpoint(counties.where(f"weeks >= {min_weeks} AND mean_rate > 0").sortWithinPartitions("fips_code"))
+    kept = scratch.checkpoint(
+        counties.where(f"weeks >= {min_weeks} AND mean_rate > 0").sortWithinPartitions("fips_code")
+    )
     calendar = sorted(row[0] for row in kept.select(F.explode(F.map_keys("monthly"))).distinct().collect())
     profile = F.transform(
-        F.lit(calendar).cast("array<int>"), lambda month: F.coalesce(F.col("monthly")[month] / F.col("mean_rate"), F.lit(1.0))
+        F.lit(calendar).cast("array<int>"),
+        lambda month: F.coalesce(F.col("monthly")[month] / F.col("mean_rate"), F.lit(1.0)),
     )
     return kept.select("fips_code", "weeks", profile.alias("profile"))
 

@@ -37,4 +37,6 @@ def impute_icu_share(current: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     records = scratch.checkpoint(described)
     trains = (fitting.days_before_newest(records) >= test_days) & F.isnotnull("observed")
     estimate = fitting.least_squares(records.where(trains), _FEATURES, F.col("observed"), fallback=F.col("beds"))
-    return records.where(~trains).select(*KEY, "observed", F.least(F.greatest(estimate, zero), F.lit(100.0)).alias("predicted"))
+    return records.where(~trains).select(
+        *KEY, "observed", F.least(F.greatest(estimate, zero), F.lit(100.0)).alias("predicted")
+    )

@@ -95,11 +95,18 @@ def predict_high_level(current: DataFrame, test_days: int = TEST_DAYS) -> DataFr
     rate = F.expr(f"IF({RATE} BETWEEN 0 AND 100000, {RATE}, NULL)")
     # Without any rate, the level stands in for it: about 4 per 100,000 if low, 12 if medium, 30 if high.
     described = _with_history(levelled, rate, F.expr("1.5D + medium + 2 * high")).withColumns(
-        {"often_high": F.avg("high").over(days(-21, 0)), "beds": F.coalesce("beds", F.lit(0.0)), "no_beds": F.isnull("beds").cast("double")}
+        {
+            "often_high": F.avg("high").over(days(-21, 0)),
+            "beds": F.coalesce("beds", F.lit(0.0)),
+            "no_beds": F.isnull("beds").cast("double"),
+        }
     )
     features = (*_HISTORY_FEATURES, "high", "medium", "often_high", "beds", "no_beds")
     training, test = _split(_labelled(described.select(*KEY, *features), "high"), test_days)
     probability = fitting.logistic(training, features, F.col("next") == 1, fallback=F.col("often_high"))
     return test.select(
-        *KEY, (F.col("next") == 1).alias("is_high"), (F.col("high") == 1).alias("was_high"), probability.alias("probability")
+        *KEY,
+        (F.col("next") == 1).alias("is_high"),
+        (F.col("high") == 1).alias("was_high"),
+        probability.alias("probability"),
     )

@@ -41,11 +41,12 @@ def conform(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Iterable
     whose 32-bit floats have already lost digits.
     """
     found = {field.name: field.dataType for field in raw.schema}
-    converted = {
-        field.name: values.read_as(field.name, field.dataType) if field.name in found else F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.dataType == StringType() or found.get(field.name) != field.dataType
-    }
+    converted = {}
+    for field in schema:
+        if field.name not in found:
+            converted[field.name] = F.lit(None).cast(field.dataType)
+        elif found[field.name] != field.dataType or field.dataType == StringType():
+            converted[field.name] = values.read_as(field.name, field.dataType)
     keep = list(keep)
     wanted = raw.select(*keep, *(name for name in schema.names if name in found))
     return wanted.withColumns(converted).select(*keep, *schema.names)
@@ -72,7 +73,9 @@ def screen(raw: DataFrame, schema: StructType = DECLARED_SCHEMA, keep: Sequence[
     reason = F.expr(f"CASE {failures} WHEN {nothing} THEN 'all_null' END")
     as_received = ", ".join(f"raw_{name} AS {name}" for name in schema.names)
     judged = conform_beside_text(raw, schema, keep).withColumn("rejected_for", reason)
-    return judged.selectExpr(*keep, "rejected_for", *schema.names, f"IF(rejected_for IS NULL, NULL, struct({as_received})) AS raw")
+    return judged.selectExpr(
+        *keep, "rejected_for", *schema.names, f"IF(rejected_for IS NULL, NULL, struct({as_received})) AS raw"
+    )
 
 
 def union_layouts(*layouts: DataFrame) -> DataFrame:

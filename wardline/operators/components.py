@@ -35,7 +35,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the first of itself and its neighbours in a random order of the nodes."""
     place = f"struct(xxhash64({seed}, {{0}}) AS place, {{0}} AS node)".format
-    ends = edges.selectExpr("explode(array(source, target)) AS node", f"least({place('source')}, {place('target')}) AS first")
+    ends = edges.selectExpr(
+        "explode(array(source, target)) AS node", f"least({place('source')}, {place('target')}) AS first"
+    )
     return ends.groupBy("node").agg(F.min("first")["node"].alias("label"))
 
 

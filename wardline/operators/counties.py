@@ -65,7 +65,8 @@ def shortened_codes(raw: DataFrame) -> DataFrame:
     """
     place = ["state", "county"]
     named = raw.select(*(values.non_empty(name).alias(name) for name in (*place, "fips_code"))).dropna()
-    spellings = named.groupBy(*place, "fips_code").agg(F.count("*").alias("records")).where(r"fips_code RLIKE r'^[0-9]+\z'")
+    numeric = named.where(F.col("fips_code").rlike(r"^[0-9]+\z"))
+    spellings = numeric.groupBy(*place, "fips_code").agg(F.count("*").alias("records"))
     # A window holds the spellings of one value for one county, so it has a few rows at most.
     same_value = Window.partitionBy(*place, F.ltrim("fips_code", F.lit("0"))).orderBy(F.length("fips_code"))
     longer = same_value.rowsBetween(1, Window.unboundedFollowing)

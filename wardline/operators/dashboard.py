@@ -71,9 +71,9 @@ def page(table: DataFrame, state: str, n: int | None = FRAME_ROWS) -> DataFrame:
     """
     frame = scratch.checkpoint(recent_weeks(table, n))
     views = {"trend": admission_trend, "beds": bed_use, "levels": admission_levels}
-    parts = [states(frame).withColumn("view_name", F.lit("states"))] + [
-        view(frame, state).withColumns({"state": F.lit(state), "view_name": F.lit(name)}) for name, view in views.items()
-    ]
+    parts = [states(frame).withColumn("view_name", F.lit("states"))]
+    for name, view in views.items():
+        parts.append(view(frame, state).withColumns({"state": F.lit(state), "view_name": F.lit(name)}))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return stacked.select("view_name", *FRAME_COLUMNS).withColumnsRenamed(
         {ADMISSIONS: "admissions", BEDS: "beds", TREND_LEVEL: "admission_level"}

@@ -29,7 +29,8 @@ def _published_counts(raw: DataFrame) -> DataFrame:
 
 def _fingerprinted(raw: DataFrame) -> DataFrame:
     """Keyed rows with a digest of their raw text in two plain columns, which aggregate by hashing."""
-    return keyed(raw.withColumn("digest", values.fingerprint(FIELDS))).select(*KEY, "snapshot_at", "record_id", "digest.*")
+    digested = raw.withColumn("digest", values.fingerprint(FIELDS))
+    return keyed(digested).select(*KEY, "snapshot_at", "record_id", "digest.*")
 
 
 def snapshot_counts(raw: DataFrame) -> DataFrame:
@@ -39,7 +40,11 @@ def snapshot_counts(raw: DataFrame) -> DataFrame:
     )
     change = F.col("records") - F.lag("records").over(_over_snapshots())
     return counts.select(
-        "snapshot_at", calendar.stamp("snapshot_at").alias("snapshot"), "records", "counties", change.alias("record_change")
+        "snapshot_at",
+        calendar.stamp("snapshot_at").alias("snapshot"),
+        "records",
+        "counties",
+        change.alias("record_change"),
     )
 
 
@@ -74,7 +79,9 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     versions = _fingerprinted(raw).groupBy(*KEY, "snapshot_at").agg(_last_in_snapshot("high"), _last_in_snapshot("low"))
     history, digest = _over_snapshots(*KEY), F.struct("high", "low")
     compared = versions.select(
-        "snapshot_at", F.lag("snapshot_at").over(history).alias("seen_at"), (F.lag(digest).over(history) == digest).alias("same")
+        "snapshot_at",
+        F.lag("snapshot_at").over(history).alias("seen_at"),
+        (F.lag(digest).over(history) == digest).alias("same"),
     )
     snapshots = (
         compared.groupBy("snapshot_at", "seen_at")
@@ -112,7 +119,9 @@ def repeats(raw: DataFrame) -> DataFrame:
     by_snapshot, by_variant = [*KEY, "snapshot_at"], [*KEY, "high", "low"]
     versions = _fingerprinted(raw).groupBy(*KEY, "snapshot_at", "high", "low").agg(F.count("*").alias("copies"))
     groups = versions.groupingSets([by_snapshot, by_variant], *KEY, "snapshot_at", "high", "low").agg(
-        (F.grouping("snapshot_at") == 0).alias("is_snapshot"), F.sum("copies").alias("copies"), F.count("*").alias("members")
+        (F.grouping("snapshot_at") == 0).alias("is_snapshot"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("members"),
     )
     audit = groups.groupBy(*KEY).agg(
         F.expr("sum(copies) FILTER (WHERE is_snapshot) AS copies"),
@@ -166,7 +175,9 @@ def reporting_delays(raw: DataFrame) -> DataFrame:
     delay = F.datediff(F.to_date("snapshot_at"), "week")
     histogram = earliest(keyed(raw)).groupBy(values.trimmed("state").alias("state"), delay.alias("days")).count()
     state = Window.partitionBy("state")
-    cumulative = histogram.withColumns({"reached": F.sum("count").over(state.orderBy("days")), "n": F.sum("count").over(state)})
+    cumulative = histogram.withColumns(
+        {"reached": F.sum("count").over(state.orderBy("days")), "n": F.sum("count").over(state)}
+    )
     return cumulative.groupBy("state").agg(
         F.expr("sum(count) AS county_weeks"),
         F.expr("sum(days * count) / sum(count) AS mean_days"),
@@ -191,7 +202,9 @@ def missing_weeks(raw: DataFrame) -> DataFrame:
 def state_freshness(raw: DataFrame) -> DataFrame:
     """How far each state lags behind the feed's newest week, and how many of its counties have it."""
     stated = keyed(raw).withColumn("state", values.trimmed("state")).where("state <> ''")
-    counties = stated.groupBy("state", "fips_code").agg(F.max("week").alias("week"), F.max("snapshot_at").alias("snapshot_at"))
+    counties = stated.groupBy("state", "fips_code").agg(
+        F.max("week").alias("week"), F.max("snapshot_at").alias("snapshot_at")
+    )
     by_last_week = scratch.checkpoint(
         counties.groupBy("state", "week").agg(F.count("*").alias("counties"), F.max("snapshot_at").alias("snapshot_at"))
     )

@@ -36,7 +36,8 @@ def explode_records(files: DataFrame, records: Column) -> DataFrame:
 def read_records(files: DataFrame) -> DataFrame:
     """The raw zone as one table: file_name, snapshot_at, corrupt, and the feed fields as text."""
     stamped = files.withColumn("snapshot_at", calendar.snapshot_time("file_name"))
-    return explode_records(stamped, documents.records("content")).select("file_name", "snapshot_at", "corrupt", "record.*")
+    exploded = explode_records(stamped, documents.records("content"))
+    return exploded.select("file_name", "snapshot_at", "corrupt", "record.*")
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def with_sizes(files: DataFrame) -> DataFrame:
 def inventory(listing: DataFrame) -> DataFrame:
     """Add to a listing whether each file is JSON, its snapshot, and how long it took to land."""
     snapshot_at = calendar.snapshot_time("file_name")
-    described = listing.select("file_name", "size_bytes", "modified_at", is_json().alias("is_json"), snapshot_at.alias("snapshot_at"))
+    described = listing.select(
+        "file_name", "size_bytes", "modified_at", is_json().alias("is_json"), snapshot_at.alias("snapshot_at")
+    )
     return described.withColumn("delay_seconds", F.unix_seconds("modified_at") - F.unix_seconds("snapshot_at"))
 
 
@@ -81,7 +84,9 @@ def check(files: DataFrame, required: Sequence[str] = FIELDS) -> DataFrame:
 def salvage(files: DataFrame) -> DataFrame:
     """The complete records of files that were cut off mid-array, which a normal read loses whole."""
     truncated = is_json() & F.col("content").rlike(r"^\s*\[") & documents.record_count("content").isNull()
-    repaired = files.where(truncated).select("file_name", documents.closed_after_last_record("content").alias("repaired"))
+    repaired = files.where(truncated).select(
+        "file_name", documents.closed_after_last_record("content").alias("repaired")
+    )
     exploded = repaired.select("file_name", F.posexplode(documents.records("repaired")))
     return exploded.selectExpr("file_name", "pos + 1 AS ordinal", "col.*")
 
@@ -92,10 +97,15 @@ def copies(files: DataFrame) -> DataFrame:
     Only a digest of each file is shuffled. Files without a record are left out, as they add no row.
     """
     digested = files.where(is_json()).select(
-        "file_name", "modified_at", F.sha2("content", 256).alias("digest"), documents.record_count("content").alias("records")
+        "file_name",
+        "modified_at",
+        F.sha2("content", 256).alias("digest"),
+        documents.record_count("content").alias("records"),
     )
     described = scratch.materialize(digested, "digests").where("records > 0")
-    originals = described.groupBy("digest").agg(F.min_by("file_name", F.struct("modified_at", "file_name")).alias("original"))
+    originals = described.groupBy("digest").agg(
+        F.min_by("file_name", F.struct("modified_at", "file_name")).alias("original")
+    )
     paired = described.join(scratch.materialize(originals, "originals"), "digest")
     return paired.where("file_name <> original").select("file_name", "original", "records")
 
@@ -106,7 +116,11 @@ def distinct_records(files: DataFrame) -> DataFrame:
         read_records(files)
         .where("NOT corrupt")
         .groupBy(*FIELDS)
-        .agg(F.count("*").alias("copies"), F.min("snapshot_at").alias("first_seen"), F.max("snapshot_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("snapshot_at").alias("first_seen"),
+            F.max("snapshot_at").alias("last_seen"),
+        )
     )
 
 

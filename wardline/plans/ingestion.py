@@ -31,7 +31,8 @@ def ingest(responses: DataFrame, raw_folder: str) -> DataFrame:
     """Land a response log, and report per snapshot its pages and the records read back from it."""
     runs = land_runs(responses.withColumn("run_at", F.date_trunc("second", "run_at")), raw_folder)
     first_run = runs.agg(F.min(F.unix_seconds("run_at"))).first()[0]
-    stamped = folders.read_folder(responses.sparkSession, raw_folder).withColumn("run_at", calendar.snapshot_time("file_name"))
+    files = folders.read_folder(responses.sparkSession, raw_folder)
+    stamped = files.withColumn("run_at", calendar.snapshot_time("file_name"))
     # The condition depends on file names alone, so older snapshots are not opened.
     stored = (
         stamped.where(F.unix_seconds("run_at") >= F.lit(first_run))

@@ -24,7 +24,8 @@ def load_declared(raw: DataFrame, table: str, quarantine_folder: str) -> DataFra
     declared types, with `rejected_for` null for those that were loaded.
     """
     screened = scratch.materialize(cleaning.screen(raw, keep=["record_id"]), "screened")
-    datasets.replace(screened.where("rejected_for IS NOT NULL").select("record_id", "rejected_for", "raw.*"), quarantine_folder)
+    rejected = screened.where("rejected_for IS NOT NULL")
+    datasets.replace(rejected.select("record_id", "rejected_for", "raw.*"), quarantine_folder)
     catalog.publish(screened.where("rejected_for IS NULL").select(*FIELDS), table)
     return screened.drop("raw")
 

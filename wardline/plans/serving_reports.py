@@ -39,7 +39,9 @@ def served_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release checklist over the raw files and both stores, each check passed or failed."""
     return quality.release_checklist(
-        tables.raw_files(spark, data_dir), tables.processed_admissions(spark, data_dir), tables.served_admissions(spark, data_dir)
+        tables.raw_files(spark, data_dir),
+        tables.processed_admissions(spark, data_dir),
+        tables.served_admissions(spark, data_dir),
     )
 
 
@@ -83,7 +85,9 @@ def view_admission_levels(spark: SparkSession, data_dir: str, state: str = DEFAU
     return dashboard.admission_levels(recent_weeks(spark, data_dir), state)
 
 
-def state_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, sql: str = STATE_HISTORY_SQL) -> DataFrame:
+def state_records(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, sql: str = STATE_HISTORY_SQL
+) -> DataFrame:
     """Run `sql` on the view `admissions` with `:state` bound; by default the state's whole history."""
     tables.served_admissions(spark, data_dir).createOrReplaceTempView(SERVING_VIEW)
     return catalog.query(spark, sql, state=state)

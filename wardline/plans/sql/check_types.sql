@@ -1,5 +1,6 @@
 WITH types AS (
-    SELECT column_name, replace(replace(lower(column_type), 'varchar', 'string'), ' with time zone', '') AS data_type, store
+    SELECT column_name, store,
+           replace(replace(lower(column_type), 'varchar', 'string'), ' with time zone', '') AS data_type
     FROM (SELECT *, 'served' AS store FROM (DESCRIBE served_admissions)
           UNION ALL SELECT *, 'processed' FROM (DESCRIBE processed_admissions))
 ),

@@ -1,6 +1,7 @@
 WITH pages AS (
     SELECT strftime(run_at, '%Y%m%d_%H%M%S') AS snapshot, page,
-           first(len(records) ORDER BY attempt, response_id) FILTER (attempt <= 4 AND records IS NOT NULL) AS page_records
+           first(len(records) ORDER BY attempt, response_id)
+               FILTER (attempt <= 4 AND records IS NOT NULL) AS page_records
     FROM {{parsed_responses}}
     GROUP BY 1, 2
 )

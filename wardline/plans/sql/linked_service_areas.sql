@@ -8,7 +8,11 @@ reached (area, code) AS (
     UNION
     SELECT other, code FROM reached JOIN neighbours USING (area)
 ),
-placed AS (SELECT fips_code, area, region FROM links JOIN (SELECT area, min(code) AS region FROM reached GROUP BY area) USING (area))
-SELECT DISTINCT fips_code, region, count(DISTINCT fips_code) OVER regions AS counties, count(DISTINCT area) OVER regions AS areas
+placed AS (
+    SELECT fips_code, area, region
+    FROM links JOIN (SELECT area, min(code) AS region FROM reached GROUP BY area) USING (area)
+)
+SELECT DISTINCT fips_code, region, count(DISTINCT fips_code) OVER regions AS counties,
+       count(DISTINCT area) OVER regions AS areas
 FROM placed
 WINDOW regions AS (PARTITION BY region)

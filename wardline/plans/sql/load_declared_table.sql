@@ -3,7 +3,8 @@ WITH converted AS (
     FROM (SELECT record_id, raw, {{fields}} FROM {{declared_admissions}})
 )
 SELECT record_id,
-       if(list_count(raw) = 0, 'all_null',
-          list_filter({{field_names}}, lambda name, i: trim(raw[i], ' ') <> '' AND typed[i] IS NULL)[1]) AS rejected_for,
+       CASE WHEN list_count(raw) = 0 THEN 'all_null'
+            ELSE list_filter({{field_names}}, lambda name, i: trim(raw[i], ' ') <> '' AND typed[i] IS NULL)[1]
+       END AS rejected_for,
        {{fields}}
 FROM converted

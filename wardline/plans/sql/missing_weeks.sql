@@ -1,6 +1,8 @@
 WITH reported AS (SELECT DISTINCT fips_code, week FROM {{keyed_admissions}} WHERE dayname(week) = 'Saturday'),
 expected AS (
-    SELECT fips_code, unnest(generate_series(min(week), max(week), INTERVAL 7 DAYS))::DATE AS week FROM reported GROUP BY fips_code
+    SELECT fips_code, unnest(generate_series(min(week), max(week), INTERVAL 7 DAYS))::DATE AS week
+    FROM reported
+    GROUP BY fips_code
 ),
 missing AS (
     SELECT *, week - 7 * (row_number() OVER (PARTITION BY fips_code ORDER BY week))::INT AS stretch

@@ -1,6 +1,7 @@
 WITH served AS (
     SELECT {{fields}}
-    FROM (SELECT {{text_columns}}, {{time_columns}}, {{float_columns}}::FLOAT, health_sa_number::VARCHAR AS health_sa_number
+    FROM (SELECT {{text_columns}}, {{time_columns}}, {{float_columns}}::FLOAT,
+                 health_sa_number::VARCHAR AS health_sa_number
           FROM served_admissions)
 ),
 unmatched AS (

@@ -4,7 +4,9 @@ WITH county_weeks AS (
     FROM served_admissions
     WHERE trim(fips_code, ' ') <> '' AND week_end_date IS NOT NULL
     WINDOW copies AS (PARTITION BY trim(fips_code, ' '), week_end_date::DATE)
-    QUALIFY row_number() OVER (copies ORDER BY report_date DESC NULLS LAST, latest DESC NULLS LAST, state DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        copies ORDER BY report_date DESC NULLS LAST, latest DESC NULLS LAST, state DESC NULLS LAST
+    ) = 1
 )
 SELECT state, sum(copies)::BIGINT AS total_rows, count(*) AS county_weeks, sum(summed)::BIGINT AS summed_admissions,
        sum(latest)::BIGINT AS admissions, if(admissions > 0, summed_admissions / admissions, NULL) AS inflation

@@ -1,5 +1,5 @@
 (
     -- The raw zone's records as text. A corrupt file gives one row of nulls.
     SELECT file_name, snapshot_at, corrupt, {{record_fields}}
-    FROM (SELECT file_name, snapshot_at, corrupt, unnest(if(corrupt, ['{}'::JSON], records)) AS record FROM {{json_files}})
+    FROM (SELECT *, unnest(if(corrupt, ['{}'::JSON], records)) AS record FROM {{json_files}})
 )

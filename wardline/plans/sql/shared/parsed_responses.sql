@@ -1 +1,4 @@
-(SELECT *, if(status < 400, {{records_of_content}}, NULL) AS records FROM (SELECT *, body AS content FROM feed_responses))
+(
+    SELECT *, if(status < 400, {{records_of_content}}, NULL) AS records
+    FROM (SELECT *, body AS content FROM feed_responses)
+)

@@ -1,4 +1,4 @@
 (
     SELECT response_id, ordinal::INT AS ordinal, {{record_fields}}
-    FROM (SELECT response_id, unnest(records) AS record, generate_subscripts(records, 1) AS ordinal FROM {{parsed_responses}})
+    FROM (SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS ordinal FROM {{parsed_responses}})
 )

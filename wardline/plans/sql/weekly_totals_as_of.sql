@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT week, admissions, snapshot_at, lead(snapshot_at) OVER (PARTITION BY fips_code, week ORDER BY snapshot_at) AS until
+    SELECT week, admissions, snapshot_at,
+           lead(snapshot_at) OVER (PARTITION BY fips_code, week ORDER BY snapshot_at) AS until
     FROM {{snapshot_admissions}}
 )
 SELECT as_of, week, count(*) AS counties, count(admissions) AS reporting, sum(admissions)::BIGINT AS admissions

@@ -27,7 +27,13 @@ from wardline.sources import scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ANSWER = pa.schema(
-    [("page", pa.int64()), ("attempt", pa.int32()), ("status", pa.int32()), ("elapsed_ms", pa.int32()), ("body", pa.string())]
+    [
+        ("page", pa.int64()),
+        ("attempt", pa.int32()),
+        ("status", pa.int32()),
+        ("elapsed_ms", pa.int32()),
+        ("body", pa.string()),
+    ]
 )
 
 
@@ -141,7 +147,9 @@ def fetch_feed(
 
 def _last_page(wave: DataFrame) -> int | None:
     """The wave's first page that is empty or failed for good, or None if the feed goes on."""
-    final = wave.select("page", "attempt", documents.record_count("body").alias("records"), F.md5("body").alias("digest"))
+    final = wave.select(
+        "page", "attempt", documents.record_count("body").alias("records"), F.md5("body").alias("digest")
+    )
     pages = final.groupBy("page").agg(*(F.max_by(name, "attempt").alias(name) for name in ("records", "digest")))
     last, bodies = pages.agg(
         F.min(F.when(F.coalesce("records", F.lit(0)) == 0, F.col("page"))), F.count_distinct("digest")

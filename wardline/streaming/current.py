@@ -20,12 +20,20 @@ from wardline.schema import ADMISSIONS, BEDS, DECLARED_TYPES, LEVEL, struct_of
 from wardline.sources import datasets, paths
 from wardline.sources.datasets import WeeklyDataset
 
-_KEPT_FIELDS = struct_of({name: DECLARED_TYPES[name] for name in ("fips_code", "state", "county", ADMISSIONS, BEDS, LEVEL)})
+_KEPT_FIELDS = struct_of(
+    {name: DECLARED_TYPES[name] for name in ("fips_code", "state", "county", ADMISSIONS, BEDS, LEVEL)}
+)
 _VERSION = {"week": DateType(), "record_id": LongType(), "snapshot_at": TimestampType()}
 
 RECORD_SCHEMA = struct_of({**_VERSION, **{field.name: field.dataType for field in _KEPT_FIELDS}})
 TOTALS_SCHEMA = struct_of(
-    {"state": StringType(), "week": DateType(), "counties": LongType(), "admissions": LongType(), "updated_at": TimestampType()}
+    {
+        "state": StringType(),
+        "week": DateType(),
+        "counties": LongType(),
+        "admissions": LongType(),
+        "updated_at": TimestampType(),
+    }
 )
 ALERT_SCHEMA = struct_of(
     {
