@@ -19,7 +19,8 @@ from wardline import schema
 from wardline.schema import DECLARED_TYPES, FIELDS
 
 _CODES = ["01001", " 01001", "01001  ", "1001", "02001", "02002", "03001", "03001\t", "Ünï", "", "  ", None]
-_STATES = ["Aldervane", "Aldervane", " Aldervane", "aldervane", "Brix", "Brix ", "Éa", "Éa", "😀", "￮", "", None]
+_UNICODE_NAMES = ["\u00c9a", "E\u0301a", "\U0001f600", "\uffee"]
+_STATES = ["Aldervane", "Aldervane", " Aldervane", "aldervane", "Brix", "Brix ", *_UNICODE_NAMES, "", None]
 _NAMES = ["Lake", "Lake ", "lake", "Hill", "O'Hara", "", None]
 _LEVELS = ["Low", "Medium", "High", "High", " High", "HIGH", "Insufficient Data", "", None]
 _WHOLE = [

@@ -13,7 +13,7 @@ from wardline.sources import catalog
 def spark(tmp_path_factory):
     session = build_session(
         "wardline-tests",
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

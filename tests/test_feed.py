@@ -41,8 +41,9 @@ def test_timeouts_errors_and_bad_bodies_are_retried(monkeypatch):
 
 
 def test_a_page_gets_three_retries_and_no_more(monkeypatch):
-    play(monkeypatch, b"<html>", b"\xff", b"[1]", b'[{"x": NaN}]', b"[]")
-    assert [answer["body"] for answer in feed.request_page(1, "url", QUICK)] == ["<html>", None, "[1]", '[{"x": NaN}]']
+    play(monkeypatch, b'[{"x": NaN}]', b"\xff", b"[1]", b"<html>", b"[]")
+    bodies = [answer["body"] for answer in feed.request_page(1, "url", QUICK)]
+    assert bodies == ['[{"x": NaN}]', None, "[1]", "<html>"]
 
 
 def test_a_good_answer_is_not_asked_for_again(monkeypatch):

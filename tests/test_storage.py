@@ -2,6 +2,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -32,6 +33,19 @@ def test_an_existing_file_is_never_replaced(spark, tmp_path):
     )
 
 
+def test_a_task_that_dies_halfway_is_retried_and_leaves_each_file_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    rows = spark.range(40, numPartitions=4).selectExpr("concat(id, '.json') AS file_name", "string(id) AS content")
+    manifest = folders.add_files_with_manifest(rows.mapInArrow(die_on_first_attempt, rows.schema), str(tmp_path))
+    assert_same_rows(manifest, rows.select("file_name"))
+    assert_same_rows(folders.read_folder(spark, str(tmp_path)).drop("modified_at"), rows)
+
+
 def test_a_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a plain file name"):
         folders.add_files(files(spark, {"../escaped.json": "[]"}), str(tmp_path / "raw"))
@@ -89,6 +103,11 @@ def test_publishing_replaces_rows_and_columns(spark, table):
     assert rows_of(catalog.publish(spark.table(table).selectExpr("next + 1 AS next"), table)) == [(9,)]
 
 
+def test_publishing_takes_over_a_table_of_another_layout(spark, table):
+    weekly(spark, (0, 1)).write.saveAsTable(table, partitionBy="week")
+    assert rows_of(catalog.publish(weekly(spark, (1, 2)), table)) == [(2, saturday(1))]
+
+
 def test_a_failed_publication_leaves_the_table_as_it_was(spark, table):
     catalog.publish(spark.range(3), table)
     with pytest.raises(Exception, match="broke"):

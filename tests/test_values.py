@@ -21,7 +21,7 @@ def assert_reads(spark, reader, expected: dict):
 
 
 def test_trimming_removes_only_outer_spaces(spark):
-    untouched = ["\ta\n", " a ", "a  b", None]
+    untouched = ["\ta\n", "\u00a0a\u00a0", "a  b", None]
     assert_reads(spark, values.trimmed, {"  a ": "a", "   ": "", **{text: text for text in untouched}})
 
 

@@ -21,12 +21,12 @@ def directory(raw: DataFrame) -> DataFrame:
         POPULATION: values.whole_number(POPULATION),
         AREA: values.whole_number(AREA),
     }
-    # Attributes hardly ever change, so folding equal ones leaves a handful of rows per county.
+    # Attributes hardly ever change, so folding equal texts leaves a handful of rows to convert.
     spells = (
         keyed(raw)
-        .withColumns(attributes)
         .groupBy("fips_code", *attributes)
         .agg(F.min("week").alias("first_week"), F.max(F.struct("week", "snapshot_at", "record_id")).alias("last_seen"))
+        .withColumns(attributes)
     )
     entries = spells.groupBy("fips_code").agg(
         *(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, last_seen)) AS {name}") for name in attributes),

@@ -117,17 +117,17 @@ def repeats(raw: DataFrame) -> DataFrame:
     A variant is a distinct raw text of the record, and a conflict a snapshot that holds several.
     """
     by_snapshot, by_variant = [*KEY, "snapshot_at"], [*KEY, "high", "low"]
-    versions = _fingerprinted(raw).groupBy(*KEY, "snapshot_at", "high", "low").agg(F.count("*").alias("copies"))
-    groups = versions.groupingSets([by_snapshot, by_variant], *KEY, "snapshot_at", "high", "low").agg(
-        (F.grouping("snapshot_at") == 0).alias("is_snapshot"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("members"),
+    both_ways = _fingerprinted(raw).groupingSets([by_snapshot, by_variant], *KEY, "snapshot_at", "high", "low")
+    groups = both_ways.agg(
+        F.expr("grouping(snapshot_at) = 0 AS is_snapshot"),
+        F.expr("count(*) AS copies"),
+        F.expr("min(high) <> max(high) OR min(low) <> max(low) AS is_mixed"),
     )
     audit = groups.groupBy(*KEY).agg(
         F.expr("sum(copies) FILTER (WHERE is_snapshot) AS copies"),
         F.expr("count_if(is_snapshot) AS snapshots"),
         F.expr("count_if(NOT is_snapshot) AS variants"),
-        F.expr("count_if(is_snapshot AND members > 1) AS conflicts"),
+        F.expr("count_if(is_snapshot AND is_mixed) AS conflicts"),
     )
     return audit.where("copies > 1")
 

@@ -64,7 +64,8 @@ def find_waves(current: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
     point = F.struct("week", "admissions", "level")
     series = steadied_series(current).groupBy("fips_code").agg(F.sort_array(F.collect_list(point)).alias("points"))
     turned = series.withColumn("turns", _turning_points(F.col("points"), rules))
-    peaks = turned.select("*", F.posexplode("turns").alias("turn", "peak")).where("turn % 2 = 1")
+    every_second_turn = F.expr("explode(IF(size(turns) > 1, sequence(1, size(turns) - 1, 2), NULL))")
+    peaks = turned.withColumn("turn", every_second_turn).withColumn("peak", F.expr("turns[turn]"))
 
     def weeks_at_foot(side: str, trough: str) -> str:
         foot = f"{trough}.level + {rules.foot}D * (peak.level - {trough}.level)"

@@ -7,6 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,13 @@ def _with_one_retry(name: str, step: Callable[[], Result], pause_seconds: float)
 
 
 def land_feed(
-    spark: SparkSession, source: str | DataFrame, raw_folder: str, policy: feed.FetchPolicy = feed.FetchPolicy()
+    spark: SparkSession,
+    source: str | DataFrame,
+    raw_folder: str,
+    policy: feed.FetchPolicy = feed.FetchPolicy(),
+    run_at: datetime | None = None,
 ) -> None:
-    """Land the complete runs of a response log, or fetch a feed's URL now and land that run.
+    """Land the complete runs of a response log, or fetch a feed's URL and land it as the run `run_at`.
 
     A fetch that misses a page raises. Its scratch files are released either way.
     """
@@ -44,7 +49,7 @@ def land_feed(
         if not isinstance(source, str):
             ingestion.land_runs(source, raw_folder, workspace)
             return
-        responses = feed.fetch_feed(spark, source, policy, within=workspace)
+        responses = feed.fetch_feed(spark, source, policy, run_at, workspace)
         run = ingestion.land_runs(responses, raw_folder, workspace).first()
         if not run.landed:
             raise feed.FeedError(f"{run.failed_pages} of {run.pages} page(s) failed, so nothing was landed.")
@@ -62,10 +67,11 @@ def run_cycle(
 ) -> DataFrame:
     """Land the feed, rebuild both stores from the whole raw folder, and summarise the new table by state.
 
-    Both steps are safe to repeat. If landing fails twice, the stores are left as they were.
+    A retry completes the snapshot or the refresh that the first try began. If landing fails twice,
+    the stores are left as they were.
     """
-    run_id = uuid.uuid4().hex
-    _with_one_retry("Landing", lambda: land_feed(spark, source, raw_folder, policy), retry_pause_seconds)
+    run_at, run_id = feed.now(), uuid.uuid4().hex
+    _with_one_retry("Landing", lambda: land_feed(spark, source, raw_folder, policy, run_at), retry_pause_seconds)
     served = _with_one_retry(
         "Refresh", lambda: refresh(spark, raw_folder, processed_folder, table, run_id), retry_pause_seconds
     )

@@ -26,38 +26,35 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)}{clause}")
 
 
+def _details(spark: SparkSession, subject: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {subject}").collect()}
+
+
 def _folders(spark: SparkSession, table: str) -> tuple[str, str]:
     """The two folders that a table alternates between, beside its namespace's other tables."""
     namespace, _, name = table.rpartition(".")
     namespace = namespace or spark.catalog.currentDatabase()
     ensure_namespace(spark, namespace)
-    home = _described(spark, f"SCHEMA {_identifier(namespace)}", "Location")
+    home = _details(spark, f"SCHEMA {_identifier(namespace)}")["Location"]
     return paths.join(home, f"{name.lower()}-blue"), paths.join(home, f"{name.lower()}-green")
 
 
-def _described(spark: SparkSession, subject: str, label: str) -> str:
-    return [row[1] for row in spark.sql(f"DESCRIBE {subject}").collect() if row[0] == label][-1]
-
-
-def _columns(schema: StructType) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in schema]
-
-
 def publish(rows: DataFrame, table: str) -> DataFrame:
     """Replace the table's rows and columns with `rows`, and return the table.
 
     The rows go to whichever of the table's two folders is idle, and only then is the catalog pointed
     at it. Readers therefore see the old rows or the new ones, never a part; `rows` may be derived
-    from the table itself; and a stopped run leaves nothing that must be cleared by hand.
+    from the table itself; and a stopped run leaves nothing that must be cleared by hand. Only when
+    the columns or the format change is the table gone for the moment it takes to define it anew.
     """
     spark = rows.sparkSession
     name = _identifier(table)
     blue, green = _folders(spark, table)
-    exists = spark.catalog.tableExists(name)
-    live = _described(spark, f"TABLE EXTENDED {name}", "Location") if exists else ""
-    idle = green if live.rstrip("/").endswith("-blue") else blue
-    rows.write.mode("overwrite").parquet(idle)
-    if exists and _columns(spark.table(name).schema) == _columns(rows.schema):
+    old = _details(spark, f"TABLE EXTENDED {name}") if spark.catalog.tableExists(name) else {}
+    idle = green if old.get("Location", "").rstrip("/").endswith("-blue") else blue
+    datasets.replace(rows, idle)
+    plain_parquet = old.get("Provider", "").lower() == "parquet" and "# Partition Information" not in old
+    if plain_parquet and spark.table(name).dtypes == rows.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(idle)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -17,7 +17,7 @@ def _by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser knows to be empty and drops from joins and unions."""
-    return spark.range(0).limit(0).drop("id").to(schema)
+    return spark.range(0).where("false").drop("id").to(schema)
 
 
 def read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -51,6 +51,11 @@ class FetchPolicy:
     parallelism: int = 8
 
 
+def now() -> datetime:
+    """The present moment, cut to the second as snapshot stamps are."""
+    return datetime.now(timezone.utc).replace(microsecond=0)
+
+
 def _get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
     """One request's status and body. Both are None if no answer came, the body if it is not UTF-8."""
     try:
@@ -68,7 +73,8 @@ def _get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
 
 def _holds_records(body: str | None) -> bool:
     try:
-        value = json.loads(body or "")
+        # Python would let NaN and Infinity pass as JSON; int() makes them raise.
+        value = json.loads(body or "", parse_constant=int)
     except ValueError:
         return False
     return all(isinstance(item, dict) for item in (value if isinstance(value, list) else [value]))
@@ -102,7 +108,7 @@ def fetch_pages(
     The log is written to scratch space at once, so that later steps never ask the feed again and
     all see the same answers.
     """
-    run_at = run_at or datetime.now(timezone.utc).replace(microsecond=0)
+    run_at = run_at or now()
     answers = (
         pages.select(F.col("page").cast("long"), "url")
         .repartition(policy.parallelism)
@@ -125,7 +131,7 @@ def fetch_feed(
     page. Pages are fetched in parallel waves, each twice as long as the one before, up to the first
     empty page. A page that fails every attempt ends the fetch too, and stays in the log.
     """
-    run_at = run_at or datetime.now(timezone.utc).replace(microsecond=0)
+    run_at = run_at or now()
     address = F.lit(url.replace("{limit}", str(policy.page_size)))
     for placeholder, value in (("{page}", F.col("page")), ("{offset}", (F.col("page") - 1) * policy.page_size)):
         address = F.replace(address, F.lit(placeholder), value.cast("string"))
