@@ -3,7 +3,7 @@
 A document is *sound* if it is an array of objects, one record each, or a lone object. White space
 alone holds no record. Anything else is *corrupt*.
 
-Every expression here parses its document exactly once, however Catalyst later inlines it.
+Each expression mentions its parser only once, so that Catalyst cannot multiply the work by inlining.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,12 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from wardline.schema import FIELDS, struct_of
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WHITE_SPACE = " \t\r\n"
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # Hops from colon to colon, which is several times faster than trying a match at every character.
 _HAS_BARE_FRACTION = r"""^(?:[^:]*:(?: ?"|(?<=\d:)|(?!\s*(?:-?\d+[.eE]|-0))))*+[^:]*:"""
@@ -40,14 +45,26 @@ def _where(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: F.when(condition(computed), computed))[0]
 
 
-def _only_objects(parsed: Column) -> Column:
-    """The parsed array, or null if one of its elements was a JSON null."""
-    return _where(parsed, lambda items: F.forall(items, F.isnotnull))
+def _as_array(name: str, text: Column) -> Column:
+    """`text`, put in brackets if the document in the column `name` is a lone object."""
+    is_object = F.ltrim(name, F.lit(_WHITE_SPACE)).startswith("{")
+    return F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
 
 
-def _parse(document: Column, fields: Sequence[str]) -> Column:
-    record = struct_of(dict.fromkeys(fields, StringType()))
-    return _only_objects(F.from_json(document, ArrayType(record), _STRICT_JSON))
+def _parse(name: str, record: DataType, text: Column | None = None) -> Column:
+    """The document, or its rewritten `text`, as an array of `record`; null unless it is sound.
+
+    After a syntax error inside a value, Spark may skip ahead and return what it could read. It admits
+    to that only for a top-level object, so the array is parsed as a member of one.
+    """
+    array = _as_array(name, F.col(name) if text is None else text)
+    envelope = struct_of({"records": ArrayType(record), "error": StringType()})
+    parsed = F.from_json(F.concat(F.lit('{"records":'), array, F.lit("}")), envelope, _PARSER_OPTIONS)
+    return _where(parsed, lambda found: found["error"].isNull() & F.forall(found["records"], F.isnotnull))["records"]
+
+
+def _text_fields(fields: Sequence[str]) -> DataType:
+    return struct_of(dict.fromkeys(fields, StringType()))
 
 
 def records(name: str, fields: Sequence[str] = FIELDS) -> Column:
@@ -55,44 +72,38 @@ def records(name: str, fields: Sequence[str] = FIELDS) -> Column:
 
     Names match exactly. Absent fields and JSON nulls are null, and unquoted values keep their text.
     """
-    return _parse(_quote_fractions(F.col(name)), fields)
-
-
-def _as_array(name: str) -> Column:
-    """The document's text, with a lone object put in brackets."""
-    document = F.col(name)
-    return F.when(document.rlike(r"^\s*\{"), F.concat(F.lit("["), document, F.lit("]"))).otherwise(document)
+    return _parse(name, _text_fields(fields), _quote_fractions(F.col(name)))
 
 
 def record_maps(name: str, value_type: DataType) -> Column:
     """The document's records as maps of all their fields, or null unless it is sound."""
-    return _only_objects(F.from_json(_as_array(name), ArrayType(MapType(StringType(), value_type)), _STRICT_JSON))
+    return _parse(name, MapType(StringType(), value_type))
 
 
 def record_variants(name: str) -> Column:
     """The document's records as one variant array, or null unless it is sound."""
     return _where(
-        F.try_parse_json(_as_array(name)),
+        F.try_parse_json(_as_array(name, F.col(name))),
         lambda parsed: F.forall(parsed.try_cast("array<struct<any_field: variant>>"), F.isnotnull),
     )
 
 
 def record_count(name: str) -> Column:
     """How many records the document holds, or null unless it is sound. Values are only skimmed."""
-    return F.array_size(_parse(F.col(name), FIELDS[:1]))
+    return F.array_size(_parse(name, _text_fields(FIELDS[:1])))
 
 
 def completeness(name: str, required: Sequence[str] = FIELDS) -> Column:
     """One flag per record, true if it has a value for every required field; null unless sound."""
     return F.transform(
-        _parse(F.col(name), required),
+        _parse(name, _text_fields(required)),
         lambda record: F.forall(F.array(*(record[field] for field in required)), F.isnotnull),
     )
 
 
 def is_corrupt(name: str, parsed: str) -> Column:
     """True if the document gave no `parsed` value although it holds more than white space."""
-    return F.col(parsed).isNull() & ~F.col(name).rlike(r"^[ \t\r\n]*\z")
+    return F.col(parsed).isNull() & (F.ltrim(name, F.lit(_WHITE_SPACE)) != "")
 
 
 def closed_after_last_record(name: str) -> Column:

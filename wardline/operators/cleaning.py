@@ -18,14 +18,17 @@ def map_present(rows: DataFrame, names: Iterable[str], rewrite: Callable[[str],
 
 
 def trim_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Strip outer spaces from those of the named columns that exist."""
     return map_present(rows, names, values.trimmed)
 
 
 def cast_to_float(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make 32-bit floats of those of the named columns that exist; bad text gives null."""
     return map_present(rows, names, values.float32)
 
 
 def parse_timestamps(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make timestamps of those of the named columns that exist; bad text gives null."""
     return map_present(rows, names, values.timestamp)
 
 

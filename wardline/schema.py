@@ -46,7 +46,6 @@ FIELDS = tuple(DECLARED_TYPES)
 ADMISSIONS = "total_adm_all_covid_confirmed"
 RATE = "total_adm_all_covid_confirmed_per_100k"
 LEVEL = "total_adm_all_covid_confirmed_level"
-TREND = "admissions_covid_confirmed"
 TREND_LEVEL = "admissions_covid_confirmed_level"
 BEDS = "avg_percent_inpatient_beds"
 ICU = "avg_percent_staff_icu_beds"

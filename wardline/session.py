@@ -37,7 +37,8 @@ def build_session(
     app_name: str = "wardline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a prepared session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -27,11 +27,13 @@ def require_apart(spark: SparkSession, source: str, replaced: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 

@@ -102,6 +102,7 @@ def maintain_state_totals(raw: DataFrame, folder: str, checkpoint: str) -> DataS
 
 
 def read_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored totals, with the time of the newest snapshot behind each."""
     return datasets.read(spark, paths.join(folder, "totals"), TOTALS_SCHEMA)
 
 

@@ -37,4 +37,5 @@ def append_distinct_records(raw: DataFrame, folder: str, checkpoint: str) -> Dat
 
 
 def read_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored records, as raw text."""
     return datasets.read(spark, folder, RAW_SCHEMA)

@@ -30,4 +30,5 @@ def maintain_quality_windows(raw: DataFrame, folder: str, checkpoint: str) -> Da
 
 
 def read_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored counts, one row per slot that has had records."""
     return datasets.read(spark, folder, WINDOW_SCHEMA)
