@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,29 +23,32 @@ def days_before_newest(rows: DataFrame) -> Column:
     return F.lit(newest).cast("int") - F.unix_date("week")
 
 
-def _linear_score(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> Column | None:
-    training = examples.select(F.array(*features).cast("array<double>").alias("values"), label.alias("label")).persist()
-    try:
-        count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if count < _EXAMPLES_PER_FEATURE * (len(features) + 1) or lowest == highest:
-            return None
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
-        model = regression.fit(training.withColumn("features", array_to_vector("values")))
-    finally:
-        training.unpersist()
+def _linear_score(
+    learner: GeneralizedLinearRegression | LogisticRegression,
+    examples: DataFrame,
+    features: Sequence[str],
+    label: Column,
+) -> Column | None:
+    """The fitted model's weighted sum of the features; None if the examples are too few or all alike."""
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
+    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if count < _EXAMPLES_PER_FEATURE * (len(features) + 1) or lowest == highest:
+        return None
+    model = learner.fit(training)
     terms = [f"{float(weight)!r}D * {quoted(name)}" for weight, name in zip(model.coefficients, features)]
     return F.expr(" + ".join([f"{float(model.intercept)!r}D", *terms]))
 
 
 def least_squares(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
-    """The best linear estimate of `label`, or `fallback` if there is too little to learn from."""
-    score = _linear_score(examples, features, label.cast("double"), "gaussian")
+    """The best linear estimate of `label`, found in one pass, or `fallback` if there is too little to learn from."""
+    score = _linear_score(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), examples, features, label)
     return fallback if score is None else score
 
 
 def logistic(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
     """The chance that the boolean `label` is true, or `fallback` if there is too little to learn from."""
-    score = _linear_score(examples, features, label.cast("double"), "binomial")
+    score = _linear_score(LogisticRegression(regParam=_RIDGE, tol=1e-3), examples, features, label)
     return fallback if score is None else 1 / (1 + F.exp(-score))
 
 
