@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.builders import write_files
-from wardline.operators import raw_files
+from wardline.operators import counties, raw_files
 from wardline.operators.cleaning import clean
 from wardline.plans import refresh
 from wardline.plans.reports import REPORTS
@@ -79,6 +79,52 @@ def test_a_report_reads_only_the_fields_it_uses_and_parses_each_date_once(plan_o
     assert plan.count("Exchange") == 2
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    """Settings under which a few thousand rows behave like a table of many files, too large to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize(
+    "operator, code",
+    [
+        (counties.repair_codes, "IF(id % 2 = 0, NULL, string(id))"),
+        (counties.directory, "string(id)"),
+        (counties.linked_regions, "string(id)"),
+    ],
+)
+def test_a_join_on_a_name_or_area_shared_by_a_third_of_the_rows_is_split(
+    spark, nothing_is_small, plan_of, operator, code
+):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS record_id",
+        "TIMESTAMP '2025-01-09' AS snapshot_at",
+        "'2025-01-04' AS week_end_date",
+        "'A' AS state",
+        "IF(id % 3 = 0, 'hot', string(id DIV 4)) AS county",
+        "IF(id % 3 = 0, '-1', string(id DIV 4)) AS health_sa_number",
+        "'1' AS county_population",
+        f"{code} AS fips_code",
+    )
+    result = operator(rows)
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_state_filter_reaches_the_scan(plan_of):
     assert "EqualTo(state,Aldervane)" in plan_of("state_records")
 
