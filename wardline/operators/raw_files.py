@@ -26,10 +26,12 @@ def explode_records(files: DataFrame, records: Column) -> DataFrame:
     """The files' columns and `corrupt`, once for each `record` of the array that `records` parses.
 
     A corrupt file gives one row whose record is null; an empty array or a blank file gives none.
+    Only a corrupt file keeps its `content`, which would otherwise be copied once per record.
     """
     parsed = files.where(is_json()).withColumn("records", records)
     flagged = parsed.withColumn("corrupt", documents.is_corrupt("content", "records"))
-    exploded = flagged.select(*files.columns, "corrupt", F.explode_outer("records").alias("record"))
+    slim = flagged.withColumn("content", F.when(F.col("corrupt"), F.col("content")))
+    exploded = slim.select(*files.columns, "corrupt", F.explode_outer("records").alias("record"))
     return exploded.where("corrupt OR record IS NOT NULL")
 
 

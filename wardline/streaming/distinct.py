@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, LongType
 
 from wardline.functions import values
 from wardline.operators import records
+from wardline.operators.ranking import first_per_group
 from wardline.schema import FIELDS, RAW_SCHEMA, struct_of
 from wardline.sources import datasets, paths
 
@@ -22,16 +23,16 @@ def append_distinct_records(raw: DataFrame, folder: str, checkpoint: str) -> Dat
     """Append the records not stored yet. Two are the same if all their fields have the same raw text."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.distinct().withColumns({"week": records.week_of(batch), "digest": values.fingerprint(FIELDS)})
-        candidates = distinct.select(*FIELDS, "week", "digest.*").persist()
-        try:
-            # Each batch owns one subfolder, so a replay overwrites its own earlier attempt.
-            stored = datasets.read(batch.sparkSession, folder, _INDEX_SCHEMA).where(F.col("batch") < batch_id)
-            seen = stored.where(datasets.in_weeks(datasets.weeks_in(candidates)))
-            fresh = candidates.join(seen, ["high", "low"], "left_anti")
-            datasets.replace(fresh.sortWithinPartitions("week"), paths.join(folder, f"batch={batch_id}"))
-        finally:
-            candidates.unpersist()
+        dated = batch.withColumn("week", records.week_of(batch))
+        candidates = dated.withColumn("digest", values.fingerprint(FIELDS)).select(*FIELDS, "week", "digest.*")
+        # Each batch owns one subfolder, so a replay overwrites its own earlier attempt.
+        stored = datasets.read(batch.sparkSession, folder, _INDEX_SCHEMA).where(F.col("batch") < batch_id)
+        if not stored.isEmpty():
+            stored = stored.where(datasets.in_weeks(datasets.weeks_in(dated)))
+        # One shuffle settles both questions: a stored digest beats all copies, and else one copy wins.
+        rivals = candidates.unionByName(stored, allowMissingColumns=True)
+        fresh = first_per_group(rivals, ["high", "low"], [F.asc_nulls_last("batch")]).where("batch IS NULL")
+        datasets.replace(fresh.drop("batch").sortWithinPartitions("week"), paths.join(folder, f"batch={batch_id}"))
 
     return raw.select(*FIELDS).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
