@@ -5,7 +5,7 @@ from tests.comparison import rows_of
 from wardline.cli import main
 
 
-def test_a_day_in_operation(spark, tmp_path, table, capsys):
+def test_a_day_in_operation(spark, tmp_path, table, capsys, caplog):
     raw, processed = str(tmp_path / "raw"), str(tmp_path / "processed")
     write_files(tmp_path / "feed", {"1.json": [complete_record(state=" Brix")] * 2, "2.json": []})
     stores = ["--raw", raw, "--processed", processed, "--table", table]
@@ -16,6 +16,7 @@ def test_a_day_in_operation(spark, tmp_path, table, capsys):
 
     assert "fips_code" in run("provision", "--table", table)
     assert "Brix" in run("cycle", "--url", (tmp_path / "feed").as_uri() + "/{page}.json", "--parallelism", 2, *stores)
+    assert "Landed 2 record(s) from 2 page(s)" in caplog.text
     assert run("validate", *stores).count("passed") == 7
     assert run("dashboard", "--table", table, "--state", "Brix").count("Brix") == 7
     assert "page_1_" in run("inventory", "--folder", raw)

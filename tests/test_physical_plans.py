@@ -5,12 +5,12 @@ import re
 import pytest
 
 from tests.builders import write_files
-from wardline.operators import counties, raw_files
+from wardline.operators import counties, raw_files, responses
 from wardline.operators.cleaning import clean
 from wardline.plans import refresh
 from wardline.plans.reports import REPORTS
 from wardline.schema import ADMISSIONS
-from wardline.sources import folders
+from wardline.sources import folders, tables
 
 
 @pytest.fixture
@@ -57,6 +57,12 @@ def test_documents_are_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
 
 
+def test_judging_pages_parses_each_body_once_and_shuffles_none(spark, data_dirs, plan_of):
+    plan = plan_of(responses.judge_pages(tables.feed_responses(spark, data_dirs["small"])))
+    assert plan.count("from_json") == 1
+    assert "body" not in plan[: plan.index("Exchange")]
+
+
 @pytest.mark.parametrize(
     "name", ["current_records", "county_latest_levels", "spot_check_sample", "top_counties_by_rate", "reporting_delay"]
 )

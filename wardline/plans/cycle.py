@@ -53,7 +53,7 @@ def land_feed(
         run = ingestion.land_runs(responses, raw_folder, workspace).first()
         if not run.landed:
             raise feed.FeedError(f"{run.failed_pages} of {run.pages} page(s) failed, so nothing was landed.")
-        log.info("Landed %s page(s) in %s", run.pages, raw_folder)
+        log.info("Landed %s record(s) from %s page(s) in %s", run.received, run.pages, raw_folder)
 
 
 def run_cycle(

@@ -13,7 +13,7 @@ def land_runs(responses: DataFrame, raw_folder: str, within: str | None = None)
     """Write every complete run of a response log as a snapshot, one file per page.
 
     Bodies are stored exactly as received. A run with a failed page writes nothing, earlier snapshots
-    stay, and landing a run again adds nothing. Returns (run_at, pages, failed_pages, landed).
+    stay, and landing a run again adds nothing. Returns one row per run, which says if it `landed`.
     """
     pages = scratch.materialize(response_log.judge_pages(responses), "pages", within)
     runs = response_log.judge_runs(pages)

@@ -31,10 +31,11 @@ def load_declared(raw: DataFrame, table: str, quarantine_folder: str) -> DataFra
 
 
 def upsert(incoming: DataFrame, table: str) -> DataFrame:
-    """Merge raw snapshots into the declared table, and return its rows with `week` and `outcome`.
+    """Merge raw snapshots into the serving table, and return its rows with `week` and `outcome`.
 
     Only the new snapshots are read, not the raw history. The table switches to the merged rows in
-    one step, so a stopped merge leaves it as it was and can be run again.
+    one step, so a stopped merge leaves it as it was and can be run again. A table in another layout,
+    such as a full refresh leaves, is brought to the declared one first.
     """
     stored = incoming.sparkSession.table(table)
     if stored.dtypes != [(field.name, field.dataType.simpleString()) for field in DECLARED_SCHEMA]:
@@ -45,7 +46,7 @@ def upsert(incoming: DataFrame, table: str) -> DataFrame:
 
 
 def store_by_week(cleaned: DataFrame, folder: str) -> None:
-    """Replace the dataset in `folder` with cleaned rows, divided by week. No week is a week too."""
+    """Replace the dataset in `folder` with cleaned rows, divided by week; undated rows form one more part."""
     datasets.replace(cleaned.withColumn("week", records.week_of(cleaned)).to(WEEKLY_SCHEMA), folder, ["week"])
 
 
@@ -56,7 +57,8 @@ def backfill(raw: DataFrame, folder: str) -> DataFrame:
     """
     dated = raw.withColumn("week", records.week_of(raw)).where("week IS NOT NULL")
     datasets.replace_partitions(cleaning.clean(dated).select(*WEEKLY_SCHEMA.names), folder, "week")
-    weeks = datasets.read(raw.sparkSession, folder, WEEKLY_SCHEMA).groupBy("week").agg(
+    stored = datasets.read(raw.sparkSession, folder, WEEKLY_SCHEMA)
+    weeks = stored.groupBy("week").agg(
         F.count("*").alias("total_rows"),
         F.count_distinct(values.trimmed("fips_code")).alias("counties"),
         F.count_if(F.isnull(ADMISSIONS)).alias("null_admissions"),
