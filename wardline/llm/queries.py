@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.llm import corpus, exact_dedup, packing, sentence_pieces
+from wardline.llm import corpus, exact_dedup, html_text, packing, sentence_pieces, url_filter
+from wardline.llm.url_filter import ALLOW, BLOCK, Rule
 from wardline.session import prepare
 from wardline.sources import paths
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# Words in a host's name that make it a blocked seed.
+BLOCKED_HOST_WORDS = "ads adult bets betting casino malware phishing pills poker porn spam xxx".split()
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The dataset `<name>.parquet` of a data directory."""
@@ -17,6 +28,18 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_pieces.encode(table(spark, data_dir, "documents"), corpus.tokenizer_file("piece_bpe_32k.model"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(table(spark, data_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page's URL: by the rules, else by its host's place in the link graph."""
+    pages = table(spark, data_dir, "pages")
+    seeds = url_filter.seeds_from_rules(url_filter.apply_rules(pages, URL_RULES), BLOCKED_HOST_WORDS)
+    return url_filter.judge_urls(pages, URL_RULES, seeds)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that equal it but for white space."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
