@@ -1,7 +1,8 @@
 """What the operators share inside a task: Arrow batches as NumPy arrays, and packed rows for shuffles."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +103,29 @@ def pack_buckets(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Arr
     offsets = np.append(starts, len(buckets))
     packed = {name: pack(values, offsets) for name, values in columns.items()}
     return {"bucket": pa.array(buckets[starts].astype(np.int64)), **packed}
+
+
+def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The slices of each group, one group after another, from batches sorted by an integer column."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[column].to_numpy()
+            for start, stop in pairwise([*run_starts(keys), len(keys)]):
+                yield keys[start], batch.slice(start, stop - start)
+
+    return ((part for _, part in parts) for _, parts in groupby(slices(), key=itemgetter(0)))
+
+
+def held_and_streamed(
+    parts: Iterator[pa.RecordBatch], streamed: str
+) -> tuple[pa.Table | None, Iterator[pa.RecordBatch]]:
+    """Split a group that is sorted by a boolean column: the false rows as a table, the true ones as they come."""
+    held = []
+    for part in parts:
+        split = len(part) - part[streamed].true_count
+        held.append(part.slice(0, split))
+        if split < len(part):
+            table = pa.Table.from_batches(held).combine_chunks()
+            return (table, chain([part.slice(split)], parts)) if len(table) else (None, iter(()))
+    return None, iter(())

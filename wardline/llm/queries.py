@@ -1,8 +1,19 @@
 """Each operator applied, with its production parameters, to its whole table in a data directory."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wardline.llm import corpus, exact_dedup, html_text, packing, sentence_pieces, url_filter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardline.llm import (
+    corpus,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    neighbours,
+    packing,
+    sentence_pieces,
+    toxicity,
+    url_filter,
+)
 from wardline.llm.url_filter import ALLOW, BLOCK, Rule
 from wardline.session import prepare
 from wardline.sources import paths
@@ -23,16 +34,37 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(paths.join(str(data_dir), f"{name}.parquet"))
 
 
+def _in_fold(remainder: int, folds: int) -> Column:
+    """Whether a document belongs to the share that a model does not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return sentence_pieces.encode(table(spark, data_dir, "documents"), corpus.tokenizer_file("piece_bpe_32k.model"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier text already holds."""
+    return line_dedup.deduplicate_lines(table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(table(spark, data_dir, "pages"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labelled documents, with a fifth of them held out."""
+    return toxicity.train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it was held out."""
+    scores = toxicity.score_documents(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page's URL: by the rules, else by its host's place in the link graph."""
     pages = table(spark, data_dir, "pages")
@@ -45,6 +77,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of each one whose id is divisible by 20."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def pack(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2,048 tokens, with a checksum for its ids."""
     return packing.pack_documents(documents, corpus.tokenizer_file("byte_bpe_50k.json"), with_ids=False)
