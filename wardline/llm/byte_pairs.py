@@ -90,6 +90,9 @@ class Encoder:
         encode = self._encode_text if self.unusual.search(word) else self.merger.encode_ordinary
         return array(self.typecode, encode(word.decode())).tobytes()
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return pa.array([self.words[word] for word in words.to_pylist()], pa.binary())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which may not be null, and the offsets of each text's ids."""
         if not self.merger:
@@ -99,4 +102,4 @@ class Encoder:
         starts_word = (data == 0x20) | (data == 0x0A)
         starts_word[:-1] &= self.may_start_word[data[1:]]
         starts_word[offsets[offsets > 0] - 1] = False
-        return encode_by_word(data, offsets, starts_word, self.words, self.dtype)
+        return encode_by_word(data, offsets, starts_word, self._encode_words, self.dtype)

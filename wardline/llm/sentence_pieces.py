@@ -11,7 +11,6 @@ give the ids that they were trained with.
 """
 
 import math
-import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ from wardline.llm.batches import chunks, offsets_of, pack, unpack
 from wardline.llm.words import Memo, encode_by_word
 
 SPACE = "▁"
+_NEVER = -math.inf
 # What SentencePiece takes off the lowest score for an unknown character, and how it shows one.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
@@ -62,7 +62,10 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece vocabulary. The library only reads the file and applies its normalisation rules."""
+    """A SentencePiece vocabulary, with plain spaces in its pieces.
+
+    The library only reads the file and applies its normalisation rules.
+    """
 
     serialized: bytes
     is_bpe: bool
@@ -96,7 +99,7 @@ class PieceModel:
             else:
                 surfaces.append(piece.replace(SPACE, " ").encode())
                 if not library.is_unused(number):
-                    ids[piece] = number
+                    ids[piece.replace(SPACE, " ")] = number
         return cls(
             serialized,
             kind == _BPE,
@@ -145,51 +148,67 @@ class Segmenter:
         self.model = model
         self.normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self.automaton = Automaton(model.ids)
-        self.unknown_score = 0.0 if model.is_bpe else min(model.scores.values()) - _UNKNOWN_PENALTY
-        self.spans_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in model.ids)
+        self.back = [-len(piece or "") for piece in self.automaton.piece]
+        self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+        # No piece spans two bytes that are neighbours in no piece, so a text can be cut between them.
+        self.may_cut = np.ones((256, 256), bool)
+        self.may_cut[:, 0x80:0xC0] = False
+        spelled, offsets = unpack(pa.array(model.ids, pa.string()), np.uint8)
+        inner = np.setdiff1d(np.arange(len(spelled)), offsets)
+        self.may_cut[spelled[inner - 1], spelled[inner]] = False
         self.stable = Memo(self._is_stable)
         self.words = Memo(self._encode_word)
 
-    def _is_stable(self, pair: tuple[str, str]) -> bool:
-        """Whether BPE, run on the two pieces alone, ends with just them. The first may be empty."""
-        symbols, scores = list("".join(pair)), self.model.scores
-        while len(symbols) > 1:
-            merges = [scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
-            if (best := max(merges)) == -math.inf:
-                break
+    def _is_stable(self, pair: int) -> bool:
+        """Whether BPE, run on two states' pieces alone, ends with just them. The first may be the start."""
+        pieces = [self.automaton.piece[state] for state in divmod(pair, len(self.automaton.piece)) if state]
+        joined, scores = "".join(pieces), self.model.scores
+        if len(pieces) == 2 and joined in scores:
+            return False
+        symbols = list(joined)
+        merges = [scores.get(joined[at : at + 2], _NEVER) for at in range(len(joined) - 1)]
+        while merges and (best := max(merges)) > _NEVER:
             at = merges.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in pair if piece]
+            symbols[at] += symbols.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = scores.get(symbols[at - 1] + symbols[at], _NEVER)
+            if at < len(merges):
+                merges[at] = scores.get(symbols[at] + symbols[at + 1], _NEVER)
+        return symbols == pieces
 
     def segment(self, text: str) -> list[str]:
         """The best path through a normalised text. A character that no piece covers stands alone."""
         automaton, scores, is_bpe, stable = self.automaton, self.model.scores, self.model.is_bpe, self.stable
         moves, failure, output, pieces = automaton.moves, automaton.failure, automaton.output, automaton.piece
-        best, last, state = [0.0], [""], 0
+        back, states = self.back, len(pieces)
+        # For each position, the best score and the state of the piece that ends its path; 0 for none.
+        best, last, state = [0.0], [0], 0
         for character in text:
             while state and character not in moves[state]:
                 state = failure[state]
             state = moves[state].get(character, 0)
-            score, choice = -math.inf, character
             match = state if pieces[state] else output[state]
+            if is_bpe:
+                # Only one piece is admissible, so relaxing ends with it and the score stays 0.
+                while match and not stable[last[back[match]] * states + match]:
+                    match = output[match]
+                last.append(match)
+                continue
+            score, choice = _NEVER, 0
             while match:
-                piece = pieces[match]
-                if is_bpe:
-                    if stable[last[-len(piece)], piece]:
-                        score, choice = 0.0, piece
-                        break
-                elif (relaxed := best[-len(piece)] + scores[piece]) > score:
-                    score, choice = relaxed, piece
+                if (relaxed := best[back[match]] + scores[pieces[match]]) > score:
+                    score, choice = relaxed, match
                 match = output[match]
             if character not in scores and (relaxed := best[-1] + self.unknown_score) > score:
-                score, choice = relaxed, character
+                score, choice = relaxed, 0
             best.append(score)
             last.append(choice)
 
         path, end = [], len(text)
         while end:
-            path.append(last[end])
-            end -= len(last[end])
+            path.append(piece := pieces[last[end]] or text[end - 1])
+            end -= len(piece)
         return path[::-1]
 
     def _encode_word(self, word: bytes) -> bytes:
@@ -199,20 +218,24 @@ class Segmenter:
                 ids.append(model.ids[piece])
             elif model.byte_ids:
                 ids.extend(model.byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != model.unknown_id:
+            else:
                 ids.append(model.unknown_id)
         return ids.tobytes()
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return pa.array([self.words[word] for word in words.to_numpy(zero_copy_only=False)], pa.binary())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts that are not null. Words are encoded once, unless a piece can span two."""
-        normalised = pa.array([self.normalize(text) for text in texts.to_pylist()], pa.string())
+        """The ids of texts that are not null. Each distinct stretch between two cuts is segmented once."""
+        normalised = pa.array([self.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()], pa.string())
         data, offsets = unpack(normalised, np.uint8)
-        starts_word = np.zeros(len(data), bool)
-        if not self.spans_words:
-            first, second, third = SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-            starts_word[spaces[np.diff(spaces, prepend=-4) > 3]] = True
-        ids, id_offsets = encode_by_word(data, offsets, starts_word, self.words, np.int32)
+        starts_word = self.may_cut.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
+        ids, id_offsets = encode_by_word(data, offsets, starts_word, self._encode_words, np.int32)
+        if not self.model.byte_ids:
+            # A run of unknown characters is one id.
+            kept = np.append((ids != self.model.unknown_id) | (np.roll(ids, 1) != ids), True)
+            kept[id_offsets] = True
+            ids, id_offsets = ids[kept[:-1]], offsets_of(kept)[id_offsets]
         return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids)
 
 

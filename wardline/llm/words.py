@@ -48,17 +48,16 @@ class Memo(dict):
 
 
 def encode_by_word(
-    data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray, encoded: Memo, dtype: type
+    data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray, encode_words: Callable, dtype: type
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of texts, given as bytes and offsets, and the offsets of each text's ids.
 
     The texts are cut wherever `starts_word` is true, which must be places that no token spans.
-    `encoded` maps the bytes of such a word to its packed ids.
+    `encode_words` maps a binary array of the distinct words to one of their packed ids.
     """
     cuts = np.append(starts_word, False)
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     words = pack(data, cuts).dictionary_encode()
-    distinct = pa.array([encoded[word] for word in words.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
-    ids, word_offsets = unpack(distinct.take(words.indices), dtype)
+    ids, word_offsets = unpack(encode_words(words.dictionary).take(words.indices), dtype)
     return ids, word_offsets[np.searchsorted(cuts, offsets)]
