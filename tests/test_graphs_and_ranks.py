@@ -26,8 +26,7 @@ def groups_by_flooding(edges):
     return groups
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, components.SMALL_GRAPH_EDGES])
-def test_components_of_a_long_chain_a_star_and_random_edges(spark, small_graph_edges):
+def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(1000)] + [(-1, -leaf) for leaf in range(1, 300)]
     edges += [(draw.randrange(5000, 5400), draw.randrange(5000, 5400)) for _ in range(220)] + [
@@ -35,7 +34,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, small_graph_e
         (9999, 9999),
     ]
     graph = frame(spark, "source long, target long", ({"source": source, "target": target} for source, target in edges))
-    labelled = rows_of(components.connected_components(graph, small_graph_edges))
+    labelled = rows_of(components.connected_components(graph))
     groups = defaultdict(set)
     for node, component in labelled:
         groups[component].add(node)

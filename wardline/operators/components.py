@@ -1,36 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.sources import scratch
 
-# Send this module's task function with the job, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A graph this small takes one task about a second, which is less than one more pass would.
-SMALL_GRAPH_EDGES = 200_000
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for batch in batches:
-        for source, target in zip(*(column.to_pylist() for column in batch.columns)):
-            parent[root(source)] = root(target)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
-
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the first of itself and its neighbours in a random order of the nodes."""
@@ -51,28 +25,26 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of an undirected graph of bigint (source, target) edges its `component`.
 
     Each pass merges every node into a neighbour and goes on with the smaller graph. A constant share
     of the nodes disappears each time, so a chain of any length needs only logarithmically many
     passes. Choosing is an aggregation and relabelling a join, so a node with very many edges is split
-    like any hot key. Once the edges are counted to be few, one task finishes the rest.
+    like any hot key.
 
     Nodes with no edge to another node are left out.
     """
     folder = scratch.new_folder(edges.sparkSession, "components")
     passes: list[DataFrame] = []
     remaining = scratch.materialize(_simple(edges), "edges", folder)
-    while remaining.count() > small_graph_edges:
+    while not remaining.isEmpty():
         labels = scratch.materialize(_choose_labels(remaining, seed=len(passes)), "labels", folder)
         passes.append(labels)
         contracted = _relabel(_relabel(remaining, labels, "source"), labels, "target")
         remaining = scratch.materialize(_simple(contracted), "edges", folder)
 
-    # Sorted, so that a retried task names the components exactly as its first attempt did.
-    small_graph = remaining.coalesce(1).sortWithinPartitions("source", "target")
-    components = small_graph.mapInArrow(_union_find, "node long, component long")
+    components = remaining.toDF("node", "component").limit(0)
     for labels in reversed(passes):
         later = components.withColumnRenamed("node", "label")
         components = labels.join(later, "label", "left").selectExpr("node", "coalesce(component, label) AS component")
