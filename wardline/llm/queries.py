@@ -7,6 +7,8 @@ from wardline.llm import (
     corpus,
     exact_dedup,
     html_text,
+    jaccard_join,
+    language_model,
     line_dedup,
     neighbours,
     packing,
@@ -49,6 +51,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.deduplicate_lines(table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that chains of 75% similar five-word shingle sets connect."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus, with a seventh of it held out."""
+    documents = table(spark, data_dir, "documents")
+    scores = language_model.score(documents, language_model.train(documents.where(~_in_fold(2, 7))))
+    return scores.select("doc_id", _in_fold(2, 7).alias("held_out"), *scores.columns[1:])
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(table(spark, data_dir, "pages"))
