@@ -2,17 +2,17 @@
 
 import json
 import re
-from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from wardline.llm.batches import offsets_of, unpack
-from wardline.llm.words import Memo, encode_by_word
+from wardline.llm.batches import offsets_of, pack, unpack
+from wardline.llm.words import encode_by_word
 
 # How a byte-level vocabulary splits a text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,6 +20,8 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of all white space outside ASCII, in UTF-8.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
+_NOT_LATIN = r"[^\x00-\x{24F}]"
+_SEPARATOR = "\uffff"
 
 
 def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
@@ -48,7 +50,7 @@ class Vocabulary:
     """A tokenizer's definition, which is sent to the tasks."""
 
     definition: str
-    added_tokens: tuple[bytes, ...]
+    added_tokens: tuple[str, ...]
     ranks: dict[bytes, int] | None
     size: int
 
@@ -59,47 +61,54 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         spec = json.loads(definition := tokenizer.to_str())
-        added = tuple(token["content"].encode() for token in spec["added_tokens"])
+        added = tuple(token["content"] for token in spec["added_tokens"])
         return cls(definition, added, _byte_ranks(spec), max(tokenizer.get_vocab().values()) + 1)
 
 
 class Encoder:
     """Gives the ids that `tokenizers` gives with add_special_tokens=False. Build one per task.
 
-    A byte-level vocabulary never merges across the white space before a word, so words are encoded
-    one by one and remembered. Latin words are merged by `tiktoken` from the same ranks, which is
-    several times as fast. All others are left to `tokenizers`, whose Unicode tables decide.
+    A byte-level vocabulary never merges across the white space before a word or the punctuation after
+    it, so each distinct word of a chunk is encoded once. Latin words are merged by `tiktoken` from the
+    same ranks, which is several times as fast. Others are left to `tokenizers` and its Unicode tables.
     """
 
     def __init__(self, vocabulary: Vocabulary, dtype: type):
-        self.dtype = dtype
-        self.typecode = np.dtype(dtype).char
+        self.dtype, self.separator_id = dtype, vocabulary.size
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.merger = vocabulary.ranks and tiktoken.Encoding(
-            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={_SEPARATOR: vocabulary.size}
         )
-        self.unusual = re.compile(b"|".join([rb"[\xc9-\xff]", *map(re.escape, vocabulary.added_tokens)]))
+        self.unusual = "|".join([_NOT_LATIN, *map(re.escape, vocabulary.added_tokens)])
         self.may_start_word = np.arange(256) > 0x20
-        self.may_start_word[[*_SPACE_LEAD_BYTES, *(token[0] for token in vocabulary.added_tokens)]] = False
-        self.words = Memo(self._encode_word)
+        self.may_start_word[[*_SPACE_LEAD_BYTES, *(token.encode()[0] for token in vocabulary.added_tokens)]] = False
+        self.stops = [ord(stop) for stop in ",." if not any(stop in token for token in vocabulary.added_tokens)]
 
-    def _encode_text(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        encode = self._encode_text if self.unusual.search(word) else self.merger.encode_ordinary
-        return array(self.typecode, encode(word.decode())).tobytes()
+    def _merge_all(self, words: pa.Array) -> pa.Array:
+        ended, _ = unpack(pc.binary_join_element_wise(words, "", _SEPARATOR), np.uint8)
+        ids = self.merger.encode_to_numpy(ended.tobytes().decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == self.separator_id)
+        return pack(np.delete(ids, ends).astype(self.dtype), offsets_of(np.diff(ends, prepend=-1) - 1))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        return pa.array([self.words[word] for word in words.to_pylist()], pa.binary())
+        words = words.cast(pa.string())
+        unusual = pc.match_substring_regex(words, self.unusual)
+        merged = self._merge_all(pc.if_else(unusual, "", words))
+        return pc.replace_with_mask(merged, unusual, self._encode_each(words.filter(unusual)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which may not be null, and the offsets of each text's ids."""
         if not self.merger:
-            ids = [np.array(self._encode_text(text), self.dtype) for text in texts.to_pylist()]
-            return np.concatenate(ids), offsets_of([len(one) for one in ids])
+            return unpack(self._encode_each(texts), self.dtype)
         data, offsets = unpack(texts, np.uint8)
         starts_word = (data == 0x20) | (data == 0x0A)
         starts_word[:-1] &= self.may_start_word[data[1:]]
         starts_word[offsets[offsets > 0] - 1] = False
+        after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        for stop in self.stops:
+            starts_word[1:] |= after_letter & (data[1:] == stop)
         return encode_by_word(data, offsets, starts_word, self._encode_words, self.dtype)
