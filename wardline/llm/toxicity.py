@@ -1,12 +1,13 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the kernel over their words, approximated with Nyström
-landmarks. The machine's margin for a sentence is then a sum of one value per word, so scoring needs
-the kernel only once for each distinct word. A text is as toxic as its worst sentence.
-
-Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean; in
-a toxic text the most suspect sentence is taken as toxic, and chosen again after each fit
-(multiple-instance learning, Andrews et al., NIPS 2002).
+The machine sees a sentence as its most suspect word, mapped to Nyström features by its kernel with a
+set of landmark words (a multiple-instance machine, Andrews et al., NIPS 2002). An insult is thus not
+diluted by the words around it, and scoring needs the kernel only once for each distinct word. A text
+is as toxic as its worst sentence.
+
+Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean. In
+a toxic text the most suspect sentence is taken as toxic, with any others that the machine already
+finds so, and they are chosen again after each fit.
 """
 
 import random
@@ -22,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus
-from wardline.llm.batches import chunk_bounds, offsets_of, ranges, run_starts, segment_sums
+from wardline.llm.batches import chunk_bounds, offsets_of, run_starts, segment_sums
 from wardline.llm.string_kernel import Landmarks
 from wardline.llm.words import MEMO_ENTRIES, split_words
 
-# Longer sentences and words are cut into parts of these sizes, all of which are scored.
-SENTENCE_WORDS, WORD_CHARACTERS = 16, 32
+# A longer word is cut into overlapping parts of this size, and counts as the worst of them.
+WORD_CHARACTERS = 24
 _SPELLED_OUT_LETTERS = 3
 _STEM_CHARACTERS = 5
 _FITS = 3
+_HARD_WORDS = 1500
+_DISGUISES = 3
 _MARGIN_SLOPE = 4.0
 _CHUNK_BYTES = 8 << 20
 
@@ -43,10 +46,6 @@ class Sentences(NamedTuple):
     word_offsets: np.ndarray
     sentence_offsets: np.ndarray
 
-    def words_of(self, sentence: int) -> list[str]:
-        numbers = self.words[self.word_offsets[sentence] : self.word_offsets[sentence + 1]]
-        return [self.vocabulary[number] for number in numbers]
-
 
 def _join_spelled_out(words: np.ndarray, vocabulary: list[str], text_of: np.ndarray) -> None:
     """Replace the first of a run of single letters, as in "f o o l", by the word that they spell."""
@@ -71,20 +70,19 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     closed = closes.to_numpy(zero_copy_only=False)[numbers]
     starts = run_starts(text_of, np.cumsum(closed, dtype=np.int32) - closed)
-    parts = -(-np.diff(starts, append=len(words)) // SENTENCE_WORDS)
-    starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * SENTENCE_WORDS
     return Sentences(vocabulary, words, np.append(starts, len(words)), np.searchsorted(starts, offsets))
 
 
-def _parts(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The words cut to a length that the kernel can compare, and the offsets of each word's parts."""
-    parts = [word[at : at + WORD_CHARACTERS] for word in words for at in range(0, len(word), WORD_CHARACTERS)]
-    return parts, offsets_of(-(-np.fromiter(map(len, words), np.int64, len(words)) // WORD_CHARACTERS))
+def _parts(word: str) -> list[str]:
+    step = WORD_CHARACTERS // 2
+    return [word[at : at + WORD_CHARACTERS] for at in range(0, len(word) - step, step)]
 
 
-def _worst(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The position of the greatest value of each run that is not empty."""
-    return np.array([a + values[a:b].argmax() for a, b in zip(offsets, offsets[1:]) if b > a], np.int64)
+def _greatest(values: np.ndarray, offsets: np.ndarray, default: float) -> np.ndarray:
+    """The greatest value of each run, or `default` for an empty one."""
+    filled, greatest = np.diff(offsets) > 0, np.full(len(offsets) - 1, default)
+    greatest[filled] = np.maximum.reduceat(values, offsets[:-1][filled])
+    return greatest
 
 
 @dataclass(frozen=True)
@@ -95,24 +93,23 @@ class ToxicityModel:
     coefficients: np.ndarray
     bias: float
 
-    def word_values(self, words: list[str]) -> np.ndarray:
-        """What each word adds to the margin of its sentence."""
+    def margins(self, words: list[str]) -> np.ndarray:
+        """The margin of a sentence that each word stands for. An empty word has the bias."""
         if self.landmarks is None:
-            return np.zeros(len(words))
-        parts, offsets = _parts(words)
-        return segment_sums(self.landmarks.weigh(parts, self.coefficients), offsets)
+            return np.full(len(words), self.bias)
+        parts = [_parts(word) if len(word) > WORD_CHARACTERS else [word] * bool(word) for word in words]
+        values = self.landmarks.weigh([part for some in parts for part in some], self.coefficients)
+        return _greatest(values, offsets_of(list(map(len, parts))), 0.0) + self.bias
 
     def scores(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """The score of each text. `known` remembers word values from call to call."""
+        """The score of each text. `known` remembers the margins of words from call to call."""
         sentences = split_sentences(texts)
         if len(known) > MEMO_ENTRIES:
             known.clear()
         new = [word for word in sentences.vocabulary if word not in known]
-        known.update(zip(new, self.word_values(new).tolist()))
-        values = np.fromiter(map(known.get, sentences.vocabulary), float, len(sentences.vocabulary))
-        sums, offsets = segment_sums(values[sentences.words], sentences.word_offsets), sentences.sentence_offsets
-        margins = np.full(len(texts), self.bias)
-        margins[np.diff(offsets) > 0] += sums[_worst(sums, offsets)]
+        known.update(zip(new, self.margins(new).tolist()))
+        margins = np.fromiter(map(known.get, sentences.vocabulary), float, len(sentences.vocabulary))
+        margins = _greatest(margins[sentences.words], sentences.word_offsets[sentences.sentence_offsets], self.bias)
         return 0.5 + 0.5 * np.tanh(_MARGIN_SLOPE / 2 * margins)
 
     def score(self, text: Column) -> Column:
@@ -137,22 +134,23 @@ def _evidence(keys: np.ndarray, sentences: Sentences, toxic: np.ndarray) -> tupl
     return (np.log1p(in_toxic) * np.maximum(share - toxic.mean(), 0) ** 3)[keys], in_clean[keys]
 
 
-def _choose_landmarks(sentences: Sentences, toxic: np.ndarray, count: int) -> tuple[Landmarks, np.ndarray]:
-    """The most suspect words and the clean words most like them, with a first value for every word."""
-    vocabulary = sentences.vocabulary
-    stems = pa.array([word[:_STEM_CHARACTERS] for word in vocabulary]).dictionary_encode().indices.to_numpy()
-    own, in_clean = _evidence(np.arange(len(vocabulary)), sentences, toxic)
-    evidence = np.where(own > 0, own + _evidence(stems.astype(np.int64), sentences, toxic)[0], 0)
-    usable = np.array([0 < len(word) <= WORD_CHARACTERS for word in vocabulary])
+def _top(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
+    candidates = np.flatnonzero(among)
+    return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
-    def best(values: np.ndarray, among: np.ndarray) -> list[str]:
-        return [vocabulary[n] for n in among[np.argsort(-values, kind="stable")[: count // 2]]]
 
-    suspects = best(evidence[usable], np.flatnonzero(usable))
-    clean = np.flatnonzero(usable & (in_clean > 0))
-    blocks = Landmarks(suspects).kernel_blocks([vocabulary[n] for n in clean])
-    likeness = np.concatenate([np.zeros(0), *(block.max(axis=1) for block in blocks)])
-    return Landmarks(dict.fromkeys(suspects + best(likeness * np.log1p(in_clean[clean]), clean))), evidence
+def _toxic_sentences(sentences: Sentences, toxic: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """For each word, in how many sentences that are taken as toxic it is the most suspect."""
+    sentence_of = np.repeat(np.arange(len(sentences.word_offsets) - 1), np.diff(sentences.word_offsets))
+    own = margins[sentences.words]
+    worst = np.flatnonzero(own == _greatest(own, sentences.word_offsets, 0.0)[sentence_of])
+    words = sentences.words[worst[run_starts(sentence_of[worst])]]
+    text_of = np.repeat(np.arange(len(toxic)), np.diff(sentences.sentence_offsets))
+    peaks = _greatest(margins[words], sentences.sentence_offsets, -np.inf)
+    # A toxic text in which the last fit found next to nothing is taken to be mislabelled.
+    credible = toxic & (peaks >= min(-0.5, np.median(peaks[toxic])))
+    chosen = credible[text_of] & (margins[words] >= np.minimum(peaks, 0)[text_of])
+    return np.bincount(words[chosen], minlength=len(margins))
 
 
 def _disguise(word: str, chance: random.Random) -> str:
@@ -160,62 +158,63 @@ def _disguise(word: str, chance: random.Random) -> str:
     return word[:at] + chance.choice(string.ascii_lowercase + word[at - 1 : at] * 13) + word[at:]
 
 
-def _kernel_sums(landmarks: Landmarks, sentences: list[list[str]]) -> np.ndarray:
-    """Each sentence's kernel against the landmarks."""
-    sums = np.zeros((len(sentences), len(landmarks.words)))
-    parts, offsets = _parts([word for sentence in sentences for word in sentence])
-    sentence_of = np.repeat(np.repeat(np.arange(len(sentences)), list(map(len, sentences))), np.diff(offsets))
-    for block in landmarks.kernel_blocks(parts):
-        owners, sentence_of = sentence_of[: len(block)], sentence_of[len(block) :]
-        starts = run_starts(owners)
-        sums[owners[starts]] += np.add.reduceat(block, starts)
-    return sums
-
-
-def _fit_machine(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
+def _fit_machine(features: np.ndarray, signs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Weights and, last, the bias of a linear machine with squared hinge loss, by damped Newton steps."""
     rows = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-    weights, ridge = np.zeros(rows.shape[1]), np.eye(rows.shape[1]) / penalty
+    weights = np.zeros(rows.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate / penalty + (np.maximum(1 - rows @ candidate, 0) ** 2).sum()
+        return candidate @ candidate + penalties @ np.maximum(1 - rows @ candidate, 0) ** 2
 
     for _ in range(30):
-        support = rows[rows @ weights < 1]
-        step = np.linalg.solve(support.T @ support + ridge, support.sum(axis=0)) - weights
+        support = rows @ weights < 1
+        weighted = rows[support] * penalties[support, None]
+        step = np.linalg.solve(weighted.T @ rows[support] + np.eye(len(weights)), weighted.sum(axis=0)) - weights
         weights = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
-def fit(texts: list[str], toxic: list[bool], landmarks: int = 384, penalty: float = 4.0) -> ToxicityModel:
-    """Fit the machine to labelled texts in memory. Without words in both classes the score is constant."""
-    sentences = split_sentences(pa.array(texts, pa.string()))
-    sizes = np.array([0 < len(word) <= WORD_CHARACTERS for word in sentences.vocabulary], np.int64)[sentences.words]
-    toxic, filled = np.array(toxic, bool), np.diff(sentences.sentence_offsets) > 0
-    worded = segment_sums(sizes, sentences.word_offsets[sentences.sentence_offsets]) > 0
+def fit(texts: list[str], toxic: list[bool], landmarks: int = 384, penalty: float = 2.0) -> ToxicityModel:
+    """Fit the machine to labelled texts in memory. Without words in both classes the score is constant.
+
+    Half of the landmarks are the most suspect words, and half the clean words most like them. Sentences
+    that the same word stands for are one weighted example, and repeated insults are also learned with a
+    character inserted. Of the clean sentences, each fit adds those that the one before found hardest.
+    """
+    sentences, toxic = split_sentences(pa.array(texts, pa.string())), np.array(toxic, bool)
+    vocabulary = np.array(sentences.vocabulary, object)
+    usable = np.array([0 < len(word) <= WORD_CHARACTERS for word in vocabulary], bool)
+    worded = segment_sums(usable[sentences.words], sentences.word_offsets[sentences.sentence_offsets]) > 0
     if toxic[worded].all() or not toxic[worded].any():
         return ToxicityModel(None, np.zeros(0), 1.0 if len(toxic) and toxic.all() else -1.0)
 
-    marks, evidence = _choose_landmarks(sentences, toxic, landmarks)
-    whitening, chance = marks.whitening(), random.Random(0)
-    margins = np.maximum.reduceat(evidence[sentences.words], sentences.word_offsets[:-1])
-    values, clean = evidence, np.zeros(0, np.int64)
+    stems = pa.array([word[:_STEM_CHARACTERS] for word in vocabulary]).dictionary_encode().indices.to_numpy()
+    own, in_clean = _evidence(np.arange(len(vocabulary)), sentences, toxic)
+    evidence = np.where(own > 0, own + _evidence(stems.astype(np.int64), sentences, toxic)[0], 0) * usable
+    suspects, clean = vocabulary[_top(evidence, usable, landmarks // 2)], usable & (in_clean > 0)
+    likeness = np.zeros(len(vocabulary))
+    likeness[clean] = np.concatenate([block.max(axis=1) for block in Landmarks(suspects).kernel_blocks(vocabulary[clean])])
+    hard = _top(likeness * np.log1p(in_clean), clean, _HARD_WORDS)
+    marks = Landmarks(dict.fromkeys([*suspects, *vocabulary[hard[: landmarks // 2]]]))
+    whitening, chance, model = marks.whitening(), random.Random(0), None
+
+    margins = (evidence / max(evidence.max(), 1e-9) - 1) * 0.75
     for _ in range(_FITS):
-        worst = _worst(margins, sentences.sentence_offsets)
-        clean, suspect = np.union1d(clean, worst[~toxic[filled]]), worst[toxic[filled]]
-        # A toxic text in which the last fit found nothing is taken to be mislabelled.
-        suspect = suspect[margins[suspect] >= min(-0.5, np.median(margins[suspect]))]
-        value_of = dict(zip(sentences.vocabulary, values.tolist()))
-        insults = [sentences.words_of(sentence) for sentence in suspect]
-        insults += [[_disguise(max(words, key=value_of.get), chance)] for words in insults]
-        examples = [*insults, [], *(sentences.words_of(sentence) for sentence in clean)]
-        signs = np.where(np.arange(len(examples)) < len(insults), 1.0, -1.0)
-        weights = _fit_machine(_kernel_sums(marks, examples) @ whitening, signs, penalty)
-        model = ToxicityModel(marks, whitening @ weights[:-1], float(weights[-1]))
-        values = model.word_values(sentences.vocabulary)
-        margins = segment_sums(values[sentences.words], sentences.word_offsets) + model.bias
+        if model:
+            margins = np.where(usable, model.margins(sentences.vocabulary), -np.inf)
+            hard = np.union1d(hard, _top(margins, clean, _HARD_WORDS))
+        found = _toxic_sentences(sentences, toxic, margins) * usable
+        insults = np.flatnonzero(found)
+        repeated = np.repeat(insults[found[insults] > 1], _DISGUISES)
+        words = [*vocabulary[insults], *(_disguise(word, chance) for word in vocabulary[repeated]), *vocabulary[hard]]
+        weights = [np.log2(1 + found[insults]), np.log2(found[repeated]) / _DISGUISES, np.log2(1 + in_clean[hard])]
+        # A last example without features, weighing as much as the hard ones, stands for all unrelated words.
+        features = np.vstack([marks.kernel(words) @ whitening, np.zeros(whitening.shape[1])])
+        signs = np.where(np.arange(len(features)) < len(insults) + len(repeated), 1.0, -1.0)
+        solution = _fit_machine(features, signs, penalty * np.concatenate([*weights, [len(hard)]]))
+        model = ToxicityModel(marks, whitening @ solution[:-1], float(solution[-1]))
     return model
 
 
