@@ -22,18 +22,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Other texts, null and empty ones too, stay as they are. A changed text gets its `n_chars` anew.
     """
     docs = corpus.one_row_per_id(docs)
-    changes = line_dedup.deduplicate_lines(docs).where("lines_removed > 0")
-    changes = corpus.spill(changes.select("doc_id", "text"), "changed-texts").alias("changes")
-    original, new_text = docs.alias("original"), F.col("changes.text")
-    joined = original.join(changes, F.col("original.doc_id") == F.col("changes.doc_id"), "left")
-    updates = {"text": new_text, "n_chars": F.length(new_text)}
-    columns = [
-        F.coalesce(updates.get(name), F.col(f"original.{corpus.quoted(name)}")).cast(kind).alias(name)
-        if name in updates
-        else F.col(f"original.{corpus.quoted(name)}")
-        for name, kind in docs.dtypes
-    ]
-    return joined.where(new_text.isNull() | new_text.rlike(r"\S")).select(*columns)
+    removals = line_dedup.lines_to_remove(docs).alias("removals")
+    joined = docs.alias("docs").join(removals, F.col("docs.doc_id") == F.col("removals.doc_id"), "left")
+    columns = {name: F.col(f"docs.{corpus.quoted(name)}") for name in docs.columns}
+    unchanged = F.col("removals.removed").isNull()
+    text = columns["text"] = line_dedup.without_lines(columns["text"], F.col("removals.removed"))
+    if "n_chars" in columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(unchanged, columns["n_chars"]).otherwise(length)
+    return joined.where(unchanged | text.rlike(r"\S")).select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
