@@ -123,7 +123,8 @@ def _group(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     stars = _links(sets.withColumn("label", F.col("doc_id")), members, pivots, similarity)
     labels = corpus.spill(_relabel(labels, connected_components(corpus.spill(stars, "links", folder))), "labels", folder)
 
-    labelled = members.join(labels, "doc_id").join(labels.toDF("pivot", "pivot_label"), "pivot")
+    pivot_labels = labels.selectExpr("doc_id AS pivot", "label AS pivot_label")
+    labelled = members.join(labels, "doc_id").join(pivot_labels, "pivot")
     strays = corpus.spill(labelled.where("label <> pivot_label").select("shingle", "doc_id"), "strays", folder)
     rest = _links(sets.join(labels, "doc_id"), members.join(strays, "shingle", "left_semi"), strays, similarity)
     return corpus.spill(_relabel(labels, connected_components(corpus.spill(rest, "links", folder))), "labels", folder)
