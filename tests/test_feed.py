@@ -1,7 +1,9 @@
 """Feeds here are made-up local files behind file: URLs, and HTTP behaviour is played by a stand-in."""
 
 import io
+import time
 import urllib.error
+from dataclasses import replace
 
 import pytest
 
@@ -51,7 +53,7 @@ def test_a_good_answer_is_not_asked_for_again(monkeypatch):
     assert len(list(feed.request_page(1, "url", QUICK))) == 1
 
 
-def test_a_paged_feed_is_read_up_to_its_first_empty_page(spark, tmp_path):
+def test_a_paged_feed_is_read_to_its_end(spark, tmp_path):
     pages = {f"{offset}-2.json": [{"state": str(offset)}, {"state": str(offset + 1)}] for offset in range(0, 14, 2)}
     write_files(tmp_path, {**pages, "14-2.json": []})
     responses = feed.fetch_feed(spark, tmp_path.as_uri() + "/{offset}-{limit}.json", QUICK)
@@ -59,6 +61,26 @@ def test_a_paged_feed_is_read_up_to_its_first_empty_page(spark, tmp_path):
     assert_same_rows(feed.read_records(responses).select("page", "ordinal", "state"), expected)
 
 
+@pytest.mark.parametrize("page_count", [None, 6])
+def test_an_empty_page_in_mid_feed_loses_no_record(spark, tmp_path, page_count):
+    write_files(tmp_path, {**{f"{page}.json": [{"state": str(page)}] for page in (1, 3, 4, 5, 6)}, "2.json": [], "7.json": []})
+    responses = feed.fetch_feed(spark, tmp_path.as_uri() + "/{page}.json", replace(QUICK, page_count=page_count))
+    assert_same_rows(feed.read_records(responses).select("state"), [(page,) for page in "13456"])
+
+
+def test_a_broken_page_after_an_empty_one_fails_the_read(spark, tmp_path):
+    write_files(tmp_path, {"1.json": [{"state": "A"}], "2.json": [], "3.json": '[{"state": "B"'})
+    with pytest.raises(feed.FeedError, match="page 3"):
+        feed.read_records(feed.fetch_feed(spark, tmp_path.as_uri() + "/{page}.json", QUICK))
+
+
+def test_no_wait_outlasts_the_deadline(monkeypatch):
+    timeouts, pauses = play(monkeypatch, TimeoutError(), b"[]")
+    assert list(feed.request_page(1, "url", feed.FetchPolicy(), time.time() - 1)) == []
+    list(feed.request_page(1, "url", feed.FetchPolicy(first_pause_seconds=60), time.time() + 5))
+    assert len(timeouts) == 2 and max(*timeouts, *pauses) <= 5
+
+
 def test_a_plain_url_is_one_page(spark, tmp_path):
     write_files(tmp_path, {"all.json": [{"state": "A"}]})
     responses = feed.fetch_feed(spark, (tmp_path / "all.json").as_uri(), QUICK)

@@ -5,9 +5,8 @@ import re
 import pytest
 
 from tests.builders import write_files
-from wardline.operators import counties, raw_files, responses
+from wardline.operators import counties, layouts, raw_files, responses
 from wardline.operators.cleaning import clean
-from wardline.plans import refresh
 from wardline.plans.reports import REPORTS
 from wardline.schema import ADMISSIONS
 from wardline.sources import folders, tables
@@ -48,7 +47,8 @@ def test_row_wise_work_needs_no_shuffle(plan_of, name):
 
 
 def test_a_refresh_cleans_without_a_shuffle_and_parses_each_file_once(spark, tmp_path, plan_of):
-    plan = plan_of(clean(refresh.read_raw_zone(spark, write_files(tmp_path, {"a.json": [{"state": "A"}]}))))
+    files = folders.read_folder(spark, write_files(tmp_path, {"a.json": [{"state": "A"}]}))
+    plan = plan_of(clean(layouts.read_with_unlisted_fields(files, layouts.infer_schema(files))))
     assert "Exchange" not in plan and plan.count("from_json") == 1
 
 

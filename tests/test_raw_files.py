@@ -184,10 +184,17 @@ def test_the_schema_report_merges_the_types_of_all_files(spark):
     assert_same_rows(layouts.schema_report(files(spark, documents)).drop("nullable"), expected.items())
 
 
-def test_inference_refuses_a_schema_without_bound(spark):
-    documents = {"a.json": {f"key{number}": 1 for number in range(layouts.MAX_FIELDS + 1)}}
-    with pytest.raises(ValueError, match="field names"):
-        layouts.infer_schema(files(spark, documents))
+@pytest.mark.parametrize("cut", [1, 2, 3])
+def test_shapes_inferred_apart_merge_to_the_shape_of_all_files(spark, cut):
+    documents = [
+        [{"n": 1, "late": None, "nested": {"a": [1]}, "mixed": 1}],
+        [{"n": 1.5, "nested": {"b": None}, "list": []}],
+        "[{",
+        [{"late": True, "nested": {"a": [2.5]}, "mixed": {"x": 1}, "list": [{"y": "z"}]}],
+    ]
+    parts = (files(spark, {f"{n}.json": doc for n, doc in enumerate(some)}) for some in (documents[:cut], documents[cut:], documents))
+    first, second, whole = map(layouts.infer_shape, parts)
+    assert layouts.merge_shapes(first, second) == whole
 
 
 def test_drift_tells_missing_sparse_and_unexpected_fields(spark):

@@ -5,11 +5,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardline.operators import dashboard, quality, raw_files
 from wardline.plans import cycle, ingestion, loading
-from wardline.plans.refresh import refresh
+from wardline.plans.refresh import publish_to_warehouse, refresh
 from wardline.plans.reports import REPORTS
+from wardline.plans.retry import RETRY_PAUSE_SECONDS
 from wardline.session import build_session
 from wardline.sources import catalog, feed, folders
 from wardline.streaming import runner
@@ -34,12 +36,27 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def _policy(args: argparse.Namespace) -> feed.FetchPolicy:
-    return feed.FetchPolicy(page_size=args.page_size, parallelism=args.parallelism)
+    return feed.FetchPolicy(
+        page_size=args.page_size, parallelism=args.parallelism, deadline_seconds=args.deadline, page_count=args.pages
+    )
+
+
+def _connector(args: argparse.Namespace) -> catalog.Connector:
+    return catalog.Connector(args.connector, dict(option.split("=", 1) for option in args.option))
+
+
+def _destination(args: argparse.Namespace) -> str | catalog.Connector:
+    return args.table or _connector(args)
+
+
+def _schema(args: argparse.Namespace) -> StructType | None:
+    return None if args.schema is None else StructType.fromDDL(args.schema)
 
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the feed, land it, and rebuild both stores."""
-    return cycle.run_cycle(spark, args.url, args.raw, args.processed, args.table, _policy(args), args.retry_pause)
+    stores = args.raw, args.processed, _destination(args)
+    return cycle.run_cycle(spark, args.url, *stores, _policy(args), args.retry_pause, _schema(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,7 +66,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the processed folder and the serving table from the raw folder."""
-    return quality.coverage(refresh(spark, args.raw, args.processed, args.table, args.run_id))
+    return quality.coverage(refresh(spark, args.raw, args.processed, _destination(args), args.run_id, _schema(args)))
 
 
 def _incremental(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,13 +81,14 @@ def _provision(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a table in an outside warehouse with the processed rows."""
-    catalog.export(
-        spark.read.parquet(args.processed), args.connector, dict(option.split("=", 1) for option in args.option)
-    )
+    publish_to_warehouse(spark, args.processed, _connector(args), args.retry_pause)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the release checklist, and fail if any check does."""
+    if unreadable := folders.unreadable_files(spark, args.raw).count():
+        print(f"FAILED  readable_names: {unreadable} JSON file(s) start with a dot or an underscore, or hold a colon")
+        raise SystemExit(1)
     files = folders.read_folder_with_empty_files(spark, args.raw)
     checks = quality.release_checklist(files, spark.read.parquet(args.processed), spark.table(args.table)).collect()
     for check in checks:
@@ -116,18 +134,29 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(
                 "--parallelism", type=int, default=feed.FetchPolicy.parallelism, help="requests at once"
             )
+            subparser.add_argument("--pages", type=int, help="the number of pages, if it is known")
+            subparser.add_argument(
+                "--deadline", type=float, default=feed.FetchPolicy.deadline_seconds, help="seconds for the whole fetch"
+            )
+        if job in (_cycle, _refresh):
+            destination = subparser.add_mutually_exclusive_group(required=True)
+            for name in ("table", "connector"):
+                destination.add_argument("--" + name, help=_OPTIONS[name])
+            subparser.add_argument("--schema", help="the further fields to keep, as DDL; by default all that occur")
+        if job in (_cycle, _refresh, _export):
+            subparser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the connector")
+        if job in (_cycle, _export):
+            subparser.add_argument(
+                "--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, help="seconds before a failed step is retried"
+            )
         return subparser
 
-    command(_cycle, "url", "raw", "processed", "table").add_argument(
-        "--retry-pause", type=float, default=cycle.RETRY_PAUSE_SECONDS, help="seconds before a failed step is retried"
-    )
+    command(_cycle, "url", "raw", "processed")
     command(_ingest, "url", "raw")
-    command(_refresh, "raw", "processed", "table").add_argument("--run-id", help="repeat an id to resume that run")
+    command(_refresh, "raw", "processed").add_argument("--run-id", help="repeat an id to resume that run")
     command(_incremental, "raw", "processed", "checkpoint")
     command(_provision, "table")
-    command(_export, "processed", "connector").add_argument(
-        "--option", action="append", default=[], metavar="KEY=VALUE"
-    )
+    command(_export, "processed", "connector")
     command(_validate, "raw", "processed", "table")
     command(_inventory, "folder")
     command(_compact, "raw", "archive")

@@ -75,6 +75,17 @@ def records(name: str, fields: Sequence[str] = FIELDS) -> Column:
     return _parse(name, _text_fields(fields), _quote_fractions(F.col(name)))
 
 
+def records_as_parsed(name: str, fields: Sequence[str]) -> Column:
+    """Like `records`, but from the untouched text: nested values are intact, and fractions printed afresh."""
+    return _parse(name, _text_fields(fields))
+
+
+def respelled_records(name: str) -> Column:
+    """What `records` gives if the document has an unquoted fraction, else an empty array and no parsing."""
+    nothing = F.array().cast(ArrayType(_text_fields(FIELDS)))
+    return F.when(F.col(name).rlike(_HAS_BARE_FRACTION), records(name)).otherwise(nothing)
+
+
 def record_maps(name: str, value_type: DataType) -> Column:
     """The document's records as maps of all their fields, or null unless it is sound."""
     return _parse(name, MapType(StringType(), value_type))

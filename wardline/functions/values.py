@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, TimestampType
 
 _INTEGER = r"^ *[+-]?[0-9]{1,18} *$"
-_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,3})? *$"
+_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 _STARTS_WITH_YEAR = r"^ *[0-9]{4}(-| *$)"
 
 
@@ -51,7 +51,9 @@ def whole_number(name: str) -> Column:
     is rounded as a decimal and accepted only if that changed none of its significant digits.
     """
     text = _text(name)
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
+    # As a double, a value that is far out of range is refused before its exponent is multiplied out.
+    in_range = f"abs(try_cast({text} AS DOUBLE)) BETWEEN 0.5 AND 1e19"
+    nearest = f"IF({in_range}, try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT), NULL)"
     digits = "btrim(regexp_replace(CAST({} AS STRING), '[eE].*|[^0-9]', ''), '0')".format
     return F.expr(
         f"""CASE WHEN {text} RLIKE r'{_INTEGER}' THEN CAST({text} AS BIGINT)

@@ -40,6 +40,8 @@ _END = np.uint64(0x9E3779B97F4A7C15)
 # An n-gram's key is 40 bits for its history and 24 for its last word.
 _WORD_BITS = 24
 _BUCKET_BYTES = 12 << 20
+# Probing keeps some twenty numbers per token beside the filter, so it takes small chunks.
+_PROBE_BYTES = 1 << 20
 # A word with more than this share of all tokens is broadcast with its exact count: 4 million words at most.
 _FREQUENT_SHARE = 2**-22
 _GRAM, _KEPT, _ESCAPE = range(3)
@@ -145,6 +147,12 @@ def train(documents: DataFrame, order: int = 3, min_count: int = 3) -> LanguageM
     return LanguageModel(order, counts, words.select("key", "count"), *totals)
 
 
+def _reader(shard: Broadcast) -> Reader:
+    """Make room first: the worker may still hold the Arrow buffers of the counting tasks."""
+    pa.default_memory_pool().release_unused()
+    return Reader(*shard.value)
+
+
 def _probe(chunk: pa.RecordBatch, reader: Reader, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, offsets, and a row of levels for each token, with those that earlier shards gave."""
     tokens, offsets = _tokens(chunk["text"])
@@ -161,8 +169,8 @@ def _probe(chunk: pa.RecordBatch, reader: Reader, order: int) -> tuple[np.ndarra
 
 
 def _carry_levels(batches: Iterator[pa.RecordBatch], shard: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
-    reader = Reader(*shard.value)
-    for chunk in chunks(batches, "text"):
+    reader = _reader(shard)
+    for chunk in chunks(batches, "text", _PROBE_BYTES):
         _, offsets, levels = _probe(chunk, reader, order)
         yield chunk.select(["doc_id", "text"]).append_column("levels", pack(levels.ravel(), offsets * levels.shape[1]))
 
@@ -182,8 +190,8 @@ def _probabilities(levels: np.ndarray, unigram_total: int) -> np.ndarray:
 def _score(
     batches: Iterator[pa.RecordBatch], shard: Broadcast, frequent: Broadcast, order: int, unigram_total: int
 ) -> Iterator[pa.RecordBatch]:
-    reader, (frequent_words, frequent_logs) = Reader(*shard.value), frequent.value
-    for chunk in chunks(batches, "text"):
+    reader, (frequent_words, frequent_logs) = _reader(shard), frequent.value
+    for chunk in chunks(batches, "text", _PROBE_BYTES):
         tokens, offsets, levels = _probe(chunk, reader, order)
         encoded = pa.array(tokens.view(np.int64)).dictionary_encode()
         found, places = find(frequent_words, encoded.dictionary.to_numpy())

@@ -4,7 +4,7 @@ Lines are compared without their outer ASCII white space. Blank lines are not co
 neither match nor interrupt a run. "Later" means a greater `doc_id`, or further down the same text.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus, suffix_array
@@ -70,6 +70,29 @@ def repeated_runs(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     return _repeated_runs(corpus.one_row_per_id(corpus.texts(documents)), min_chars)
 
 
+def _removals(texts: DataFrame, min_chars: int) -> DataFrame:
+    numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
+    removed = _repeated_runs(texts, min_chars).groupBy("doc_id").agg(numbers.alias("removed"))
+    # This table grows with the corpus, so it is joined the same way at every size and never broadcast.
+    return corpus.spill(removed, "removed").hint("merge")
+
+
+def lines_to_remove(documents: DataFrame, min_chars: int = 20) -> DataFrame:
+    """For each `doc_id` that has `repeated_runs`, the numbers of their lines as `removed`."""
+    return _removals(corpus.one_row_per_id(corpus.texts(documents)), min_chars)
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text less the lines with the given numbers; unchanged if those are null."""
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # Passing the lines through a function's argument splits the text once, and not once per line.
+    return F.when(removed.isNull(), text).otherwise(F.transform(F.array(F.split(text, r"\n")), remaining)[0])
+
+
 def deduplicate_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     """Each `doc_id` with its `text` less all `repeated_runs`, and the number of `lines_removed`.
 
@@ -79,12 +102,8 @@ def deduplicate_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     repeated id counts once, with its greatest text. Other columns are ignored.
     """
     texts = corpus.one_row_per_id(corpus.texts(documents))
-    numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    removed = corpus.spill(_repeated_runs(texts, min_chars).groupBy("doc_id").agg(numbers.alias("removed")), "removed")
-    marked = texts.join(removed, "doc_id", "left").withColumn("lines", F.expr(r"if(removed IS NULL, NULL, split(text, '\n'))"))
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
-    return marked.selectExpr(
+    return texts.join(_removals(texts, min_chars), "doc_id", "left").select(
         "doc_id",
-        rf"if(removed IS NULL, text, array_join({kept}, '\n')) AS text",
-        "CAST(coalesce(array_size(removed), 0) AS bigint) AS lines_removed",
+        without_lines(F.col("text"), F.col("removed")).alias("text"),
+        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("lines_removed"),
     )

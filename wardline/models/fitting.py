@@ -1,5 +1,6 @@
 """Fit small linear models on the cluster and hand them back as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.values import quoted
 
+log = logging.getLogger(__name__)
+
 # Just enough ridge penalty to keep a fit solvable when features are constant or coincide.
 _RIDGE = 1e-4
 
-# With fewer examples per coefficient than this, a simple rule is safer than a fit.
-_EXAMPLES_PER_FEATURE = 5
-
 
 def days_before_newest(rows: DataFrame) -> Column:
     """How far a `week` lies before the greatest week of `rows`."""
@@ -29,11 +29,12 @@ def _linear_score(
     features: Sequence[str],
     label: Column,
 ) -> Column | None:
-    """The fitted model's weighted sum of the features; None if the examples are too few or all alike."""
+    """The fitted model's weighted sum of the features; None if there are no examples or all have one label."""
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
     count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if count < _EXAMPLES_PER_FEATURE * (len(features) + 1) or lowest == highest:
+    if lowest == highest:
+        log.warning("The %s example(s) have no two different labels, so a fixed rule stands in for the model.", count)
         return None
     model = learner.fit(training)
     terms = [f"{float(weight)!r}D * {quoted(name)}" for weight, name in zip(model.coefficients, features)]
@@ -41,13 +42,13 @@ def _linear_score(
 
 
 def least_squares(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
-    """The best linear estimate of `label`, found in one pass, or `fallback` if there is too little to learn from."""
+    """The best linear estimate of `label`, found in one pass, or `fallback` if no two examples differ in their label."""
     score = _linear_score(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), examples, features, label)
     return fallback if score is None else score
 
 
 def logistic(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
-    """The chance that the boolean `label` is true, or `fallback` if there is too little to learn from."""
+    """The chance that the boolean `label` is true, or `fallback` if no two examples differ in their label."""
     score = _linear_score(LogisticRegression(regParam=_RIDGE, tol=1e-3), examples, features, label)
     return fallback if score is None else 1 / (1 + F.exp(-score))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import calendar
 from wardline.models import fitting
+from wardline.operators.ranking import first_per_group
 from wardline.operators.records import KEY
 from wardline.operators.totals import LEVELS
 from wardline.operators.trends import days, over_weeks, weeks_ago
@@ -78,13 +79,22 @@ def forecast_admissions(current: DataFrame, test_days: int = TEST_DAYS) -> DataF
 
 
 def coming_week(current: DataFrame) -> DataFrame:
-    """The `predicted` count for the Saturday after the feed's newest, learned from the whole history.
+    """Every county's `predicted` count for the Saturday after the feed's newest, learned from the whole history.
 
-    A county that has no count for the newest Saturday (`previous`) gets no forecast.
+    Only weeks that had ended when they were fetched count, so a mistyped future date moves nothing. A
+    county that is behind is forecast from its last count (`previous`), which is `weeks_behind` weeks old.
     """
-    records = _count_records(current.where(calendar.is_saturday("week")))
-    newest = records.where(fitting.days_before_newest(records) == 0).withColumn("week", F.date_add("week", 7))
-    return newest.select(*KEY, "previous", _next_count(records.where("next IS NOT NULL")))
+    ended = current.where(calendar.is_saturday("week") & (F.col("week") <= F.to_date("snapshot_at")))
+    records = _count_records(ended)
+    behind = fitting.days_before_newest(records)
+    last = first_per_group(records, ["fips_code"], [F.desc("week")]).withColumn("days_behind", behind)
+    return last.select(
+        "fips_code",
+        F.date_add("week", F.col("days_behind") + 7).alias("week"),
+        "previous",
+        F.expr("CAST(days_behind div 7 AS INT) AS weeks_behind"),
+        _next_count(records.where("next IS NOT NULL")),
+    )
 
 
 def predict_high_level(current: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:

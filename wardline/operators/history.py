@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import calendar, values
 from wardline.operators.records import KEY, earliest, keyed
-from wardline.schema import ADMISSIONS, FIELDS
+from wardline.schema import ADMISSIONS, FIELDS, LEVEL
 from wardline.sources import scratch
 
 
@@ -217,3 +217,38 @@ def state_freshness(raw: DataFrame) -> DataFrame:
         F.sum("counties").alias("counties"),
         F.expr("sum(IF(days_behind = 0, counties, 0)) AS current_counties"),
     )
+
+
+def withdrawn_alerts(raw: DataFrame) -> DataFrame:
+    """Each time that a revision ended an alert, when the snapshots are replayed in order.
+
+    An alert stands while a week's level is high and that of the week before is low or medium. Every
+    published level therefore counts for its own week and for the next. Returns when the alert was
+    raised and withdrawn, both levels just after that, and whether it `stands_again` in the end.
+    """
+    levels = keyed(raw).withColumn("level", values.trimmed(LEVEL))
+    published = levels.groupBy(*KEY, "snapshot_at").agg(_last_in_snapshot("level"))
+    # Wrapped in a struct, a level that was revised to null differs from no news.
+    news = published.selectExpr(
+        "fips_code",
+        "snapshot_at",
+        "stack(2, week, struct(level), NULL, date_add(week, 7), NULL, struct(level)) AS (week, own, before)",
+    )
+    news = news.groupBy(*KEY, "snapshot_at").agg(F.max("own").alias("own"), F.max("before").alias("before"))
+    replay = _over_snapshots(*KEY)
+    states = news.withColumns(
+        {
+            "level": F.last("own", ignorenulls=True).over(replay)["level"],
+            "previous_level": F.last("before", ignorenulls=True).over(replay)["level"],
+        }
+    ).withColumn("stands", F.expr("coalesce(level = 'High' AND previous_level IN ('Low', 'Medium'), false)"))
+    turns = states.withColumn("stood", F.lag("stands", 1, False).over(replay)).where("stands <> stood")
+    turns = turns.withColumns(
+        {
+            "raised_at": F.lag("snapshot_at").over(replay),
+            "stands_again": F.max_by("stands", "snapshot_at").over(Window.partitionBy(*KEY)),
+        }
+    )
+    return turns.where("NOT stands").select(
+        *KEY, "raised_at", F.col("snapshot_at").alias("withdrawn_at"), "level", "previous_level", "stands_again"
+    )

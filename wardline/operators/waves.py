@@ -35,17 +35,18 @@ def steadied_series(current: DataFrame) -> DataFrame:
     return near.withColumn("level", F.avg(median_of("near")).over(days(-7, 7))).drop("near")
 
 
+def _clearly_above(high: Column, low: Column, rules: WaveRules) -> Column:
+    return (high >= rules.ratio * low) & (F.sqrt(high) - F.sqrt(low) >= rules.root_gap)
+
+
 def _turning_points(points: Column, rules: WaveRules) -> Column:
     """Troughs and peaks in turn, starting with a trough. The last one is not confirmed yet."""
 
-    def clearly_above(high: Column, low: Column) -> Column:
-        return (high >= rules.ratio * low) & (F.sqrt(high) - F.sqrt(low) >= rules.root_gap)
-
     def advance(turns: Column, point: Column) -> Column:
         rising = F.size(turns) % 2 == 0
         level, extreme = point["level"], F.element_at(turns, -1)["level"]
         goes_further = F.when(rising, level > extreme).otherwise(level <= extreme)
-        has_turned = F.when(rising, clearly_above(extreme, level)).otherwise(clearly_above(level, extreme))
+        has_turned = F.when(rising, _clearly_above(extreme, level, rules)).otherwise(_clearly_above(level, extreme, rules))
         return (
             F.when(goes_further, F.array_append(F.slice(turns, 1, F.size(turns) - 1), point))
             .when(has_turned, F.array_append(turns, point))
@@ -58,12 +59,17 @@ def _turning_points(points: Column, rules: WaveRules) -> Column:
 def find_waves(current: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
     """One row per county and wave, numbered from 1, with its onset, peak, end and admissions.
 
-    A wave that has not clearly fallen yet has no `end_week`. One that was already under way when the
-    county began to report has no visible onset and is left out. A county's waves never overlap.
+    A wave that has not clearly fallen yet has no `end_week`, and one that was already under way when the
+    county began to report has no `onset_week`. A county's waves never overlap.
     """
     point = F.struct("week", "admissions", "level")
     series = steadied_series(current).groupBy("fips_code").agg(F.sort_array(F.collect_list(point)).alias("points"))
     turned = series.withColumn("turns", _turning_points(F.col("points"), rules))
+    # A series that falls clearly before its first trough starts inside a wave, which gets a null trough.
+    early = "filter(points, p -> p.week < turns[0].week)"
+    summit = F.expr(f"get(array_sort({early}, (a, b) -> CAST(sign(b.level - a.level) AS INT)), 0)")
+    under_way = F.coalesce(_clearly_above(summit["level"], F.expr("turns[0].level"), rules), F.lit(False))
+    turned = turned.withColumn("turns", F.when(under_way, F.concat(F.array(F.lit(None), summit), "turns")).otherwise(F.col("turns")))
     every_second_turn = F.expr("explode(IF(size(turns) > 1, sequence(1, size(turns) - 1, 2), NULL))")
     peaks = turned.withColumn("turn", every_second_turn).withColumn("peak", F.expr("turns[turn]"))
 
@@ -77,11 +83,11 @@ def find_waves(current: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
             "quiet_after": F.expr(f"array_min({weeks_at_foot('>', 'get(turns, turn + 1)')})"),
         }
     )
-    inside = F.expr("filter(points, p -> p.week > quiet_before AND coalesce(p.week < quiet_after, true))")
+    inside = F.expr("filter(points, p -> coalesce(p.week > quiet_before, true) AND coalesce(p.week < quiet_after, true))")
     return bounded.withColumn("inside", inside).selectExpr(
         "fips_code",
         "CAST((turn + 1) DIV 2 AS INT) AS wave",
-        "array_min(inside.week) AS onset_week",
+        "IF(quiet_before IS NULL, NULL, array_min(inside.week)) AS onset_week",
         "peak.week AS peak_week",
         "IF(quiet_after IS NULL, NULL, array_max(inside.week)) AS end_week",
         "peak.level AS peak_level",

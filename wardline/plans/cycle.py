@@ -4,35 +4,20 @@ When it runs is up to whatever scheduler starts it, for instance cron with `0 */
 """
 
 import logging
-import time
 import uuid
-from collections.abc import Callable
 from datetime import datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardline.operators import quality
 from wardline.plans import ingestion
 from wardline.plans.refresh import refresh
-from wardline.sources import feed, scratch
+from wardline.plans.retry import RETRY_PAUSE_SECONDS, with_one_retry
+from wardline.sources import catalog, feed, scratch
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
-# A failed step is tried once more, five minutes later.
-RETRY_PAUSE_SECONDS = 300
-
-
-def _with_one_retry(name: str, step: Callable[[], Result], pause_seconds: float) -> Result:
-    try:
-        return step()
-    except Exception:
-        log.exception("%s failed; trying once more in %s seconds", name, pause_seconds)
-    time.sleep(pause_seconds)
-    return step()
-
 
 def land_feed(
     spark: SparkSession,
@@ -43,14 +28,16 @@ def land_feed(
 ) -> None:
     """Land the complete runs of a response log, or fetch a feed's URL and land it as the run `run_at`.
 
-    A fetch that misses a page raises. Its scratch files are released either way.
+    A fetch that misses a page or the policy's deadline raises and lands nothing. Its scratch files are
+    released either way.
     """
+    deadline = policy.deadline()
     with scratch.temporary_folder(spark, "landing") as workspace:
         if not isinstance(source, str):
             ingestion.land_runs(source, raw_folder, workspace)
             return
-        responses = feed.fetch_feed(spark, source, policy, run_at, workspace)
-        run = ingestion.land_runs(responses, raw_folder, workspace).first()
+        responses = feed.fetch_feed(spark, source, policy, run_at, workspace, deadline)
+        run = ingestion.land_runs(responses, raw_folder, workspace, deadline).first()
         if not run.landed:
             raise feed.FeedError(f"{run.failed_pages} of {run.pages} page(s) failed, so nothing was landed.")
         log.info("Landed %s record(s) from %s page(s) in %s", run.received, run.pages, raw_folder)
@@ -61,18 +48,21 @@ def run_cycle(
     source: str | DataFrame,
     raw_folder: str,
     processed_folder: str,
-    table: str,
+    destination: str | catalog.Connector,
     policy: feed.FetchPolicy = feed.FetchPolicy(),
     retry_pause_seconds: float = RETRY_PAUSE_SECONDS,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Land the feed, rebuild both stores from the whole raw folder, and summarise the new table by state.
 
-    A retry completes the snapshot or the refresh that the first try began. If landing fails twice,
-    the stores are left as they were.
+    `destination` and `schema` are as for `refresh`. A snapshot lands whole or not at all, so a retry
+    never mixes two fetches, and a retried refresh goes on from the write that failed. If landing fails
+    twice, the stores are left as they were.
     """
     run_at, run_id = feed.now(), uuid.uuid4().hex
-    _with_one_retry("Landing", lambda: land_feed(spark, source, raw_folder, policy, run_at), retry_pause_seconds)
-    served = _with_one_retry(
-        "Refresh", lambda: refresh(spark, raw_folder, processed_folder, table, run_id), retry_pause_seconds
-    )
-    return quality.coverage_by_state(served)
+
+    def rebuild() -> DataFrame:
+        return refresh(spark, raw_folder, processed_folder, destination, run_id, schema)
+
+    with_one_retry("Landing", lambda: land_feed(spark, source, raw_folder, policy, run_at), retry_pause_seconds)
+    return quality.coverage_by_state(with_one_retry("Refresh", rebuild, retry_pause_seconds))

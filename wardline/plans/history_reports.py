@@ -75,3 +75,8 @@ def shortened_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions of counties that stay comparable over time although counties change service area."""
     return counties.linked_regions(tables.raw_admissions(spark, data_dir))
+
+
+def withdrawn_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-level alerts that later revisions withdrew, with when they stood."""
+    return history.withdrawn_alerts(tables.raw_admissions(spark, data_dir))

@@ -1,29 +1,37 @@
 """Land what the feed answered in the raw folder, uncleaned, and keep that folder manageable."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import calendar, documents
 from wardline.operators import raw_files
 from wardline.operators import responses as response_log
-from wardline.sources import datasets, folders, paths, scratch
+from wardline.sources import datasets, feed, folders, paths, scratch
 
 
-def land_runs(responses: DataFrame, raw_folder: str, within: str | None = None) -> DataFrame:
-    """Write every complete run of a response log as a snapshot, one file per page.
+def land_runs(
+    responses: DataFrame, raw_folder: str, within: str | None = None, deadline: float = math.inf
+) -> DataFrame:
+    """Write every complete run of a response log as a snapshot: a subfolder with one file per page.
 
-    Bodies are stored exactly as received. A run with a failed page writes nothing, earlier snapshots
-    stay, and landing a run again adds nothing. Returns one row per run, which says if it `landed`.
+    Bodies are stored exactly as received. A snapshot appears whole or not at all, so a failed page, a
+    failed write or a passed `deadline` lands nothing. Earlier snapshots stay, and landing a run again
+    adds nothing. Returns one row per run, which says if it `landed`.
     """
     pages = scratch.materialize(response_log.judge_pages(responses), "pages", within)
     runs = response_log.judge_runs(pages)
     complete = pages.join(runs.where("NOT landed"), "run_at", "left_anti")
     # A stamp ends at the second. Any finer part keeps two runs of the same second apart.
-    prefix = F.expr("concat_ws('_', 'page', CAST(page AS STRING), nullif(date_format(run_at, 'SSSSSS'), '000000'))")
+    fraction = F.expr("nullif(date_format(run_at, 'SSSSSS'), '000000')")
+    prefix = F.concat_ws("_", F.lit("page"), F.col("page").cast("string"), fraction)
     files = response_log.bodies_of(complete, responses).select(
-        calendar.stamped_name(prefix, "run_at").alias("file_name"), F.col("body").alias("content")
+        F.concat_ws("_", calendar.stamp("run_at"), fraction).alias("subfolder"),
+        calendar.stamped_name(prefix, "run_at").alias("file_name"),
+        F.col("body").alias("content"),
     )
-    folders.add_files(files, raw_folder)
+    folders.add_subfolders(files, raw_folder, before_commit=lambda: feed.require_in_time(deadline))
     return runs
 
 

@@ -10,6 +10,7 @@ from wardline.schema import ADMISSIONS, CLEANED_SCHEMA, DECLARED_SCHEMA, FIELDS
 from wardline.sources import catalog, datasets, scratch
 
 WEEKLY_SCHEMA = StructType([*CLEANED_SCHEMA, StructField("week", DateType())])
+_MERGED_SCHEMA = StructType([*DECLARED_SCHEMA, StructField("week", DateType())])
 
 
 def provision(spark: SparkSession, table: str) -> DataFrame:
@@ -33,16 +34,28 @@ def load_declared(raw: DataFrame, table: str, quarantine_folder: str) -> DataFra
 def upsert(incoming: DataFrame, table: str) -> DataFrame:
     """Merge raw snapshots into the serving table, and return its rows with `week` and `outcome`.
 
-    Only the new snapshots are read, not the raw history. The table switches to the merged rows in
-    one step, so a stopped merge leaves it as it was and can be run again. A table in another layout,
-    such as a full refresh leaves, is brought to the declared one first.
+    Only the new snapshots are read, not the raw history. The first merge into a table, in whatever
+    layout, rewrites it with one row per county and week, divided by week. Later merges read only the
+    weeks that arrive and write only those that change. A stopped merge can be run again.
     """
-    stored = incoming.sparkSession.table(table)
-    if stored.dtypes != [(field.name, field.dataType.simpleString()) for field in DECLARED_SCHEMA]:
-        stored = cleaning.conform(stored)
-    merged = scratch.materialize(records.merge(stored, incoming), "merged")
-    catalog.publish(merged.select(*FIELDS), table)
-    return merged
+    spark = incoming.sparkSession
+    store, is_weekly = catalog.weekly_store(spark, table, _MERGED_SCHEMA)
+    if not is_weekly:
+        stored = spark.table(table)
+        if stored.dtypes != [(field.name, field.dataType.simpleString()) for field in DECLARED_SCHEMA]:
+            stored = cleaning.conform(stored)
+        merged = scratch.materialize(records.merge(stored, incoming), "merged")
+        datasets.replace(merged.to(_MERGED_SCHEMA), store.folder, ["week"])
+        catalog.serve_weekly_store(store, table, DECLARED_SCHEMA)
+        return merged
+
+    store.recover()
+    arriving = datasets.in_weeks(datasets.weeks_in(records.keyed(incoming)))
+    merged = scratch.materialize(records.merge(store.read().where(arriving).drop("week"), incoming), "merged")
+    if changed := datasets.weeks_in(merged.where("outcome <> 'kept'")):
+        store.replace_weeks(merged.where(datasets.in_weeks(changed)))
+    catalog.refresh_table(spark, table)
+    return merged.unionByName(store.read().where(~arriving).withColumn("outcome", F.lit("kept")))
 
 
 def store_by_week(cleaned: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """Catalog tables: creating them, replacing their rows and querying them."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,41 @@ def publish(rows: DataFrame, table: str) -> DataFrame:
     return spark.table(name)
 
 
-def export(rows: DataFrame, source: str, options: Mapping[str, str]) -> None:
-    """Replace a table in an outside warehouse through its Spark connector, such as `jdbc`."""
-    rows.write.format(source).options(**options).mode("overwrite").save()
+def weekly_store(spark: SparkSession, table: str, schema: StructType) -> tuple[datasets.WeeklyDataset, bool]:
+    """The table's third folder, which is divided by week, and whether the table now lives there."""
+    folder = _folders(spark, table)[0].removesuffix("-blue") + "-weeks"
+    location = _details(spark, f"TABLE EXTENDED {_identifier(table)}")["Location"]
+    return datasets.WeeklyDataset(spark, folder, schema), location.rstrip("/").endswith("-weeks")
+
+
+def serve_weekly_store(store: datasets.WeeklyDataset, table: str, schema: StructType) -> None:
+    """Define the table anew over the files of all weeks, with the columns of `schema` alone."""
+    store.spark.sql(f"DROP TABLE IF EXISTS {_identifier(table)}")
+    store.spark.catalog.createTable(_identifier(table), store.folder, "parquet", schema, recursiveFileLookup="true")
+
+
+def refresh_table(spark: SparkSession, table: str) -> None:
+    """Let the session see files of the table that were replaced."""
+    spark.catalog.refreshTable(_identifier(table))
+
+
+@dataclass(frozen=True)
+class Connector:
+    """A table outside the catalog, named by a Spark data source and its options.
+
+    The options are the connector's own, such as its table, path or staging location.
+    """
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table's rows and column types."""
+        rows.write.format(self.format).options(**self.options).mode("overwrite").save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows."""
+        return prepare(spark).read.format(self.format).options(**self.options).load()
 
 
 def recreate_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -83,12 +116,12 @@ def describe(rows: DataFrame) -> DataFrame:
     """One row per column: its name, position, type and nullability, and the table's row count."""
     columns = [
         F.struct(
-            F.lit(field.name).alias("column_name"),
+            F.lit(column.name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.nullable).alias("nullable"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(column.nullable).alias("nullable"),
         )
-        for ordinal, field in enumerate(rows.schema, start=1)
+        for ordinal, column in enumerate(rows.schema, start=1)
     ]
     return rows.agg(F.count("*").alias("total_records")).select(F.inline(F.array(*columns)), "total_records")
 

@@ -40,6 +40,11 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
     writer.parquet(folder, partitionBy=column)
 
 
+def append_partitions(rows: DataFrame, folder: str, column: str) -> None:
+    """Add `rows` to their partitions as new files."""
+    _by_partition(rows, [column]).write.mode("append").parquet(folder, partitionBy=column)
+
+
 def weeks_in(rows: DataFrame) -> set[int | None]:
     """The distinct values of `week`, as days since 1970. The calendar bounds their number."""
     return {row[0] for row in rows.select(F.unix_date("week")).distinct().collect()}

@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import math
 import sys
 import time
 import urllib.error
@@ -36,6 +37,10 @@ _ANSWER = pa.schema(
     ]
 )
 
+# What a feed answers for a page beyond its last, if not an empty array.
+_NO_SUCH_PAGE = (404, 410, 416)
+_READ_BYTES = 1 << 16
+
 
 class FeedError(RuntimeError):
     """The feed could not be read in full."""
@@ -43,12 +48,28 @@ class FeedError(RuntimeError):
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How a fetch behaves. `parallelism` also limits the load that it puts on the publisher."""
+    """How a fetch behaves. `parallelism` also limits the load that it puts on the publisher.
+
+    `timeout_seconds` limits each wait for the feed, and `deadline_seconds` the whole run. Give
+    `page_count` if the number of pages is known.
+    """
 
     timeout_seconds: float = 30
     first_pause_seconds: float = 1
     page_size: int = 1000
     parallelism: int = 8
+    deadline_seconds: float = 300
+    page_count: int | None = None
+
+    def deadline(self) -> float:
+        """When a run that starts now must be over, in seconds since 1970."""
+        return time.time() + self.deadline_seconds
+
+
+def require_in_time(deadline: float) -> None:
+    """Fail the run if its deadline has passed."""
+    if time.time() > deadline:
+        raise FeedError("The run is past its deadline.")
 
 
 def now() -> datetime:
@@ -56,15 +77,22 @@ def now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
-    """One request's status and body. Both are None if no answer came, the body if it is not UTF-8."""
+def _get(url: str, timeout_seconds: float, deadline: float) -> tuple[int | None, str | None]:
+    """One request's status and body. Both are None if no whole answer came, the body if it is not UTF-8."""
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
-            status, payload = answer.status or 200, answer.read()
+            status, payload = answer.status or 200, bytearray()
+            while part := answer.read1(_READ_BYTES):
+                if time.time() > deadline:
+                    return None, None
+                payload += part
+            # Reading in parts does not notice by itself that a connection closed early.
+            if getattr(answer, "length", None):
+                return None, None
     except urllib.error.HTTPError as error:
         return error.code, None
-    except (OSError, http.client.HTTPException):
-        return None, None
+    except (OSError, http.client.HTTPException) as error:
+        return (404 if isinstance(getattr(error, "reason", None), FileNotFoundError) else None), None
     try:
         return status, payload.decode("utf-8-sig")
     except UnicodeDecodeError:
@@ -80,42 +108,51 @@ def _holds_records(body: str | None) -> bool:
     return all(isinstance(item, dict) for item in (value if isinstance(value, list) else [value]))
 
 
-def request_page(page: int, url: str, policy: FetchPolicy) -> Iterator[dict]:
-    """Ask for a page until it brings records or the retries run out, and yield every answer."""
+def request_page(page: int, url: str, policy: FetchPolicy, deadline: float = math.inf) -> Iterator[dict]:
+    """Ask for a page until it brings records or the retries or the time run out, and yield every answer."""
     for attempt in range(1, MAX_ATTEMPTS + 1):
         if attempt > 1:
-            time.sleep(policy.first_pause_seconds * 2 ** (attempt - 2))
+            time.sleep(max(min(policy.first_pause_seconds * 2 ** (attempt - 2), deadline - time.time()), 0))
+        if (seconds_left := deadline - time.time()) <= 0:
+            return
         started = time.monotonic()
-        status, body = _get(url, policy.timeout_seconds)
+        status, body = _get(url, min(policy.timeout_seconds, seconds_left), deadline)
         elapsed_ms = int((time.monotonic() - started) * 1000)
         yield {"page": page, "attempt": attempt, "status": status, "elapsed_ms": elapsed_ms, "body": body}
         if _holds_records(body):
             return
 
 
-def _request_pages(policy: FetchPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_pages(policy: FetchPolicy, deadline: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for request in batch.to_pylist():
-            answers = list(request_page(request["page"], request["url"], policy))
+            answers = list(request_page(request["page"], request["url"], policy, deadline))
             yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
 
 def fetch_pages(
-    pages: DataFrame, run_at: datetime | None = None, policy: FetchPolicy = FetchPolicy(), within: str | None = None
+    pages: DataFrame,
+    run_at: datetime | None = None,
+    policy: FetchPolicy = FetchPolicy(),
+    within: str | None = None,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Request every (page, url) row and return the response log, failed attempts included.
 
     The log is written to scratch space at once, so that later steps never ask the feed again and
-    all see the same answers.
+    all see the same answers. Once the deadline passes, the tasks stop asking and the fetch raises.
     """
-    run_at = run_at or now()
+    run_at, deadline = run_at or now(), deadline or policy.deadline()
+    request = partial(_request_pages, policy, deadline)
     answers = (
         pages.select(F.col("page").cast("long"), "url")
         .repartition(policy.parallelism)
-        .mapInArrow(partial(_request_pages, policy), "page long, attempt int, status int, elapsed_ms int, body string")
+        .mapInArrow(request, "page long, attempt int, status int, elapsed_ms int, body string")
     )
     log = answers.withColumns({"response_id": F.monotonically_increasing_id(), "run_at": F.lit(run_at)})
-    return scratch.materialize(log.select(*RESPONSE_SCHEMA.names), "responses", within)
+    log = scratch.materialize(log.select(*RESPONSE_SCHEMA.names), "responses", within)
+    require_in_time(deadline)
+    return log
 
 
 def fetch_feed(
@@ -124,43 +161,61 @@ def fetch_feed(
     policy: FetchPolicy = FetchPolicy(),
     run_at: datetime | None = None,
     within: str | None = None,
+    deadline: float | None = None,
 ) -> DataFrame:
-    """Fetch a whole feed of unknown length and return the response log.
+    """Fetch a whole feed and return the response log.
 
     `url` may hold `{page}` (from 1), `{offset}` and `{limit}`; without the first two it is the only
-    page. Pages are fetched in parallel waves, each twice as long as the one before, up to the first
-    empty page. A page that fails every attempt ends the fetch too, and stays in the log.
+    page. Unless the policy gives their number, pages are fetched in growing parallel waves until a
+    whole wave brings no record, so an empty page in mid-feed ends nothing.
+
+    The log ends with the page after the last records, which must be an empty answer. Later pages stay
+    in it only if they failed in a way that could hide records, and then they fail the run.
     """
-    run_at = run_at or now()
+    run_at, deadline = run_at or now(), deadline or policy.deadline()
     address = F.lit(url.replace("{limit}", str(policy.page_size)))
     for placeholder, value in (("{page}", F.col("page")), ("{offset}", (F.col("page") - 1) * policy.page_size)):
         address = F.replace(address, F.lit(placeholder), value.cast("string"))
 
     def fetch(first: int, count: int) -> DataFrame:
         pages = prepare(spark).range(first, first + count).toDF("page").withColumn("url", address)
-        return fetch_pages(pages, run_at, policy, within)
+        return fetch_pages(pages, run_at, policy, within, deadline)
 
     if "{page}" not in url and "{offset}" not in url:
         return fetch(1, 1)
-    waves, first, count = [], 1, max(policy.parallelism, 2)
+    if policy.page_count is not None:
+        return fetch(1, policy.page_count)
+    shortest = max(policy.parallelism, 2)
+    waves, first, count, last_filled = [], 1, shortest, 0
     while True:
         waves.append(fetch(first, count))
-        last = _last_page(waves[-1])
-        if last is not None:
-            return reduce(DataFrame.union, waves).where(F.col("page") <= last)
-        first, count = first + count, count * 2
+        if (filled := _last_filled_page(waves[-1])) is None:
+            break
+        first, last_filled = first + count, filled
+        count = 2 * count if filled == first - 1 else shortest
+
+    log = reduce(DataFrame.union, waves)
+    beyond = _outcomes(log.where(F.col("page") > last_filled + 1))
+    vacant = beyond.where(F.col("records").isNotNull() | F.col("status").isin(*_NO_SUCH_PAGE))
+    return log.join(scratch.materialize(vacant.select("page"), "vacant", within), "page", "left_anti").select(*log.columns)
+
+
+def _outcomes(log: DataFrame) -> DataFrame:
+    """Each page's last answer: its `status`, its `digest`, and its `records` if it is sound."""
+    answers = log.select(
+        "page", "attempt", "status", documents.record_count("body").alias("records"), F.md5("body").alias("digest")
+    )
+    return answers.groupBy("page").agg(*(F.max_by(name, "attempt").alias(name) for name in ("status", "records", "digest")))
 
 
-def _last_page(wave: DataFrame) -> int | None:
-    """The wave's first page that is empty or failed for good, or None if the feed goes on."""
-    final = wave.select(
-        "page", "attempt", documents.record_count("body").alias("records"), F.md5("body").alias("digest")
+def _last_filled_page(wave: DataFrame) -> int | None:
+    """The wave's last page that holds records, if any does."""
+    last, pages, filled, bodies = (
+        _outcomes(wave)
+        .selectExpr("max(IF(records > 0, page, NULL))", "count(*)", "count_if(records > 0)", "count(DISTINCT digest)")
+        .first()
     )
-    pages = final.groupBy("page").agg(*(F.max_by(name, "attempt").alias(name) for name in ("records", "digest")))
-    last, bodies = pages.agg(
-        F.min(F.when(F.coalesce("records", F.lit(0)) == 0, F.col("page"))), F.count_distinct("digest")
-    ).first()
-    if last is None and bodies == 1:
+    if filled == pages and bodies == 1:
         raise FeedError("The feed gives the same answer for every page, so it would never end.")
     return last
 

@@ -2,19 +2,22 @@
 
 Spark reads such folders natively. It cannot give its output files chosen names, and the name is
 what ties a raw file to its snapshot, so tasks write them through Arrow's file systems instead.
+
+Subfolders count as part of a folder. Spark skips names that start with a dot or an underscore and
+cannot open one with a colon, so those characters are stored percent-encoded and restored on reading.
 """
 
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,25 +32,41 @@ JSON_FILES = "*.json"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_BATCH = 10_000
 
+# The percent sign comes last, so that restoring it cannot make another escape.
+_ESCAPES = {".": "%2E", "_": "%5F", ":": "%3A", "%": "%25"}
+_NEEDS_ESCAPE = r"^[._]|:|%(?=2E|5F|3A|25)"
+
+
+def _escaped(name: str) -> str:
+    return re.sub(_NEEDS_ESCAPE, lambda match: _ESCAPES[match[0]], name)
+
+
+def _restored(name: Column) -> Column:
+    for character, escape in _ESCAPES.items():
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    return name
+
 
 def _as_files(scan: DataFrame) -> DataFrame:
-    # The name comes from the metadata column because filters on that skip files unopened.
-    return scan.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "modificationTime AS modified_at",
-        "CAST(content AS STRING) AS content",
+    # Name and time come from the metadata column because filters on that skip files unopened.
+    return scan.select(
+        _restored(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("content").cast("string"),
     )
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = JSON_FILES) -> DataFrame:
     """The folder's files as (file_name, modified_at, content). Spark skips those of zero bytes."""
-    return _as_files(prepare(spark).read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    reader = prepare(spark).read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _as_files(reader.load(folder))
 
 
 def read_folder_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """All of the folder's files, for checks: a file of zero bytes is often a broken upload."""
-    empty = list_folder(spark, folder).where("size_bytes = 0 AND NOT contains(file_name, '/')")
-    return read_folder(spark, folder, "*").union(empty.select("file_name", "modified_at", F.lit("")))
+    empty = list_folder(spark, folder).where("size_bytes = 0")
+    empty = empty.select(F.substring_index("file_name", "/", -1), "modified_at", F.lit(""))
+    return read_folder(spark, folder, "*").union(empty)
 
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
@@ -62,7 +81,7 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) ->
 def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The folder's JSON files as a stream of (file_name, modified_at, content)."""
     reader = file_stream(spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_files(reader.option("pathGlobFilter", JSON_FILES).load(folder))
+    return _as_files(reader.options(pathGlobFilter=JSON_FILES, recursiveFileLookup=True).load(folder))
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -89,34 +108,89 @@ def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 )
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    lister = partial(_list_files, _arrow_uri(prepare(spark), folder))
+    schema = "file_name string, size_bytes long, modified_at timestamp, is_file boolean"
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")).mapInArrow(lister, schema)
+    top = scratch.materialize(top, "listing")
+    subfolders = top.where("NOT is_file AND NOT file_name RLIKE '^[._]'")
+    nested = subfolders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(lister, schema)
+    return top.union(nested).where("is_file").drop("is_file")
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder` as (file_name, size_bytes, modified_at), without opening any.
 
-    Names are relative to the folder. Subfolders, such as a dataset's partitions, are listed in
-    parallel. Hidden files, whose names start with a dot or an underscore, are left out.
+    Names are relative to the folder. Subfolders, such as snapshots or a dataset's partitions, are
+    listed in parallel. Hidden files, whose names start with a dot or an underscore, are left out.
     """
-    lister = partial(_list_files, _arrow_uri(prepare(spark), folder))
-    schema = "file_name string, size_bytes long, modified_at timestamp, is_file boolean"
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")).mapInArrow(lister, schema)
-    nested = top.where("NOT is_file").repartition(spark.sparkContext.defaultParallelism).mapInArrow(lister, schema)
-    return top.union(nested).where("is_file AND NOT file_name RLIKE '(^|/)[._]'").drop("is_file")
+    visible = _listing(spark, folder).where("NOT file_name RLIKE '(^|/)[._]'")
+    return visible.withColumn("file_name", _restored(F.col("file_name")))
+
+
+def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON files that others put in the folder under a name that Spark skips or cannot open."""
+    return _listing(spark, folder).where("endswith(file_name, '.json') AND file_name RLIKE '(^|/)[._][^/]*$|:'")
+
+
+def _plain(name: str | None) -> str:
+    if not name or "/" in name or name in (".", ".."):
+        raise ValueError(f"{name!r} is not a plain file name")
+    return _escaped(name)
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = arrow_fs.FileSystem.from_uri(uri)
     for batch in batches:
         for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content")):
-            if not name or "/" in name or name in (".", ".."):
-                raise ValueError(f"{name!r} is not a plain file name")
-            target = f"{root}/{name}"
-            if not file_system.get_file_info(target).is_file:
-                draft = f"{root}/.{uuid.uuid4().hex}.draft"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, target)
+            _write_file(file_system, root, _plain(name), content)
         yield batch.drop_columns(["content"])
 
 
+def _write_file(file_system: arrow_fs.FileSystem, folder: str, name: str, content: pa.Scalar) -> None:
+    if not file_system.get_file_info(f"{folder}/{name}").is_file:
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content.as_buffer())
+        file_system.move(draft, f"{folder}/{name}")
+
+
+def _stage_files(uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write files into subfolders of `stage`, unless the folder has their subfolder or the file itself."""
+    file_system, root = arrow_fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        names = (map(_plain, batch.column(column).to_pylist()) for column in ("subfolder", "file_name"))
+        for subfolder, name, content in zip(*names, batch.column("content")):
+            earlier = file_system.get_file_info([f"{root}/{subfolder}", f"{root}/{name}"])
+            if all(entry.type == arrow_fs.FileType.NotFound for entry in earlier):
+                file_system.create_dir(f"{root}/{stage}/{subfolder}")
+                _write_file(file_system, f"{root}/{stage}/{subfolder}", name, content)
+        yield batch.select(["subfolder"])
+
+
+def add_subfolders(files: DataFrame, folder: str, before_commit: Callable[[], None] = lambda: None) -> None:
+    """Write (subfolder, file_name, content) rows so that each subfolder appears whole or not at all.
+
+    The files are staged in a hidden folder. When all are written and `before_commit` has not raised,
+    each subfolder is renamed into place, which is one step wherever the store renames folders
+    atomically. A subfolder that is already there is left as it is.
+    """
+    spark, stage = files.sparkSession, f"_staging-{uuid.uuid4().hex}"
+    file_system, staged = paths.locate(spark, paths.join(folder, stage))
+    file_system.mkdirs(staged)
+    try:
+        write = partial(_stage_files, _arrow_uri(spark, folder), stage)
+        written = files.select("subfolder", "file_name", "content").mapInArrow(write, "subfolder string")
+        written.write.format("noop").mode("append").save()
+        before_commit()
+        for subfolder in sorted((entry.getPath() for entry in file_system.listStatus(staged)), key=str):
+            _, target = paths.locate(spark, paths.join(folder, subfolder.getName()))
+            if not file_system.exists(target) and not file_system.rename(subfolder, target):
+                raise OSError(f"{subfolder} could not be renamed to {target}")
+    finally:
+        file_system.delete(staged, True)
+
+
 def _writing(files: DataFrame, folder: str) -> DataFrame:
     """The rows without their content, each of which is written as a file when it is computed."""
     spark = files.sparkSession

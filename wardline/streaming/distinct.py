@@ -2,41 +2,54 @@
 
 Spark's streaming `dropDuplicates` sends all copies of a record to one task and holds every record
 in executor state for ever. Here copies are folded before the shuffle, and the stored dataset itself
-is the memory: a batch is checked against the digests of only the weeks that it mentions.
+is the memory. It is divided by week, and a batch opens the digests of only the weeks that it mentions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from wardline.functions import values
 from wardline.operators import records
 from wardline.operators.ranking import first_per_group
 from wardline.schema import FIELDS, RAW_SCHEMA, struct_of
-from wardline.sources import datasets, paths
+from wardline.sources import datasets
 
-_INDEX_SCHEMA = struct_of({"week": DateType(), "high": LongType(), "low": LongType(), "batch": LongType()})
+_INDEX_SCHEMA = struct_of({"high": LongType(), "low": LongType(), "batch": LongType(), "week": DateType()})
+_STORED_SCHEMA = StructType([*RAW_SCHEMA, *_INDEX_SCHEMA])
 
 
-def append_distinct_records(raw: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
-    """Append the records not stored yet. Two are the same if all their fields have the same raw text."""
+def _compact(store: datasets.WeeklyDataset, batch_id: int) -> None:
+    """Rewrite the weeks that hold the files of several batches."""
+    scattered = store.read().groupBy("week").agg(F.expr("min(batch) < max(batch) AS scattered")).where("scattered")
+    if weeks := datasets.weeks_in(scattered):
+        store.replace_weeks(store.read().where(datasets.in_weeks(weeks)).withColumn("batch", F.lit(batch_id)))
+
+
+def append_distinct_records(raw: DataFrame, folder: str, checkpoint: str, compact_every: int = 16) -> DataStreamWriter:
+    """Append the records not stored yet. Two are the same if all their fields have the same raw text.
+
+    A replayed batch finds its records stored and adds nothing. Every `compact_every` batches, the weeks
+    that have gathered several batches' files are rewritten as few.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        store = datasets.WeeklyDataset(batch.sparkSession, folder, _STORED_SCHEMA)
+        store.recover()
         dated = batch.withColumn("week", records.week_of(batch))
         candidates = dated.withColumn("digest", values.fingerprint(FIELDS)).select(*FIELDS, "week", "digest.*")
-        # Each batch owns one subfolder, so a replay overwrites its own earlier attempt.
-        stored = datasets.read(batch.sparkSession, folder, _INDEX_SCHEMA).where(F.col("batch") < batch_id)
-        if not stored.isEmpty():
-            stored = stored.where(datasets.in_weeks(datasets.weeks_in(dated)))
+        stored = store.read().select(*_INDEX_SCHEMA.names).where(datasets.in_weeks(datasets.weeks_in(dated)))
         # One shuffle settles both questions: a stored digest beats all copies, and else one copy wins.
         rivals = candidates.unionByName(stored, allowMissingColumns=True)
         fresh = first_per_group(rivals, ["high", "low"], [F.asc_nulls_last("batch")]).where("batch IS NULL")
-        datasets.replace(fresh.drop("batch").sortWithinPartitions("week"), paths.join(folder, f"batch={batch_id}"))
+        datasets.append_partitions(fresh.withColumn("batch", F.lit(batch_id)).to(_STORED_SCHEMA), folder, "week")
+        if batch_id % compact_every == compact_every - 1:
+            _compact(store, batch_id)
 
     return raw.select(*FIELDS).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
 def read_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     """The stored records, as raw text."""
-    return datasets.read(spark, folder, RAW_SCHEMA)
+    return datasets.read(spark, folder, _STORED_SCHEMA).select(*FIELDS)
