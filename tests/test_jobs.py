@@ -56,8 +56,8 @@ def test_only_complete_runs_land_and_only_once(spark, tmp_path):
         assert_same_rows(report, [("20260601_120005", 2, 0, True, 2), ("20260602_000000", 2, 1, False, 0)])
         assert contents(tmp_path) == {
             "old_20250101_000000.json": b"[{}]",
-            "page_1_20260601_120005.json": body.encode(),
-            "page_5_20260601_120005.json": b"[]",
+            "20260601_120005/page_1_20260601_120005.json": body.encode(),
+            "20260601_120005/page_5_20260601_120005.json": b"[]",
         }
 
 
@@ -214,7 +214,7 @@ def test_a_merge_takes_only_later_reports_and_can_be_stopped_and_repeated(spark,
     reports = {"a": "2025-01-16", "b": "2025-01-09", "c": "2025-01-01", "d": "unknown", "e": None}
     incoming = raw(spark, [record(code, 0, 50, report_date=day) for code, day in reports.items()])
 
-    fail_first(monkeypatch, catalog, "publish")
+    fail_first(monkeypatch, catalog, "serve_weekly_store")
     with pytest.raises(ConnectionError):
         loading.upsert(incoming, table)
     first = loading.upsert(incoming, table).select("fips_code", ADMISSIONS, "outcome")

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from tests.builders import write_files
+from wardline.functions import documents
 from wardline.operators import counties, layouts, raw_files, responses
 from wardline.operators.cleaning import clean
 from wardline.plans.reports import REPORTS
 from wardline.schema import ADMISSIONS
-from wardline.sources import folders, tables
+from wardline.sources import folders, scratch, tables
 
 
 @pytest.fixture
@@ -46,15 +47,26 @@ def test_row_wise_work_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-def test_a_refresh_cleans_without_a_shuffle_and_parses_each_file_once(spark, tmp_path, plan_of):
+def test_a_refresh_cleans_without_a_shuffle_and_parses_again_only_for_bare_fractions(spark, tmp_path, plan_of):
     files = folders.read_folder(spark, write_files(tmp_path, {"a.json": [{"state": "A"}]}))
     plan = plan_of(clean(layouts.read_with_unlisted_fields(files, layouts.infer_schema(files))))
-    assert "Exchange" not in plan and plan.count("from_json") == 1
+    assert "Exchange" not in plan and plan.count("from_json") == 2
+    files = folders.read_folder(spark, write_files(tmp_path, {"b.json": '[{"state": 1.50}]'}))
+    parsed_again = files.select("file_name", documents.respelled_records("content")["state"])
+    assert dict(parsed_again.collect()) == {"a.json": [], "b.json": ["1.50"]}
 
 
 @pytest.mark.parametrize("name", ["check_raw_files", "decode_feed_responses", "schema_drift", "raw_schema_report"])
-def test_documents_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json") == 1
+def test_documents_are_parsed_once(plan_of, name, monkeypatch):
+    written, materialize = [], scratch.materialize
+
+    def record_and_materialize(rows, *rest):
+        written.append(rows)
+        return materialize(rows, *rest)
+
+    monkeypatch.setattr(scratch, "materialize", record_and_materialize)
+    plans = [plan_of(name), *map(plan_of, written)]
+    assert "".join(plans).count("from_json") == 1
 
 
 def test_judging_pages_parses_each_body_once_and_shuffles_none(spark, data_dirs, plan_of):

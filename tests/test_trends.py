@@ -85,13 +85,16 @@ def test_planted_waves_are_found_through_noise_gaps_and_entry_errors(spark):
     assert found[2].end_week is None
 
 
-@pytest.mark.parametrize(
-    "counts", [[5], [0] * 30, [100, 104, 97, 101, 110, 95] * 5, [0, 1, 0, 0, 2, 1] * 5, list(range(60, 0, -2))]
-)
-def test_flat_noisy_and_only_falling_series_have_no_wave(spark, counts):
+@pytest.mark.parametrize("counts", [[5], [0] * 30, [100, 104, 97, 101, 110, 95] * 5, [0, 1, 0, 0, 2, 1] * 5])
+def test_flat_and_noisy_series_have_no_wave(spark, counts):
     assert rows_of(waves.find_waves(series(spark, counts))) == []
 
 
+def test_a_series_that_only_falls_is_a_wave_without_an_onset(spark):
+    found = waves.find_waves(series(spark, list(range(60, 0, -2))))
+    assert rows_of(found.select("onset_week", "peak_week", "end_week")) == [(None, saturday(0), saturday(22))]
+
+
 def waves_by_hand(code, counts):
     """The same waves from plain loops over one county's {week: count}."""
 
@@ -111,15 +114,17 @@ def waves_by_hand(code, counts):
             turns[-1] = week
         elif clearly_above(turns[-1], week) if rising else clearly_above(week, turns[-1]):
             turns.append(week)
+    summit = max((week for week in weeks if week < turns[0]), key=level.get, default=None)
+    if summit and clearly_above(summit, turns[0]):
+        turns = [None, summit, *turns]
     for index in range(1, len(turns), 2):
         peak, troughs = turns[index], turns[index - 1 : index + 2 : 2]
-        feet = [level[trough] + 0.2 * (level[peak] - level[trough]) for trough in troughs]
-        start = max(week for week in weeks if week < peak and level[week] <= feet[0])
+        feet = [trough and level[trough] + 0.2 * (level[peak] - level[trough]) for trough in troughs]
+        start = troughs[0] and max(week for week in weeks if week < peak and level[week] <= feet[0])
         stop = min(week for week in weeks if week > peak and level[week] <= feet[1]) if feet[1:] else None
-        inside = [week for week in weeks if week > start and (stop is None or week < stop)]
-        yield code, (index + 1) // 2, inside[0], peak, stop and inside[-1], level[peak], len(inside), sum(
-            map(counts.get, inside)
-        )
+        inside = [week for week in weeks if (start is None or week > start) and (stop is None or week < stop)]
+        onset, end = start and inside[0], stop and inside[-1]
+        yield code, (index + 1) // 2, onset, peak, end, level[peak], len(inside), sum(map(counts.get, inside))
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward"])
