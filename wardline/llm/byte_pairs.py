@@ -77,7 +77,10 @@ class Encoder:
         self.dtype, self.separator_id = dtype, vocabulary.size
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.merger = vocabulary.ranks and tiktoken.Encoding(
-            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={_SEPARATOR: vocabulary.size}
+            "words",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=vocabulary.ranks,
+            special_tokens={_SEPARATOR: vocabulary.size},
         )
         self.unusual = "|".join([_NOT_LATIN, *map(re.escape, vocabulary.added_tokens)])
         self.may_start_word = np.arange(256) > 0x20

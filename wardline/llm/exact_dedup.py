@@ -121,7 +121,8 @@ def _resolve(leaders: DataFrame, bucket_bytes: int, folder: str) -> DataFrame:
         loads = bucketed.groupBy("bucket").agg(too_large.alias("too_large"))
         overflow = corpus.spill(loads.where("too_large").select("bucket"), "overflow", folder)
         fitting = bucketed.join(overflow, "bucket", "left_anti").drop("leader", "size")
-        levels.append(corpus.spill(fitting.groupBy("bucket").applyInArrow(_resolve_bucket, _GROUPS_DDL), "groups", folder))
+        resolved = fitting.groupBy("bucket").applyInArrow(_resolve_bucket, _GROUPS_DDL)
+        levels.append(corpus.spill(resolved, "groups", folder))
         if overflow.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         leaders = corpus.spill(bucketed.join(overflow, "bucket", "left_semi").drop("bucket"), "records", folder)

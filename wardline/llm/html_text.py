@@ -45,7 +45,8 @@ _CLOSED_BY_NEXT = frozenset("dd dt li td th".split())
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|adverts?|advertisement|advertising|alert|banner|breadcrumbs?|comments?"
     r"|complementary|consent|contentinfo|cookies?|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo|related|replies|reply|share|side|sidebar|social|sponsored|subscribe|widget)(?![a-z])"
+    r"|notice|pagination|popup|promo|related|replies|reply|share|side|sidebar|social|sponsored|subscribe|widget)"
+    r"(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])(head|header|top|topbar)(?![a-z])")
 _ARTICLE_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")

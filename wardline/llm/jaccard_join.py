@@ -104,9 +104,12 @@ def _links(sets: DataFrame, members: DataFrame, visitors: DataFrame, similarity:
     return ordered.mapInArrow(partial(_link_blocks, similarity=similarity), "source long, target long")
 
 
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "label"), "label", "left")
-    return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
+def _merge_labels(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The same rows, with one label in place of all that `links` connect."""
+    components = connected_components(corpus.spill(links, "links", folder))
+    joined = labels.join(components.withColumnRenamed("node", "label"), "label", "left")
+    merged = joined.withColumn("label", F.coalesce("component", "label")).drop("component")
+    return corpus.spill(merged, "labels", folder)
 
 
 def _group(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -115,19 +118,20 @@ def _group(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     postings = sets.selectExpr("doc_id", "size", "shared", "posexplode(prefix) AS (position, shingle)")
     postings = postings.selectExpr("shingle", "doc_id", slack)
     # The pivot is the document that the shingle's position holds back least.
-    pivots = postings.groupBy("shingle").agg(F.max(F.struct("slack", "doc_id"))["doc_id"].alias("doc_id"), F.count("*").alias("n"))
+    pivot = F.max(F.struct("slack", "doc_id"))["doc_id"]
+    pivots = postings.groupBy("shingle").agg(pivot.alias("doc_id"), F.count("*").alias("n"))
     pivots = corpus.spill(pivots.where("n > 1").drop("n"), "pivots", folder)
     members = corpus.spill(postings.drop("slack").join(pivots.toDF("shingle", "pivot"), "shingle"), "members", folder)
 
     labels = sets.select("doc_id", F.col("doc_id").alias("label"))
     stars = _links(sets.withColumn("label", F.col("doc_id")), members, pivots, similarity)
-    labels = corpus.spill(_relabel(labels, connected_components(corpus.spill(stars, "links", folder))), "labels", folder)
+    labels = _merge_labels(labels, stars, folder)
 
     pivot_labels = labels.selectExpr("doc_id AS pivot", "label AS pivot_label")
     labelled = members.join(labels, "doc_id").join(pivot_labels, "pivot")
     strays = corpus.spill(labelled.where("label <> pivot_label").select("shingle", "doc_id"), "strays", folder)
     rest = _links(sets.join(labels, "doc_id"), members.join(strays, "shingle", "left_semi"), strays, similarity)
-    return corpus.spill(_relabel(labels, connected_components(corpus.spill(rest, "links", folder))), "labels", folder)
+    return _merge_labels(labels, rest, folder)
 
 
 def similar_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

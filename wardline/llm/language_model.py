@@ -93,7 +93,8 @@ def _count(texts: DataFrame, n: int, min_count: int, buckets: int) -> DataFrame:
         counts = segment_sums(unpack(bucket["counts"], np.uint32)[0][order], np.append(starts, len(keys)))
         keys, counts = keys[starts[counts >= min_count]], counts[counts >= min_count]
         stored = LADDER[nearest_level(counts - (n > 1))]
-        columns = {"key": keys, "count": counts, "stored": stored, "history": keys >> _WORD_BITS, "as_history": _history(keys)}
+        columns = {"key": keys, "count": counts, "stored": stored}
+        columns |= {"history": keys >> _WORD_BITS, "as_history": _history(keys)}
         return pa.table({name: values.view(np.int64) for name, values in columns.items()})
 
     counted = texts.mapInArrow(partial(_count_chunks, n=n, buckets=buckets), "bucket long, keys binary, counts binary")

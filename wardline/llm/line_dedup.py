@@ -45,7 +45,9 @@ def _repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
         both = own.join(sequences.toDF("source_id", "source_end", "lines"), ["source_id", "source_end"])
         both = both.withColumn("source", F.expr("slice(lines, source_pos - lines[0].pos + 1, reach)"))
         common_prefix = "array_position(array_append(zip_with(own.id, source.id, (a, b) -> a <=> b), false), false) - 1"
-        runs = both.selectExpr("doc_id", "source_id", "source[0].number AS source_line", f"slice(own, 1, {common_prefix}) AS run")
+        runs = both.selectExpr(
+            "doc_id", "source_id", "source[0].number AS source_line", f"slice(own, 1, {common_prefix}) AS run"
+        )
         runs = runs.selectExpr(
             "doc_id",
             "run[0].number AS first_line",
@@ -54,8 +56,9 @@ def _repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
             "source_id",
             "source_line",
         )
-        longest_first = Window.partitionBy("doc_id").orderBy("first_line", F.desc("last_line"), "source_id", "source_line")
-        covered_to = F.max("last_line").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+        longest_first = ["first_line", F.desc("last_line"), "source_id", "source_line"]
+        earlier = Window.partitionBy("doc_id").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
+        covered_to = F.max("last_line").over(earlier)
         runs = runs.where(F.col("chars") >= min_chars).withColumn("covered_to", F.coalesce(covered_to, F.lit(-1)))
         return corpus.spill(runs.where("last_line > covered_to").drop("covered_to"), "repeated-runs")
 

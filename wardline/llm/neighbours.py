@@ -194,7 +194,8 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     with scratch.temporary_folder(spark, "hilbert") as folder:
-        items = corpus.spill(top_per_group(items, ["vector"], [F.asc("id")], k + 1, "copy").drop("copy"), "items", folder)
+        first_copies = top_per_group(items, ["vector"], [F.asc("id")], k + 1, "copy")
+        items = corpus.spill(first_copies.drop("copy"), "items", folder)
         probes = corpus.spill(asked.groupBy("vector").agg(F.min("id").alias("id")), "probes", folder)
         points = items.withColumn("is_query", F.lit(False)).unionByName(probes.withColumn("is_query", F.lit(True)))
         norm = F.expr("aggregate(vector, 0D, (sum, x) -> hypot(sum, x))")

@@ -86,7 +86,9 @@ def _profile(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         sums = np.column_stack([segment_sums(part.view(np.int64), offsets) for part in (shingles, mix(shingles))])
         doc_ids = chunk["doc_id"].to_numpy()
         fingerprints = pack(sums.ravel(), 2 * np.arange(len(chunk) + 1))
-        sets = pa.table({"doc_id": doc_ids, "size": np.diff(offsets), "fingerprint": fingerprints, "place": _place(doc_ids)})
+        sets = pa.table(
+            {"doc_id": doc_ids, "size": np.diff(offsets), "fingerprint": fingerprints, "place": _place(doc_ids)}
+        )
         starts = run_starts(shingles := np.sort(shingles))
         counts = np.diff(starts, append=len(shingles))
         common = counts >= _COMMON_IN_CHUNK
@@ -193,7 +195,8 @@ def reduce_sets(texts: DataFrame, similarity: Similarity, folder: str) -> tuple[
     frequent = frequent.orderBy(F.desc("documents"), "shingle").limit(_MOST_COMMON).toArrow()
     order = np.argsort(shingles := frequent["shingle"].to_numpy().view(np.uint64))
     common = spark.sparkContext.broadcast((shingles[order], _tier(frequent["documents"].to_numpy())[order]))
-    buckets = corpus.bucket_count(corpus.total(described, "size"), _SHINGLES_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    least = spark.sparkContext.defaultParallelism
+    buckets = corpus.bucket_count(corpus.total(described, "size"), _SHINGLES_PER_BUCKET, least)
 
     def count(postings: pa.Table) -> pa.Table:
         return _count(postings, buckets)
@@ -206,4 +209,5 @@ def reduce_sets(texts: DataFrame, similarity: Similarity, folder: str) -> tuple[
     common.destroy()
     wanted = originals.select(F.col("original").alias("doc_id"), "size", (F.col("place") % buckets).alias("bucket"))
     sets = shared.groupBy("bucket").cogroup(wanted.groupBy("bucket")).applyInArrow(assemble, _SETS)
-    return members.selectExpr("doc_id", "size", "coalesce(original, doc_id) AS original"), corpus.spill(sets, "sets", folder)
+    members = members.selectExpr("doc_id", "size", "coalesce(original, doc_id) AS original")
+    return members, corpus.spill(sets, "sets", folder)

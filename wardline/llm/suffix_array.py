@@ -61,7 +61,8 @@ def sort_suffixes(items: DataFrame, folder: str) -> DataFrame:
 
         pairs = undecided.groupBy("head", "rest").agg(F.expr(f"count(*) > 1 AND max(end - pos) > {2 * span} AS open"))
         ranks = corpus.spill(ranked(pairs, "head", "rest"), "ranks", folder)
-        longer = undecided.drop("open").join(ranks, ["head", "rest"]).withColumn("path", F.array_append("path", F.col("rank")))
+        longer = undecided.drop("open").join(ranks, ["head", "rest"])
+        longer = longer.withColumn("path", F.array_append("path", F.col("rank")))
         suffixes = longer.select(*_SUFFIX, "open").union(paired.where("live AND NOT open").select(*_SUFFIX, "open"))
 
 

@@ -195,7 +195,8 @@ def fit(texts: list[str], toxic: list[bool], landmarks: int = 384, penalty: floa
     evidence = np.where(own > 0, own + _evidence(stems.astype(np.int64), sentences, toxic)[0], 0) * usable
     suspects, clean = vocabulary[_top(evidence, usable, landmarks // 2)], usable & (in_clean > 0)
     likeness = np.zeros(len(vocabulary))
-    likeness[clean] = np.concatenate([block.max(axis=1) for block in Landmarks(suspects).kernel_blocks(vocabulary[clean])])
+    blocks = Landmarks(suspects).kernel_blocks(vocabulary[clean])
+    likeness[clean] = np.concatenate([block.max(axis=1) for block in blocks])
     hard = _top(likeness * np.log1p(in_clean), clean, _HARD_WORDS)
     marks = Landmarks(dict.fromkeys([*suspects, *vocabulary[hard[: landmarks // 2]]]))
     whitening, chance, model = marks.whitening(), random.Random(0), None
