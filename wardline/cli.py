@@ -144,7 +144,9 @@ def _parser() -> argparse.ArgumentParser:
                 destination.add_argument("--" + name, help=_OPTIONS[name])
             subparser.add_argument("--schema", help="the further fields to keep, as DDL; by default all that occur")
         if job in (_cycle, _refresh, _export):
-            subparser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the connector")
+            subparser.add_argument(
+                "--option", action="append", default=[], metavar="KEY=VALUE", help="for the connector"
+            )
         if job in (_cycle, _export):
             subparser.add_argument(
                 "--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, help="seconds before a failed step is retried"

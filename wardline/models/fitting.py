@@ -42,7 +42,7 @@ def _linear_score(
 
 
 def least_squares(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
-    """The best linear estimate of `label`, found in one pass, or `fallback` if no two examples differ in their label."""
+    """The best linear estimate of `label`, found in one pass, or `fallback` if no two labels differ."""
     score = _linear_score(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), examples, features, label)
     return fallback if score is None else score
 

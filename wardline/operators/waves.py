@@ -46,7 +46,8 @@ def _turning_points(points: Column, rules: WaveRules) -> Column:
         rising = F.size(turns) % 2 == 0
         level, extreme = point["level"], F.element_at(turns, -1)["level"]
         goes_further = F.when(rising, level > extreme).otherwise(level <= extreme)
-        has_turned = F.when(rising, _clearly_above(extreme, level, rules)).otherwise(_clearly_above(level, extreme, rules))
+        has_fallen, has_risen = _clearly_above(extreme, level, rules), _clearly_above(level, extreme, rules)
+        has_turned = F.when(rising, has_fallen).otherwise(has_risen)
         return (
             F.when(goes_further, F.array_append(F.slice(turns, 1, F.size(turns) - 1), point))
             .when(has_turned, F.array_append(turns, point))
@@ -69,7 +70,8 @@ def find_waves(current: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
     early = "filter(points, p -> p.week < turns[0].week)"
     summit = F.expr(f"get(array_sort({early}, (a, b) -> CAST(sign(b.level - a.level) AS INT)), 0)")
     under_way = F.coalesce(_clearly_above(summit["level"], F.expr("turns[0].level"), rules), F.lit(False))
-    turned = turned.withColumn("turns", F.when(under_way, F.concat(F.array(F.lit(None), summit), "turns")).otherwise(F.col("turns")))
+    with_summit = F.concat(F.array(F.lit(None), summit), "turns")
+    turned = turned.withColumn("turns", F.when(under_way, with_summit).otherwise(F.col("turns")))
     every_second_turn = F.expr("explode(IF(size(turns) > 1, sequence(1, size(turns) - 1, 2), NULL))")
     peaks = turned.withColumn("turn", every_second_turn).withColumn("peak", F.expr("turns[turn]"))
 
@@ -83,7 +85,7 @@ def find_waves(current: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
             "quiet_after": F.expr(f"array_min({weeks_at_foot('>', 'get(turns, turn + 1)')})"),
         }
     )
-    inside = F.expr("filter(points, p -> coalesce(p.week > quiet_before, true) AND coalesce(p.week < quiet_after, true))")
+    inside = F.expr("filter(points, p -> (p.week <= quiet_before OR p.week >= quiet_after) IS NOT TRUE)")
     return bounded.withColumn("inside", inside).selectExpr(
         "fips_code",
         "CAST((turn + 1) DIV 2 AS INT) AS wave",

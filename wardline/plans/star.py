@@ -19,7 +19,8 @@ def versioned_records(raw: DataFrame) -> DataFrame:
     by_week = Window.partitionBy("fips_code").orderBy("week")
     current = records.current_records(raw).replace("", None, ["state", "county"])
     filled = current.withColumns({name: F.last(name, ignorenulls=True).over(by_week) for name in ATTRIBUTES})
-    changes = filled.withColumn("changes", ~F.struct(*ATTRIBUTES).eqNullSafe(F.lag(F.struct(*ATTRIBUTES)).over(by_week)))
+    attributes = F.struct(*ATTRIBUTES)
+    changes = filled.withColumn("changes", ~attributes.eqNullSafe(F.lag(attributes).over(by_week)))
     return changes.withColumn("version", F.count_if("changes").over(by_week).cast("int"))
 
 

@@ -197,7 +197,8 @@ def fetch_feed(
     log = reduce(DataFrame.union, waves)
     beyond = _outcomes(log.where(F.col("page") > last_filled + 1))
     vacant = beyond.where(F.col("records").isNotNull() | F.col("status").isin(*_NO_SUCH_PAGE))
-    return log.join(scratch.materialize(vacant.select("page"), "vacant", within), "page", "left_anti").select(*log.columns)
+    vacant = scratch.materialize(vacant.select("page"), "vacant", within)
+    return log.join(vacant, "page", "left_anti").select(*log.columns)
 
 
 def _outcomes(log: DataFrame) -> DataFrame:
@@ -205,7 +206,8 @@ def _outcomes(log: DataFrame) -> DataFrame:
     answers = log.select(
         "page", "attempt", "status", documents.record_count("body").alias("records"), F.md5("body").alias("digest")
     )
-    return answers.groupBy("page").agg(*(F.max_by(name, "attempt").alias(name) for name in ("status", "records", "digest")))
+    last = (F.max_by(name, "attempt").alias(name) for name in ("status", "records", "digest"))
+    return answers.groupBy("page").agg(*last)
 
 
 def _last_filled_page(wave: DataFrame) -> int | None:
