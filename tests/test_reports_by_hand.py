@@ -4,9 +4,20 @@ import math
 
 from tests.builders import files, frame, raw, record, responses, saturday
 from tests.comparison import assert_same_rows, rows_of, utc
-from wardline.operators import counties, history, quality, raw_files, records, totals
+from wardline.operators import counties, dashboard, estimates, history, quality, raw_files, records, totals
 from wardline.operators import responses as response_log
-from wardline.schema import ADMISSIONS, AREA, BEDS, CLEANED_SCHEMA, DECLARED_SCHEMA, ICU, LEVEL, POPULATION, RATE
+from wardline.schema import (
+    ADMISSIONS,
+    AREA,
+    BEDS,
+    CLEANED_SCHEMA,
+    DECLARED_SCHEMA,
+    ICU,
+    LEVEL,
+    POPULATION,
+    RATE,
+    TREND_LEVEL,
+)
 
 
 def fetch(day):
@@ -175,3 +186,40 @@ def test_files_are_counted_and_copies_traced_to_the_first(spark):
     folder = files(spark, {**dict.fromkeys(names, "[{}]"), "e.json": "[]", "f.json": "[]"})
     assert_same_rows(raw_files.count_files(raw_files.with_sizes(folder)), [(6, 5, 1, fetch(0), fetch(0), 20)])
     assert sorted(rows_of(raw_files.copies(folder))) == [(names[1], names[0], 1), (names[2], names[0], 1)]
+
+
+def test_a_countys_latest_level_comes_whole_from_its_newest_row(spark):
+    old, new = utc(2025, 1, 4), utc(2025, 1, 11)
+    rows = [
+        {"fips_code": "01", "week_end_date": old, "county": "older", TREND_LEVEL: "High", ADMISSIONS: 9},
+        {"fips_code": "01", "week_end_date": new, "county": "undated", ADMISSIONS: 7},
+        *[{"fips_code": "01", "week_end_date": new, "county": "newest", "report_date": new}] * 2,
+        {"fips_code": "1", "week_end_date": old, "county": "fewer", ADMISSIONS: 1},
+        {"fips_code": "1", "week_end_date": old, "county": "stopped", TREND_LEVEL: "Low", ADMISSIONS: 2},
+        {"fips_code": "", "week_end_date": new},
+        {"week_end_date": new},
+        {"fips_code": "02"},
+    ]
+    latest = dashboard.latest_levels(frame(spark, DECLARED_SCHEMA, rows))
+    expected = [("01", "newest", None, None), ("1", "stopped", "Low", 2)]
+    assert_same_rows(latest.select("fips_code", "county", TREND_LEVEL, ADMISSIONS), expected)
+
+
+def test_latest_reports_keep_repeats_and_put_nulls_last(spark):
+    day = utc(2025, 1, 9)
+    rows = [
+        {"state": "A", ADMISSIONS: 0},
+        {"report_date": day, ADMISSIONS: 1},
+        {"report_date": day, "state": "a", ADMISSIONS: 2},
+        *[{"report_date": day, "state": "Z", ADMISSIONS: 3}] * 2,
+        {"report_date": utc(2025, 1, 16), "state": "z", ADMISSIONS: 4},
+    ]
+    table = frame(spark, DECLARED_SCHEMA, rows)
+    assert [row[ADMISSIONS] for row in dashboard.latest_reports(table).collect()] == [4, 3, 3, 2, 1, 0]
+    assert [row[ADMISSIONS] for row in dashboard.latest_reports(table, 2).collect()] == [4, 3]
+
+
+def test_repeated_codes_are_trimmed_and_tie_as_text(spark):
+    codes = ["9", " 9 ", "10", "10", "010", "010", "010", "7", "", "  ", None]
+    repeated = estimates.most_repeated_counties(raw(spark, [{"fips_code": code} for code in codes]), 3)
+    assert_same_rows(repeated, [(1, "010", 3, 8), (2, "10", 2, 8), (3, "9", 2, 8)])
