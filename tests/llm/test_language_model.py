@@ -91,6 +91,14 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high(spark):
     assert error.min() == 0 and (error > 0).mean() < 0.01 and (absent > 0).mean() < 0.01
 
 
+def test_the_filter_holds_counts_up_to_the_top_of_the_ladder(spark):
+    counts = bloom_counts.LADDER[1:]
+    entries = spark.createDataFrame(list(enumerate(counts.tolist())), "key long, count long")
+    (shard,) = bloom_counts.CountFilter.build(entries.selectExpr("*", "1 AS kind", "true AS round_up")).shards(1 << 30)
+    (levels,) = bloom_counts.Reader(*shard).levels(np.arange(len(counts), dtype=np.uint64), 1)
+    assert bloom_counts.LADDER[levels].tolist() == counts.tolist()
+
+
 def test_empty_tables(spark, model):
     assert language_model.score(documents(spark, []), model).count() == 0
     untrained = language_model.train(documents(spark, []))

@@ -67,9 +67,12 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = values.view(np.uint64)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (shifted := values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= np.right_shift(values, 27, out=shifted)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= np.right_shift(values, 31, out=shifted)
+    return values
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

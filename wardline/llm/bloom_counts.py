@@ -2,7 +2,8 @@
 
 A count is quantised to a level on a geometric ladder, and the key is inserted once for every level up
 to its own. Reading probes level after level until one is missing. A count is thus never read too low,
-and each level too high is as unlikely as another false positive.
+and each level too high is as unlikely as another false positive. A key's levels lie in successive
+words, so that climbing them stays within a few cache lines.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ SEGMENT_BYTES = 1 << 20
 _BITS_PER_INSERT = 16
 _WORD_BITS = 17
 _ENTRIES_AT_ONCE = 1 << 20
+_LEVEL_MULTIPLIERS = mix(np.arange(len(LADDER), dtype=np.uint64)) | 1
 
 
 def _bit_patterns() -> np.ndarray:
@@ -44,9 +46,13 @@ def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(segments) >> 32).view(np.int64)
 
 
-def _bits(keys: np.ndarray, level: int, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys + np.uint64(level))
-    return (hashes >> (64 - _WORD_BITS)).view(np.int64), patterns[hashes.astype(np.uint16)]
+def _ground(keys: np.ndarray) -> np.ndarray:
+    """The word of its segment from which a key's levels count, with room for the whole ladder after it."""
+    return ((keys & 0xFFFFFFFF) * np.uint64((1 << _WORD_BITS) - len(LADDER)) >> 32).view(np.int64)
+
+
+def _bits(keys: np.ndarray, level: int, patterns: np.ndarray) -> np.ndarray:
+    return patterns.take((keys * _LEVEL_MULTIPLIERS[level] >> 48).view(np.int64))
 
 
 def _deal(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
@@ -73,7 +79,7 @@ def _fill(entries: pa.Table) -> pa.Table:
     words, patterns = np.zeros(1 << _WORD_BITS, np.uint64), _bit_patterns()
     for level in range(1, int(levels.max()) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_bits(keys, level, patterns))
+        np.bitwise_or.at(words[level:], _ground(keys), _bits(keys, level, patterns))
     return pa.table({"segment": entries["bucket"][:1], "words": [words.tobytes()]})
 
 
@@ -84,20 +90,25 @@ class Reader:
         self.words, self.first, self.segments, self.patterns = words, first, segments, _bit_patterns()
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
-        starts = (_segment_of(keys, self.segments) - self.first) << _WORD_BITS
-        alive = np.flatnonzero((starts >= 0) & (starts < len(self.words)))
-        levels, level = np.zeros(len(keys), np.uint8), 0
-        while len(alive) and (level := level + 1) < len(LADDER):
-            word, pattern = _bits(keys[alive], level, self.patterns)
-            alive = alive[self.words[starts[alive] + word] & pattern == pattern]
-            levels[alive] = level
+        """Climb the ladder. Keys that have stopped are weeded out only once they are a quarter of those held."""
+        places = ((_segment_of(keys, self.segments) - self.first) << _WORD_BITS) + _ground(keys)
+        levels, held, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        climbing = (places >= 0) & (places < len(self.words))
+        while level + 1 < len(LADDER) and len(left := np.flatnonzero(climbing)):
+            held, keys, places = held.take(left), keys.take(left), places.take(left)
+            climbing, reached = np.ones(len(held), bool), np.full(len(held), level, np.uint8)
+            while level + 1 < len(LADDER) and 4 * np.count_nonzero(climbing) > 3 * len(held):
+                pattern = _bits(keys, level := level + 1, self.patterns)
+                climbing &= self.words[level:].take(places) & pattern == pattern
+                reached += climbing
+            levels[held] = reached
         return levels
 
     def levels(self, keys: np.ndarray, *kinds: int) -> list[np.ndarray]:
         """For each kind of count, the levels of `keys`; 0 if absent or in another shard. Equal keys are probed once."""
         encoded = pa.array(keys).dictionary_encode()
-        mixed, numbers = mix(encoded.dictionary.to_numpy()), encoded.indices.to_numpy()
-        return [self._probe(mix(mixed + np.uint64(kind)))[numbers] for kind in kinds]
+        mixed, numbers = mix(encoded.dictionary.to_numpy()), encoded.indices.to_numpy().astype(np.intp)
+        return [self._probe(mix(mixed + np.uint64(kind))).take(numbers) for kind in kinds]
 
 
 @dataclass(frozen=True)

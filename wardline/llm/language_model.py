@@ -154,25 +154,39 @@ def _reader(shard: Broadcast) -> Reader:
     return Reader(*shard.value)
 
 
-def _probe(chunk: pa.RecordBatch, reader: Reader, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, offsets, and a row of levels for each token, with those that earlier shards gave."""
+def _probe(chunk: pa.RecordBatch, reader: Reader, order: int, last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, offsets, and a row of levels for each token, with those that earlier shards gave.
+
+    An n-gram is stored only if its history and its end are. With the `last` shard their levels are
+    final, so what they rule out is not probed, and a false positive of an earlier shard is cleared.
+    """
     tokens, offsets = _tokens(chunk["text"])
-    columns = []
-    for n, (keys, valid) in enumerate(_grams(tokens, offsets, order), 1):
-        found = reader.levels(keys, _kind(n, _GRAM))
-        if n > 1:
-            found += reader.levels(keys >> _WORD_BITS, _kind(n, _KEPT), _kind(n, _ESCAPE))
-        columns += [levels * valid for levels in found]
-    levels = np.column_stack(columns)
+    levels = np.zeros((3 * order - 2, len(tokens)), np.uint8)
     if "levels" in chunk.schema.names:
-        levels |= unpack(chunk["levels"], np.uint8)[0].reshape(levels.shape)
-    return tokens, offsets, levels
+        levels |= unpack(chunk["levels"], np.uint8)[0].reshape(levels.T.shape).T
+
+    def look_up(rows: np.ndarray, keys: np.ndarray, wanted: np.ndarray, *kinds: int) -> None:
+        at = np.flatnonzero(wanted)
+        for row, found in zip(rows, reader.levels(keys.take(at), *kinds)):
+            row[at] |= found
+        rows *= wanted
+
+    for n, (keys, wanted) in enumerate(_grams(tokens, offsets, order), 1):
+        gram = max(3 * n - 5, 0)
+        if n > 1:
+            shorter = (levels[max(gram - 3, 0)] > 0) | (not last)
+            history = levels[gram + 1 : gram + 3]
+            wanted = wanted & np.roll(shorter, 1)
+            look_up(history, keys >> _WORD_BITS, wanted, _kind(n, _KEPT), _kind(n, _ESCAPE))
+            wanted &= shorter & (history.all(axis=0) | (not last))
+        look_up(levels[gram : gram + 1], keys, wanted, _kind(n, _GRAM))
+    return tokens, offsets, levels.T
 
 
 def _carry_levels(batches: Iterator[pa.RecordBatch], shard: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
     reader = _reader(shard)
     for chunk in chunks(batches, "text", _PROBE_BYTES):
-        _, offsets, levels = _probe(chunk, reader, order)
+        _, offsets, levels = _probe(chunk, reader, order, last=False)
         yield chunk.select(["doc_id", "text"]).append_column("levels", pack(levels.ravel(), offsets * levels.shape[1]))
 
 
@@ -193,7 +207,7 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     reader, (frequent_words, frequent_logs) = _reader(shard), frequent.value
     for chunk in chunks(batches, "text", _PROBE_BYTES):
-        tokens, offsets, levels = _probe(chunk, reader, order)
+        tokens, offsets, levels = _probe(chunk, reader, order, last=True)
         encoded = pa.array(tokens.view(np.int64)).dictionary_encode()
         found, places = find(frequent_words, encoded.dictionary.to_numpy())
         logs = np.zeros(len(found))
