@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, words_of
-from wardline.llm import bloom_counts, language_model
+from wardline.llm import bloom_counts, language_model, mapped
 
 
 def markov_text(chance: random.Random, length: int) -> str:
@@ -91,6 +92,26 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high(spark):
     assert error.min() == 0 and (error > 0).mean() < 0.01 and (absent > 0).mean() < 0.01
 
 
+def test_pieces_change_no_level(spark, monkeypatch):
+    monkeypatch.setattr(bloom_counts, "_BITS_PER_INSERT", 400)
+    entries = spark.range(20_000).selectExpr("1 AS kind", "id AS key", "1 + id % 9 AS count", "true AS round_up")
+    counts, keys = bloom_counts.CountFilter.build(entries), np.arange(40_000, dtype=np.uint64)
+    (whole,) = counts.shards(1 << 30)
+    monkeypatch.setattr(bloom_counts, "_PIECE_SEGMENTS", 2)
+    (cut,) = counts.shards(1 << 30)
+    assert len(whole.pieces) == 1 and len(cut.pieces) > 2
+    (expected,), (found,) = (bloom_counts.Reader(*shard).levels(keys, 1) for shard in (whole, cut))
+    assert expected[:20_000].all() and (found == expected).all()
+
+
+@pytest.mark.parametrize("length", [0, 5, 100_000])
+def test_broadcast_bytes_read_the_same_with_and_without_a_plain_file(spark, length):
+    values = np.arange(length, dtype=np.uint64)
+    shared = mapped.broadcast(spark, values)
+    assert mapped.view(shared).tobytes() == values.tobytes()
+    assert mapped.view(SimpleNamespace(value=shared.value)).tobytes() == values.tobytes()
+
+
 def test_the_filter_holds_counts_up_to_the_top_of_the_ladder(spark):
     counts = bloom_counts.LADDER[1:]
     entries = spark.createDataFrame(list(enumerate(counts.tolist())), "key long, count long")

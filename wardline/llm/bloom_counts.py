@@ -4,22 +4,28 @@ A count is quantised to a level on a geometric ladder, and the key is inserted o
 to its own. Reading probes level after level until one is missing. A count is thus never read too low,
 and each level too high is as unlikely as another false positive. A key's levels lie in successive
 words, so that climbing them stays within a few cache lines.
+
+The filter is broadcast in pieces. Workers map those from the executor's disk, so they share one copy,
+which the operating system can evict, and their own memory does not grow with the filter.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from wardline.llm import corpus
+from wardline.llm import corpus, mapped
 from wardline.llm.batches import bucket_order, mix, pack_buckets, unpack
 
 BASE = 1.25
 LADDER = np.concatenate([[0], np.unique(np.round(BASE ** np.arange(190)))]).astype(np.int64)
 SEGMENT_BYTES = 1 << 20
+_PIECE_SEGMENTS = 64
 _BITS_PER_INSERT = 16
 _WORD_BITS = 17
 _ENTRIES_AT_ONCE = 1 << 20
@@ -83,23 +89,45 @@ def _fill(entries: pa.Table) -> pa.Table:
     return pa.table({"segment": entries["bucket"][:1], "words": [words.tobytes()]})
 
 
+class Shard(NamedTuple):
+    """Successive segments of a filter, broadcast in `pieces` by their first segment, of `segments` in all."""
+
+    pieces: dict[int, Broadcast]
+    segments: int
+    last: bool
+
+    def destroy(self) -> None:
+        for piece in self.pieces.values():
+            piece.destroy()
+
+
 class Reader:
-    """Probes one shard: successive segments, from the one numbered `first`, of `segments` in all."""
+    """Probes one shard."""
 
-    def __init__(self, words: np.ndarray, first: int, segments: int):
-        self.words, self.first, self.segments, self.patterns = words, first, segments, _bit_patterns()
+    def __init__(self, pieces: dict[int, Broadcast], segments: int, last: bool):
+        # Items of eight plain bytes can be gathered wherever the mapping starts; integers would need alignment.
+        self.pieces = {first: mapped.view(piece).view("V8") for first, piece in pieces.items()}
+        self.segments, self.last, self.patterns = segments, last, _bit_patterns()
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
+        places = (_segment_of(keys, self.segments) << _WORD_BITS) + _ground(keys)
+        levels = np.zeros(len(keys), np.uint8)
+        for first, words in self.pieces.items():
+            start = first << _WORD_BITS
+            own = np.flatnonzero((places >= start) & (places < start + len(words)))
+            levels[own] = self._climb(words, keys.take(own), places.take(own) - start)
+        return levels
+
+    def _climb(self, words: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Climb the ladder. Keys that have stopped are weeded out only once they are a quarter of those held."""
-        places = ((_segment_of(keys, self.segments) - self.first) << _WORD_BITS) + _ground(keys)
         levels, held, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
-        climbing = (places >= 0) & (places < len(self.words))
+        climbing = np.ones(len(keys), bool)
         while level + 1 < len(LADDER) and len(left := np.flatnonzero(climbing)):
             held, keys, places = held.take(left), keys.take(left), places.take(left)
             climbing, reached = np.ones(len(held), bool), np.full(len(held), level, np.uint8)
             while level + 1 < len(LADDER) and 4 * np.count_nonzero(climbing) > 3 * len(held):
                 pattern = _bits(keys, level := level + 1, self.patterns)
-                climbing &= self.words[level:].take(places) & pattern == pattern
+                climbing &= words[level:].take(places).view(np.uint64) & pattern == pattern
                 reached += climbing
             levels[held] = reached
         return levels
@@ -127,12 +155,18 @@ class CountFilter:
         filled = dealt.groupBy("bucket").applyInArrow(_fill, "segment long, words binary")
         return cls(corpus.spill(filled, "count-filter"), segments)
 
-    def shards(self, max_bytes: int) -> Iterator[tuple[np.ndarray, int, int]]:
-        """The arguments of a `Reader` for each of the fewest equal parts that are at most `max_bytes` long."""
+    def _piece(self, first: int, stop: int) -> Broadcast:
+        words = np.zeros((stop - first, SEGMENT_BYTES), np.uint8)
+        for row in self.table.where(f"segment >= {first} AND segment < {stop}").toLocalIterator(True):
+            words[row.segment - first] = np.frombuffer(row.words, np.uint8)
+        return mapped.broadcast(self.table.sparkSession, words)
+
+    def shards(self, max_bytes: int) -> Iterator[Shard]:
+        """The fewest equal parts that are at most `max_bytes` long. Each is broadcast when its turn comes."""
         parts = corpus.bucket_count(self.segments, max(max_bytes // SEGMENT_BYTES, 1))
         size = corpus.bucket_count(self.segments, parts)
         for first in range(0, self.segments, size):
-            words = np.zeros((size, 1 << _WORD_BITS), np.uint64)
-            for row in self.table.where(f"segment >= {first} AND segment < {first + size}").toLocalIterator(True):
-                words[row.segment - first] = np.frombuffer(row.words, np.uint64)
-            yield words.ravel(), first, self.segments
+            stop = min(first + size, self.segments)
+            starts = range(first, stop, _PIECE_SEGMENTS)
+            pieces = {start: self._piece(start, min(start + _PIECE_SEGMENTS, stop)) for start in starts}
+            yield Shard(pieces, self.segments, stop == self.segments)

@@ -32,7 +32,7 @@ from wardline.llm.batches import (
     segment_sums,
     unpack,
 )
-from wardline.llm.bloom_counts import LADDER, SEGMENT_BYTES, CountFilter, Reader, nearest_level
+from wardline.llm.bloom_counts import LADDER, CountFilter, Reader, Shard, nearest_level
 from wardline.llm.words import hash_words
 from wardline.sources import scratch
 
@@ -148,16 +148,16 @@ def train(documents: DataFrame, order: int = 3, min_count: int = 3) -> LanguageM
     return LanguageModel(order, counts, words.select("key", "count"), *totals)
 
 
-def _reader(shard: Broadcast) -> Reader:
+def _reader(shard: Shard) -> Reader:
     """Make room first: the worker may still hold the Arrow buffers of the counting tasks."""
     pa.default_memory_pool().release_unused()
-    return Reader(*shard.value)
+    return Reader(*shard)
 
 
-def _probe(chunk: pa.RecordBatch, reader: Reader, order: int, last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _probe(chunk: pa.RecordBatch, reader: Reader, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, offsets, and a row of levels for each token, with those that earlier shards gave.
 
-    An n-gram is stored only if its history and its end are. With the `last` shard their levels are
+    An n-gram is stored only if its history and its end are. With the last shard their levels are
     final, so what they rule out is not probed, and a false positive of an earlier shard is cleared.
     """
     tokens, offsets = _tokens(chunk["text"])
@@ -174,19 +174,19 @@ def _probe(chunk: pa.RecordBatch, reader: Reader, order: int, last: bool) -> tup
     for n, (keys, wanted) in enumerate(_grams(tokens, offsets, order), 1):
         gram = max(3 * n - 5, 0)
         if n > 1:
-            shorter = (levels[max(gram - 3, 0)] > 0) | (not last)
+            shorter = (levels[max(gram - 3, 0)] > 0) | (not reader.last)
             history = levels[gram + 1 : gram + 3]
             wanted = wanted & np.roll(shorter, 1)
             look_up(history, keys >> _WORD_BITS, wanted, _kind(n, _KEPT), _kind(n, _ESCAPE))
-            wanted &= shorter & (history.all(axis=0) | (not last))
+            wanted &= shorter & (history.all(axis=0) | (not reader.last))
         look_up(levels[gram : gram + 1], keys, wanted, _kind(n, _GRAM))
     return tokens, offsets, levels.T
 
 
-def _carry_levels(batches: Iterator[pa.RecordBatch], shard: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+def _carry_levels(batches: Iterator[pa.RecordBatch], shard: Shard, order: int) -> Iterator[pa.RecordBatch]:
     reader = _reader(shard)
     for chunk in chunks(batches, "text", _PROBE_BYTES):
-        _, offsets, levels = _probe(chunk, reader, order, last=False)
+        _, offsets, levels = _probe(chunk, reader, order)
         yield chunk.select(["doc_id", "text"]).append_column("levels", pack(levels.ravel(), offsets * levels.shape[1]))
 
 
@@ -203,11 +203,11 @@ def _probabilities(levels: np.ndarray, unigram_total: int) -> np.ndarray:
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], shard: Broadcast, frequent: Broadcast, order: int, unigram_total: int
+    batches: Iterator[pa.RecordBatch], shard: Shard, frequent: Broadcast, order: int, unigram_total: int
 ) -> Iterator[pa.RecordBatch]:
     reader, (frequent_words, frequent_logs) = _reader(shard), frequent.value
     for chunk in chunks(batches, "text", _PROBE_BYTES):
-        tokens, offsets, levels = _probe(chunk, reader, order, last=True)
+        tokens, offsets, levels = _probe(chunk, reader, order)
         encoded = pa.array(tokens.view(np.int64)).dictionary_encode()
         found, places = find(frequent_words, encoded.dictionary.to_numpy())
         logs = np.zeros(len(found))
@@ -226,21 +226,20 @@ def _score(
         )
 
 
-def score(documents: DataFrame, model: LanguageModel, shard_bytes: int = 128 << 20) -> DataFrame:
+def score(documents: DataFrame, model: LanguageModel, shard_bytes: int = 2 << 30) -> DataFrame:
     """The model's log10 probability of every row's text, beside an exact add-one unigram baseline.
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score`,
-    `score` and `perplexity`. The filter is broadcast in shards of at most `shard_bytes`, with one pass
-    over the texts for each; the scores do not depend on that size. A null or empty text is one end
-    token. Null and repeated ids pass through, and other columns are ignored.
+    `score` and `perplexity`. An executor's disk holds at most `shard_bytes` of the filter at a time, and
+    each such shard takes one pass over the texts; the scores do not depend on that size. A null or empty
+    text is one end token. Null and repeated ids pass through, and other columns are ignored.
     """
     spark, rows = documents.sparkSession, corpus.texts(documents)
     frequent = model.words.where(F.col("count") > model.tokens * _FREQUENT_SHARE).toArrow().sort_by("key")
     frequent = spark.sparkContext.broadcast((frequent["key"].to_numpy(), np.log10(frequent["count"].to_numpy() + 1)))
     with scratch.temporary_folder(spark, "scoring") as folder:
-        for words, first, segments in model.counts.shards(shard_bytes):
-            shard = spark.sparkContext.broadcast((words, first, segments))
-            if first * SEGMENT_BYTES + words.nbytes < segments * SEGMENT_BYTES:
+        for shard in model.counts.shards(shard_bytes):
+            if not shard.last:
                 carry = partial(_carry_levels, shard=shard, order=model.order)
                 rows = corpus.spill(rows.mapInArrow(carry, "doc_id long, text string, levels binary"), "levels", folder)
             else:
