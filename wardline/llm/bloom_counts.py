@@ -110,12 +110,13 @@ class Reader:
         self.segments, self.last, self.patterns = segments, last, _bit_patterns()
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
-        places = (_segment_of(keys, self.segments) << _WORD_BITS) + _ground(keys)
-        levels = np.zeros(len(keys), np.uint8)
+        """Keys are taken segment by segment, so that successive probes read nearby pages."""
+        order = bucket_order(segment := _segment_of(keys, self.segments), self.segments)
+        keys, segment = keys.take(order), segment.take(order)
+        places, levels = (segment << _WORD_BITS) + _ground(keys), np.zeros(len(keys), np.uint8)
         for first, words in self.pieces.items():
-            start = first << _WORD_BITS
-            own = np.flatnonzero((places >= start) & (places < start + len(words)))
-            levels[own] = self._climb(words, keys.take(own), places.take(own) - start)
+            own = slice(*np.searchsorted(segment, [first, first + (len(words) >> _WORD_BITS)]))
+            levels[order[own]] = self._climb(words, keys[own], places[own] - (first << _WORD_BITS))
         return levels
 
     def _climb(self, words: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -40,8 +40,8 @@ _END = np.uint64(0x9E3779B97F4A7C15)
 # An n-gram's key is 40 bits for its history and 24 for its last word.
 _WORD_BITS = 24
 _BUCKET_BYTES = 12 << 20
-# Probing keeps some twenty numbers per token beside the filter, so it takes small chunks.
-_PROBE_BYTES = 1 << 20
+# Probing keeps some twenty numbers per token, but reads a key only once in a chunk.
+_PROBE_BYTES = 2 << 20
 # A word with more than this share of all tokens is broadcast with its exact count: 4 million words at most.
 _FREQUENT_SHARE = 2**-22
 _GRAM, _KEPT, _ESCAPE = range(3)
