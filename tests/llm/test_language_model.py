@@ -40,13 +40,13 @@ def exact_score(training: list, text: str) -> float:
     )
     kept = Counter()
     for gram, count in counts.items():
-        kept[gram[:-1]] += count - 1 if count >= 3 else 0
+        kept[gram[:-1]] += count - 1
     words, tokens, total = [count for gram, count in counts.items() if len(gram) == 1], [None, *words_of(text), None], 0
     for at in range(1, len(tokens)):
         chance = (counts[tokens[at],] + 1) / (sum(words) + len(words) + 1)
         for gram in (tuple(tokens[at - n + 1 : at + 1]) for n in (2, 3) if at >= n - 1):
             if kept[history := gram[:-1]]:
-                own = counts[gram] - 1 if counts[gram] >= 3 else 0
+                own = max(counts[gram] - 1, 0)
                 chance = (own + (counts[history] - kept[history]) * chance) / counts[history]
         total += math.log10(chance)
     return total
@@ -74,6 +74,16 @@ def test_held_out_scores_are_close_to_exact_counts_and_beat_the_baseline(spark,
         assert row.score > 0.6 * row.base_score
 
 
+def test_a_passage_seen_twice_is_scored_with_its_n_grams(spark):
+    twice, once = (" ".join(f"{letter}{n}" for n in range(30)) for letter in "ab")
+    training = [twice, twice, once]
+    rows = documents(spark, list(enumerate(training)))
+    scores = by_id(language_model.score(rows, language_model.train(rows)))
+    for key, text in enumerate(training):
+        assert scores[key].score == pytest.approx(exact_score(training, text), abs=0.01 * scores[key].n_tokens)
+    assert scores[0].perplexity < 2 < scores[2].perplexity
+
+
 def test_shards_change_no_score(spark, training, model, monkeypatch):
     monkeypatch.setattr(bloom_counts, "_BITS_PER_INSERT", 4000)
     rows = documents(spark, list(enumerate(training)))

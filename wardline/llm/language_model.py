@@ -84,15 +84,16 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> It
         yield pa.record_batch(pack_buckets(bucket[order], keys=keys[order], counts=counts[order]))
 
 
-def _count(texts: DataFrame, n: int, min_count: int, buckets: int) -> DataFrame:
-    """The n-grams seen `min_count` times or more. Chunks are counted first, so a frequent one is no hot key."""
+def _count(texts: DataFrame, n: int, buckets: int) -> DataFrame:
+    """The n-grams whose count exceeds their discount. Chunks are counted first, so a frequent one is no hot key."""
+    discount = int(n > 1)
 
     def add_up(bucket: pa.Table) -> pa.Table:
         order = np.argsort(keys := unpack(bucket["keys"], np.uint64)[0])
         starts = run_starts(keys := keys[order])
         counts = segment_sums(unpack(bucket["counts"], np.uint32)[0][order], np.append(starts, len(keys)))
-        keys, counts = keys[starts[counts >= min_count]], counts[counts >= min_count]
-        stored = LADDER[nearest_level(counts - (n > 1))]
+        keys, counts = keys[starts[counts > discount]], counts[counts > discount]
+        stored = LADDER[nearest_level(counts - discount)]
         columns = {"key": keys, "count": counts, "stored": stored}
         columns |= {"history": keys >> _WORD_BITS, "as_history": _history(keys)}
         return pa.table({name: values.view(np.int64) for name, values in columns.items()})
@@ -117,22 +118,22 @@ class LanguageModel:
     stored_tokens: int
 
 
-def train(documents: DataFrame, order: int = 3, min_count: int = 3) -> LanguageModel:
+def train(documents: DataFrame, order: int = 3) -> LanguageModel:
     """Count the n-grams of all `documents`, up to `order` words long, and store them in a filter.
 
     Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and one end per text.
-    Every word is stored. A longer n-gram is stored from `min_count` occurrences on, at least 2; the
-    occurrences of rarer ones go to their history's escape count. Every row counts, repeats too, and a
-    null text is an end alone. Without rows, all tokens are unknown and have probability 1.
+    Every word is stored, and every longer n-gram that occurs more than once. The discount gives the whole
+    count of the others to their history's escape count, so they need no entry. Every row counts, repeats
+    too, and a null text is an end alone. Without rows, all tokens are unknown and have probability 1.
     """
     spark, texts = documents.sparkSession, corpus.texts(documents).select("text")
     size = corpus.total(documents, "coalesce(octet_length(text), 0) + 8")
     buckets = corpus.bucket_count(size, _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
-    shorter = words = corpus.spill(_count(texts, 1, 1, buckets), "words")
+    shorter = words = corpus.spill(_count(texts, 1, buckets), "words")
     entries = [_entries(words, _kind(1, _GRAM), "key", "stored")]
     with scratch.temporary_folder(spark, "n-grams") as folder:
         for n in range(2, order + 1):
-            grams = corpus.spill(_count(texts, n, max(min_count, 2), buckets), "grams", folder)
+            grams = corpus.spill(_count(texts, n, buckets), "grams", folder)
             sums = grams.groupBy("history").agg(F.sum("stored").alias("kept"), F.sum(F.col("count") - 1).alias("taken"))
             histories = sums.join(shorter.selectExpr("as_history AS history", "count"), "history")
             histories = histories.selectExpr("history", "kept", "greatest(count - taken, 1) AS escape")
