@@ -79,12 +79,18 @@ def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFram
     return hosts.where(distrusted | F.expr("allowed > blocked")).select("host", (~distrusted).alias("trusted"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def _unsettled(step: DataFrame, tolerance: float) -> list[bool]:
+    """The values of `trusted` under which more mass than `tolerance` is still moving."""
+    return [trusted for trusted, mass in step.groupBy("trusted").sum("mass").collect() if mass > tolerance]
+
+
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """The `trust` and `distrust` of each `host` that a seed reaches, and whether it is a `blocked_seed`.
 
     Every seed starts with a mass of 1, so a score does not shrink as the graph grows. A host keeps
-    1 - `damping` of what reaches it and passes the rest on, until at most `tolerance` of all mass is
-    still moving. Each step is a join that Spark can split on a hub, and a sum that it pre-aggregates.
+    1 - `damping` of what reaches it and passes the rest on. Trust and distrust each move until their own
+    moving mass is at most `tolerance`, so no score is short by more than that, however many seeds there
+    are. Each step is a join that Spark can split on a hub, and a sum that it pre-aggregates.
     A host that is given as both kinds of seed is blocked. Links and seeds with nulls are ignored.
     """
     with scratch.temporary_folder(links.sparkSession, "link-graph") as folder:
@@ -98,9 +104,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
         start = seeds.select("host", "trusted").dropna().groupBy("host").agg(F.min("trusted").alias("trusted"))
         steps = [corpus.spill(start.withColumn("mass", F.lit(1.0)), "step", folder)]
-        settled = tolerance * corpus.total(steps[0], "mass")
-        while corpus.total(steps[-1], "mass") > settled:
-            moved = steps[-1].join(shares, ["trusted", "host"]).groupBy(F.col("next").alias("host"), "trusted")
+        while unsettled := _unsettled(steps[-1], tolerance):
+            moving = steps[-1].where(F.col("trusted").isin(unsettled))
+            moved = moving.join(shares, ["trusted", "host"]).groupBy(F.col("next").alias("host"), "trusted")
             arrived = moved.agg(F.sum(F.col("mass") * F.col("share") * damping).alias("mass"))
             steps.append(corpus.spill(arrived, "step", folder))
 
@@ -122,7 +128,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame, thresh
     exceeds its trust. A url that is null or lacks `://` has an empty host and path. Null html has no
     links. Null and repeated ids pass through, and other columns are ignored.
     """
-    scores = propagate(host_links(pages), seeds)
+    # Scores err by at most a hundredth of the threshold. Mass on a cycle never reaches 0, hence the lower bound.
+    scores = propagate(host_links(pages), seeds, tolerance=min(max(threshold / 100, 1e-12), 1e-4))
     judged = apply_rules(pages, rules).join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     suspect = F.col("blocked_seed") | (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("rule_verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
