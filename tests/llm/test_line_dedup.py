@@ -1,13 +1,17 @@
 import random
+from collections import Counter
+
+import pytest
 
 from tests.llm.helpers import by_id, documents
 from wardline.llm import line_dedup, suffix_array
 from wardline.sources import scratch
 
 
-def by_brute_force(texts: dict[int, str], min_chars: int) -> dict[int, str]:
+def by_brute_force(texts: dict[int, str], min_chars: int, min_documents: int) -> dict[int, str]:
     """Compare every suffix of lines with every earlier one."""
     earlier, result = [], {}
+    holders = Counter(line for text in texts.values() for line in {one.strip(" \t\v\f\r") for one in text.split("\n")})
     for doc_id, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
         filled = [(number, line.strip(" \t\v\f\r")) for number, line in enumerate(lines) if line.strip(" \t\v\f\r")]
@@ -17,22 +21,25 @@ def by_brute_force(texts: dict[int, str], min_chars: int) -> dict[int, str]:
             longest = max(lengths, default=0)
             if sum(map(len, suffix[:longest])) >= min_chars:
                 gone |= set(range(filled[start][0], filled[start + longest - 1][0] + 1))
+            if longest and holders[suffix[0]] >= min_documents and any(map(str.isalnum, suffix[0])):
+                gone.add(filled[start][0])
             earlier.append(suffix)
         result[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
     return result
 
 
-def test_random_texts_over_few_lines_match_brute_force_across_partitions(spark):
+@pytest.mark.parametrize("min_documents", [50, 1000], ids=["with_boilerplate", "runs_alone"])
+def test_random_texts_over_few_lines_match_brute_force_across_partitions(spark, min_documents):
     chance = random.Random(1)
     lines = ["a", "b", " b\r", "cc", "", "ddd", "a line that is long enough"]
     texts = {n: "\n".join(chance.choices(lines, [9, 5, 2, 3, 2, 1, 0.3], k=chance.randrange(16))) for n in range(70)}
     texts |= {70: texts[3], 71: "\n".join(["a"] * 14), 72: f"{texts[5]}\nnew\n{texts[6]}"}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        result = by_id(line_dedup.deduplicate_lines(documents(spark, list(texts.items())), min_chars=7))
+        result = by_id(line_dedup.deduplicate_lines(documents(spark, list(texts.items())), 7, min_documents))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert {key: row.text for key, row in result.items()} == by_brute_force(texts, 7)
+    assert {key: row.text for key, row in result.items()} == by_brute_force(texts, 7, min_documents)
 
 
 def test_paths_sort_like_the_suffixes_themselves(spark):
@@ -49,6 +56,14 @@ def test_a_maximal_run_is_reported_once_with_its_source(spark):
     assert line_dedup.repeated_runs(documents(spark, rows)).collect() == [(2, 2, 5, 30, 1, 1)]
 
 
+def test_a_short_line_goes_once_many_documents_hold_it(spark):
+    kept = {n: f"own {n}\n}}\nmore {n}" + "\nAnd." * (n < 49) + f"\nlast {n}" + "\nAnd." * (n == 7) for n in range(50)}
+    rows = [(n, f"Mehr Größen\n{text}" + "\nMehr Größen" * (n == 0)) for n, text in kept.items()]
+    result = by_id(line_dedup.deduplicate_lines(documents(spark, rows)))
+    assert {key: row.text for key, row in result.items()} == kept | {0: f"Mehr Größen\n{kept[0]}"}
+    assert {row.lines_removed for row in result.values()} == {1}
+
+
 def test_odd_rows(spark):
     long = "word " * 50_000
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, long), (4, long), (5, "a"), (5, long + "\nkept"), (None, "gone")]

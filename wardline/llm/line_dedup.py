@@ -22,6 +22,7 @@ def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
         "CAST(pos AS bigint) AS pos",
         "entry.number",
         "length(entry.line) AS chars",
+        r"entry.line RLIKE '[\\p{L}\\p{N}]' AS worded",
         "unhex(md5(entry.line)) AS digest",
     )
     lines = corpus.spill(lines, "lines", folder)
@@ -33,7 +34,20 @@ def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     return corpus.spill(items.drop("digest", "gaps"), "repeated-lines", folder)
 
 
-def _repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
+def _short_boilerplate(items: DataFrame, min_chars: int, min_documents: int, folder: str) -> DataFrame:
+    """The later copies of short lines that many documents hold, each as a run of its own."""
+    short = items.where(F.col("worded") & (F.col("chars") < min_chars))
+    firsts = short.groupBy("id", "doc_id").agg(F.min("number").alias("number"))
+    common = firsts.groupBy("id").agg(F.expr("count(*) AS documents"), F.expr("min(struct(doc_id, number)) AS first"))
+    common = common.where(F.col("documents") >= min_documents)
+    common = common.selectExpr("id", "first.doc_id AS source_id", "first.number AS source_line")
+    later = short.join(corpus.spill(common, "common-lines", folder), "id")
+    return later.where("doc_id <> source_id OR number <> source_line").selectExpr(
+        "doc_id", "number AS first_line", "number AS last_line", "chars", "source_id", "source_line"
+    )
+
+
+def _repeated_runs(texts: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     with scratch.temporary_folder(texts.sparkSession, "suffix-array") as folder:
         items = _repeated_lines(texts, folder)
         pairs = suffix_array.earlier_neighbours(suffix_array.sort_suffixes(items, folder), folder)
@@ -56,33 +70,38 @@ def _repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
             "source_id",
             "source_line",
         )
+        boilerplate = _short_boilerplate(items, min_chars, min_documents, folder)
+        runs = runs.where(F.col("chars") >= min_chars).unionByName(boilerplate)
         longest_first = ["first_line", F.desc("last_line"), "source_id", "source_line"]
         earlier = Window.partitionBy("doc_id").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
         covered_to = F.max("last_line").over(earlier)
-        runs = runs.where(F.col("chars") >= min_chars).withColumn("covered_to", F.coalesce(covered_to, F.lit(-1)))
+        runs = runs.withColumn("covered_to", F.coalesce(covered_to, F.lit(-1)))
         return corpus.spill(runs.where("last_line > covered_to").drop("covered_to"), "repeated-runs")
 
 
-def repeated_runs(documents: DataFrame, min_chars: int = 20) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
     """The maximal runs of lines that have an earlier copy and at least `min_chars` characters.
 
+    A later copy of a shorter line is a run too, if the line has a letter or digit and at least
+    `min_documents` documents hold it.
+
     Returns `doc_id`, `first_line` and `last_line` (from 0, inclusive), `chars`, and where one earlier
     copy starts: `source_id` and `source_line`. Runs may overlap, but none lies inside another. Odd
     rows are treated as in `deduplicate_lines`.
     """
-    return _repeated_runs(corpus.one_row_per_id(corpus.texts(documents)), min_chars)
+    return _repeated_runs(corpus.one_row_per_id(corpus.texts(documents)), min_chars, min_documents)
 
 
-def _removals(texts: DataFrame, min_chars: int) -> DataFrame:
+def _removals(texts: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    removed = _repeated_runs(texts, min_chars).groupBy("doc_id").agg(numbers.alias("removed"))
+    removed = _repeated_runs(texts, min_chars, min_documents).groupBy("doc_id").agg(numbers.alias("removed"))
     # This table grows with the corpus, so it is joined the same way at every size and never broadcast.
     return corpus.spill(removed, "removed").hint("merge")
 
 
-def lines_to_remove(documents: DataFrame, min_chars: int = 20) -> DataFrame:
+def lines_to_remove(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
     """For each `doc_id` that has `repeated_runs`, the numbers of their lines as `removed`."""
-    return _removals(corpus.one_row_per_id(corpus.texts(documents)), min_chars)
+    return _removals(corpus.one_row_per_id(corpus.texts(documents)), min_chars, min_documents)
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -96,16 +115,17 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(F.transform(F.array(F.split(text, r"\n")), remaining)[0])
 
 
-def deduplicate_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
     """Each `doc_id` with its `text` less all `repeated_runs`, and the number of `lines_removed`.
 
-    The first copy of every line always stays. A short line, such as a closing brace, goes only as part
-    of a run that reaches `min_chars`; blank lines inside a run go with it. A text without such runs is
+    The first copy of every line always stays. A short line that `min_documents` documents hold is
+    boilerplate and goes. A rarer one, or one without letters and digits, such as a closing brace, goes only
+    as part of a run that reaches `min_chars`; blank lines inside a run go with it. A text without runs is
     returned unchanged, and a null text as an empty one. Rows with a null id are left out, and a
     repeated id counts once, with its greatest text. Other columns are ignored.
     """
     texts = corpus.one_row_per_id(corpus.texts(documents))
-    return texts.join(_removals(texts, min_chars), "doc_id", "left").select(
+    return texts.join(_removals(texts, min_chars, min_documents), "doc_id", "left").select(
         "doc_id",
         without_lines(F.col("text"), F.col("removed")).alias("text"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("lines_removed"),
