@@ -22,6 +22,8 @@ def test_a_day_in_operation(spark, tmp_path, table, capsys, caplog):
     assert "page_1_" in run("inventory", "--folder", raw)
 
     run("incremental", "--raw", raw, "--processed", tmp_path / "growing", "--checkpoint", tmp_path / "checkpoint")
+    run("follow", "--raw", raw, "--archive", tmp_path / "followed", "--checkpoint", tmp_path / "place")
+    assert rows_of(spark.read.parquet(str(tmp_path / "followed")).select("state")) == [(" Brix",)] * 2
     run("compact", "--raw", raw, "--archive", tmp_path / "archive")
     run("export", "--processed", processed, "--connector", "orc", "--option", f"path={tmp_path / 'outside'}")
     assert spark.read.parquet(str(tmp_path / "growing")).count() == 2

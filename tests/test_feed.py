@@ -1,6 +1,7 @@
 """Feeds here are made-up local files behind file: URLs, and HTTP behaviour is played by a stand-in."""
 
 import io
+import logging
 import time
 import urllib.error
 from dataclasses import replace
@@ -8,8 +9,11 @@ from dataclasses import replace
 import pytest
 
 from tests.builders import frame, write_files
-from tests.comparison import assert_same_rows, rows_of
-from wardline.sources import feed
+from tests.comparison import assert_same_rows, rows_of, utc
+from wardline.plans import cycle, ingestion
+from wardline.session import register_source
+from wardline.sources import feed, paging
+from wardline.sources.raw_zone import RawZone
 
 QUICK = feed.FetchPolicy(first_pause_seconds=0, page_size=2, parallelism=2)
 
@@ -29,28 +33,28 @@ def play(monkeypatch, *outcomes):
             raise outcome
         return Answer(outcome)
 
-    monkeypatch.setattr(feed.urllib.request, "urlopen", urlopen)
-    monkeypatch.setattr(feed.time, "sleep", pauses.append)
+    monkeypatch.setattr(paging.urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(paging.time, "sleep", pauses.append)
     return timeouts, pauses
 
 
 def test_timeouts_errors_and_bad_bodies_are_retried(monkeypatch):
     busy = urllib.error.HTTPError("url", 503, "busy", {}, None)
     timeouts, pauses = play(monkeypatch, TimeoutError(), busy, b'[{"state": "A', b"[]")
-    answers = list(feed.request_page(3, "url", feed.FetchPolicy()))
+    answers = list(paging.request_page(3, "url", feed.FetchPolicy()))
     assert [(answer["attempt"], answer["status"]) for answer in answers] == [(1, None), (2, 503), (3, 200), (4, 200)]
     assert (timeouts, pauses) == ([30] * 4, [1, 2, 4])
 
 
 def test_a_page_gets_three_retries_and_no_more(monkeypatch):
     play(monkeypatch, b'[{"x": NaN}]', b"\xff", b"[1]", b"<html>", b"[]")
-    bodies = [answer["body"] for answer in feed.request_page(1, "url", QUICK)]
+    bodies = [answer["body"] for answer in paging.request_page(1, "url", QUICK)]
     assert bodies == ['[{"x": NaN}]', None, "[1]", "<html>"]
 
 
 def test_a_good_answer_is_not_asked_for_again(monkeypatch):
     play(monkeypatch, b'{"state": "A"}')
-    assert len(list(feed.request_page(1, "url", QUICK))) == 1
+    assert len(list(paging.request_page(1, "url", QUICK))) == 1
 
 
 def test_a_paged_feed_is_read_to_its_end(spark, tmp_path):
@@ -76,8 +80,8 @@ def test_a_broken_page_after_an_empty_one_fails_the_read(spark, tmp_path):
 
 def test_no_wait_outlasts_the_deadline(monkeypatch):
     timeouts, pauses = play(monkeypatch, TimeoutError(), b"[]")
-    assert list(feed.request_page(1, "url", feed.FetchPolicy(), time.time() - 1)) == []
-    list(feed.request_page(1, "url", feed.FetchPolicy(first_pause_seconds=60), time.time() + 5))
+    assert list(paging.request_page(1, "url", feed.FetchPolicy(), time.time() - 1)) == []
+    list(paging.request_page(1, "url", feed.FetchPolicy(first_pause_seconds=60), time.time() + 5))
     assert len(timeouts) == 2 and max(*timeouts, *pauses) <= 5
 
 
@@ -107,3 +111,54 @@ def test_answers_are_kept_so_that_the_feed_is_asked_once(spark, tmp_path):
     )
     write_files(tmp_path, {"1.json": [{"state": "after"}]})
     assert rows_of(feed.read_records(responses).select("state")) == [("before",)]
+
+
+def paged(folder, filled, last):
+    """The URL of a feed with pages up to `last`, of which those in `filled` hold their own number."""
+    write_files(folder, {f"{page}.json": [{"state": str(page)}] * (page in filled) for page in range(1, last + 1)})
+    return folder.as_uri() + "/{page}.json"
+
+
+@pytest.mark.parametrize("parallelism", [1, 2, 8, 32])
+def test_the_end_rule_alone_decides_which_records_come(spark, tmp_path, parallelism):
+    url = paged(tmp_path, {1, 17, 18}, last=90)
+    for empty_pages, pages in ((15, [1]), (16, [1, 17, 18])):
+        responses = feed.fetch_feed(spark, url, replace(QUICK, parallelism=parallelism, empty_pages=empty_pages))
+        assert sorted(row.page for row in responses.collect()) == list(range(1, pages[-1] + 2))
+        assert_same_rows(feed.read_records(responses).select("page"), [(page,) for page in pages])
+
+
+def test_a_feed_that_ends_in_a_missing_page_lands_only_under_that_rule(spark, tmp_path, caplog):
+    url, folder = paged(tmp_path / "feed", {1, 2, 4}, last=4), str(tmp_path / "raw")
+    with pytest.raises(feed.FeedError, match="nothing was landed"):
+        cycle.land_feed(spark, url, folder, QUICK)
+    with caplog.at_level(logging.INFO, "wardline"):
+        cycle.land_feed(spark, url, folder, replace(QUICK, empty_pages=None))
+    assert "stopped at page 5: there is no such page" in caplog.text
+    assert RawZone(spark, folder).documents().count() == 4
+
+
+def test_a_missing_page_is_retried_only_if_it_is_known_to_exist(monkeypatch):
+    for page_count, attempts in ((None, 1), (3, 4)):
+        play(monkeypatch, *[urllib.error.HTTPError("url", 404, "gone", {}, None)] * 4)
+        assert len(list(paging.request_page(1, "url", replace(QUICK, page_count=page_count)))) == attempts
+
+
+def test_an_incomplete_feed_delivers_nothing_and_stops_no_other(spark, tmp_path):
+    urls = [paged(tmp_path / "long", {1, 40}, 41), paged(tmp_path / "bad", {1, 3}, 3), paged(tmp_path / "none", {}, 0)]
+    write_files(tmp_path / "bad", {"2.json": "<html>"})
+    rows = ({"run_at": utc(2026, 1, day), "url": url} for day, url in enumerate(urls, 1))
+    feeds, output = frame(spark, "run_at timestamp, url string", rows), str(tmp_path / "records")
+    assert_same_rows(
+        ingestion.collect_feeds(feeds, output, replace(QUICK, empty_pages=None)),
+        [(utc(2026, 1, 1), 42, True, 0, 2), (utc(2026, 1, 2), 2, False, 3, 0), (utc(2026, 1, 3), 1, False, 0, 0)],
+    )
+    assert_same_rows(spark.read.parquet(output).select("page", "state"), [(1, "1"), (40, "40")])
+
+
+def test_the_source_can_be_read_like_any_other_format(spark, tmp_path):
+    reader = spark.read.format(register_source(spark, feed.FeedSource))
+    answers = reader.load(url=paged(tmp_path, {1, 2}, last=9), parallelism=2, page_count=3)
+    assert_same_rows(
+        answers.selectExpr("page", "outcome", "spark_partition_id()"), [(1, "filled", 0), (2, "filled", 1), (3, "last", 0)]
+    )

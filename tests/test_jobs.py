@@ -54,11 +54,10 @@ def test_only_complete_runs_land_and_only_once(spark, tmp_path):
     for _ in range(2):
         report = ingestion.ingest(log, str(tmp_path))
         assert_same_rows(report, [("20260601_120005", 2, 0, True, 2), ("20260602_000000", 2, 1, False, 0)])
-        assert contents(tmp_path) == {
-            "old_20250101_000000.json": b"[{}]",
-            "20260601_120005/page_1_20260601_120005.json": body.encode(),
-            "20260601_120005/page_5_20260601_120005.json": b"[]",
-        }
+        assert (tmp_path / "old_20250101_000000.json").read_bytes() == b"[{}]"
+        [snapshot] = tmp_path.glob("_snapshots/*/*/")
+        assert snapshot.name == "20260601_120005"
+        assert contents(snapshot) == {"page_1_20260601_120005.json": body.encode(), "page_5_20260601_120005.json": b"[]"}
 
 
 def test_compaction_leaves_the_raw_files_in_place(spark, tmp_path):
@@ -81,6 +80,21 @@ def test_a_refresh_keeps_repeats_and_a_second_one_changes_nothing(spark, tmp_pat
         assert_same_rows(served.select("state", ADMISSIONS, "_corrupt_record"), expected)
         assert_same_rows(spark.read.parquet(str(tmp_path / "processed")), served)
     assert f"{ADMISSIONS}: string" in caplog.text
+    assert f"Wrote 5 record(s) to {tmp_path / 'processed'}, 1 of them blank" in caplog.text
+
+
+def test_records_are_counted_as_they_are_written(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    rows = raw(spark, [{"state": "A"}, {"state": "A"}, {}])
+    assert refresh.write_processed(rows.mapInArrow(count_rows, rows.schema), str(tmp_path)) == {"records": 3, "blank": 1}
+    assert passes.value == 3
+    assert refresh.write_processed(rows.limit(0), str(tmp_path)) == {"records": 0, "blank": 0}
 
 
 def test_a_refresh_carries_unlisted_fields_through(spark, tmp_path, table):
@@ -229,7 +243,7 @@ def test_a_merge_takes_only_later_reports_and_can_be_stopped_and_repeated(spark,
 def test_a_merge_accepts_the_table_that_a_refresh_left(spark, tmp_path, table):
     refresh.rebuild_stores(raw(spark, [record("a", 0, 12)]), str(tmp_path / "processed"), table)
     loading.upsert(raw(spark, [record("b", 0, 3)]), table)
-    assert spark.table(table).schema == DECLARED_SCHEMA
+    assert spark.table(table).schema == StructType([*DECLARED_SCHEMA]).add("week", "date")
     assert_same_rows(spark.table(table).select("fips_code", ADMISSIONS), [("a", 12), ("b", 3)])
 
 

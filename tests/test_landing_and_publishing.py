@@ -13,7 +13,7 @@ from wardline import cli
 from wardline.operators import history, layouts, raw_files
 from wardline.plans import cycle, gate, ingestion, loading, refresh, star
 from wardline.schema import ADMISSIONS, BEDS, DECLARED_SCHEMA, LEVEL
-from wardline.sources import catalog, feed, folders
+from wardline.sources import catalog, feed, folders, raw_zone
 from wardline.streaming import distinct, runner
 from wardline.streaming.refresh import append_cleaned_files, read_cleaned
 
@@ -28,21 +28,21 @@ def test_a_write_that_fails_on_a_later_page_lands_nothing_and_a_retry_does_not_m
     def run(state):
         return responses(spark, [{"page": page, "body": f'[{{"state": "{state}"}}]'} for page in (1, 2, 3)])
 
-    write_file = folders._write_file
+    write_file, zone = raw_zone._write_file, raw_zone.RawZone(spark, str(tmp_path))
 
-    def fail_on_page_3(file_system, folder, name, content):
-        if name.startswith("page_3"):
+    def fail_on_page_3(file_system, root, path, pieces):
+        if "/page_3" in path:
             raise OSError("disk full")
-        write_file(file_system, folder, name, content)
+        return write_file(file_system, root, path, pieces)
 
     with monkeypatch.context() as patch, pytest.raises(PythonException, match="disk full"):
-        patch.setattr(folders, "_write_file", fail_on_page_3)
+        patch.setattr(raw_zone, "_write_file", fail_on_page_3)
         patch.setattr(fail_on_page_3, "__module__", None)
         ingestion.land_runs(run("first"), str(tmp_path))
-    assert folders.read_folder(spark, str(tmp_path)).count() == 0
+    assert zone.documents().count() == 0
     for state in ("second", "third"):
         ingestion.land_runs(run(state), str(tmp_path))
-    assert rows_of(raw_files.read_records(folders.read_folder(spark, str(tmp_path))).select("state")) == [("second",)] * 3
+    assert rows_of(raw_files.read_records(zone.documents()).select("state")) == [("second",)] * 3
 
 
 def test_a_run_past_its_deadline_lands_nothing(spark, tmp_path):
@@ -52,7 +52,7 @@ def test_a_run_past_its_deadline_lands_nothing(spark, tmp_path):
         cycle.land_feed(spark, url, folder, replace(QUICK, deadline_seconds=0.001))
     with pytest.raises(feed.FeedError, match="deadline"):
         ingestion.land_runs(responses(spark, [{"body": "[]"}]), folder, deadline=0)
-    assert os.listdir(folder) == []
+    assert not any(path.is_file() for path in Path(folder).rglob("*"))
 
 
 def test_every_json_name_counts_in_the_folder_jobs(spark, tmp_path, table):
@@ -130,6 +130,25 @@ def test_a_later_merge_rewrites_only_the_weeks_that_change(spark, tmp_path, tabl
     assert catalog.publish(spark.table(table).where("fips_code = 'b'"), table).count() == 1
 
 
+def test_a_one_week_query_on_a_merged_table_lists_one_folder(spark, tmp_path, table):
+    catalog.recreate_table(spark, table, DECLARED_SCHEMA)
+    loading.upsert(raw(spark, [record("a", week, week) for week in range(6)]), table)
+    loading.upsert(raw(spark, [record("a", 9, 90)]), table)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    found = catalog.query(spark, f"SELECT {ADMISSIONS} FROM {table} WHERE week = :week", week=saturday(9))
+    assert rows_of(found) == [(90,)]
+    assert listed.getCount() - before == len(week_files(tmp_path, 9)) == 1
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 7
+
+
+def test_tables_published_together_stay_as_they_were_if_one_write_fails(spark, table):
+    catalog.publish(spark.range(1), table)
+    with pytest.raises(Exception, match="broke"):
+        catalog.publish_together({table: spark.range(5), f"{table}_2": spark.range(1).where("raise_error('broke')")})
+    assert spark.table(table).count() == 1
+
+
 def test_the_distinct_store_touches_only_arriving_weeks_and_compacts_them(spark, tmp_path):
     inbox, store, checkpoint = (str(tmp_path / name) for name in ("inbox", "store", "checkpoint"))
     seen = []

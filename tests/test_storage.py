@@ -10,7 +10,7 @@ from tests.builders import files, frame, saturday, write_files
 from tests.comparison import assert_same_rows, rows_of, utc
 from wardline.operators import raw_files
 from wardline.schema import DECLARED_SCHEMA
-from wardline.sources import catalog, datasets, folders, paths, scratch
+from wardline.sources import catalog, datasets, folders, json_parts, listing, paths, scratch
 
 
 def weekly(spark, *pairs):
@@ -22,7 +22,8 @@ def test_files_keep_their_names_and_bytes(spark, tmp_path):
     folder = str(tmp_path / "raw zone 100%")
     folders.add_files(files(spark, documents), folder)
     assert {name: (tmp_path / folder / name).read_bytes().decode() for name in os.listdir(folder)} == documents
-    assert_same_rows(folders.read_folder_with_empty_files(spark, folder).drop("modified_at"), documents.items())
+    parts, tasks = json_parts.split(listing.visible_files(spark, folder), folder)
+    assert_same_rows(json_parts.read(parts, folder, tasks).drop("modified_at"), documents.items())
 
 
 def test_an_existing_file_is_never_replaced(spark, tmp_path):

@@ -14,8 +14,9 @@ from wardline.plans.reports import REPORTS
 from wardline.plans.retry import RETRY_PAUSE_SECONDS
 from wardline.session import build_session
 from wardline.sources import catalog, feed, folders
+from wardline.sources.raw_zone import RawZone
 from wardline.streaming import runner
-from wardline.streaming.refresh import append_cleaned_files
+from wardline.streaming.refresh import append_snapshots, refresh_incrementally
 
 _SHOWN_ROWS = 100
 
@@ -25,7 +26,7 @@ _OPTIONS = {
     "processed": "the folder of cleaned Parquet files",
     "table": "the serving table, as namespace.name",
     "checkpoint": "the folder in which a stream records its progress",
-    "archive": "the folder for the compact Parquet archive",
+    "archive": "the folder for the Parquet archive",
     "folder": "the folder to list",
     "state": "the state to show",
     "connector": "the Spark data source of the outside warehouse, such as jdbc",
@@ -37,7 +38,11 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def _policy(args: argparse.Namespace) -> feed.FetchPolicy:
     return feed.FetchPolicy(
-        page_size=args.page_size, parallelism=args.parallelism, deadline_seconds=args.deadline, page_count=args.pages
+        page_size=args.page_size,
+        parallelism=args.parallelism,
+        deadline_seconds=args.deadline,
+        page_count=args.pages,
+        empty_pages=None if args.until_missing else args.empty_pages,
     )
 
 
@@ -71,7 +76,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _incremental(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the cleaned records of the raw files not seen before."""
-    runner.catch_up(append_cleaned_files(spark, args.raw, args.processed, args.checkpoint))
+    refresh_incrementally(spark, args.raw, args.processed, args.checkpoint)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the uncleaned records of the snapshots not seen before."""
+    runner.catch_up(append_snapshots(spark, args.raw, args.archive, args.checkpoint))
 
 
 def _provision(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,7 +99,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     if unreadable := folders.unreadable_files(spark, args.raw).count():
         print(f"FAILED  readable_names: {unreadable} JSON file(s) start with a dot or an underscore, or hold a colon")
         raise SystemExit(1)
-    files = folders.read_folder_with_empty_files(spark, args.raw)
+    files = RawZone(spark, args.raw).documents()
     checks = quality.release_checklist(files, spark.read.parquet(args.processed), spark.table(args.table)).collect()
     for check in checks:
         print(f"{'passed' if check.passed else 'FAILED'}  {check.check_name}: {check.violations} violation(s)")
@@ -134,7 +144,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(
                 "--parallelism", type=int, default=feed.FetchPolicy.parallelism, help="requests at once"
             )
-            subparser.add_argument("--pages", type=int, help="the number of pages, if it is known")
+            end = subparser.add_mutually_exclusive_group()
+            end.add_argument("--pages", type=int, help="the number of pages, if it is known")
+            end.add_argument("--until-missing", action="store_true", help="the feed ends with its first 404")
+            end.add_argument(
+                "--empty-pages", type=int, default=feed.FetchPolicy.empty_pages, help="so many in a row end the feed"
+            )
             subparser.add_argument(
                 "--deadline", type=float, default=feed.FetchPolicy.deadline_seconds, help="seconds for the whole fetch"
             )
@@ -157,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest, "url", "raw")
     command(_refresh, "raw", "processed").add_argument("--run-id", help="repeat an id to resume that run")
     command(_incremental, "raw", "processed", "checkpoint")
+    command(_follow, "raw", "archive", "checkpoint")
     command(_provision, "table")
     command(_export, "processed", "connector")
     command(_validate, "raw", "processed", "table")

@@ -1,6 +1,8 @@
 """Land what the feed answered in the raw folder, uncleaned, and keep that folder manageable."""
 
 import math
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +10,15 @@ from pyspark.sql import functions as F
 from wardline.functions import calendar, documents
 from wardline.operators import raw_files
 from wardline.operators import responses as response_log
+from wardline.schema import FIELDS
 from wardline.sources import datasets, feed, folders, paths, scratch
+from wardline.sources.raw_zone import RawZone
 
 
 def land_runs(
     responses: DataFrame, raw_folder: str, within: str | None = None, deadline: float = math.inf
 ) -> DataFrame:
-    """Write every complete run of a response log as a snapshot: a subfolder with one file per page.
+    """Write every complete run of a response log as a snapshot, with one file per page.
 
     Bodies are stored exactly as received. A snapshot appears whole or not at all, so a failed page, a
     failed write or a passed `deadline` lands nothing. Earlier snapshots stay, and landing a run again
@@ -27,11 +31,11 @@ def land_runs(
     fraction = F.expr("nullif(date_format(run_at, 'SSSSSS'), '000000')")
     prefix = F.concat_ws("_", F.lit("page"), F.col("page").cast("string"), fraction)
     files = response_log.bodies_of(complete, responses).select(
-        F.concat_ws("_", calendar.stamp("run_at"), fraction).alias("subfolder"),
+        F.concat_ws("_", calendar.stamp("run_at"), fraction).alias("snapshot"),
         calendar.stamped_name(prefix, "run_at").alias("file_name"),
         F.col("body").alias("content"),
     )
-    folders.add_subfolders(files, raw_folder, before_commit=lambda: feed.require_in_time(deadline))
+    RawZone(responses.sparkSession, raw_folder).land(files, before_commit=lambda: feed.require_in_time(deadline))
     return runs
 
 
@@ -39,13 +43,11 @@ def ingest(responses: DataFrame, raw_folder: str) -> DataFrame:
     """Land a response log, and report per snapshot its pages and the records read back from it."""
     runs = land_runs(responses.withColumn("run_at", F.date_trunc("second", "run_at")), raw_folder)
     first_run = runs.agg(F.min(F.unix_seconds("run_at"))).first()[0]
-    files = folders.read_folder(responses.sparkSession, raw_folder)
-    stamped = files.withColumn("run_at", calendar.snapshot_time("file_name"))
-    # The condition depends on file names alone, so older snapshots are not opened.
-    stored = (
-        stamped.where(F.unix_seconds("run_at") >= F.lit(first_run))
-        .groupBy("run_at")
-        .agg(F.sum(documents.record_count("content")).alias("records"))
+    # The condition is on the index, so older snapshots are not opened.
+    recent = F.unix_seconds(calendar.snapshot_time("path")) >= F.lit(first_run)
+    files = RawZone(responses.sparkSession, raw_folder).index().documents(recent)
+    stored = files.groupBy(calendar.snapshot_time("file_name").alias("run_at")).agg(
+        F.sum(documents.record_count("content")).alias("records")
     )
     return runs.join(stored, "run_at", "left").select(
         calendar.stamp("run_at").alias("snapshot"),
@@ -56,6 +58,35 @@ def ingest(responses: DataFrame, raw_folder: str) -> DataFrame:
     )
 
 
+def land_snapshots(raw: DataFrame, raw_folder: str, before_commit: Callable[[], None] = lambda: None) -> None:
+    """Land a table of snapshot records, uncleaned, under the stamps of their `snapshot_at`.
+
+    Readers see all of a snapshot or none of it. Snapshots that have landed are not even encoded again.
+    """
+    zone = RawZone(raw.sparkSession, raw_folder)
+    files = raw_files.encode_snapshots(zone.without_landed(raw.withColumn("snapshot", calendar.stamp("snapshot_at"))))
+    zone.land(files.withColumn("snapshot", calendar.stamp(calendar.snapshot_time("file_name"))), before_commit)
+
+
+def land_payload(records: DataFrame, raw_folder: str, fetched_at: datetime | None = None) -> None:
+    """Land one fetch's records as a single indented JSON array, for consumers that expect one file per fetch."""
+    zone, time = RawZone(records.sparkSession, raw_folder), F.lit(fetched_at or feed.now())
+    names = zone.spark.range(1).select(calendar.stamp(time), calendar.stamped_name(F.lit("feed"), time)).first()
+    indented = F.to_json(F.struct(*FIELDS), {"pretty": "true", "ignoreNullFields": "false"})
+    zone.land_array(records.select(F.concat(F.lit("  "), F.replace(indented, F.lit("\n"), F.lit("\n  ")))), *names)
+
+
+def collect_feeds(
+    feeds: DataFrame,
+    output_folder: str,
+    policy: feed.FetchPolicy = feed.FetchPolicy(),
+    source: type[feed.FeedSource] = feed.FeedSource,
+) -> DataFrame:
+    """Fetch several (run_at, url) feeds, store the complete ones' uncleaned records, and report on each feed."""
+    fetch = feed.fetch_feeds(feeds, policy, source)
+    return fetch.report(datasets.replace(fetch.records(), output_folder))
+
+
 def export_snapshots(raw: DataFrame, folder: str, records_per_file: int = raw_files.RECORDS_PER_FILE) -> DataFrame:
     """Write snapshot records to `folder` as stamped JSON array files, and list the files.
 
@@ -67,4 +98,4 @@ def export_snapshots(raw: DataFrame, folder: str, records_per_file: int = raw_fi
 def compact(spark: SparkSession, raw_folder: str, archive_folder: str) -> DataFrame:
     """Rewrite the raw folder as a Parquet archive of its distinct records. The raw files stay."""
     paths.require_apart(spark, raw_folder, archive_folder)
-    return datasets.replace(raw_files.distinct_records(folders.read_folder(spark, raw_folder)), archive_folder)
+    return datasets.replace(raw_files.distinct_records(RawZone(spark, raw_folder).documents()), archive_folder)

@@ -35,8 +35,8 @@ def upsert(incoming: DataFrame, table: str) -> DataFrame:
     """Merge raw snapshots into the serving table, and return its rows with `week` and `outcome`.
 
     Only the new snapshots are read, not the raw history. The first merge into a table, in whatever
-    layout, rewrites it with one row per county and week, divided by week. Later merges read only the
-    weeks that arrive and write only those that change. A stopped merge can be run again.
+    layout, rewrites it with one row per county and week, partitioned by a further column `week`. Later merges
+    read only the weeks that arrive and write only those that change. A stopped merge can be run again.
     """
     spark = incoming.sparkSession
     store, is_weekly = catalog.weekly_store(spark, table, _MERGED_SCHEMA)
@@ -46,7 +46,7 @@ def upsert(incoming: DataFrame, table: str) -> DataFrame:
             stored = cleaning.conform(stored)
         merged = scratch.materialize(records.merge(stored, incoming), "merged")
         datasets.replace(merged.to(_MERGED_SCHEMA), store.folder, ["week"])
-        catalog.serve_weekly_store(store, table, DECLARED_SCHEMA)
+        catalog.serve_weekly_store(store, table)
         return merged
 
     store.recover()
@@ -54,7 +54,7 @@ def upsert(incoming: DataFrame, table: str) -> DataFrame:
     merged = scratch.materialize(records.merge(store.read().where(arriving).drop("week"), incoming), "merged")
     if changed := datasets.weeks_in(merged.where("outcome <> 'kept'")):
         store.replace_weeks(merged.where(datasets.in_weeks(changed)))
-    catalog.refresh_table(spark, table)
+    catalog.register_weeks(spark, table)
     return merged.unionByName(store.read().where(~arriving).withColumn("outcome", F.lit("kept")))
 
 

@@ -34,8 +34,8 @@ def publish_star_schema(raw: DataFrame, fact_table: str, county_table: str) -> D
     versions = versioned.where("changes").select(
         "fips_code", "version", F.col("week").alias("valid_from"), valid_to.alias("valid_to"), *ATTRIBUTES
     )
-    counties = catalog.publish(versions, county_table)
-    facts = catalog.publish(versioned.select(*records.KEY, "version", *FIGURES), fact_table)
+    figures = versioned.select(*records.KEY, "version", *FIGURES)
+    counties, facts = catalog.publish_together({county_table: versions, fact_table: figures})
     return facts.join(counties, ["fips_code", "version"]).select(
         *records.KEY, F.col(ADMISSIONS).alias("admissions"), "version", "valid_from", "valid_to", *ATTRIBUTES
     )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 
 def _tuning(spark: SparkSession) -> dict[str, str]:
@@ -33,6 +34,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source known to the session, and return its format name."""
+    # Spark looks sources up in the active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+    return source.name()
+
+
 def build_session(
     app_name: str = "wardline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

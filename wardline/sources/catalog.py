@@ -1,6 +1,6 @@
 """Catalog tables: creating them, replacing their rows and querying them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -40,6 +40,28 @@ def _folders(spark: SparkSession, table: str) -> tuple[str, str]:
     return paths.join(home, f"{name.lower()}-blue"), paths.join(home, f"{name.lower()}-green")
 
 
+def _stage(rows: DataFrame, table: str) -> Callable[[], DataFrame]:
+    """Write `rows` to the table's idle folder, and return the step that points the catalog at it."""
+    spark = rows.sparkSession
+    name = _identifier(table)
+    blue, green = _folders(spark, table)
+    old = _details(spark, f"TABLE EXTENDED {name}") if spark.catalog.tableExists(name) else {}
+    idle = green if old.get("Location", "").rstrip("/").endswith("-blue") else blue
+    datasets.replace(rows, idle)
+    plain_parquet = old.get("Provider", "").lower() == "parquet" and "# Partition Information" not in old
+
+    def switch() -> DataFrame:
+        if plain_parquet and spark.table(name).dtypes == rows.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(idle)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=idle, source="parquet", schema=rows.schema)
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+
+    return switch
+
+
 def publish(rows: DataFrame, table: str) -> DataFrame:
     """Replace the table's rows and columns with `rows`, and return the table.
 
@@ -48,20 +70,13 @@ def publish(rows: DataFrame, table: str) -> DataFrame:
     from the table itself; and a stopped run leaves nothing that must be cleared by hand. Only when
     the columns or the format change is the table gone for the moment it takes to define it anew.
     """
-    spark = rows.sparkSession
-    name = _identifier(table)
-    blue, green = _folders(spark, table)
-    old = _details(spark, f"TABLE EXTENDED {name}") if spark.catalog.tableExists(name) else {}
-    idle = green if old.get("Location", "").rstrip("/").endswith("-blue") else blue
-    datasets.replace(rows, idle)
-    plain_parquet = old.get("Provider", "").lower() == "parquet" and "# Partition Information" not in old
-    if plain_parquet and spark.table(name).dtypes == rows.dtypes:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(idle)}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=idle, source="parquet", schema=rows.schema)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return _stage(rows, table)()
+
+
+def publish_together(rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Like `publish` for tables that refer to each other: none is switched until all are written."""
+    switches = [_stage(rows, table) for table, rows in rows_by_table.items()]
+    return [switch() for switch in switches]
 
 
 def weekly_store(spark: SparkSession, table: str, schema: StructType) -> tuple[datasets.WeeklyDataset, bool]:
@@ -71,14 +86,22 @@ def weekly_store(spark: SparkSession, table: str, schema: StructType) -> tuple[d
     return datasets.WeeklyDataset(spark, folder, schema), location.rstrip("/").endswith("-weeks")
 
 
-def serve_weekly_store(store: datasets.WeeklyDataset, table: str, schema: StructType) -> None:
-    """Define the table anew over the files of all weeks, with the columns of `schema` alone."""
-    store.spark.sql(f"DROP TABLE IF EXISTS {_identifier(table)}")
-    store.spark.catalog.createTable(_identifier(table), store.folder, "parquet", schema, recursiveFileLookup="true")
+def serve_weekly_store(store: datasets.WeeklyDataset, table: str) -> None:
+    """Define the table anew over the store, partitioned by `week`.
+
+    The catalog knows each week's folder, so a query with a condition on `week` lists no other.
+    """
+    name, location = _identifier(table), _string_literal(store.folder)
+    store.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    store.spark.sql(
+        f"CREATE TABLE {name} ({store.schema.toDDL()}) USING parquet PARTITIONED BY (week) LOCATION {location}"
+    )
+    register_weeks(store.spark, table)
 
 
-def refresh_table(spark: SparkSession, table: str) -> None:
-    """Let the session see files of the table that were replaced."""
+def register_weeks(spark: SparkSession, table: str) -> None:
+    """Tell the catalog of the weeks that the table has gained, and let the session see replaced files."""
+    spark.catalog.recoverPartitions(_identifier(table))
     spark.catalog.refreshTable(_identifier(table))
 
 

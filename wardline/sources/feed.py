@@ -1,71 +1,52 @@
-"""Fetch a live JSON feed on the executors, many pages at a time."""
+"""Fetch live JSON feeds on the executors, many pages at a time."""
 
-import http.client
 import json
-import math
+import logging
 import sys
 import time
-import urllib.error
 import urllib.request
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
+from pyarrow import dataset as arrow_dataset
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from wardline.functions import documents
 from wardline.operators import responses as response_log
-from wardline.operators.responses import MAX_ATTEMPTS
 from wardline.schema import RESPONSE_SCHEMA
-from wardline.session import prepare
-from wardline.sources import scratch
+from wardline.session import prepare, register_source
+from wardline.sources import paths, scratch
+from wardline.sources.paging import EMPTY, FAILED, FILLED, LAST, MISSING, REPEATED, FetchPolicy, Pager, request_page
 
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
+_ANSWERS = "run_at timestamp, page long, attempt int, status int, elapsed_ms int, body string, outcome string"
 _ANSWER = pa.schema(
     [
+        ("run_at", pa.timestamp("us", "UTC")),
         ("page", pa.int64()),
         ("attempt", pa.int32()),
         ("status", pa.int32()),
         ("elapsed_ms", pa.int32()),
         ("body", pa.string()),
+        ("outcome", pa.string()),
     ]
 )
-
-# What a feed answers for a page beyond its last, if not an empty array.
-_NO_SUCH_PAGE = (404, 410, 416)
-_READ_BYTES = 1 << 16
+_REASONS = {LAST: "the feed ends there", MISSING: "there is no such page", FAILED: "every attempt failed"}
 
 
 class FeedError(RuntimeError):
     """The feed could not be read in full."""
 
 
-@dataclass(frozen=True)
-class FetchPolicy:
-    """How a fetch behaves. `parallelism` also limits the load that it puts on the publisher.
-
-    `timeout_seconds` limits each wait for the feed, and `deadline_seconds` the whole run. Give
-    `page_count` if the number of pages is known.
-    """
-
-    timeout_seconds: float = 30
-    first_pause_seconds: float = 1
-    page_size: int = 1000
-    parallelism: int = 8
-    deadline_seconds: float = 300
-    page_count: int | None = None
-
-    def deadline(self) -> float:
-        """When a run that starts now must be over, in seconds since 1970."""
-        return time.time() + self.deadline_seconds
-
-
 def require_in_time(deadline: float) -> None:
     """Fail the run if its deadline has passed."""
     if time.time() > deadline:
@@ -77,82 +58,119 @@ def now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _get(url: str, timeout_seconds: float, deadline: float) -> tuple[int | None, str | None]:
-    """One request's status and body. Both are None if no whole answer came, the body if it is not UTF-8."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
-            status, payload = answer.status or 200, bytearray()
-            while part := answer.read1(_READ_BYTES):
-                if time.time() > deadline:
-                    return None, None
-                payload += part
-            # Reading in parts does not notice by itself that a connection closed early.
-            if getattr(answer, "length", None):
-                return None, None
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, http.client.HTTPException) as error:
-        return (404 if isinstance(getattr(error, "reason", None), FileNotFoundError) else None), None
-    try:
-        return status, payload.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return status, None
-
-
-def _holds_records(body: str | None) -> bool:
-    try:
-        # Python would let NaN and Infinity pass as JSON; int() makes them raise.
-        value = json.loads(body or "", parse_constant=int)
-    except ValueError:
-        return False
-    return all(isinstance(item, dict) for item in (value if isinstance(value, list) else [value]))
-
-
-def request_page(page: int, url: str, policy: FetchPolicy, deadline: float = math.inf) -> Iterator[dict]:
-    """Ask for a page until it brings records or the retries or the time run out, and yield every answer."""
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        if attempt > 1:
-            time.sleep(max(min(policy.first_pause_seconds * 2 ** (attempt - 2), deadline - time.time()), 0))
-        if (seconds_left := deadline - time.time()) <= 0:
-            return
-        started = time.monotonic()
-        status, body = _get(url, min(policy.timeout_seconds, seconds_left), deadline)
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        yield {"page": page, "attempt": attempt, "status": status, "elapsed_ms": elapsed_ms, "body": body}
-        if _holds_records(body):
+class FeedSource(DataSource):
+    """The data source `wardline_feed`: one row for each request to a paged feed, with its page's `outcome`.
+
+    The option `url` names one feed. `feeds` names several, as the URI of a Parquet table of `url` and
+    `run_at` in microseconds. Each field of `FetchPolicy` is an option too, written as JSON.
+
+    Partition i of n asks for pages i, i + n, ... until one of them stops the feed, so some rows lie
+    beyond the end. `fetch_feeds` removes them. Override `opener` to add credentials or a proxy.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "wardline_feed"
+
+    def schema(self) -> str:
+        return _ANSWERS
+
+    def opener(self) -> Callable:
+        """A task's own function like `urllib.request.urlopen`."""
+        return urllib.request.urlopen
+
+    def reader(self, schema) -> DataSourceReader:
+        given = (field.name for field in fields(FetchPolicy) if field.name in self.options)
+        policy = FetchPolicy(**{name: json.loads(self.options[name]) for name in given})
+        return _FeedReader(self, policy, float(self.options.get("deadline", policy.deadline())), now())
+
+
+@dataclass
+class _FeedReader(DataSourceReader):
+    source: FeedSource
+    policy: FetchPolicy
+    deadline: float
+    started: datetime
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(lane) for lane in range(self.policy.parallelism)]
+
+    def _feeds(self) -> Iterator[dict]:
+        if "url" in self.source.options:
+            yield {"url": self.source.options["url"], "run_at": self.started}
             return
+        for file in sorted(arrow_dataset.dataset(self.source.options["feeds"]).get_fragments(), key=str):
+            for batch in file.to_batches(use_threads=False):
+                yield from batch.to_pylist()
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        lanes, urlopen = self.policy.parallelism, self.source.opener()
+        for number, feed in enumerate(self._feeds()):
+            # The first pages of successive feeds go to different partitions, so short feeds spread too.
+            first = (partition.value + number) % lanes + 1
+            for answers in Pager(feed["url"], self.policy, self.deadline, urlopen).walk(first, lanes):
+                yield pa.RecordBatch.from_pylist([feed | answer for answer in answers], _ANSWER)
+
+
+def _stored(answers: DataFrame, within: str | None, deadline: float) -> DataFrame:
+    """Ask the feed now, so that later steps never ask it again and all see the same answers."""
+    numbered = answers.withColumn("response_id", F.monotonically_increasing_id())
+    stored = scratch.materialize(numbered, "responses", within)
+    require_in_time(deadline)
+    return stored
 
 
-def _request_pages(policy: FetchPolicy, deadline: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for request in batch.to_pylist():
-            answers = list(request_page(request["page"], request["url"], policy, deadline))
-            yield pa.RecordBatch.from_pylist(answers, _ANSWER)
+@dataclass(frozen=True)
+class Fetch:
+    """What fetching some feeds gave.
 
+    `stops` has a row for each `run_at`: the first page that stopped the feed (`stop_page`), that page's
+    `outcome`, and whether the feed is thus `complete`. `responses` is the response log up to those pages.
+    """
 
-def fetch_pages(
-    pages: DataFrame,
-    run_at: datetime | None = None,
-    policy: FetchPolicy = FetchPolicy(),
-    within: str | None = None,
-    deadline: float | None = None,
+    stops: DataFrame
+    responses: DataFrame
+
+    def records(self) -> DataFrame:
+        """The uncleaned records of the complete feeds, as (run_at, page, ordinal, raw fields)."""
+        complete = self.responses.join(self.stops.where("complete"), "run_at", "left_semi")
+        decoded = response_log.decode(complete.withColumn("origin", F.struct("run_at", "page")), "origin")
+        return decoded.select("origin.*", *decoded.columns[1:])
+
+    def report(self, delivered: DataFrame) -> DataFrame:
+        """For each feed its `stop_page`, whether it is `complete`, its `retries`, and its `records` in `delivered`."""
+        retries = self.responses.groupBy("run_at").agg(F.expr("count_if(attempt > 1) AS retries"))
+        records = delivered.groupBy("run_at").agg(F.count("*").alias("records"))
+        counted = self.stops.drop("outcome").join(retries, "run_at").join(records, "run_at", "left")
+        return counted.fillna(0, ["records"])
+
+
+def _read_source(
+    spark: SparkSession, source: type[FeedSource], policy: FetchPolicy, deadline: float, **feeds: str
 ) -> DataFrame:
-    """Request every (page, url) row and return the response log, failed attempts included.
+    options = {name: json.dumps(value) for name, value in asdict(policy).items()}
+    return prepare(spark).read.format(register_source(spark, source)).load(deadline=deadline, **options, **feeds)
+
 
-    The log is written to scratch space at once, so that later steps never ask the feed again and
-    all see the same answers. Once the deadline passes, the tasks stop asking and the fetch raises.
+def _up_to_stop(answers: DataFrame, policy: FetchPolicy, within: str | None) -> Fetch:
+    stopping = answers.where(~F.col("outcome").isin(FILLED, EMPTY)).groupBy("run_at")
+    stops = stopping.agg(F.min("page").alias("stop_page"), F.min_by("outcome", "page").alias("outcome"))
+    proper_miss = F.lit(policy.ends_at_missing_page) & (F.col("outcome") == MISSING) & (F.col("stop_page") > 1)
+    stops = scratch.materialize(stops.withColumn("complete", (F.col("outcome") == LAST) | proper_miss), "stops", within)
+    kept = answers.drop("outcome").join(stops, "run_at").where("page <= stop_page")
+    return Fetch(stops, kept.select(*RESPONSE_SCHEMA.names))
+
+
+def fetch_feeds(feeds: DataFrame, policy: FetchPolicy = FetchPolicy(), source: type[FeedSource] = FeedSource) -> Fetch:
+    """Fetch each (run_at, url) row's feed to the end that the policy defines. `run_at` must tell them apart.
+
+    A feed that fails is incomplete and does not stop the others. Only a passed deadline raises.
     """
-    run_at, deadline = run_at or now(), deadline or policy.deadline()
-    request = partial(_request_pages, policy, deadline)
-    answers = (
-        pages.select(F.col("page").cast("long"), "url")
-        .repartition(policy.parallelism)
-        .mapInArrow(request, "page long, attempt int, status int, elapsed_ms int, body string")
-    )
-    log = answers.withColumns({"response_id": F.monotonically_increasing_id(), "run_at": F.lit(run_at)})
-    log = scratch.materialize(log.select(*RESPONSE_SCHEMA.names), "responses", within)
-    require_in_time(deadline)
-    return log
+    spark, deadline = feeds.sparkSession, policy.deadline()
+    with scratch.temporary_folder(spark, "feeds") as folder:
+        feeds.select(F.unix_micros("run_at").alias("run_at"), "url").write.mode("append").parquet(folder)
+        answers = _read_source(spark, source, policy, deadline, feeds=paths.arrow_uri(spark, folder))
+        return _up_to_stop(_stored(answers, None, deadline), policy, None)
 
 
 def fetch_feed(
@@ -162,64 +180,46 @@ def fetch_feed(
     run_at: datetime | None = None,
     within: str | None = None,
     deadline: float | None = None,
+    source: type[FeedSource] = FeedSource,
 ) -> DataFrame:
-    """Fetch a whole feed and return the response log.
+    """Fetch a whole feed, log where and why it ended, and return the response log.
 
     `url` may hold `{page}` (from 1), `{offset}` and `{limit}`; without the first two it is the only
-    page. Unless the policy gives their number, pages are fetched in growing parallel waves until a
-    whole wave brings no record, so an empty page in mid-feed ends nothing.
-
-    The log ends with the page after the last records, which must be an empty answer. Later pages stay
-    in it only if they failed in a way that could hide records, and then they fail the run.
+    page. The log ends with the feed's last page, or else with the page that failed, which fails the run.
     """
-    run_at, deadline = run_at or now(), deadline or policy.deadline()
-    address = F.lit(url.replace("{limit}", str(policy.page_size)))
-    for placeholder, value in (("{page}", F.col("page")), ("{offset}", (F.col("page") - 1) * policy.page_size)):
-        address = F.replace(address, F.lit(placeholder), value.cast("string"))
-
-    def fetch(first: int, count: int) -> DataFrame:
-        pages = prepare(spark).range(first, first + count).toDF("page").withColumn("url", address)
-        return fetch_pages(pages, run_at, policy, within, deadline)
-
-    if "{page}" not in url and "{offset}" not in url:
-        return fetch(1, 1)
-    if policy.page_count is not None:
-        return fetch(1, policy.page_count)
-    shortest = max(policy.parallelism, 2)
-    waves, first, count, last_filled = [], 1, shortest, 0
-    while True:
-        waves.append(fetch(first, count))
-        if (filled := _last_filled_page(waves[-1])) is None:
-            break
-        first, last_filled = first + count, filled
-        count = 2 * count if filled == first - 1 else shortest
-
-    log = reduce(DataFrame.union, waves)
-    beyond = _outcomes(log.where(F.col("page") > last_filled + 1))
-    vacant = beyond.where(F.col("records").isNotNull() | F.col("status").isin(*_NO_SUCH_PAGE))
-    vacant = scratch.materialize(vacant.select("page"), "vacant", within)
-    return log.join(vacant, "page", "left_anti").select(*log.columns)
-
-
-def _outcomes(log: DataFrame) -> DataFrame:
-    """Each page's last answer: its `status`, its `digest`, and its `records` if it is sound."""
-    answers = log.select(
-        "page", "attempt", "status", documents.record_count("body").alias("records"), F.md5("body").alias("digest")
-    )
-    last = (F.max_by(name, "attempt").alias(name) for name in ("status", "records", "digest"))
-    return answers.groupBy("page").agg(*last)
-
-
-def _last_filled_page(wave: DataFrame) -> int | None:
-    """The wave's last page that holds records, if any does."""
-    last, pages, filled, bodies = (
-        _outcomes(wave)
-        .selectExpr("max(IF(records > 0, page, NULL))", "count(*)", "count_if(records > 0)", "count(DISTINCT digest)")
-        .first()
-    )
-    if filled == pages and bodies == 1:
+    deadline = deadline or policy.deadline()
+    answers = _read_source(spark, source, policy, deadline, url=url).withColumn("run_at", F.lit(run_at or now()))
+    fetch = _up_to_stop(_stored(answers, within, deadline), policy, within)
+    stop = fetch.stops.first()
+    if stop.outcome == REPEATED:
         raise FeedError("The feed gives the same answer for every page, so it would never end.")
-    return last
+    log.info("The fetch stopped at page %s: %s", stop.stop_page, _REASONS[stop.outcome])
+    return fetch.responses.where(F.col("page") <= stop.stop_page - (stop.complete and stop.outcome == MISSING))
+
+
+def _request_pages(policy: FetchPolicy, deadline: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for request in batch.to_pylist():
+            answers = list(request_page(request["page"], request["url"], policy, deadline))
+            yield pa.RecordBatch.from_pylist(answers, _ANSWER)
+
+
+def fetch_pages(
+    pages: DataFrame,
+    run_at: datetime | None = None,
+    policy: FetchPolicy = FetchPolicy(),
+    within: str | None = None,
+    deadline: float | None = None,
+) -> DataFrame:
+    """Request every (page, url) row of a known list and return the response log, failed attempts included.
+
+    Once the deadline passes, the tasks stop asking and the fetch raises.
+    """
+    deadline = deadline or policy.deadline()
+    dealt = pages.select(F.col("page").cast("long"), "url").repartition(policy.parallelism)
+    answers = dealt.mapInArrow(partial(_request_pages, replace(policy, page_count=1), deadline), _ANSWERS)
+    stored = _stored(answers.withColumn("run_at", F.lit(run_at or now())), within, deadline)
+    return stored.select(*RESPONSE_SCHEMA.names)
 
 
 def read_records(responses: DataFrame) -> DataFrame:

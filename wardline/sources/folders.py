@@ -1,4 +1,4 @@
-"""Folders of whole documents, such as the raw zone, seen as one row per file.
+"""Plain folders of small documents, seen as one row per file. For files of any size, see `raw_zone`.
 
 Spark reads such folders natively. It cannot give its output files chosen names, and the name is
 what ties a raw file to its snapshot, so tasks write them through Arrow's file systems instead.
@@ -10,7 +10,7 @@ cannot open one with a colon, so those characters are stored percent-encoded and
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardline.session import prepare
-from wardline.sources import paths, scratch
+from wardline.sources import listing, paths, scratch
 
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 JSON_FILES = "*.json"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_BATCH = 10_000
-
 # The percent sign comes last, so that restoring it cannot make another escape.
 _ESCAPES = {".": "%2E", "_": "%5F", ":": "%3A", "%": "%25"}
 _NEEDS_ESCAPE = r"^[._]|:|%(?=2E|5F|3A|25)"
@@ -41,7 +38,8 @@ def _escaped(name: str) -> str:
     return re.sub(_NEEDS_ESCAPE, lambda match: _ESCAPES[match[0]], name)
 
 
-def _restored(name: Column) -> Column:
+def restored(name: Column) -> Column:
+    """The name that a file was given, from the one that it is stored under."""
     for character, escape in _ESCAPES.items():
         name = F.replace(name, F.lit(escape), F.lit(character))
     return name
@@ -50,7 +48,7 @@ def _restored(name: Column) -> Column:
 def _as_files(scan: DataFrame) -> DataFrame:
     # Name and time come from the metadata column because filters on that skip files unopened.
     return scan.select(
-        _restored(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")).alias("file_name"),
+        restored(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("content").cast("string"),
     )
@@ -62,13 +60,6 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = JSON_FILES) ->
     return _as_files(reader.load(folder))
 
 
-def read_folder_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All of the folder's files, for checks: a file of zero bytes is often a broken upload."""
-    empty = list_folder(spark, folder).where("size_bytes = 0")
-    empty = empty.select(F.substring_index("file_name", "/", -1), "modified_at", F.lit(""))
-    return read_folder(spark, folder, "*").union(empty)
-
-
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time.
 
@@ -78,62 +69,23 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) ->
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
-def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The folder's JSON files as a stream of (file_name, modified_at, content)."""
-    reader = file_stream(spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_files(reader.options(pathGlobFilter=JSON_FILES, recursiveFileLookup=True).load(folder))
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """The folder's URI as Arrow spells it: percent-encoded, and `s3` for Hadoop's `s3a`."""
-    scheme, authority, path = re.match(r"([^:]+):(?://([^/]*))?(.*)", paths.qualified(spark, folder)).groups("")
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}"
-
-
-def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the folders named in the batches; the top one, named '', without its subfolders."""
-    file_system, root = arrow_fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        for name in batch.column("file_name").to_pylist():
-            found = file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=bool(name)))
-            for start in range(0, len(found), _LISTING_BATCH):
-                entries = found[start : start + _LISTING_BATCH]
-                yield pa.record_batch(
-                    {
-                        "file_name": pa.array([entry.path[len(root) + 1 :] for entry in entries], pa.string()),
-                        "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-                        "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-                    }
-                )
-
-
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    lister = partial(_list_files, _arrow_uri(prepare(spark), folder))
-    schema = "file_name string, size_bytes long, modified_at timestamp, is_file boolean"
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")).mapInArrow(lister, schema)
-    top = scratch.materialize(top, "listing")
-    subfolders = top.where("NOT is_file AND NOT file_name RLIKE '^[._]'")
-    nested = subfolders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(lister, schema)
-    return top.union(nested).where("is_file").drop("is_file")
-
-
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder` as (file_name, size_bytes, modified_at), without opening any.
 
     Names are relative to the folder. Subfolders, such as snapshots or a dataset's partitions, are
     listed in parallel. Hidden files, whose names start with a dot or an underscore, are left out.
     """
-    visible = _listing(spark, folder).where("NOT file_name RLIKE '(^|/)[._]'")
-    return visible.withColumn("file_name", _restored(F.col("file_name")))
+    visible = listing.visible_files(spark, folder)
+    return visible.select(restored(F.col("path")).alias("file_name"), "size_bytes", "modified_at")
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files that others put in the folder under a name that Spark skips or cannot open."""
-    return _listing(spark, folder).where("endswith(file_name, '.json') AND file_name RLIKE '(^|/)[._][^/]*$|:'")
+    return listing.all_files(spark, folder).where("endswith(path, '.json') AND path RLIKE '(^|/)[._][^/]*$|:'")
 
 
-def _plain(name: str | None) -> str:
+def stored_name(name: str | None) -> str:
+    """The name to store a file or subfolder under. One that would lead out of its folder raises."""
     if not name or "/" in name or name in (".", ".."):
         raise ValueError(f"{name!r} is not a plain file name")
     return _escaped(name)
@@ -143,7 +95,7 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     file_system, root = arrow_fs.FileSystem.from_uri(uri)
     for batch in batches:
         for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content")):
-            _write_file(file_system, root, _plain(name), content)
+            _write_file(file_system, root, stored_name(name), content)
         yield batch.drop_columns(["content"])
 
 
@@ -155,47 +107,11 @@ def _write_file(file_system: arrow_fs.FileSystem, folder: str, name: str, conten
         file_system.move(draft, f"{folder}/{name}")
 
 
-def _stage_files(uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write files into subfolders of `stage`, unless the folder has their subfolder or the file itself."""
-    file_system, root = arrow_fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        names = (map(_plain, batch.column(column).to_pylist()) for column in ("subfolder", "file_name"))
-        for subfolder, name, content in zip(*names, batch.column("content")):
-            earlier = file_system.get_file_info([f"{root}/{subfolder}", f"{root}/{name}"])
-            if all(entry.type == arrow_fs.FileType.NotFound for entry in earlier):
-                file_system.create_dir(f"{root}/{stage}/{subfolder}")
-                _write_file(file_system, f"{root}/{stage}/{subfolder}", name, content)
-        yield batch.select(["subfolder"])
-
-
-def add_subfolders(files: DataFrame, folder: str, before_commit: Callable[[], None] = lambda: None) -> None:
-    """Write (subfolder, file_name, content) rows so that each subfolder appears whole or not at all.
-
-    The files are staged in a hidden folder. When all are written and `before_commit` has not raised,
-    each subfolder is renamed into place, which is one step wherever the store renames folders
-    atomically. A subfolder that is already there is left as it is.
-    """
-    spark, stage = files.sparkSession, f"_staging-{uuid.uuid4().hex}"
-    file_system, staged = paths.locate(spark, paths.join(folder, stage))
-    file_system.mkdirs(staged)
-    try:
-        write = partial(_stage_files, _arrow_uri(spark, folder), stage)
-        written = files.select("subfolder", "file_name", "content").mapInArrow(write, "subfolder string")
-        written.write.format("noop").mode("append").save()
-        before_commit()
-        for subfolder in sorted((entry.getPath() for entry in file_system.listStatus(staged)), key=str):
-            _, target = paths.locate(spark, paths.join(folder, subfolder.getName()))
-            if not file_system.exists(target) and not file_system.rename(subfolder, target):
-                raise OSError(f"{subfolder} could not be renamed to {target}")
-    finally:
-        file_system.delete(staged, True)
-
-
 def _writing(files: DataFrame, folder: str) -> DataFrame:
     """The rows without their content, each of which is written as a file when it is computed."""
     spark = files.sparkSession
     paths.make_folder(spark, folder)
-    return files.mapInArrow(partial(_write_files, _arrow_uri(spark, folder)), files.drop("content").schema)
+    return files.mapInArrow(partial(_write_files, paths.arrow_uri(spark, folder)), files.drop("content").schema)
 
 
 def add_files(files: DataFrame, folder: str) -> None:

@@ -1,5 +1,10 @@
 """Small questions about paths, answered by the same Hadoop file systems that Spark reads through."""
 
+import os
+import re
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which tasks reach the path through Arrow: percent-encoded, and `s3` for Hadoop's `s3a`."""
+    scheme, authority, rest = re.match(r"([^:]+):(?://([^/]*))?(.*)", qualified(spark, path)).groups("")
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(rest)}"
+
+
 def require_apart(spark: SparkSession, source: str, replaced: str) -> None:
     """Refuse to go on if replacing the folder `replaced` would take `source` with it."""
     if join(qualified(spark, source), "").startswith(join(qualified(spark, replaced), "")):
@@ -48,6 +59,28 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear whole, unless there is one already, and say whether it now holds `text`.
+
+    Of two racing writers only one wins on mounted folders and on stores whose rename refuses to overwrite.
+    """
+    draft = join(path.rpartition("/")[0], f"_{uuid.uuid4().hex}.draft")
+    (file_system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    write_marker(spark, draft, text)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # A local rename would overwrite; a link does not.
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+        elif file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"{draft} could not be renamed to {path}")
+    except OSError:
+        if not file_system.exists(target):
+            raise
+    finally:
+        file_system.delete(source, False)
+    return read_marker(spark, path) == text
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker, or None if it was never written."""
     file_system, location = locate(spark, path)

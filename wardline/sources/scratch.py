@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardline.sources import paths
 
@@ -62,3 +62,12 @@ def materialize(rows: DataFrame, label: str, within: str | None = None) -> DataF
     folder = paths.join(within or new_folder(spark, label), f"{label}-{uuid.uuid4().hex}")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(
+    rows: DataFrame, label: str, within: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return the named aggregates, which are gathered during the write."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, label, within), observation.get
