@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import calendar
 from wardline.operators.records import KEY
-from wardline.schema import ADMISSIONS, LEVEL
+from wardline.schema import ADMISSIONS, BEDS, ICU, LEVEL, RATE
 
 
 def over_weeks(*also_by: str) -> WindowSpec:
@@ -124,3 +124,23 @@ def smoothed(current: DataFrame, alpha: float = 0.3) -> DataFrame:
     carried = F.coalesce(block_end.over(over_weeks().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     value = F.col("in_block") + carried * F.pow(F.lit(decay), F.col("step") + 1)
     return within.select(*KEY, "admissions", value.alias("smoothed"))
+
+
+def bed_use_lags(current: DataFrame, max_lag_weeks: int = 4) -> DataFrame:
+    """Per state, how a county's admission rate correlates with its bed and intensive-care use some weeks later.
+
+    Rates count from 0 to 100,000 and shares from 0 to 100. A pair belongs to its rate's state. The
+    correlation is null if either side never varies.
+    """
+    shares = {"beds": BEDS, "icu": ICU}
+    use = F.struct(*(F.when(F.col(field).between(0, 100), F.col(field)).alias(name) for name, field in shares.items()))
+    ahead = F.collect_list(F.struct("week", use.alias("use"))).over(days(0, 7 * max_lag_weeks))
+    rates = current.select("state", "week", F.col(RATE).alias("rate"), ahead.alias("ahead"))
+    later = rates.where("rate BETWEEN 0 AND 100000").withColumn("later", F.explode("ahead"))
+    lagged = later.selectExpr("state", "rate", "datediff(later.week, week) AS days", "later.use.*").where("days % 7 = 0")
+    pairs = lagged.unpivot(["state", "rate", "days"], list(shares), "measure", "share").where("share IS NOT NULL")
+    correlation = """IF(min(rate) < max(rate) AND min(share) < max(share),
+        try_divide(covar_pop(rate, share), stddev_pop(rate) * stddev_pop(share)), NULL)"""
+    return pairs.groupBy("state", "measure", F.expr("CAST(days DIV 7 AS INT) AS lag_weeks")).agg(
+        F.count("*").alias("pairs"), F.expr(correlation).alias("correlation")
+    )

@@ -59,3 +59,8 @@ def smoothed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_admission_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's waves of admissions, with their onset, peak and end."""
     return waves.find_waves(current_records(spark, data_dir))
+
+
+def bed_use_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how closely bed and intensive-care use follow admissions, up to four weeks later."""
+    return trends.bed_use_lags(current_records(spark, data_dir))
