@@ -9,12 +9,16 @@ from wardline.llm import (
     html_text,
     jaccard_join,
     language_model,
+    license_templates,
+    licenses,
     line_dedup,
     neighbours,
     packing,
     sentence_pieces,
+    spelling,
     toxicity,
     url_filter,
+    whitening,
 )
 from wardline.llm.url_filter import ALLOW, BLOCK, Rule
 from wardline.session import prepare
@@ -105,3 +109,30 @@ def pack(documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed."""
     return pack(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, whitened along all components."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, and apart from them where it names one of the four main families."""
+    scanned = licenses.scan(table(spark, data_dir, "documents"))
+    families = [license_templates.TEMPLATES.index(template) for template in license_templates.FAMILY_NAMES]
+    based = scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(families)))
+    return based.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        licenses.label_list(F.col("base")).alias("base_labels"),
+        "labels",
+        "score",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents, with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(table(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""What two of the queries return, as plain DuckDB SQL with no regard for scale. The tests hold them to it."""
+"""What some of the queries return, as plain DuckDB SQL with no regard for scale. The tests hold them to it."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (
@@ -37,3 +37,55 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+LICENSE_FAMILIES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), following AS (
+    SELECT doc_id, place - 1 AS start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS next_words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+), phrases(label, phrase) AS (
+    VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
+           ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
+), places AS (
+    SELECT doc_id, start, label FROM following JOIN phrases ON next_words[:len(phrase)] = phrase
+)
+SELECT doc_id, n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN places USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE vocabulary AS (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+    WHERE length(run) >= 5
+    GROUP BY word HAVING n >= 3
+), shortened AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM vocabulary)
+), edits(word, other) AS (
+    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), near AS (
+    SELECT edits.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best, max(n) AS best_n
+    FROM edits JOIN vocabulary ON other = vocabulary.word
+    GROUP BY edits.word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 2 * n, best, NULL) AS form, if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM vocabulary LEFT JOIN near USING (word)
+), roots(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
