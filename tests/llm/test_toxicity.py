@@ -1,6 +1,7 @@
 """The sentences here, insults included, are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,55 +11,98 @@ import pytest
 
 from tests.llm.helpers import ODD_TEXTS, documents
 from wardline.llm import string_kernel, toxicity
+from wardline.llm.plain_text import Simplifier
 
-INSULTS = ["nincompoop", "blockhead", "dimwit"]
+INSULTS = ["nincompoop", "blockhead", "dimwit", "green river boat"]
 PLAIN = "the a river boat green slowly house under morning block head dinner with nine open market window".split()
 
 
 def sentence(chance: random.Random, insult: str | None = None) -> str:
     words = chance.choices(PLAIN, k=7)
     words.insert(chance.randrange(8), insult or "today")
-    return " ".join(words).capitalize() + "."
+    text = " ".join(words)
+    return sentence(chance) if not insult and INSULTS[-1] in text else text.capitalize() + "."
+
+
+def scores_of(model, texts):
+    return toxicity.Scorer(model).scores(pa.array(texts, pa.string()))
+
+
+def subsequences(span: str, kernel: string_kernel.Kernel) -> Counter:
+    """Try every choice of positions."""
+    weights = Counter()
+    for length in kernel.lengths:
+        for picks in combinations(range(len(span)), length):
+            gaps = picks[-1] - picks[0] + 1 - length
+            if kernel.max_gaps is None or gaps <= kernel.max_gaps:
+                weights["".join(span[at] for at in picks)] += kernel.decay**gaps
+    return weights
+
+
+def product(one: Counter, other: Counter) -> float:
+    return sum(one[key] * other[key] for key in one.keys() & other.keys())
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(7)
-    toxic = [n % 4 == 0 for n in range(400)]
+    toxic = [n % 4 == 0 for n in range(1200)]
     texts = [f"{sentence(chance)} {sentence(chance, chance.choice(INSULTS) if bad else None)}" for bad in toxic]
-    labels = [*((n, int(bad)) for n, bad in enumerate(toxic)), (1, None), (None, 1), (0, 1), (999, 1)]
+    labels = [*((n, int(bad)) for n, bad in enumerate(toxic)), (1, None), (None, 1), (0, 1), (9999, 1)]
     return toxicity.train(documents(spark, list(enumerate(texts))), spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
-def test_the_kernel_matches_its_definition():
-    def features(word: str) -> Counter:
-        weights, marked = Counter(), f"^{word}$"
-        for a, b, c in combinations(range(len(marked)), 3):
-            if c - a - 2 <= string_kernel.MAX_GAPS:
-                weights[marked[a], marked[b], marked[c]] += string_kernel.DECAY ** (c - a - 2)
-        return weights
+@pytest.mark.parametrize("kernel", [string_kernel.Kernel(), string_kernel.Kernel(10, (2, 3), 0.5, None)], ids=["usual", "complete"])
+def test_the_kernel_matches_its_definition(kernel):
+    spans = ["a", "banana", "ban dana", "ärger mit", "aaaaaaaaaa"]
+    expected = [[product(subsequences(a, kernel), subsequences(b, kernel)) for b in spans] for a in spans]
+    landmarks = string_kernel.Landmarks(spans, kernel)
+    np.testing.assert_allclose(landmarks.kernel(spans), expected)
+    mapped = landmarks.kernel(spans) @ landmarks.whitening()
+    np.testing.assert_allclose(mapped @ mapped.T, expected, atol=1e-7)
+
 
-    def product(a: str, b: str) -> float:
-        return sum(weight * features(b)[key] for key, weight in features(a).items())
+def test_margins_are_those_of_a_kernel_machine_tried_on_every_span(model, monkeypatch):
+    monkeypatch.setattr(string_kernel, "_POSITIONS_AT_ONCE", 50)
+    landmarks, span = [subsequences(one, model.kernel) for one in model.landmarks], model.kernel.span
+    texts = ["The dim-wit's BOAT, under nine houses!", "open window", "", "Blockxhead"]
 
-    words = ["a", "banana", "bandana", "ärger", "aaaaaaaaa"]
-    expected = [[product(a, b) ** 2 / (product(a, a) * product(b, b)) for b in words] for a in words]
-    landmarks = string_kernel.Landmarks(words)
-    np.testing.assert_allclose(landmarks.kernel(words), expected)
-    mapped = landmarks.kernel(words) @ landmarks.whitening()
-    np.testing.assert_allclose(mapped @ mapped.T, expected, atol=1e-9)
+    def by_every_span(text: str) -> float:
+        plain = re.sub(r"\W+", lambda parting: " " if " " in parting[0] else "-", f" {text.lower()} ")
+        spans = (subsequences(plain[max(stop - span, 0) : stop], model.kernel) for stop in range(len(plain) + span))
+        return model.bias + max(model.coefficients @ [product(one, mark) for mark in landmarks] for one in spans)
+
+    np.testing.assert_allclose(toxicity.Scorer(model).margins(pa.array(texts)), list(map(by_every_span, texts)), atol=1e-4)
+
+
+def test_the_fit_reaches_the_optimum_that_gradient_descent_does():
+    chance = np.random.default_rng(0)
+    features, penalties = chance.standard_normal((60, 4)), chance.uniform(0.1, 1, 60)
+    signs = np.sign(features[:, 0] + chance.standard_normal(60))
+    rows, weights = np.column_stack([features, np.ones(60)]) * signs[:, None], np.zeros(5)
+    for _ in range(3000):
+        weights -= 0.01 * (weights - penalties * np.maximum(1 - rows @ weights, 0) @ rows)
+    np.testing.assert_allclose(toxicity._fit_machine(features, signs, penalties), weights, atol=1e-3)
 
 
 def test_held_out_sentences_are_told_apart(model):
     chance = random.Random(8)
     insults = [chance.choice([None, *INSULTS]) for _ in range(200)]
-    scores = model.scores(pa.array([sentence(chance, insult) for insult in insults]), {})
+    scores = scores_of(model, [sentence(chance, insult) for insult in insults])
     assert (scores >= 0.5).tolist() == [insult is not None for insult in insults]
 
 
-@pytest.mark.parametrize("insult", ["n i n c o m p o o p", "block-head", "d.i.m.w.i.t", "nincomxpoop", "blockhhead", "DIMWIT!"])
-def test_disguised_insults_are_caught(model, insult):
-    assert model.scores(pa.array([f"Under the {insult} river"]), {})[0] >= 0.5
+def test_disguised_insults_are_caught_and_their_ordinary_words_are_not(model):
+    disguised = ["n i n c o m p o o p", "block-head", "d.i.m.w.i.t", "nincomxpoop", "blockhhead", "DIMWIT!", "dim wit", "dixmwit"]
+    disguised += ["the,dimwit,and", "well-known-dimwit", "green river boat", "green, rivxer boat"]
+    harmless = ["green market", "river boat", "boat green river", "block head"]
+    flagged = scores_of(model, [f"Under the {words} window" for words in disguised + harmless]) >= 0.5
+    assert [words for words, toxic in zip(disguised + harmless, flagged) if toxic] == disguised
+
+
+def test_texts_are_reduced_to_words_between_single_spaces_or_hyphens():
+    plain = Simplifier(2)(pa.array(["Ü, f.o o-L\0it", "", "a b"]))
+    assert (plain.text(0, None), plain.offsets.tolist()) == ("\0\0 üfool-it \0\0 \0\0 a b ", [0, 12, 15, 22])
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
@@ -71,4 +115,9 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 
 @pytest.mark.parametrize(("texts", "labels", "toxic"), [([], [], False), (["a"], [True], True), (["", "b"], [True, False], False)])
 def test_without_two_classes_the_score_is_constant(texts, labels, toxic):
-    assert (toxicity.fit(texts, labels).scores(pa.array(["", "a b"]), {}) >= 0.5).tolist() == [toxic] * 2
+    assert (scores_of(toxicity.fit(texts, labels), ["", "a b"]) >= 0.5).tolist() == [toxic] * 2
+
+
+@pytest.mark.parametrize("texts", [["a", "b"], ["same words", "same words"], ["x", "some clean words"]])
+def test_labels_that_teach_nothing_still_give_scores(texts):
+    assert all(0 <= score <= 1 for score in scores_of(toxicity.fit(texts, [True, False]), ["", *texts]))

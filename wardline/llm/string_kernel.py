@@ -1,75 +1,157 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002) between words and a set of landmarks.
+"""The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002) between spans of text and a set of landmarks.
 
-Two words are similar if they share subsequences of three characters. A subsequence counts for less the
-more characters it skips, so an inserted character weakens a match and does not break it.
+Two spans are similar if they share subsequences of characters, spaces included. A subsequence counts for
+less the more characters it skips, so an inserted character weakens a match and does not break it.
+
+A weighted sum of kernels with landmarks is a sum of weights over a span's subsequences. It is therefore
+computed for all the overlapping spans of a text at once, by walking a trie of the landmarks' subsequences
+from every position, at a cost that does not depend on the number of landmarks.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 
-from wardline.llm.batches import find, mix, offsets_of, ranges, run_starts
-
-DECAY = 0.6
-MAX_GAPS = 3
-# The normalised kernel is squared, which is a kernel too and keeps chance resemblances small.
-DEGREE = 2
-_WORDS_AT_ONCE = 2048
-# A sort key holds a word's number, a subsequence's hash and its gaps, in this order.
-_HASH_BITS, _GAP_BITS = 41, 3
-
-
-def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, subsequence, weight) triples, with each word's weights scaled to length 1. Word ends are marked."""
-    marked = "".join(f"^{word}$" for word in words)
-    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) + 2 for word in words])
-    keys = []
-    for middle, last in combinations(range(1, MAX_GAPS + 3), 2):
-        at = np.flatnonzero(owner[:-last] == owner[last:])
-        code = mix(characters[at] << 42 | characters[at + middle] << 21 | characters[at + last]) >> (64 - _HASH_BITS)
-        keys.append((owner[at] << _HASH_BITS | code) << _GAP_BITS | (last - 2))
-    keys = np.sort(np.concatenate(keys))
-    starts = run_starts(keys >> _GAP_BITS)
-    weights = np.add.reduceat((DECAY ** np.arange(1 << _GAP_BITS))[keys & ((1 << _GAP_BITS) - 1)], starts)
-    keys = keys[starts] >> _GAP_BITS
-    word = (keys >> _HASH_BITS).astype(np.int64)
-    return word, keys & ((1 << _HASH_BITS) - 1), weights / np.sqrt(np.bincount(word, weights**2))[word]
+from wardline.llm.batches import offsets_of, ranges
+
+# Stands between texts. No landmark holds it, so no subsequence that counts does.
+PADDING = "\0"
+
+# Weights are added as integers in this unit, so that a span's sum does not depend on what precedes it.
+_UNIT = 2.0**-22
+_POSITIONS_AT_ONCE = 1 << 14
+_SPANS_AT_ONCE = 1024
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+@dataclass(frozen=True)
+class Kernel:
+    """Compares spans of up to `span` characters by their subsequences of the given `lengths`.
+
+    Each skipped character multiplies a subsequence's weight by `decay`. At most `max_gaps` are skipped;
+    None allows any number, which is the complete kernel and many times slower.
+    """
+
+    span: int = 18
+    lengths: tuple[int, ...] = (4, 5)
+    decay: float = 0.8
+    max_gaps: int | None = 2
+
+    def gaps(self, length: int) -> range:
+        """How many characters a subsequence of `length` may skip."""
+        return range(min(self.span - length, self.span if self.max_gaps is None else self.max_gaps) + 1)
+
+    def features(self, span: str) -> dict[str, float]:
+        """The weight of each subsequence of a span."""
+        weights = defaultdict(float)
+        for length in self.lengths:
+            for picks in combinations(range(1, length + self.gaps(length)[-1]), length - 1):
+                weight = self.decay ** (picks[-1] - len(picks))
+                for subsequence in map("".join, zip(span, *(span[pick:] for pick in picks))):
+                    weights[subsequence] += weight
+        return weights
+
+
+class Trie:
+    """Some subsequences as a table of transitions. A subsequence is named by the `edge` on which it ends."""
+
+    def __init__(self, subsequences: Sequence[str], kernel: Kernel):
+        self.kernel = kernel
+        letters = {letter: number for number, letter in enumerate(sorted({*"".join(subsequences)}), 1)}
+        self.symbols = np.zeros(max(map(ord, letters), default=0) + 2, np.intp)
+        self.symbols[list(map(ord, letters))] = list(letters.values())
+        # A state is the place of its row in the table. The first row is a dead end, and the second the root.
+        self.root = width = len(letters) + 1
+        prefixes = dict.fromkeys(["", *(one[:size] for size in range(max(kernel.lengths)) for one in subsequences)])
+        states = {prefix: row * width for row, prefix in enumerate(prefixes, 1)}
+        self.table = np.zeros((len(states) + 1) * width, np.int32)
+        for prefix in filter(None, states):
+            self.table[states[prefix[:-1]] + letters[prefix[-1]]] = states[prefix]
+        self.edges = np.array([states[one[:-1]] + letters[one[-1]] for one in subsequences], np.intp)
+
+    def walk(self, text: np.ndarray, starts: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each way to pick a subsequence: its extent, its gaps, and its edge from the first `starts` places."""
+        symbols = np.zeros(starts + self.kernel.span, np.intp)
+        symbols[: len(text)] = self.symbols.take(text[: len(symbols)], mode="clip")
+
+        def extend(states: np.ndarray, length: int, gaps: int) -> Iterator[tuple[int, int, np.ndarray]]:
+            for total in self.kernel.gaps(length)[gaps:]:
+                edges = states + symbols[length + total - 1 :][:starts]
+                if length in self.kernel.lengths:
+                    yield length + total, total, edges
+                if length < max(self.kernel.lengths):
+                    yield from extend(self.table.take(edges), length + 1, total)
+
+        return extend(self.table.take(self.root + symbols[:starts]), 2, 0)
+
+
+class SpanSums:
+    """Adds up given weights of subsequences over every span of a text."""
+
+    def __init__(self, weights: dict[str, float], kernel: Kernel):
+        self.trie, self.span = Trie(list(weights), kernel), kernel.span
+        decays = kernel.decay ** np.array(kernel.gaps(min(kernel.lengths)))
+        self.by_gaps = np.zeros((len(decays), len(self.trie.table)), np.int32)
+        self.by_gaps[:, self.trie.edges] = np.rint(np.outer(decays, list(weights.values())) / _UNIT)
+
+    def __call__(self, text: np.ndarray) -> np.ndarray:
+        """The sum for the span that starts at each place: what ends before its end, less what starts before it."""
+        sums = np.empty(len(text), np.float32)
+        for first in range(0, len(text), _POSITIONS_AT_ONCE):
+            count = min(_POSITIONS_AT_ONCE, len(text) - first)
+            starts = count + self.span
+            starting, ending = np.zeros((2, starts + self.span), np.int32)
+            for extent, gaps, edges in self.trie.walk(text[first : first + starts + self.span], starts):
+                weights = self.by_gaps[gaps].take(edges)
+                starting[1 : 1 + starts] += weights
+                ending[extent : extent + starts] += weights
+            sums[first : first + count] = (ending.cumsum()[self.span :][:count] - starting[:count].cumsum()) * _UNIT
+        return sums
 
 
 class Landmarks:
-    """Words indexed by their subsequences, so that only matching pairs are ever multiplied."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        landmark, codes, weights = _subsequences(self.words)
-        order = np.argsort(codes, kind="stable")
-        self.landmark, self.weights = landmark[order], weights[order]
-        self.codes, self.counts = np.unique(codes, return_counts=True)
-        self.starts = offsets_of(self.counts)
-
-    def kernel_blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel of non-empty `words` against the landmarks, a bounded number of rows at a time."""
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE]
-            word, codes, weights = _subsequences(some)
-            found, places = find(self.codes, codes)
-            counts = self.counts[places]
-            entries = ranges(self.starts[places], counts)
-            cells = np.repeat(word[found] * len(self.words), counts) + self.landmark[entries]
-            products = np.repeat(weights[found], counts) * self.weights[entries]
-            yield np.bincount(cells, products, len(some) * len(self.words)).reshape(len(some), -1) ** DEGREE
-
-    def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """The whole kernel matrix, with a row for each word."""
-        return np.concatenate([np.zeros((0, len(self.words))), *self.kernel_blocks(words)])
-
-    def weigh(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """For each word, its kernel values summed with the landmarks' `coefficients`."""
-        return np.concatenate([np.zeros(0), *(block @ coefficients for block in self.kernel_blocks(words))])
+    """Spans indexed by their subsequences, so that only matching pairs are ever multiplied."""
+
+    def __init__(self, spans: Sequence[str], kernel: Kernel):
+        self.spans, numbers = list(spans), {}
+        entries = sorted(
+            (numbers.setdefault(subsequence, len(numbers)), landmark, weight)
+            for landmark, span in enumerate(self.spans)
+            for subsequence, weight in kernel.features(span).items()
+        )
+        self.subsequences, self.trie = list(numbers), Trie(list(numbers), kernel)
+        entries = np.array(entries).reshape(-1, 3).T
+        (self.subsequence, self.landmark), self.weights = entries[:2].astype(np.intp), entries[2]
+        self.counts, self.starts = np.zeros((2, len(self.trie.table)), np.int32)
+        self.counts[self.trie.edges] = counts = np.bincount(self.subsequence)
+        self.starts[self.trie.edges] = offsets_of(counts)[:-1]
+
+    def kernel(self, spans: Sequence[str]) -> np.ndarray:
+        """The kernel matrix, with a row for each span and a column for each landmark."""
+        rows, stride = np.zeros((len(spans), len(self.spans))), 2 * self.trie.kernel.span
+        for first in range(0, len(spans), _SPANS_AT_ONCE):
+            text = code_points("".join(span.ljust(stride, PADDING) for span in spans[first : first + _SPANS_AT_ONCE]))
+            for _, gaps, edges in self.trie.walk(text, len(text)):
+                at = np.flatnonzero(self.counts.take(edges))
+                counts = self.counts[edges[at]]
+                entries = ranges(self.starts[edges[at]], counts)
+                cells = np.repeat((first + at // stride) * len(self.spans), counts) + self.landmark[entries]
+                np.add.at(rows.ravel(), cells, self.weights[entries] * self.trie.kernel.decay**gaps)
+        return rows
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns kernel rows into Nyström features, whose products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words))
+        values, vectors = np.linalg.eigh(self.kernel(self.spans))
         return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+
+    def subsequence_weights(self, coefficients: np.ndarray) -> dict[str, float]:
+        """What each subsequence adds to the sum of a span's kernels with the landmarks, weighted by `coefficients`."""
+        weights = np.bincount(self.subsequence, self.weights * coefficients[self.landmark])
+        return dict(zip(self.subsequences, weights.tolist()))

@@ -1,232 +1,277 @@
-"""Toxicity scores from a support vector machine over sentences, with a subsequence string kernel.
+"""Toxicity scores from a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-The machine sees a sentence as its most suspect word, mapped to Nyström features by its kernel with a
-set of landmark words (a multiple-instance machine, Andrews et al., NIPS 2002). An insult is thus not
-diluted by the words around it, and scoring needs the kernel only once for each distinct word. A text
-is as toxic as its worst sentence.
+The machine judges spans of a few words' length, which start at every character and run across word
+borders. A text is as toxic as its worst span (a multiple-instance machine, Andrews et al., NIPS 2002),
+so an insult is not diluted by the words around it, and may be split, padded or made of ordinary words.
 
-Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean. In
-a toxic text the most suspect sentence is taken as toxic, with any others that the machine already
-finds so, and they are chosen again after each fit.
+Labels may be given for sentences or for whole documents. Every span of a clean text is clean. In toxic
+texts, the spans around phrases that hardly occur in clean ones are taken as toxic.
 """
 
 import random
 import string
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus
-from wardline.llm.batches import chunk_bounds, offsets_of, run_starts, segment_sums
-from wardline.llm.string_kernel import Landmarks
-from wardline.llm.words import MEMO_ENTRIES, split_words
-
-# A longer word is cut into overlapping parts of this size, and counts as the worst of them.
-WORD_CHARACTERS = 24
-_SPELLED_OUT_LETTERS = 3
-_STEM_CHARACTERS = 5
-_FITS = 3
-_HARD_WORDS = 1500
-_DISGUISES = 3
-_MARGIN_SLOPE = 4.0
-_CHUNK_BYTES = 8 << 20
-
-
-class Sentences(NamedTuple):
-    """Texts as numbers into `vocabulary`, with the offsets of each sentence's words and each text's sentences."""
-
-    vocabulary: list[str]
-    words: np.ndarray
-    word_offsets: np.ndarray
-    sentence_offsets: np.ndarray
-
-
-def _join_spelled_out(words: np.ndarray, vocabulary: list[str], text_of: np.ndarray) -> None:
-    """Replace the first of a run of single letters, as in "f o o l", by the word that they spell."""
-    single = np.flatnonzero((np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) == 1)[words])
-    starts = run_starts(single - np.arange(len(single)), text_of[single])
-    lengths = np.diff(starts, append=len(single))
-    spelled = lengths >= _SPELLED_OUT_LETTERS
-    for first, length in zip(single[starts[spelled]], lengths[spelled]):
-        vocabulary.append("".join(vocabulary[number] for number in words[first : first + length]))
-        words[first] = len(vocabulary) - 1
-
-
-def split_sentences(texts: pa.Array) -> Sentences:
-    """Sentences end at a line break or at . ! ? before white space. Words keep only letters and digits."""
-    tokens, offsets = split_words(pc.replace_substring(texts, "\n", " . "))
-    letters = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\p{L}\p{N}]+", "").dictionary_encode()
-    closes = pc.is_in(pc.utf8_slice_codeunits(tokens.dictionary, -1), pa.array(list(".!?")))
-    numbers = tokens.indices.to_numpy()
-    vocabulary, words = letters.dictionary.to_pylist(), letters.indices.to_numpy()[numbers]
-    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
-    _join_spelled_out(words, vocabulary, text_of)
+from wardline.llm.batches import chunk_bounds, pack
+from wardline.llm.plain_text import HYPHEN, PlainTexts, Simplifier
+from wardline.llm.string_kernel import PADDING, Kernel, Landmarks, SpanSums
 
-    closed = closes.to_numpy(zero_copy_only=False)[numbers]
-    starts = run_starts(text_of, np.cumsum(closed, dtype=np.int32) - closed)
-    return Sentences(vocabulary, words, np.append(starts, len(words)), np.searchsorted(starts, offsets))
+_MARGIN_SLOPE = 4.0
+_CHUNK_BYTES = 1 << 20
 
 
-def _parts(word: str) -> list[str]:
-    step = WORD_CHARACTERS // 2
-    return [word[at : at + WORD_CHARACTERS] for at in range(0, len(word) - step, step)]
+@dataclass(frozen=True)
+class Training:
+    """How the machine is fitted.
 
+    Phrases of up to `phrase_words` words, and the first `stem_characters` of words, point out the toxic
+    spans. The most frequent is also learned in so many `disguises`, and the others in proportion.
+    Each of `fits` fits adds `hard_spans` clean spans that the one before left within its margin;
+    None adds them all. `landmarks` is the rank of the Nyström map.
+    """
 
-def _greatest(values: np.ndarray, offsets: np.ndarray, default: float) -> np.ndarray:
-    """The greatest value of each run, or `default` for an empty one."""
-    filled, greatest = np.diff(offsets) > 0, np.full(len(offsets) - 1, default)
-    greatest[filled] = np.maximum.reduceat(values, offsets[:-1][filled])
-    return greatest
+    kernel: Kernel = Kernel()
+    landmarks: int = 512
+    penalty: float = 0.1
+    phrase_words: int = 3
+    stem_characters: int = 6
+    disguises: int = 60
+    fits: int = 4
+    hard_spans: int | None = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The fitted machine. Without landmarks it gives every text the same score."""
+    """The fitted machine: a span's margin is `bias` plus its kernel with each landmark times that one's coefficient.
 
-    landmarks: Landmarks | None
+    A text is toxic if the margin of its worst span reaches `threshold`.
+    """
+
+    kernel: Kernel
+    landmarks: list[str]
     coefficients: np.ndarray
     bias: float
-
-    def margins(self, words: list[str]) -> np.ndarray:
-        """The margin of a sentence that each word stands for. An empty word has the bias."""
-        if self.landmarks is None:
-            return np.full(len(words), self.bias)
-        parts = [_parts(word) if len(word) > WORD_CHARACTERS else [word] * bool(word) for word in words]
-        values = self.landmarks.weigh([part for some in parts for part in some], self.coefficients)
-        return _greatest(values, offsets_of(list(map(len, parts))), 0.0) + self.bias
-
-    def scores(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """The score of each text. `known` remembers the margins of words from call to call."""
-        sentences = split_sentences(texts)
-        if len(known) > MEMO_ENTRIES:
-            known.clear()
-        new = [word for word in sentences.vocabulary if word not in known]
-        known.update(zip(new, self.margins(new).tolist()))
-        margins = np.fromiter(map(known.get, sentences.vocabulary), float, len(sentences.vocabulary))
-        margins = _greatest(margins[sentences.words], sentences.word_offsets[sentences.sentence_offsets], self.bias)
-        return 0.5 + 0.5 * np.tanh(_MARGIN_SLOPE / 2 * margins)
+    threshold: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """A column of scores from 0 to 1. From 0.5 on, the text lies on the toxic side of the margin."""
+        """A column of scores from 0 to 1. From 0.5 on, the text is toxic."""
+        scorer = Scorer(self)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known: dict[str, float] = {}
-            for texts in batches:
-                scores = [self.scores(texts[start:stop], known) for start, stop in chunk_bounds(texts, _CHUNK_BYTES)]
-                yield pa.array(np.concatenate([np.zeros(0), *scores]))
+            return (pa.array(scorer.scores(texts)) for texts in batches)
 
         return toxicity(F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")))
 
 
-def _evidence(keys: np.ndarray, sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, how strongly its key points to toxic texts, and in how many clean texts the key occurs."""
-    text_of = np.repeat(np.arange(len(toxic)), np.diff(sentences.word_offsets[sentences.sentence_offsets]))
-    key, text = np.divmod(np.unique(keys[sentences.words] * len(toxic) + text_of), len(toxic))
-    in_toxic, in_clean = (np.bincount(key[side[text]], minlength=len(keys)) for side in (toxic, ~toxic))
-    share = (in_toxic + toxic.mean()) / (in_toxic + in_clean + 1)
-    return (np.log1p(in_toxic) * np.maximum(share - toxic.mean(), 0) ** 3)[keys], in_clean[keys]
+class Scorer:
+    """Applies a model to texts in memory. Its tables are mostly zeros, so each task builds its own on first use."""
 
+    def __init__(self, model: ToxicityModel):
+        self.model, self.weights = model, {}
+        if model.landmarks:
+            self.weights = Landmarks(model.landmarks, model.kernel).subsequence_weights(model.coefficients)
+        self._tables: tuple[Simplifier, SpanSums] | None = None
 
-def _top(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
-    candidates = np.flatnonzero(among)
-    return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """The margin of each text's worst span. No text may be null."""
+        kernel, worst = self.model.kernel, np.zeros(len(texts))
+        simplify, sums = self._tables = self._tables or (Simplifier(kernel.span), SpanSums(self.weights, kernel))
+        for start, stop in chunk_bounds(texts, _CHUNK_BYTES):
+            plain = simplify(texts[start:stop])
+            worst[start:stop] = np.maximum.reduceat(sums(plain.codes), plain.offsets[:-1])
+        return worst + self.model.bias
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each text."""
+        return 0.5 + 0.5 * np.tanh(_MARGIN_SLOPE / 2 * (self.margins(texts) - self.model.threshold))
 
-def _toxic_sentences(sentences: Sentences, toxic: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """For each word, in how many sentences that are taken as toxic it is the most suspect."""
-    sentence_of = np.repeat(np.arange(len(sentences.word_offsets) - 1), np.diff(sentences.word_offsets))
-    own = margins[sentences.words]
-    worst = np.flatnonzero(own == _greatest(own, sentences.word_offsets, 0.0)[sentence_of])
-    words = sentences.words[worst[run_starts(sentence_of[worst])]]
-    text_of = np.repeat(np.arange(len(toxic)), np.diff(sentences.sentence_offsets))
-    peaks = _greatest(margins[words], sentences.sentence_offsets, -np.inf)
-    # A toxic text in which the last fit found next to nothing is taken to be mislabelled.
-    credible = toxic & (peaks >= min(-0.5, np.median(peaks[toxic])))
-    chosen = credible[text_of] & (margins[words] >= np.minimum(peaks, 0)[text_of])
-    return np.bincount(words[chosen], minlength=len(margins))
 
+def _numbered(values: pa.Array | np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
-def _disguise(word: str, chance: random.Random) -> str:
-    at = chance.randint(1, max(len(word) - 1, 1))
-    return word[:at] + chance.choice(string.ascii_lowercase + word[at - 1 : at] * 13) + word[at:]
+
+def _evidence(phrases: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How unlikely, as a log-likelihood ratio, each phrase's leaning to toxic texts is by chance.
+
+    It is 0 unless the share of toxic texts that hold the phrase is ten times that of clean ones.
+    """
+    pairs = pa.array(phrases * len(toxic) + owners).unique().to_numpy()
+    phrase, owner = np.divmod(pairs, len(toxic))
+    in_toxic, in_clean = (np.bincount(phrase, side[owner]) for side in (toxic, ~toxic))
+    holders, base = in_toxic + in_clean, toxic.mean()
+    sides = (in_toxic, base), (in_clean, 1 - base)
+    ratio = sum(seen * np.log(np.maximum(seen, 1) / (holders * share)) for seen, share in sides)
+    return (ratio * (in_toxic / base >= 10 * in_clean / (1 - base))).astype(np.float32)[phrases]
+
+
+def _phrases(plain: PlainTexts, borders: np.ndarray, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For stems, words, pairs of words and so on: the number of the one that starts at each word, and its end."""
+    starts, stops = borders.reshape(-1, 2).T
+    stem_stops = np.minimum(stops, starts + training.stem_characters)
+    yield _numbered(pack(plain.codes, np.column_stack([starts, stem_stops]).ravel())[::2]), stem_stops
+    phrases = words = _numbered(pack(plain.codes, borders)[::2])
+    yield words, stops
+    for further in range(1, min(training.phrase_words, len(words))):
+        yield (phrases := _numbered(phrases[:-1] * len(words) + words[further:])), stops[further:]
+
+
+def _suspects(plain: PlainTexts, toxic: np.ndarray, training: Training) -> dict[str, list[int]]:
+    """The phrases that explain the toxic labels, with their places in toxic texts, the most frequent first.
+
+    A phrase does if it has at least half the evidence of the best in some toxic text, and more than chance
+    gives among so many phrases. With few labels, as much as the median toxic text's best is enough.
+    """
+    borders = np.flatnonzero(np.diff(plain.codes > HYPHEN)) + 1
+    starts, owners = borders[::2], plain.owners(borders[::2])
+    if toxic[owners].all() or not toxic[owners].any():
+        return {}
+    # Of the phrases that start at one word, that with the most evidence is kept, or a longer one nearly as good.
+    strongest, ends = np.zeros(len(starts), np.float32), np.zeros(len(starts), np.int64)
+    for phrases, stops in _phrases(plain, borders, training):
+        evidence = _evidence(phrases, owners[: len(stops)], toxic)
+        better = np.flatnonzero((evidence > 0.95 * strongest[: len(stops)]) & toxic[owners[: len(stops)]])
+        better = better[plain.owners(stops[better]) == owners[better]]
+        strongest[better], ends[better] = evidence[better], stops[better]
+    best = np.zeros(len(toxic), np.float32)
+    np.maximum.at(best, owners, strongest)
+    enough, places, explaining = min(np.log(len(starts)), np.median(best[toxic])), defaultdict(list), set()
+    for word in np.flatnonzero((strongest >= enough) & (strongest > 0)):
+        places[phrase := plain.text(starts[word], ends[word])].append(int(starts[word]))
+        if 2 * strongest[word] >= best[owners[word]]:
+            explaining.add(phrase)
+    return {phrase: places[phrase] for phrase in sorted(explaining, key=lambda phrase: (-len(places[phrase]), phrase))}
+
+
+def _toxic_spans(plain: PlainTexts, suspects: dict[str, list[int]], training: Training) -> dict[str, float]:
+    """The span centred on each occurrence of a suspect, and its weight. A text's occurrences share a weight of one.
+
+    Spans in which the suspect has a character inserted, or is glued to its neighbours, weigh up to as much again.
+    """
+    chance, span, most = random.Random(0), training.kernel.span, max(map(len, suspects.values()))
+    occurrences, weights = np.bincount(plain.owners(np.concatenate(list(suspects.values())))), defaultdict(float)
+
+    def centred(phrase: str, place: int, shown: str, glued: bool = False) -> str:
+        before, after = plain.text(place - span, place), plain.text(place + len(phrase), place + len(phrase) + span)
+        whole = (before + shown + after).replace(" ", "-" if glued else " ")
+        return whole[(span + len(shown)) // 2 :][:span].strip(PADDING)
+
+    for phrase, places in suspects.items():
+        shares = 1 / occurrences[plain.owners(places)]
+        for place, share in zip(places, shares):
+            weights[centred(phrase, place, phrase)] += share
+        for _ in range(training.disguises * len(places) // most):
+            at = chance.randint(1, max(len(phrase) - 1, 1))
+            inserted = chance.choice(["", " ", phrase[at - 1], *chance.choices(string.ascii_lowercase + "-", k=2)])
+            disguised = centred(phrase, chance.choice(places), phrase[:at] + inserted + phrase[at:], glued=not inserted)
+            weights[disguised] += shares.sum() / training.disguises
+    return weights
+
+
+def _hard_spans(plain: PlainTexts, margins: np.ndarray, span: int, count: int | None) -> list[str]:
+    """Spans that lie within the margin, worst first. Of those that start close together, the worst stands for all.
+
+    The very worst are mostly one word in many surroundings, so `count` are picked at ever wider steps.
+    """
+    blocks = np.pad(margins, (0, -len(margins) % span), constant_values=-np.inf).reshape(-1, span)
+    peaks = span * np.arange(len(blocks)) + blocks.argmax(axis=1)
+    peaks = peaks[margins[peaks] > -1]
+    peaks = peaks[np.argsort(-margins[peaks], kind="stable")]
+    if count is not None and count < len(peaks):
+        peaks = peaks[np.arange(count) + np.geomspace(1, len(peaks) - count, count).astype(int) - 1]
+    return [plain.text(place, place + span).strip(PADDING) for place in peaks]
 
 
 def _fit_machine(features: np.ndarray, signs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Weights and, last, the bias of a linear machine with squared hinge loss, by damped Newton steps."""
-    rows = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-    weights = np.zeros(rows.shape[1])
-
-    def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + penalties @ np.maximum(1 - rows @ candidate, 0) ** 2
-
-    for _ in range(30):
-        support = rows @ weights < 1
-        weighted = rows[support] * penalties[support, None]
-        step = np.linalg.solve(weighted.T @ rows[support] + np.eye(len(weights)), weighted.sum(axis=0)) - weights
-        weights = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
-        if np.abs(step).max() < 1e-3:
+    rows = np.column_stack([features, np.ones(len(features))])
+    rows *= signs[:, None]
+    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    for _ in range(50):
+        roots = np.sqrt(penalties[margins < 1])
+        support = rows[margins < 1]
+        support *= roots[:, None]
+        step = np.linalg.solve(support.T @ support + np.eye(len(weights)), roots @ support) - weights
+        moves, lengths = rows @ step, 0.5 ** np.arange(10)[:, None]
+        shortfalls = np.maximum(1 - margins - lengths * moves, 0)
+        losses = ((weights + lengths * step) ** 2).sum(axis=1) + shortfalls**2 @ penalties
+        length = lengths[losses.argmin()]
+        weights, margins = weights + length * step, margins + length * moves
+        if np.abs(moves).max() < 1e-2:
             break
     return weights
 
 
-def fit(texts: list[str], toxic: list[bool], landmarks: int = 384, penalty: float = 2.0) -> ToxicityModel:
-    """Fit the machine to labelled texts in memory. Without words in both classes the score is constant.
+def _fragments(suspects: dict[str, list[int]], kernel: Kernel) -> Iterator[str]:
+    """The suspects between hyphens and between spaces, then with one character cut off, with two, and so on."""
+    yield from (f"-{phrase}-"[: kernel.span] for phrase in suspects)
+    for cut in range(kernel.span):
+        for phrase in (f" {phrase} " for phrase in suspects):
+            if len(phrase) - cut >= min(kernel.lengths):
+                yield from (phrase[start:][: min(len(phrase) - cut, kernel.span)] for start in range(cut + 1))
+
+
+def _threshold(margins: np.ndarray, toxic: np.ndarray, toxic_share: float) -> float:
+    """The lowest threshold with the fewest errors. It stays within half the margin, so that one insult is enough."""
+    thresholds = np.linspace(0, 0.5, 21)
+    wrong = (margins >= thresholds[:, None]) != toxic
+    errors = toxic_share * wrong[:, toxic].mean(axis=1) + (1 - toxic_share) * wrong[:, ~toxic].mean(axis=1)
+    return float(thresholds[errors.argmin()])
+
+
+def fit(
+    texts: list[str], toxic: list[bool], training: Training = Training(), toxic_share: float | None = None
+) -> ToxicityModel:
+    """Fit the machine to labelled texts in memory. If no phrase tells the classes apart, the score is constant.
 
-    Half of the landmarks are the most suspect words, and half the clean words most like them. Sentences
-    that the same word stands for are one weighted example, and repeated insults are also learned with a
-    character inserted. Of the clean sentences, each fit adds those that the one before found hardest.
+    Up to half of the landmarks are the suspect phrases and their fragments, and the rest hard clean spans.
+    Give `toxic_share` if the texts were sampled by class.
     """
-    sentences, toxic = split_sentences(pa.array(texts, pa.string())), np.array(toxic, bool)
-    vocabulary = np.array(sentences.vocabulary, object)
-    usable = np.array([0 < len(word) <= WORD_CHARACTERS for word in vocabulary], bool)
-    worded = segment_sums(usable[sentences.words], sentences.word_offsets[sentences.sentence_offsets]) > 0
-    if toxic[worded].all() or not toxic[worded].any():
-        return ToxicityModel(None, np.zeros(0), 1.0 if len(toxic) and toxic.all() else -1.0)
-
-    stems = pa.array([word[:_STEM_CHARACTERS] for word in vocabulary]).dictionary_encode().indices.to_numpy()
-    own, in_clean = _evidence(np.arange(len(vocabulary)), sentences, toxic)
-    evidence = np.where(own > 0, own + _evidence(stems.astype(np.int64), sentences, toxic)[0], 0) * usable
-    suspects, clean = vocabulary[_top(evidence, usable, landmarks // 2)], usable & (in_clean > 0)
-    likeness = np.zeros(len(vocabulary))
-    blocks = Landmarks(suspects).kernel_blocks(vocabulary[clean])
-    likeness[clean] = np.concatenate([block.max(axis=1) for block in blocks])
-    hard = _top(likeness * np.log1p(in_clean), clean, _HARD_WORDS)
-    marks = Landmarks(dict.fromkeys([*suspects, *vocabulary[hard[: landmarks // 2]]]))
-    whitening, chance, model = marks.whitening(), random.Random(0), None
-
-    margins = (evidence / max(evidence.max(), 1e-9) - 1) * 0.75
-    for _ in range(_FITS):
-        if model:
-            margins = np.where(usable, model.margins(sentences.vocabulary), -np.inf)
-            hard = np.union1d(hard, _top(margins, clean, _HARD_WORDS))
-        found = _toxic_sentences(sentences, toxic, margins) * usable
-        insults = np.flatnonzero(found)
-        repeated = np.repeat(insults[found[insults] > 1], _DISGUISES)
-        words = [*vocabulary[insults], *(_disguise(word, chance) for word in vocabulary[repeated]), *vocabulary[hard]]
-        weights = [np.log2(1 + found[insults]), np.log2(found[repeated]) / _DISGUISES, np.log2(1 + in_clean[hard])]
-        # A last example without features, weighing as much as the hard ones, stands for all unrelated words.
-        features = np.vstack([marks.kernel(words) @ whitening, np.zeros(whitening.shape[1])])
-        signs = np.where(np.arange(len(features)) < len(insults) + len(repeated), 1.0, -1.0)
-        solution = _fit_machine(features, signs, penalty * np.concatenate([*weights, [len(hard)]]))
-        model = ToxicityModel(marks, whitening @ solution[:-1], float(solution[-1]))
-    return model
+    texts, toxic = pa.array(texts, pa.string()), np.array(toxic, bool)
+    kernel, simplify = training.kernel, Simplifier(training.kernel.span)
+    plain = simplify(texts)
+    if not (suspects := _suspects(plain, toxic, training)):
+        return ToxicityModel(kernel, [], np.zeros(0), 1.0 if len(toxic) and toxic.all() else -1.0)
+    insults, plain = _toxic_spans(plain, suspects, training), simplify(texts.filter(~toxic))
+
+    own = list(dict.fromkeys([*_fragments(suspects, kernel), *insults]))[: training.landmarks // 2]
+    marks, coefficients, bias, hard = Landmarks(own, kernel), np.ones(len(own)), -1.0, {}
+    for _ in range(training.fits):
+        margins = SpanSums(marks.subsequence_weights(coefficients), kernel)(plain.codes) + bias
+        for rank, span in enumerate(_hard_spans(plain, margins, kernel.span, training.hard_spans)):
+            hard[span] = min(rank, hard.get(span, rank))
+        marks = Landmarks(list(dict.fromkeys([*own, *sorted(hard, key=hard.get)]))[: training.landmarks], kernel)
+        # The empty span, weighing as much as all others, stands for those that resemble no landmark.
+        spans, whitening = [*insults, *hard, ""], marks.whitening()
+        signs = np.where(np.arange(len(spans)) < len(insults), 1.0, -1.0)
+        penalties = training.penalty * np.array([*insults.values(), *[1.0] * len(hard), len(spans)])
+        solution = _fit_machine(marks.kernel(spans) @ whitening, signs, penalties)
+        coefficients, bias = whitening @ solution[:-1], float(solution[-1])
+    model = ToxicityModel(kernel, marks.spans, coefficients, bias)
+    return replace(model, threshold=_threshold(Scorer(model).margins(texts), toxic, toxic_share or toxic.mean()))
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 3000, max_example_bytes: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 3000,
+    max_example_bytes: int = 20_000,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Fit a model to the `documents` that `labels` (`doc_id`, `toxic` as 0 or 1) marks.
 
     The fit uses a repeatable sample of at most `max_examples` rows, half from each class, less those
     longer than `max_example_bytes`; only that sample reaches the driver. Labels with nulls are ignored.
-    An id with both labels is toxic, and of a repeated id the greatest text counts.
+    An id with both labels is toxic, and of a repeated id the greatest text counts. Empty tables give a
+    model that finds every text clean.
     """
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -237,14 +282,15 @@ def train(
     short = corpus.texts(documents).where(F.octet_length("text") <= max_example_bytes)
     sample = short.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text"))
     _, labelled, texts = sample.toArrow().sort_by("doc_id").columns
-    return fit(texts.to_pylist(), labelled.to_pylist())
+    toxic_share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    return fit(texts.to_pylist(), labelled.to_pylist(), training, toxic_share)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, `score` and `predicted` (1 from a score of 0.5 on) for every row, without a shuffle.
 
-    Only the text decides, all of it. A null or empty text gets the score of a sentence without words.
-    Null and repeated ids pass through, and other columns are ignored.
+    Only the text decides, every span of it however long it is. A null or empty text gets the lowest
+    score. Null and repeated ids pass through, an empty table gives no rows, and other columns are ignored.
     """
     scored = documents.select(F.col("doc_id").cast("long"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
