@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.helpers import by_id, documents
-from wardline.llm import line_dedup, suffix_array
+from wardline.llm import line_dedup, queries, suffix_array
 from wardline.sources import scratch
 
 
@@ -36,7 +36,7 @@ def test_random_texts_over_few_lines_match_brute_force_across_partitions(spark,
     texts |= {70: texts[3], 71: "\n".join(["a"] * 14), 72: f"{texts[5]}\nnew\n{texts[6]}"}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        result = by_id(line_dedup.deduplicate_lines(documents(spark, list(texts.items())), 7, min_documents))
+        result = by_id(line_dedup.deduplicate_lines(documents(spark, list(texts.items())), line_dedup.Rules(7, min_documents)))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {key: row.text for key, row in result.items()} == by_brute_force(texts, 7, min_documents)
@@ -64,6 +64,27 @@ def test_a_short_line_goes_once_many_documents_hold_it(spark):
     assert {row.lines_removed for row in result.values()} == {1}
 
 
+def test_a_short_line_that_is_rare_in_a_large_corpus_stays(spark):
+    text = "concat(id, CASE WHEN id % 400 = 1 THEN '\\nYes.' WHEN id % 100 = 0 THEN '\\nSign up' ELSE '' END)"
+    result = line_dedup.deduplicate_lines(spark.range(40_000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert result.selectExpr("count_if(text LIKE '%Yes.')", "count_if(text LIKE '%Sign up')").first() == (100, 1)
+
+
+def test_the_query_compares_a_few_lines_for_each_line_of_long_shuffled_documents(spark, tmp_path, monkeypatch):
+    lines = [f"this is the line numbered {number}" for number in range(30_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["own", *random.Random(0).sample(lines, len(lines))]))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    compared, compare = [], line_dedup._common_prefixes
+
+    def count_and_compare(items, pairs):
+        compared.append(pairs.selectExpr("sum(reach)").first()[0])
+        return compare(items, pairs)
+
+    monkeypatch.setattr(line_dedup, "_common_prefixes", count_and_compare)
+    assert sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect()) == [(*rows[0], 0), (2, "own", len(lines))]
+    assert compared[0] < 3 * len(lines)
+
+
 def test_odd_rows(spark):
     long = "word " * 50_000
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, long), (4, long), (5, "a"), (5, long + "\nkept"), (None, "gone")]

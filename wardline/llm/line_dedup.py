@@ -4,6 +4,8 @@ Lines are compared without their outer ASCII white space. Blank lines are not co
 neither match nor interrupt a run. "Later" means a greater `doc_id`, or further down the same text.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,21 @@ from wardline.llm import corpus, suffix_array
 from wardline.sources import scratch
 
 _TRIMMED = r"btrim(line, ' \t\u000B\u000C\r')"
+_PAIR = ["doc_id", "pos", "source_id", "source_pos"]
+_RUN = ["doc_id", "first_line", "last_line", "chars", "source_id", "source_line"]
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Which later copies go: runs of `min_chars` characters, and shorter lines that are boilerplate.
+
+    Such a line has a letter or digit and is held by `min_share` of all documents. In a small corpus a
+    share says little, so they must also number `min_documents`.
+    """
+
+    min_chars: int = 20
+    min_documents: int = 50
+    min_share: float = 0.005
 
 
 def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
@@ -34,44 +51,41 @@ def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     return corpus.spill(items.drop("digest", "gaps"), "repeated-lines", folder)
 
 
-def _short_boilerplate(items: DataFrame, min_chars: int, min_documents: int, folder: str) -> DataFrame:
-    """The later copies of short lines that many documents hold, each as a run of its own."""
-    short = items.where(F.col("worded") & (F.col("chars") < min_chars))
-    firsts = short.groupBy("id", "doc_id").agg(F.min("number").alias("number"))
-    common = firsts.groupBy("id").agg(F.expr("count(*) AS documents"), F.expr("min(struct(doc_id, number)) AS first"))
-    common = common.where(F.col("documents") >= min_documents)
-    common = common.selectExpr("id", "first.doc_id AS source_id", "first.number AS source_line")
-    later = short.join(corpus.spill(common, "common-lines", folder), "id")
-    return later.where("doc_id <> source_id OR number <> source_line").selectExpr(
-        "doc_id", "number AS first_line", "number AS last_line", "chars", "source_id", "source_line"
-    )
-
+def _common_prefixes(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each line of each pair's longest common prefix, beside its `source_line`.
 
-def _repeated_runs(texts: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    A pair is compared line by line within its `reach`, which is at most twice its match. So the work
+    follows the matches and not the length of their documents.
+    """
+    steps = F.expr("sequence(0L, least(reach, end - pos, source_end - source_pos) - 1)")
+    compared = pairs.dropDuplicates(_PAIR).select(*_PAIR, F.explode(steps).alias("step"))
+    compared = compared.selectExpr("*", "pos + step AS at", "source_pos + step AS source_at")
+    sources = items.selectExpr("doc_id AS source_id", "pos AS source_at", "id AS other", "number AS source_line")
+    lines = items.withColumnRenamed("pos", "at").drop("end")
+    compared = compared.join(sources, ["source_id", "source_at"]).join(lines, ["doc_id", "at"])
+    equal_so_far = F.bool_and(F.expr("id = other")).over(Window.partitionBy(*_PAIR).orderBy("step"))
+    matched = compared.withColumn("equal", equal_so_far).where("equal")
+    return matched.select(*_PAIR, "source_line", "id", "number", "chars", "worded")
+
+
+def _repeated_runs(texts: DataFrame, rules: Rules) -> DataFrame:
     with scratch.temporary_folder(texts.sparkSession, "suffix-array") as folder:
         items = _repeated_lines(texts, folder)
-        pairs = suffix_array.earlier_neighbours(suffix_array.sort_suffixes(items, folder), folder)
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "id", "number", "chars")))
-        sequences = corpus.spill(items.groupBy("doc_id", "end").agg(in_order.alias("lines")), "sequences", folder)
-
-        own = pairs.join(sequences, ["doc_id", "end"])
-        own = own.withColumn("own", F.expr("slice(lines, pos - lines[0].pos + 1, reach)")).drop("lines")
-        both = own.join(sequences.toDF("source_id", "source_end", "lines"), ["source_id", "source_end"])
-        both = both.withColumn("source", F.expr("slice(lines, source_pos - lines[0].pos + 1, reach)"))
-        common_prefix = "array_position(array_append(zip_with(own.id, source.id, (a, b) -> a <=> b), false), false) - 1"
-        runs = both.selectExpr(
-            "doc_id", "source_id", "source[0].number AS source_line", f"slice(own, 1, {common_prefix}) AS run"
+        suffixes = suffix_array.sort_suffixes(items, folder)
+        matched = _common_prefixes(items, suffix_array.earlier_neighbours(suffixes, folder))
+        matched = corpus.spill(matched, "matched", folder)
+        runs = matched.groupBy(*_PAIR).agg(
+            F.min("number").alias("first_line"),
+            F.max("number").alias("last_line"),
+            F.sum("chars").alias("chars"),
+            F.min("source_line").alias("source_line"),
         )
-        runs = runs.selectExpr(
-            "doc_id",
-            "run[0].number AS first_line",
-            "element_at(run, -1).number AS last_line",
-            "aggregate(run.chars, 0L, (sum, chars) -> sum + chars) AS chars",
-            "source_id",
-            "source_line",
-        )
-        boilerplate = _short_boilerplate(items, min_chars, min_documents, folder)
-        runs = runs.where(F.col("chars") >= min_chars).unionByName(boilerplate)
+
+        widespread = suffix_array.wide_intervals(suffixes, max(rules.min_share * texts.count(), rules.min_documents))
+        short = matched.where(F.col("worded") & (F.col("chars") < rules.min_chars))
+        short = short.join(corpus.spill(widespread, "widespread", folder), "id")
+        boilerplate = short.withColumns({"first_line": F.col("number"), "last_line": F.col("number")})
+        runs = runs.where(F.col("chars") >= rules.min_chars).select(*_RUN).union(boilerplate.select(*_RUN))
         longest_first = ["first_line", F.desc("last_line"), "source_id", "source_line"]
         earlier = Window.partitionBy("doc_id").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
         covered_to = F.max("last_line").over(earlier)
@@ -79,29 +93,26 @@ def _repeated_runs(texts: DataFrame, min_chars: int, min_documents: int) -> Data
         return corpus.spill(runs.where("last_line > covered_to").drop("covered_to"), "repeated-runs")
 
 
-def repeated_runs(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
-    """The maximal runs of lines that have an earlier copy and at least `min_chars` characters.
-
-    A later copy of a shorter line is a run too, if the line has a letter or digit and at least
-    `min_documents` documents hold it.
+def repeated_runs(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The maximal runs of lines that have an earlier copy and that the `rules` let go.
 
     Returns `doc_id`, `first_line` and `last_line` (from 0, inclusive), `chars`, and where one earlier
     copy starts: `source_id` and `source_line`. Runs may overlap, but none lies inside another. Odd
     rows are treated as in `deduplicate_lines`.
     """
-    return _repeated_runs(corpus.one_row_per_id(corpus.texts(documents)), min_chars, min_documents)
+    return _repeated_runs(corpus.one_row_per_id(corpus.texts(documents)), rules)
 
 
-def _removals(texts: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+def _removals(texts: DataFrame, rules: Rules) -> DataFrame:
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    removed = _repeated_runs(texts, min_chars, min_documents).groupBy("doc_id").agg(numbers.alias("removed"))
+    removed = _repeated_runs(texts, rules).groupBy("doc_id").agg(numbers.alias("removed"))
     # This table grows with the corpus, so it is joined the same way at every size and never broadcast.
     return corpus.spill(removed, "removed").hint("merge")
 
 
-def lines_to_remove(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
+def lines_to_remove(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """For each `doc_id` that has `repeated_runs`, the numbers of their lines as `removed`."""
-    return _removals(corpus.one_row_per_id(corpus.texts(documents)), min_chars, min_documents)
+    return _removals(corpus.one_row_per_id(corpus.texts(documents)), rules)
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -115,17 +126,17 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(F.transform(F.array(F.split(text, r"\n")), remaining)[0])
 
 
-def deduplicate_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 50) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each `doc_id` with its `text` less all `repeated_runs`, and the number of `lines_removed`.
 
-    The first copy of every line always stays. A short line that `min_documents` documents hold is
-    boilerplate and goes. A rarer one, or one without letters and digits, such as a closing brace, goes only
-    as part of a run that reaches `min_chars`; blank lines inside a run go with it. A text without runs is
-    returned unchanged, and a null text as an empty one. Rows with a null id are left out, and a
-    repeated id counts once, with its greatest text. Other columns are ignored.
+    The first copy of every line always stays. A short line that is no boilerplate, such as a closing
+    brace, goes only as part of a longer run; blank lines inside a run go with it. A text without runs is
+    returned unchanged, and a null text as an empty one. Texts of any length are compared whole. Rows with a
+    null id are left out, a repeated id counts once, with its greatest text, and an empty table gives no rows.
+    Other columns are ignored.
     """
     texts = corpus.one_row_per_id(corpus.texts(documents))
-    return texts.join(_removals(texts, min_chars, min_documents), "doc_id", "left").select(
+    return texts.join(_removals(texts, rules), "doc_id", "left").select(
         "doc_id",
         without_lines(F.col("text"), F.col("removed")).alias("text"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("lines_removed"),

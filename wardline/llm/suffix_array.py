@@ -122,3 +122,9 @@ def earlier_neighbours(suffixes: DataFrame, folder: str) -> DataFrame:
     borders = within.where("source_id IS NULL").repartition(F.col("path")[0]).sortWithinPartitions(*order)
     across = borders.mapInArrow(_scan_batches, _NEIGHBOURS_DDL)
     return within.union(across).where("source_id IS NOT NULL").drop("before", "path")
+
+
+def wide_intervals(suffixes: DataFrame, min_documents: float) -> DataFrame:
+    """Each `id` whose interval of the array, the suffixes that start with it, spans `min_documents` documents."""
+    intervals = suffixes.groupBy(F.col("path")[0].alias("id")).agg(F.count_distinct("doc_id").alias("documents"))
+    return intervals.where(F.col("documents") >= min_documents).select("id")
