@@ -31,8 +31,11 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-# Words in a host's name that make it a blocked seed.
-BLOCKED_HOST_WORDS = "ads adult bets betting casino malware phishing pills poker porn spam xxx".split()
+# Words in a host's name, and the distrust that they seed. Those with harmless uses cannot block a host alone.
+SUSPECT_HOST_WORDS = {
+    **dict.fromkeys("ads adult".split(), 0.05),
+    **dict.fromkeys("bets betting casino malware phishing pills poker porn spam xxx".split(), 0.25),
+}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page's URL: by the rules, else by its host's place in the link graph."""
     pages = table(spark, data_dir, "pages")
-    seeds = url_filter.seeds_from_rules(url_filter.apply_rules(pages, URL_RULES), BLOCKED_HOST_WORDS)
+    seeds = url_filter.seeds_from_rules(url_filter.apply_rules(pages, URL_RULES), SUSPECT_HOST_WORDS)
     return url_filter.judge_urls(pages, URL_RULES, seeds)
 
 

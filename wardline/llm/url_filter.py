@@ -1,20 +1,17 @@
-"""Allowing and blocking URLs by explicit rules and, where none applies, by the link graph of hosts.
+"""Allowing and blocking URLs by explicit rules and, where none applies, by the `link_graph` of hosts.
 
-Trust flows along links from trusted seeds (TrustRank), and distrust flows against them from blocked
-seeds (Anti-TrustRank). Both are personalised PageRank. Everything here is DataFrame functions.
+Everything here is DataFrame functions.
 """
 
 import re
 import string
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm import corpus
-from wardline.sources import scratch
+from wardline.llm.link_graph import is_distrusted, propagate
 
 ALLOW, BLOCK = "allow", "block"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -63,74 +60,38 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source NOT IN ('', target)").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    """Seeds (`host`, `trusted`) among the hosts of `apply_rules`.
+def seeds_from_rules(ruled: DataFrame, suspect_words: Mapping[str, float]) -> DataFrame:
+    """Seeds (`host`, `trusted`, `mass`) among the hosts of `apply_rules`.
 
-    A host is blocked if a part of its name is one of `blocked_words`. Otherwise it is trusted if the
-    rules allow most of the pages that they decide, and blocked if they block every page it has.
+    A host is trusted if the rules allow most of the pages that they decide, and blocked if they block
+    every page it has. A part of its name that is one of `suspect_words` gives it that word's mass of
+    distrust, which trust can outweigh.
     """
-    word = "|".join(map(re.escape, blocked_words)) or "(?!)"
     hosts = ruled.groupBy("host").agg(
         F.count("*").alias("pages"),
         F.count_if(F.col("rule_verdict") == ALLOW).alias("allowed"),
         F.count_if(F.col("rule_verdict") == BLOCK).alias("blocked"),
     )
-    distrusted = F.col("host").rlike(f"(?<![a-z])({word})(?![a-z])") | F.expr("blocked = pages")
-    return hosts.where(distrusted | F.expr("allowed > blocked")).select("host", (~distrusted).alias("trusted"))
-
-
-def _unsettled(step: DataFrame, tolerance: float) -> list[bool]:
-    """The values of `trusted` under which more mass than `tolerance` is still moving."""
-    return [trusted for trusted, mass in step.groupBy("trusted").sum("mass").collect() if mass > tolerance]
-
-
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that a seed reaches, and whether it is a `blocked_seed`.
-
-    Every seed starts with a mass of 1, so a score does not shrink as the graph grows. A host keeps
-    1 - `damping` of what reaches it and passes the rest on. Trust and distrust each move until their own
-    moving mass is at most `tolerance`, so no score is short by more than that, however many seeds there
-    are. Each step is a join that Spark can split on a hub, and a sum that it pre-aggregates.
-    A host that is given as both kinds of seed is blocked. Links and seeds with nulls are ignored.
-    """
-    with scratch.temporary_folder(links.sparkSession, "link-graph") as folder:
-        both_ways = links.select("source", "target", "weight").dropna().where("weight > 0").selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (trusted, host, next)", "weight"
-        )
-        edges = corpus.spill(both_ways, "edges", folder)
-        totals = edges.groupBy("trusted", "host").agg(F.sum("weight").alias("total"))
-        shares = edges.join(corpus.spill(totals, "totals", folder), ["trusted", "host"])
-        shares = corpus.spill(shares.selectExpr("trusted", "host", "next", "weight / total AS share"), "shares", folder)
-
-        start = seeds.select("host", "trusted").dropna().groupBy("host").agg(F.min("trusted").alias("trusted"))
-        steps = [corpus.spill(start.withColumn("mass", F.lit(1.0)), "step", folder)]
-        while unsettled := _unsettled(steps[-1], tolerance):
-            moving = steps[-1].where(F.col("trusted").isin(unsettled))
-            moved = moving.join(shares, ["trusted", "host"]).groupBy(F.col("next").alias("host"), "trusted")
-            arrived = moved.agg(F.sum(F.col("mass") * F.col("share") * damping).alias("mass"))
-            steps.append(corpus.spill(arrived, "step", folder))
-
-        visits = reduce(DataFrame.unionByName, (step.withColumn("seed", F.lit(not n)) for n, step in enumerate(steps)))
-        kept = F.col("mass") * (1 - damping)
-        scores = visits.groupBy("host").agg(
-            F.sum(F.when(F.col("trusted"), kept).otherwise(0.0)).alias("trust"),
-            F.sum(F.when(~F.col("trusted"), kept).otherwise(0.0)).alias("distrust"),
-            F.expr("bool_or(seed AND NOT trusted)").alias("blocked_seed"),
-        )
-        return corpus.spill(scores, "host-scores")
+    by_name = (
+        F.when(F.col("host").rlike(f"(?<![a-z]){re.escape(word)}(?![a-z])"), mass)
+        for word, mass in suspect_words.items()
+    )
+    weighed = hosts.withColumn("distrust", F.greatest(F.expr("double(blocked = pages)"), F.lit(0.0), *by_name))
+    seeds = weighed.selectExpr("host", "stack(2, true, double(allowed > blocked), false, distrust) AS (trusted, mass)")
+    return seeds.where("mass > 0")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """A verdict for each row of `pages` (`page_id`, `url`, `html`), given `seeds` (`host`, `trusted`).
+    """A verdict for each row of `pages` (`page_id`, `url`, `html`), given `seeds` as `propagate` takes them.
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`. A fitting rule decides.
     Otherwise a host is blocked if it is a blocked seed, or if its distrust reaches `threshold` and
-    exceeds its trust. A url that is null or lacks `://` has an empty host and path. Null html has no
-    links. Null and repeated ids pass through, and other columns are ignored.
+    exceeds its trust; a tie is allowed. A url that is null or lacks `://` has an empty host and path. Null
+    html has no links, and urls and pages of any length are read whole. Null and repeated ids pass through,
+    an empty table gives no rows, and other columns are ignored.
     """
-    # Scores err by at most a hundredth of the threshold. Mass on a cycle never reaches 0, hence the lower bound.
-    scores = propagate(host_links(pages), seeds, tolerance=min(max(threshold / 100, 1e-12), 1e-4))
+    # Scores that tie never settle a verdict, so a hundredth of the threshold is ignored in any case.
+    scores = propagate(host_links(pages), seeds, tolerance=min(max(threshold / 100, 1e-12), 1e-4), threshold=threshold)
     judged = apply_rules(pages, rules).join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    suspect = F.col("blocked_seed") | (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
-    verdict = F.coalesce("rule_verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
+    verdict = F.coalesce("rule_verdict", F.when(is_distrusted(threshold), BLOCK).otherwise(ALLOW))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
