@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from wardline.llm import neighbours
+from wardline.llm import neighbours, queries
 
 
 def embeddings(spark, rows):
@@ -44,3 +44,17 @@ def test_odd_rows_and_ties(spark):
     found = neighbours.nearest_neighbours(table, table.where("vec_id = 0 OR vec_id > 3"))
     assert sorted(found.collect()) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    table = embeddings(spark, [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 1.0]), (4, [2.0]), (5, [-3.0])])
+    found = neighbours.nearest_neighbours(table, table.where("vec_id IN (1, 4)"), k=1, curves=2)
+    assert sorted(found.collect()) == [(1, 1, 3, 3.0), (4, 1, 5, -6.0)]
+
+
+def test_the_query_answers_every_twentieth_vector_with_high_recall(spark, data_dirs):
+    ids, vectors = map(np.array, zip(*queries.table(spark, data_dirs["small"], "embeddings").select("vec_id", "embedding").collect()))
+    scores = vectors @ vectors.T - 1e9 * np.eye(len(ids))
+    truth = {(ids[row], other) for row in np.flatnonzero(ids % 20 == 0) for other in ids[np.argsort(-scores[row])[:20]]}
+    found = [(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, data_dirs["small"]).collect()]
+    assert len(found) == len(truth) and len(truth & set(found)) >= 0.9 * len(truth)

@@ -11,7 +11,7 @@ Clustered embeddings need a narrow one. Vectors without structure need a share o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,33 +167,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return corpus.one_row_per_id(vectors.where(f"{finite} AND exists(vector, x -> x <> 0)"), "id", "vector")
 
 
-def nearest_neighbours(
-    embeddings: DataFrame,
-    queries: DataFrame,
-    k: int = 20,
-    recall: float = 0.95,
-    curves: int = 16,
-    sample_items: int = 4096,
-    sample_queries: int = 200,
+def _search(
+    items: DataFrame, asked: DataFrame, k: int, recall: float, curves: int, sample_items: int, sample_queries: int
 ) -> DataFrame:
-    """For each query the `k` rows found with the greatest inner product, other than that with its own id.
-
-    Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` (from 1), `vec_id` and `score`,
-    which is exact in double precision. Ties go to the smaller id. Every row is indexed; the projections
-    are scaled on `sample_items` rows and the window is measured on `sample_queries` queries.
-
-    Vectors that are null or zero, hold nulls or non-finite numbers, or lack the most common length take
-    no part, and nor do null ids. A repeated id counts once, with its greatest vector. Equal queries are
-    searched once. Of equal vectors only the `k` + 1 smallest ids can ever be returned, so copies of one
-    vector never crowd a window. Other columns are ignored.
-    """
-    spark, items, asked = embeddings.sparkSession, _usable(embeddings), _usable(queries)
-    common = items.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    items, asked = (rows.where(F.size("vector") == (common.length if common else 0)) for rows in (items, asked))
-    if asked.isEmpty():
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
-    with scratch.temporary_folder(spark, "hilbert") as folder:
+    """The search among vectors of one length. Neither table is empty."""
+    with scratch.temporary_folder(items.sparkSession, "hilbert") as folder:
         first_copies = top_per_group(items, ["vector"], [F.asc("id")], k + 1, "copy")
         items = corpus.spill(first_copies.drop("copy"), "items", folder)
         probes = corpus.spill(asked.groupBy("vector").agg(F.min("id").alias("id")), "probes", folder)
@@ -216,3 +194,32 @@ def nearest_neighbours(
         others = members.drop("vector").join(best, "probe").where("id <> query_id")
         ranked = top_per_group(others.drop("rank"), ["query_id"], [F.desc("score"), F.asc("id")], k, "rank")
         return corpus.spill(ranked.selectExpr("query_id", "rank", "id AS vec_id", "score"), "neighbours")
+
+
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    curves: int = 16,
+    sample_items: int = 4096,
+    sample_queries: int = 200,
+) -> DataFrame:
+    """For each query the `k` rows found with the greatest inner product, other than that with its own id.
+
+    Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` (from 1), `vec_id` and `score`,
+    which is exact in double precision. Ties go to the smaller id. Every row is indexed; the projections
+    are scaled on `sample_items` rows and the window is measured on `sample_queries` queries.
+
+    Vectors that are null or zero or hold nulls or non-finite numbers take no part, and nor do null ids.
+    A query meets the vectors of its own length, however long. A repeated id counts once, with its greatest
+    vector. Equal queries are searched once. Of equal vectors only the `k` + 1 smallest ids can ever be
+    returned, so copies of one vector never crowd a window. An empty table gives no rows, and other columns
+    are ignored.
+    """
+    items, asked = _usable(embeddings), _usable(queries)
+    found = [embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)]
+    for (length,) in asked.select(F.size("vector")).intersect(items.select(F.size("vector"))).collect():
+        of_length = (rows.where(F.size("vector") == length) for rows in (items, asked))
+        found.append(_search(*of_length, k, recall, curves, sample_items, sample_queries))
+    return reduce(DataFrame.union, found)
