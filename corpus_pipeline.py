@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data directory. All but the last return
 the columns of `docs`, whatever they are. From the second stage on a document is named by its id: rows
-with a null id are left out, and a repeated id counts once, with its greatest text.
+with a null id are left out, and a repeated id counts once, with its greatest text. Every stage reads
+texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,11 @@ from wardline.llm import corpus, jaccard_join, line_dedup, queries
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the model of the directory's labelled documents scores under 0.5. Null texts stay."""
+    """Keep the rows that the model of the directory's labelled documents scores under 0.5.
+
+    Null and empty texts stay, unless every label is toxic. One insult rejects a text however long it is.
+    Repeated rows are judged alike, and an empty table stays empty.
+    """
     return docs.where(queries.toxicity_model(spark, sf_dir).score(F.col("text")) < 0.5)
 
 
@@ -20,6 +25,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Delete later copies of repeated runs of lines, and the documents that consist of nothing else.
 
     Other texts, null and empty ones too, stay as they are. A changed text gets its `n_chars` anew.
+    Very long texts are compared whole, and an empty table stays empty.
     """
     docs = corpus.one_row_per_id(docs)
     removals = line_dedup.lines_to_remove(docs).alias("removals")
@@ -34,14 +40,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar texts. Wordless texts all stay."""
+    """Keep the document with the least id of each group of similar texts.
+
+    Null and wordless texts all stay, very long ones are compared whole, and an empty table stays empty.
+    """
     docs = corpus.one_row_per_id(docs)
     copies = jaccard_join.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*map(corpus.quoted, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens, one row for each piece."""
+    """Lay the documents out in sequences of 2,048 tokens, one row for each piece.
+
+    A null or empty text is its end token alone, a very long one is cut into many pieces, and an empty table gives none.
+    """
     return queries.pack(docs)
 
 

@@ -1,12 +1,15 @@
 import random
+import zlib
+from pathlib import Path
 
 import duckdb
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.helpers import by_id, documents, prose
-from wardline.llm import queries, statements
+from tests.llm.helpers import by_id, documents, prose, words_of
+from wardline.llm import corpus, queries, statements
 
 
 @pytest.mark.parametrize(
@@ -18,10 +21,27 @@ def test_query_matches_its_statement(spark, data_dirs, query, sql):
     assert sorted(map(tuple, query(spark, data_dirs["small"]).collect())) == sorted(database.sql(sql).fetchall())
 
 
+def test_every_document_gets_the_ids_of_the_sentencepiece_library(spark, data_dirs):
+    library = sentencepiece.SentencePieceProcessor(corpus.tokenizer_file("piece_bpe_32k.model"))
+    texts, found = by_id(queries.table(spark, data_dirs["small"], "documents")), by_id(queries.sentencepiece_ids(spark, data_dirs["small"]))
+    assert {key: row.ids for key, row in found.items()} == {key: library.encode(row.text or "") for key, row in texts.items()}
+
+
+def test_the_language_model_scores_all_documents_and_learns_from_six_sevenths(spark, data_dirs):
+    texts = queries.table(spark, data_dirs["small"], "documents").collect()
+    expected = {row.doc_id: (zlib.crc32(str(row.doc_id).encode()) % 7 == 2, len(words_of(row.text)) + 1) for row in texts}
+    found = by_id(queries.language_model_scores(spark, data_dirs["small"]))
+    assert {key: (row.held_out, row.n_tokens) for key, row in found.items()} == expected
+    assert {row.train_tokens for row in found.values()} == {sum(tokens for held_out, tokens in expected.values() if not held_out)}
+
+
 def test_toxicity_is_accurate_on_held_out_documents(spark, data_dirs):
-    scores = queries.toxicity_scores(spark, data_dirs["medium"]).where("held_out")
-    labelled = scores.join(queries.table(spark, data_dirs["medium"], "labels"), "doc_id")
-    assert labelled.agg(F.avg(F.expr("CAST(predicted = toxic AS int)"))).first()[0] > 0.95
+    data_dir = str(Path(data_dirs["medium"]).with_name("sf0.1"))
+    scores = queries.toxicity_scores(spark, data_dir).where("held_out")
+    labelled = scores.join(queries.table(spark, data_dir, "labels"), "doc_id")
+    measures = "avg(int(predicted = toxic))", "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
+    accuracy, precision, recall = labelled.selectExpr(*measures).first()
+    assert accuracy > 0.95 and precision > 0.92 and recall > 0.83
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
@@ -32,7 +52,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     labels = spark.createDataFrame([(key, key % 2) for key, _ in training], "doc_id long, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
-    first, second, own = (prose(chance, 60, 50) for _ in range(3))
+    first, second, own = (prose(chance, length, 50) for length in (60, 60, 100_000))
     rows = [(1, first), (2, first), (3, f"{own}\n{first}"), (4, second), (5, second + " w1"), (6, "w1 dimwit"), (7, None), (7, None), (8, "")]
     docs = documents(spark, [*rows, (None, "w2")]).withColumn("n_chars", F.length("text").cast("long"))
     kept = []

@@ -137,7 +137,8 @@ def exact_duplicates(documents: DataFrame, bucket_bytes: int = 64 << 20) -> Data
     distinct texts, or one text if that is longer. Copies are combined before they are shuffled.
 
     A null text is empty, and equals any text of white space alone. A null id loses ties. Repeated
-    rows all count, and exactly one row of each group is `kept`. Other columns are ignored.
+    rows all count, and exactly one row of each group is `kept`. An empty table gives no rows, and other
+    columns are ignored.
     """
     spark = documents.sparkSession
     numbered = corpus.texts(documents).withColumn("row", F.monotonically_increasing_id())

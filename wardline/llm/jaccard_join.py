@@ -140,7 +140,8 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than
     a shingle is one shingle. A null or wordless text has none and links with nothing. A similarity
     exactly at the threshold links. Rows with a null id are left out, and a repeated id counts once, with
-    its greatest text. Other columns are ignored.
+    its greatest text. Texts of any length are compared whole, an empty table gives no rows, and other columns
+    are ignored.
     """
     with scratch.temporary_folder(documents.sparkSession, "jaccard") as folder:
         members, sets = reduce_sets(corpus.one_row_per_id(corpus.texts(documents)), similarity, folder)

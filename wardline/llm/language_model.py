@@ -233,7 +233,8 @@ def score(documents: DataFrame, model: LanguageModel, shard_bytes: int = 2 << 30
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score`,
     `score` and `perplexity`. An executor's disk holds at most `shard_bytes` of the filter at a time, and
     each such shard takes one pass over the texts; the scores do not depend on that size. A null or empty
-    text is one end token. Null and repeated ids pass through, and other columns are ignored.
+    text is one end token, and a very long one is scored whole. Null and repeated ids pass through, an empty
+    table gives no rows, and other columns are ignored.
     """
     spark, rows = documents.sparkSession, corpus.texts(documents)
     frequent = model.words.where(F.col("count") > model.tokens * _FREQUENT_SHARE).toArrow().sort_by("key")

@@ -135,8 +135,8 @@ def pack_documents(
     Each group has less than one sequence's worth of padding.
 
     A null or empty text is the end id alone. Rows with a null id are left out, and a repeated id
-    counts once, with its greatest text. Equal lengths are dealt in the order of their ids. Other
-    columns are ignored.
+    counts once, with its greatest text. Equal lengths are dealt in the order of their ids. An empty
+    table gives no rows, and other columns are ignored.
     """
     vocabulary = Vocabulary.load(tokenizer_path)
     dtype = np.uint16 if max(vocabulary.size - 1, end_id) < 1 << 16 else np.uint32

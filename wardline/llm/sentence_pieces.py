@@ -253,7 +253,8 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
 
     `round_trip` says whether decoding the ids gives the text back. It does unless the model's
     normalisation changed something, as it turns U+2581 into a space. A null or empty text has no ids.
-    Rows are independent, so null and repeated ids pass through. Other columns are ignored.
+    Texts of any length are encoded whole. Rows are independent, so null and repeated ids pass through and an
+    empty table gives no rows. Other columns are ignored.
     """
     model = PieceModel.load(model_path)
 
