@@ -1,9 +1,13 @@
 """All pages here are made up, and none is among the labelled ones."""
 
+import random
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 
-from wardline.llm import decision_tree, html_text
+from wardline.llm import decision_tree, html_text, queries
 
 LONG = "The bridge was closed for most of the day while engineers looked at a crack in the northern pier."
 
@@ -30,6 +34,65 @@ def test_main_text(tree, page, expected):
     assert html_text.main_texts([page], tree) == [expected]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="top-story">{0}{1}</article>',
+        '<article class="post category-social">{0}{1}</article>',
+        '<div class="content-sidebar-wrap"><article>{0}{1}</article><aside>{2}</aside></div>',
+        "<form><nav>{2}</nav><article>{0}{1}</article></form>",
+        "<form>{0}{1}</form>",
+        '<article>{0}<section id="side-effects">{1}</section></article>',
+        '<article>{0}<section id="related-work">{1}</section></article>',
+        '<div class="post-date">May 3</div>{0}{1}',
+        '<div id="main"><header>{2}</header><article>{0}{1}</article></div>',
+        '<article>{0}{1}</article><div id="comments"><article>{2}{2}{2}{2}</article></div>',
+    ],
+)
+def test_misleading_markup_loses_no_article(tree, page):
+    filled = page.format(f"<h1>Bridge</h1><p>{LONG}", f"<h2>Repairs</h2><p>{LONG}", f"<p>Not this. {LONG}")
+    assert html_text.main_texts([filled], tree) == [f"Bridge\n{LONG}\nRepairs\n{LONG}"]
+
+
+def test_without_useful_markup_a_short_block_shares_the_fate_of_its_neighbours(tree):
+    link, short, long = "<div><a href=/>Home</a></div>", "<div>Nobody was hurt</div>", f"<div>{LONG}</div>"
+    pages = [link + long + short + long + link, link + short + link + long + long]
+    assert html_text.main_texts(pages, tree) == [f"{LONG}\nNobody was hurt\n{LONG}", f"{LONG}\n{LONG}"]
+    assert tree.feature < len(html_text.TEXT_FEATURES)
+
+
+def test_inline_adverts_go_and_references_of_any_length_are_decoded(tree):
+    advert = '<span class="ad">Buy <span>this</span> now</span><img class="ad">'
+    page = f"<article><p>a {advert} b &#{'0' * 5000}65; &#{'9' * 5000}; &#x{'f' * 5000};</article>"
+    assert html_text.main_texts([page], tree) == ["a b A \ufffd \ufffd"]
+
+
+def test_random_articles_come_back_whole_from_random_furniture(tree):
+    chance = random.Random(2)
+    wrappers = ["nav", "aside", "footer", "form", "header", "div class=ad", "div id=comments", "div class=cookie-notice"]
+
+    def words() -> str:
+        return " ".join(chance.choices(LONG.split(), k=int(1.5 ** chance.uniform(0, 13))))
+
+    def furniture() -> str:
+        return "".join(f"<{tag}><p>{words()}</{tag.split()[0]}>" for tag in chance.sample(wrappers, chance.randrange(4)))
+
+    articles = [[words() for _ in range(chance.randint(1, 9))] for _ in range(2000)]
+    pages = [f"{furniture()}<article><h1>{one[0]}</h1><p>{'<p>'.join(one[1:])}</article>{furniture()}" for one in articles]
+    assert html_text.main_texts(pages, tree) == ["\n".join(one) for one in articles]
+
+
+def test_the_query_gives_the_article_element_of_every_page(spark, data_dirs):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.S)[1])
+        texts = (unescape(re.sub("<[^>]*>", "", block.replace("<br>", " "))).split() for block in blocks)
+        return "\n".join(" ".join(words) for words in texts if words)
+
+    pages = queries.table(spark, data_dirs["medium"], "pages").collect()
+    expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in pages]
+    assert queries.page_texts(spark, data_dirs["medium"]).collect() == expected
+
+
 def test_the_tree_learns_from_the_callers_labels():
     tree = html_text.train([(f"<p>{LONG}<p><a href=/>Link {n}</a>", f"Link {n}") for n in range(3)] + [(None, None)])
     assert html_text.main_texts([f"<p>{LONG}<p><a href=/>Other link</a>"], tree) == ["Other link"]

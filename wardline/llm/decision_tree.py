@@ -28,15 +28,20 @@ def _gini(positives: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return positives * (sizes - positives) / sizes
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int = 2) -> Tree:
-    """Split greedily by Gini impurity. Ties go to the earlier feature; no rows give a leaf that says no."""
+def grow(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int = 2, first_levels: np.ndarray | int = 0
+) -> Tree:
+    """Split greedily by Gini impurity. Ties go to the earlier feature; no rows give a leaf that says no.
+
+    `first_levels` says for each feature from which level of the tree on it may be tested.
+    """
     size, positives = len(labels), int(labels.sum())
     leaf = Tree(2 * positives > size)
     if not max_depth or positives in (0, size):
         return leaf
     least, split = _gini(positives, size), None
-    for feature, column in enumerate(rows.T):
-        order = np.argsort(column)
+    for feature in np.flatnonzero(np.broadcast_to(first_levels, rows.shape[1]) <= 0).tolist():
+        order = np.argsort(column := rows[:, feature])
         values, below = column[order], np.cumsum(labels[order])
         cuts = np.flatnonzero(values[:-1] < values[1:]) + 1
         cuts = cuts[(cuts >= min_leaf) & (size - cuts >= min_leaf)]
@@ -47,4 +52,5 @@ def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int = 2
     if split is None:
         return leaf
     low = rows[:, split[0]] <= split[1]
-    return Tree(leaf.label, *split, *(grow(rows[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low)))
+    branches = (grow(rows[side], labels[side], max_depth - 1, min_leaf, first_levels - 1) for side in (low, ~low))
+    return Tree(leaf.label, *split, *branches)

@@ -1,15 +1,11 @@
 """The main text of web pages, from shallow features of text blocks (Kohlschütter et al., WSDM 2010).
 
-A page is flattened into blocks. A decision tree looks at the word count and link density of a block
-and of its two neighbours, and at the part of the page that the markup puts it in.
+A page is flattened into blocks. A decision tree sorts them by the word count and link density of a block
+and of its two neighbours. Only below its root may it also ask what the markup hints at.
 """
 
-import html
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from importlib import resources
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,190 +14,60 @@ from pyspark.sql import functions as F
 
 from wardline.llm.batches import chunks, offsets_of
 from wardline.llm.decision_tree import Tree, grow
+from wardline.llm.html_blocks import Block, flatten
 
-FEATURES = (
-    "region",
+TEXT_FEATURES = (
     "words",
     "link_density",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "heading",
+    "shorter_neighbour_words",
+    "words_under_heading",
 )
-# The values of `region`: marked as furniture, outside a marked article, on a page that marks none, in the article.
-FURNITURE, OUTSIDE, UNMARKED, ARTICLE = range(4)
-
-# HTML elements by what they do to the text.
-_UNSHOWN = "button iframe noscript script select style svg template textarea title".split()
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_CLOSED_BY_NEXT = frozenset("dd dt li td th".split())
-# Words of class names, ids and roles that pages commonly give their parts.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|adverts?|advertisement|advertising|alert|banner|breadcrumbs?|comments?"
-    r"|complementary|consent|contentinfo|cookies?|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo|related|replies|reply|share|side|sidebar|social|sponsored|subscribe|widget)"
-    r"(?![a-z])"
-)
-_HEADER_NAME = re.compile(r"(?<![a-z])(head|header|top|topbar)(?![a-z])")
-_ARTICLE_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
-)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
-_HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""")
-_END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in _UNSHOWN}
+HINTS = ("furniture", "outside")
+_LEVELS_WITHOUT_HINTS = 1
 _MAIN_MARK = "¶"
 
 
-class Block(NamedTuple):
-    text: str
-    words: int
-    link_density: float
-    region: int
-    heading: bool
-
-
-def _region(tag: str, attributes: str, around: int) -> int:
-    """The region of an element that lies in the region `around`."""
-    if tag == "body":
-        return around
-    attributes = attributes.lower()
-    names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-    if tag == "main":
-        return ARTICLE
-    if tag in _FURNITURE_TAGS or attributes and (_FURNITURE_NAME.search(names) or _HIDDEN.search(attributes)):
-        return FURNITURE
-    if around != OUTSIDE:
-        return around
-    if tag == "header" or _HEADER_NAME.search(names):
-        return FURNITURE
-    return ARTICLE if tag == "article" or _ARTICLE_NAME.search(names) else OUTSIDE
-
-
-class _Flattener:
-    """Turns a page's tags and text into blocks, forgiving unclosed and stray tags."""
-
-    def __init__(self):
-        self.blocks: list[Block] = []
-        self.elements = [("", OUTSIDE)]
-        self.open = Counter()
-        self.parts: list[str] = []
-        self.linked_words = 0
-        self.link_depth = 0
-        self.after_break = False
-
-    def text(self, raw: str) -> None:
-        self.parts.append(text := html.unescape(raw))
-        self.after_break = self.after_break and text.isspace()
-        if self.link_depth:
-            self.linked_words += len(text.split())
-
-    def end_block(self) -> None:
-        if words := "".join(self.parts).split():
-            tag, region = self.elements[-1]
-            density = min(self.linked_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, region, tag in _HEADINGS))
-        self.parts, self.linked_words = [], 0
-
-    def start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
-            self.end_block()
-            for unclosed in ("p", tag if tag in _CLOSED_BY_NEXT else None):
-                if self.elements[-1][0] == unclosed:
-                    self.end_tag(unclosed)
-            if tag != "hr":
-                self.elements.append((tag, _region(tag, attributes, self.elements[-1][1])))
-                self.open[tag] += 1
-        elif tag == "a":
-            self.link_depth = len(self.elements) if "href" in attributes.lower() else 0
-        elif tag == "br":
-            self.parts.append(" ")
-            if self.after_break:
-                self.end_block()
-            self.after_break = True
-
-    def end_tag(self, tag: str) -> None:
-        if tag == "a":
-            self.link_depth = 0
-        elif tag in _BLOCKS:
-            self.end_block()
-            closed = None
-            while self.open[tag] and closed != tag:
-                closed = self.elements.pop()[0]
-                self.open[closed] -= 1
-            if len(self.elements) < self.link_depth:
-                self.link_depth = 0
-
-
-def flatten(page: str) -> list[Block]:
-    """The text blocks of a page, in order. One <br> is white space, and two in a row end a block."""
-    flattener, at = _Flattener(), 0
-    while match := _MARKUP.search(page, at):
-        if match.start() > at:
-            flattener.text(page[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match.groups("")
-        tag = tag.lower()
-        if closing:
-            flattener.end_tag(tag)
-        elif tag not in _END_TAGS:
-            flattener.start_tag(tag, attributes)
-        elif not attributes.endswith("/"):
-            at = end.end() if (end := _END_TAGS[tag].search(page, at)) else len(page)
-    flattener.text(page[at:])
-    flattener.end_block()
-    return flattener.blocks
-
-
-def features(blocks: list[Block]) -> list[tuple]:
-    """The `FEATURES` of each block of one page."""
-    outside = OUTSIDE if any(block.region == ARTICLE for block in blocks) else UNMARKED
+def _features(blocks: list[Block]) -> Iterator[tuple]:
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    return [
-        (outside if block.region == OUTSIDE else block.region, *own, *before, *after, block.heading)
-        for block, before, own, after in zip(blocks, sizes, sizes[1:], sizes[2:])
-    ]
+    for block, before, own, after in zip(blocks, sizes, sizes[1:], sizes[2:]):
+        unlinked = [words * (1 - density) for words, density in (before, after)]
+        yield *own, *before, *after, min(unlinked), block.heading * unlinked[1], block.furniture, block.outside
 
 
-def labelled_pages() -> list[tuple[str, str]]:
-    """The (html, main text) of the hand-labelled pages that come with the package.
+def features(pages: list[list[Block]]) -> np.ndarray:
+    """A row of `TEXT_FEATURES` and `HINTS` for each block of some pages."""
+    rows = [row for blocks in pages for row in _features(blocks)]
+    return np.array(rows, float).reshape(-1, len(TEXT_FEATURES) + len(HINTS))
 
-    Pages that mark no article come twice more: inside furniture, and beside an article. The same blocks
-    are not wanted there.
-    """
+
+def labelled_pages() -> list[tuple[str, str]]:
+    """The (html, main text) of the package's hand-labelled pages. Some have misleading markup, and some none."""
     source = resources.files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
-    pages = []
-    for page in source.split("<!DOCTYPE html>")[1:]:
-        blocks, plain = flatten(page), page.replace(_MAIN_MARK, "")
-        pages.append((plain, "\n".join(block.text[1:] for block in blocks if block.text.startswith(_MAIN_MARK))))
-        if all(block.region != ARTICLE for block in blocks):
-            pages += [(f"<aside>{plain}</aside>", ""), (f"{plain}<article>In brief</article>", "In brief")]
-    return pages
+    pages = source.split("<!DOCTYPE html>")[1:]
+    return [
+        (page.replace(_MAIN_MARK, ""), "\n".join(block.text[1:] for block in blocks if block.text[0] == _MAIN_MARK))
+        for page, blocks in zip(pages, flatten(pages))
+    ]
 
 
-def train(pages: Iterable[tuple[str, str]], max_depth: int = 6) -> Tree:
+def train(pages: Iterable[tuple[str, str]], max_depth: int = 8) -> Tree:
     """Learn from a small table of (html, main text). A block is wanted if it is a line of the main text."""
-    rows, wanted = [], []
-    for page, main_text in pages:
-        blocks, lines = flatten(page or ""), set((main_text or "").split("\n"))
-        rows += features(blocks)
-        wanted += [block.text in lines for block in blocks]
-    return grow(np.array(rows, float).reshape(-1, len(FEATURES)), np.array(wanted, bool), max_depth)
+    pages = [(page or "", set((main_text or "").split("\n"))) for page, main_text in pages]
+    flat = flatten([page for page, _ in pages])
+    wanted = [block.text in lines for blocks, (_, lines) in zip(flat, pages) for block in blocks]
+    first_levels = np.repeat([0, _LEVELS_WITHOUT_HINTS], [len(TEXT_FEATURES), len(HINTS)])
+    return grow(features(flat), np.array(wanted, bool), max_depth, first_levels=first_levels)
 
 
 def main_texts(pages: list[str], tree: Tree) -> list[str]:
     """For each page, the blocks that the tree keeps, joined by line breaks."""
-    blocks = [flatten(page) for page in pages]
-    rows = np.array([row for page in blocks for row in features(page)], float).reshape(-1, len(FEATURES))
-    kept = np.split(tree.predict(rows), offsets_of([len(page) for page in blocks])[1:-1])
-    return ["\n".join(block.text for block, keep in zip(page, keeps) if keep) for page, keeps in zip(blocks, kept)]
+    flat = flatten(pages)
+    kept = np.split(tree.predict(features(flat)), offsets_of([len(blocks) for blocks in flat])[1:-1])
+    return ["\n".join(block.text for block, keep in zip(blocks, keeps) if keep) for blocks, keeps in zip(flat, kept)]
 
 
 def extract(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -209,7 +75,8 @@ def extract(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one space. Without a `tree`,
     one is trained on `labelled_pages`. Null html, or a page with nothing but furniture, gives an empty
-    text. Rows are independent, so nulls and repeats pass through. Other columns are ignored.
+    text. A page of any length is read whole, and a reference beyond Unicode becomes U+FFFD. Rows are
+    independent, so nulls and repeats pass through and an empty table gives no rows. Other columns are ignored.
     """
     tree = tree or train(labelled_pages())
 
