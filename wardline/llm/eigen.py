@@ -31,7 +31,7 @@ def _clusters(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def refine(matrix: np.ndarray, vectors: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-    """Correct approximate eigenvectors until rounding stops the progress. Within a cluster they only become orthonormal."""
+    """Correct approximate eigenvectors until rounding stops the progress. In a cluster they only turn orthonormal."""
     together, previous = clusters[:, None] == clusters, np.inf
     while True:
         skew, projected, values = _residuals(matrix, vectors)

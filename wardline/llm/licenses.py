@@ -75,7 +75,8 @@ class LicenseIndex:
         for number, template in enumerate(templates):
             if not (words := _words_of(template.text)):
                 raise ValueError(f"The template for {template.label} has no words.")
-            exact, by_rarity = not template.key_phrases, sorted(set(words), key=lambda word: (-idf[word], -len(word), word))
+            exact = not template.key_phrases
+            by_rarity = sorted(set(words), key=lambda word: (-idf[word], -len(word), word))
             indexed = by_rarity[: 2 if exact else rare_words]
             for word in indexed:
                 postings[word].append((number << _START_BITS) + _START_OFFSET - words.index(word))
@@ -113,7 +114,8 @@ class LicenseIndex:
             return F.get(votes, rank + entry["quorum"] - 1) - vote <= entry["slack"]
 
         def place(vote: Column) -> Column:
-            return F.struct(template_of(vote).alias("template"), (vote % (1 << _START_BITS) - _START_OFFSET).alias("start"))
+            start = vote % (1 << _START_BITS) - _START_OFFSET
+            return F.struct(template_of(vote).alias("template"), start.alias("start"))
 
         return F.transform(F.array_distinct(F.filter(votes, has_quorum)), place)
 

@@ -91,7 +91,7 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         counts, first = one_edit_apart(letters, entries["longer"].to_numpy(), sizes)
         found = np.flatnonzero(counts)
         best = entries.take(first[found])
-        columns = {"word": entries["word"].take(found), "n_near": counts[found], "best": best["word"], "best_n": best["n"]}
+        columns = dict(word=entries["word"].take(found), n_near=counts[found], best=best["word"], best_n=best["n"])
         yield from pa.table(columns).to_batches()
 
 
@@ -128,7 +128,8 @@ def group_words(
 
         blocks = _blocks(vocabulary, max_block, folder).repartition("block")
         found = blocks.sortWithinPartitions("width", "block", F.desc("n"), "word").mapInArrow(_search_blocks, _FOUND)
-        near = found.groupBy("word").agg(F.expr("sum(n_near) AS n_near"), F.expr("min(struct(-best_n AS rank, best)) AS top"))
+        top = F.expr("min(struct(-best_n AS rank, best)) AS top")
+        near = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), top)
         dominated = f"-top.rank >= {dominance} * n"
         forms = vocabulary.join(near, "word", "left").selectExpr(
             "word",
@@ -139,7 +140,8 @@ def group_words(
         )
         forms = corpus.spill(forms, "forms", folder)
         rooted = forms.join(_roots(forms, folder), "word", "left")
-        return corpus.spill(rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n"), "variants")
+        variants = rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
+        return corpus.spill(variants, "variants")
 
 
 def group_variants(documents: DataFrame, min_length: int = 5, min_count: int = 3, dominance: float = 2) -> DataFrame:

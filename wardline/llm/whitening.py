@@ -64,7 +64,7 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Whitening:
-    """What was fitted on `count` vectors: their `sums` by dimension, and `components` as columns with their `variances`."""
+    """A fit on `count` vectors: their `sums` by dimension, and `components` as columns with their `variances`."""
 
     count: int
     sums: np.ndarray
@@ -125,7 +125,8 @@ def fit(vectors: DataFrame, components: int | None = None) -> Whitening:
         raise OverflowError("The vectors are too large for their covariance to fit double precision.")
     variances, directions = eigen.decompose(covariance)
     epsilon = np.finfo(np.float64).eps
-    rounding = len(sums) * (4 * epsilon * variances.max(initial=0) + (epsilon * np.abs(sums / count).max(initial=0)) ** 2)
+    offset = np.abs(sums / count).max(initial=0)
+    rounding = len(sums) * (4 * epsilon * variances.max(initial=0) + (epsilon * offset) ** 2)
     kept = np.flatnonzero(variances > rounding)[:components]
     return Whitening(count, sums, directions[:, kept], variances[kept], float(np.trace(covariance)))
 
