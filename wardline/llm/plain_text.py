@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardline.llm.batches import offsets_of, ranges, run_starts
+from wardline.llm.batches import chunk_bounds, offsets_of, ranges, run_starts
 from wardline.llm.string_kernel import PADDING, code_points
 
 # Both come before every letter and digit.
 SPACE, HYPHEN = ord(" "), ord("-")
+_BYTES_AT_ONCE = 1 << 18
 
 
 class PlainTexts(NamedTuple):
@@ -45,11 +46,7 @@ class Simplifier:
             self.known[code] = ord(character.lower()[0]) if character.isalnum() else parting
         return self.known[codes]
 
-    def __call__(self, texts: pa.Array) -> PlainTexts:
-        """Each text between spaces. What parts two words becomes a space if it holds one, and else a hyphen.
-
-        Three or more single letters in a row become one word.
-        """
+    def _simplified(self, texts: pa.Array) -> np.ndarray:
         margin = " " * (self.padding + 1)
         codes = self._folded(code_points("".join(f"{margin}{text} " for text in texts.to_pylist())))
         starts = offsets_of(pc.utf8_length(texts).to_numpy() + len(margin) + 1)[:-1]
@@ -62,5 +59,16 @@ class Simplifier:
         parts = (codes == SPACE) | (codes == HYPHEN)
         singles = np.flatnonzero(parts[:-2] & parts[2:]) + 1
         threes = singles[:-2][singles[2:] - singles[:-2] == 4]
-        codes = np.delete(codes, np.concatenate([threes + 1, threes + 3]))
-        return PlainTexts(codes, np.append(np.flatnonzero(codes == ord(PADDING))[:: self.padding], len(codes)))
+        return np.delete(codes, np.concatenate([threes + 1, threes + 3]))
+
+    def __call__(self, texts: pa.Array) -> PlainTexts:
+        """Each text between spaces. What parts two words becomes a space if it holds one, and else a hyphen.
+
+        Three or more single letters in a row become one word.
+        """
+        codes, size = np.empty(texts.nbytes + len(texts) * (self.padding + 2), np.uint32), 0
+        for start, stop in chunk_bounds(texts, _BYTES_AT_ONCE):
+            some = self._simplified(texts[start:stop])
+            codes[size : size + len(some)] = some
+            size += len(some)
+        return PlainTexts(codes[:size], np.append(np.flatnonzero(codes[:size] == ord(PADDING))[:: self.padding], size))

@@ -11,6 +11,7 @@ from every position, at a cost that does not depend on the number of landmarks.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +24,6 @@ PADDING = "\0"
 # Weights are added as integers in this unit, so that a span's sum does not depend on what precedes it.
 _UNIT = 2.0**-22
 _POSITIONS_AT_ONCE = 1 << 14
-_SPANS_AT_ONCE = 1024
 
 
 def code_points(text: str) -> np.ndarray:
@@ -69,7 +69,7 @@ class Trie:
         self.symbols[list(map(ord, letters))] = list(letters.values())
         # A state is the place of its row in the table. The first row is a dead end, and the second the root.
         self.root = width = len(letters) + 1
-        prefixes = dict.fromkeys(["", *(one[:size] for size in range(max(kernel.lengths)) for one in subsequences)])
+        prefixes = {"": None} | dict.fromkeys(one[:size] for size in range(max(kernel.lengths)) for one in subsequences)
         states = {prefix: row * width for row, prefix in enumerate(prefixes, 1)}
         self.table = np.zeros((len(states) + 1) * width, np.int32)
         for prefix in filter(None, states):
@@ -120,30 +120,34 @@ class Landmarks:
     """Spans indexed by their subsequences, so that only matching pairs are ever multiplied."""
 
     def __init__(self, spans: Sequence[str], kernel: Kernel):
-        self.spans, numbers = list(spans), {}
-        entries = sorted(
+        self.spans, self.definition, numbers = list(spans), kernel, {}
+        entries = (
             (numbers.setdefault(subsequence, len(numbers)), landmark, weight)
             for landmark, span in enumerate(self.spans)
             for subsequence, weight in kernel.features(span).items()
         )
-        self.subsequences, self.trie = list(numbers), Trie(list(numbers), kernel)
-        entries = np.array(entries).reshape(-1, 3).T
-        (self.subsequence, self.landmark), self.weights = entries[:2].astype(np.intp), entries[2]
-        self.counts, self.starts = np.zeros((2, len(self.trie.table)), np.int32)
-        self.counts[self.trie.edges] = counts = np.bincount(self.subsequence)
-        self.starts[self.trie.edges] = offsets_of(counts)[:-1]
+        entries = np.fromiter(entries, [("subsequence", np.intp), ("landmark", np.intp), ("weight", float)])
+        self.entries, self.subsequences = entries[np.argsort(entries["subsequence"], kind="stable")], list(numbers)
+
+    @cached_property
+    def _index(self) -> tuple[Trie, np.ndarray]:
+        """The trie, and for each of its edges one more than the number of the subsequence that ends there."""
+        trie = Trie(self.subsequences, self.definition)
+        numbers = np.zeros(len(trie.table), np.int32)
+        numbers[trie.edges] = np.arange(len(trie.edges)) + 1
+        return trie, numbers
 
     def kernel(self, spans: Sequence[str]) -> np.ndarray:
         """The kernel matrix, with a row for each span and a column for each landmark."""
-        rows, stride = np.zeros((len(spans), len(self.spans))), 2 * self.trie.kernel.span
-        for first in range(0, len(spans), _SPANS_AT_ONCE):
-            text = code_points("".join(span.ljust(stride, PADDING) for span in spans[first : first + _SPANS_AT_ONCE]))
-            for _, gaps, edges in self.trie.walk(text, len(text)):
-                at = np.flatnonzero(self.counts.take(edges))
-                counts = self.counts[edges[at]]
-                entries = ranges(self.starts[edges[at]], counts)
-                cells = np.repeat((first + at // stride) * len(self.spans), counts) + self.landmark[entries]
-                np.add.at(rows.ravel(), cells, self.weights[entries] * self.trie.kernel.decay**gaps)
+        (trie, numbers), offsets = self._index, offsets_of(np.bincount(self.entries["subsequence"]))
+        rows, stride = np.zeros((len(spans), len(self.spans))), 2 * self.definition.span
+        text = code_points("".join(span.ljust(stride, PADDING) for span in spans))
+        for _, gaps, edges in trie.walk(text, len(text)):
+            at = np.flatnonzero(numbers.take(edges))
+            starts, stops = offsets[numbers[edges[at]] - 1], offsets[numbers[edges[at]]]
+            entries = self.entries[ranges(starts, stops - starts)]
+            cells = np.repeat(at // stride * len(self.spans), stops - starts) + entries["landmark"]
+            np.add.at(rows.ravel(), cells, entries["weight"] * self.definition.decay**gaps)
         return rows
 
     def whitening(self) -> np.ndarray:
@@ -153,5 +157,6 @@ class Landmarks:
 
     def subsequence_weights(self, coefficients: np.ndarray) -> dict[str, float]:
         """What each subsequence adds to the sum of a span's kernels with the landmarks, weighted by `coefficients`."""
-        weights = np.bincount(self.subsequence, self.weights * coefficients[self.landmark])
+        shares = self.entries["weight"] * coefficients[self.entries["landmark"]]
+        weights = np.bincount(self.entries["subsequence"], shares)
         return dict(zip(self.subsequences, weights.tolist()))

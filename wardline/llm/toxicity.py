@@ -13,6 +13,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus
-from wardline.llm.batches import chunk_bounds, pack
+from wardline.llm.batches import chunk_bounds, run_starts
 from wardline.llm.plain_text import HYPHEN, PlainTexts, Simplifier
 from wardline.llm.string_kernel import PADDING, Kernel, Landmarks, SpanSums
 
 _MARGIN_SLOPE = 4.0
 _CHUNK_BYTES = 1 << 20
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,10 @@ class ToxicityModel:
     bias: float
     threshold: float = 0.0
 
+    def subsequence_weights(self) -> dict[str, float]:
+        """What each subsequence of a span adds to its margin."""
+        return Landmarks(self.landmarks, self.kernel).subsequence_weights(self.coefficients)
+
     def score(self, text: Column) -> Column:
         """A column of scores from 0 to 1. From 0.5 on, the text is toxic."""
         scorer = Scorer(self)
@@ -76,9 +82,7 @@ class Scorer:
     """Applies a model to texts in memory. Its tables are mostly zeros, so each task builds its own on first use."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.weights = model, {}
-        if model.landmarks:
-            self.weights = Landmarks(model.landmarks, model.kernel).subsequence_weights(model.coefficients)
+        self.model, self.weights = model, model.subsequence_weights()
         self._tables: tuple[Simplifier, SpanSums] | None = None
 
     def margins(self, texts: pa.Array) -> np.ndarray:
@@ -95,8 +99,17 @@ class Scorer:
         return 0.5 + 0.5 * np.tanh(_MARGIN_SLOPE / 2 * (self.margins(texts) - self.model.threshold))
 
 
-def _numbered(values: pa.Array | np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Equal keys get equal numbers, from 0 on without gaps."""
+    order, numbers = np.argsort(keys), np.zeros(len(keys), np.int32)
+    keys = keys[order]
+    numbers[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    return numbers
+
+
+def _word_numbers(plain: PlainTexts, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    numbers = defaultdict(count().__next__)
+    return np.fromiter((numbers[plain.text(start, stop)] for start, stop in zip(starts, stops)), np.int32, len(starts))
 
 
 def _evidence(phrases: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -104,24 +117,26 @@ def _evidence(phrases: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.
 
     It is 0 unless the share of toxic texts that hold the phrase is ten times that of clean ones.
     """
-    pairs = pa.array(phrases * len(toxic) + owners).unique().to_numpy()
-    phrase, owner = np.divmod(pairs, len(toxic))
-    in_toxic, in_clean = (np.bincount(phrase, side[owner]) for side in (toxic, ~toxic))
-    holders, base = in_toxic + in_clean, toxic.mean()
+
+    def holders(side: np.ndarray) -> np.ndarray:
+        pairs = np.sort(phrases[side] * np.int64(len(toxic)) + owners[side])
+        return np.bincount(pairs[run_starts(pairs)] // len(toxic), minlength=phrases.max() + 1).astype(np.float32)
+
+    in_toxic, in_clean, base = holders(toxic[owners]), holders(~toxic[owners]), float(toxic.mean())
     sides = (in_toxic, base), (in_clean, 1 - base)
-    ratio = sum(seen * np.log(np.maximum(seen, 1) / (holders * share)) for seen, share in sides)
-    return (ratio * (in_toxic / base >= 10 * in_clean / (1 - base))).astype(np.float32)[phrases]
+    ratio = sum(seen * np.log(np.maximum(seen, 1) / ((in_toxic + in_clean) * share)) for seen, share in sides)
+    return (ratio * (in_toxic / base >= 10 * in_clean / (1 - base)))[phrases]
 
 
 def _phrases(plain: PlainTexts, borders: np.ndarray, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For stems, words, pairs of words and so on: the number of the one that starts at each word, and its end."""
     starts, stops = borders.reshape(-1, 2).T
     stem_stops = np.minimum(stops, starts + training.stem_characters)
-    yield _numbered(pack(plain.codes, np.column_stack([starts, stem_stops]).ravel())[::2]), stem_stops
-    phrases = words = _numbered(pack(plain.codes, borders)[::2])
+    yield _word_numbers(plain, starts, stem_stops), stem_stops
+    phrases = words = _word_numbers(plain, starts, stops)
     yield words, stops
     for further in range(1, min(training.phrase_words, len(words))):
-        yield (phrases := _numbered(phrases[:-1] * len(words) + words[further:])), stops[further:]
+        yield (phrases := _numbered(phrases[:-1] * np.int64(len(words)) + words[further:])), stops[further:]
 
 
 def _suspects(plain: PlainTexts, toxic: np.ndarray, training: Training) -> dict[str, list[int]]:
@@ -130,12 +145,12 @@ def _suspects(plain: PlainTexts, toxic: np.ndarray, training: Training) -> dict[
     A phrase does if it has at least half the evidence of the best in some toxic text, and more than chance
     gives among so many phrases. With few labels, as much as the median toxic text's best is enough.
     """
-    borders = np.flatnonzero(np.diff(plain.codes > HYPHEN)) + 1
-    starts, owners = borders[::2], plain.owners(borders[::2])
+    borders = np.flatnonzero(np.diff(plain.codes > HYPHEN)).astype(np.int32) + 1
+    starts, owners = borders[::2], plain.owners(borders[::2]).astype(np.int32)
     if toxic[owners].all() or not toxic[owners].any():
         return {}
     # Of the phrases that start at one word, that with the most evidence is kept, or a longer one nearly as good.
-    strongest, ends = np.zeros(len(starts), np.float32), np.zeros(len(starts), np.int64)
+    strongest, ends = np.zeros(len(starts), np.float32), np.zeros_like(starts)
     for phrases, stops in _phrases(plain, borders, training):
         evidence = _evidence(phrases, owners[: len(stops)], toxic)
         better = np.flatnonzero((evidence > 0.95 * strongest[: len(stops)]) & toxic[owners[: len(stops)]])
@@ -176,31 +191,32 @@ def _toxic_spans(plain: PlainTexts, suspects: dict[str, list[int]], training: Tr
     return weights
 
 
-def _hard_spans(plain: PlainTexts, margins: np.ndarray, span: int, count: int | None) -> list[str]:
+def _hard_spans(plain: PlainTexts, model: ToxicityModel, wanted: int | None) -> list[str]:
     """Spans that lie within the margin, worst first. Of those that start close together, the worst stands for all.
 
-    The very worst are mostly one word in many surroundings, so `count` are picked at ever wider steps.
+    The very worst are mostly one word in many surroundings, so the `wanted` are picked at ever wider steps.
     """
+    span, margins = model.kernel.span, SpanSums(model.subsequence_weights(), model.kernel)(plain.codes) + model.bias
     blocks = np.pad(margins, (0, -len(margins) % span), constant_values=-np.inf).reshape(-1, span)
     peaks = span * np.arange(len(blocks)) + blocks.argmax(axis=1)
     peaks = peaks[margins[peaks] > -1]
     peaks = peaks[np.argsort(-margins[peaks], kind="stable")]
-    if count is not None and count < len(peaks):
-        peaks = peaks[np.arange(count) + np.geomspace(1, len(peaks) - count, count).astype(int) - 1]
+    if wanted is not None and wanted < len(peaks):
+        peaks = peaks[np.arange(wanted) + np.geomspace(1, len(peaks) - wanted, wanted).astype(int) - 1]
     return [plain.text(place, place + span).strip(PADDING) for place in peaks]
 
 
 def _fit_machine(features: np.ndarray, signs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Weights and, last, the bias of a linear machine with squared hinge loss, by damped Newton steps."""
-    rows = np.column_stack([features, np.ones(len(features))])
-    rows *= signs[:, None]
-    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, margins = np.zeros(features.shape[1] + 1), np.zeros(len(features))
     for _ in range(50):
-        roots = np.sqrt(penalties[margins < 1])
-        support = rows[margins < 1]
-        support *= roots[:, None]
-        step = np.linalg.solve(support.T @ support + np.eye(len(weights)), roots @ support) - weights
-        moves, lengths = rows @ step, 0.5 ** np.arange(10)[:, None]
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for support in np.array_split(np.flatnonzero(margins < 1), len(features) // _ROWS_AT_ONCE + 1):
+            rows = np.column_stack([features[support], np.ones(len(support))])
+            curvature += rows.T * penalties[support] @ rows
+            pull += (penalties * signs)[support] @ rows
+        step = np.linalg.solve(curvature, pull) - weights
+        moves, lengths = signs * (features @ step[:-1] + step[-1]), 0.5 ** np.arange(10)[:, None]
         shortfalls = np.maximum(1 - margins - lengths * moves, 0)
         losses = ((weights + lengths * step) ** 2).sum(axis=1) + shortfalls**2 @ penalties
         length = lengths[losses.argmin()]
@@ -219,6 +235,27 @@ def _fragments(suspects: dict[str, list[int]], kernel: Kernel) -> Iterator[str]:
                 yield from (phrase[start:][: min(len(phrase) - cut, kernel.span)] for start in range(cut + 1))
 
 
+def _examples(plain: PlainTexts, toxic: np.ndarray, training: Training) -> tuple[list[str], dict[str, float]] | None:
+    """The landmarks and the weighted spans that the toxic texts give, if any phrase explains them."""
+    if not (suspects := _suspects(plain, toxic, training)):
+        return None
+    insults = _toxic_spans(plain, suspects, training)
+    return list(dict.fromkeys([*_fragments(suspects, training.kernel), *insults]))[: training.landmarks // 2], insults
+
+
+def _fit_spans(insults: dict[str, float], clean: list[str], landmarks: list[str], training: Training) -> ToxicityModel:
+    """One fit in the Nyström features. The empty span, weighing as much as all others, stands for unrelated ones."""
+    marks, spans = Landmarks(landmarks, training.kernel), [*insults, *clean, ""]
+    whitening = marks.whitening()
+    features = np.empty((len(spans), whitening.shape[1]))
+    for first in range(0, len(spans), _ROWS_AT_ONCE):
+        features[first : first + _ROWS_AT_ONCE] = marks.kernel(spans[first : first + _ROWS_AT_ONCE]) @ whitening
+    signs = np.where(np.arange(len(spans)) < len(insults), 1.0, -1.0)
+    penalties = training.penalty * np.array([*insults.values(), *[1.0] * len(clean), len(spans)])
+    solution = _fit_machine(features, signs, penalties)
+    return ToxicityModel(training.kernel, landmarks, whitening @ solution[:-1], float(solution[-1]))
+
+
 def _threshold(margins: np.ndarray, toxic: np.ndarray, toxic_share: float) -> float:
     """The lowest threshold with the fewest errors. It stays within half the margin, so that one insult is enough."""
     thresholds = np.linspace(0, 0.5, 21)
@@ -237,25 +274,15 @@ def fit(
     """
     texts, toxic = pa.array(texts, pa.string()), np.array(toxic, bool)
     kernel, simplify = training.kernel, Simplifier(training.kernel.span)
-    plain = simplify(texts)
-    if not (suspects := _suspects(plain, toxic, training)):
+    if not (examples := _examples(simplify(texts), toxic, training)):
         return ToxicityModel(kernel, [], np.zeros(0), 1.0 if len(toxic) and toxic.all() else -1.0)
-    insults, plain = _toxic_spans(plain, suspects, training), simplify(texts.filter(~toxic))
-
-    own = list(dict.fromkeys([*_fragments(suspects, kernel), *insults]))[: training.landmarks // 2]
-    marks, coefficients, bias, hard = Landmarks(own, kernel), np.ones(len(own)), -1.0, {}
+    (own, insults), clean, hard = examples, simplify(texts.filter(~toxic)), {}
+    model = ToxicityModel(kernel, own, np.ones(len(own)) / len(own), -1.0)
     for _ in range(training.fits):
-        margins = SpanSums(marks.subsequence_weights(coefficients), kernel)(plain.codes) + bias
-        for rank, span in enumerate(_hard_spans(plain, margins, kernel.span, training.hard_spans)):
+        for rank, span in enumerate(_hard_spans(clean, model, training.hard_spans)):
             hard[span] = min(rank, hard.get(span, rank))
-        marks = Landmarks(list(dict.fromkeys([*own, *sorted(hard, key=hard.get)]))[: training.landmarks], kernel)
-        # The empty span, weighing as much as all others, stands for those that resemble no landmark.
-        spans, whitening = [*insults, *hard, ""], marks.whitening()
-        signs = np.where(np.arange(len(spans)) < len(insults), 1.0, -1.0)
-        penalties = training.penalty * np.array([*insults.values(), *[1.0] * len(hard), len(spans)])
-        solution = _fit_machine(marks.kernel(spans) @ whitening, signs, penalties)
-        coefficients, bias = whitening @ solution[:-1], float(solution[-1])
-    model = ToxicityModel(kernel, marks.spans, coefficients, bias)
+        landmarks = list(dict.fromkeys([*own, *sorted(hard, key=hard.get)]))[: training.landmarks]
+        model = _fit_spans(insults, list(hard), landmarks, training)
     return replace(model, threshold=_threshold(Scorer(model).margins(texts), toxic, toxic_share or toxic.mean()))
 
 
