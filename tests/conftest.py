@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data directories by name: two of the generated ones, one full of odd rows, and one with no rows."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     generated = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(generated / "sf0.001"),

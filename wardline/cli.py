@@ -109,7 +109,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the files of the raw or the processed folder."""
-    return raw_files.inventory(folders.list_folder(spark, args.folder))
+    return raw_files.inventory(RawZone(spark, args.folder).list_files())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

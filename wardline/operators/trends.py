@@ -137,7 +137,8 @@ def bed_use_lags(current: DataFrame, max_lag_weeks: int = 4) -> DataFrame:
     ahead = F.collect_list(F.struct("week", use.alias("use"))).over(days(0, 7 * max_lag_weeks))
     rates = current.select("state", "week", F.col(RATE).alias("rate"), ahead.alias("ahead"))
     later = rates.where("rate BETWEEN 0 AND 100000").withColumn("later", F.explode("ahead"))
-    lagged = later.selectExpr("state", "rate", "datediff(later.week, week) AS days", "later.use.*").where("days % 7 = 0")
+    lagged = later.selectExpr("state", "rate", "datediff(later.week, week) AS days", "later.use.*")
+    lagged = lagged.where("days % 7 = 0")
     pairs = lagged.unpivot(["state", "rate", "days"], list(shares), "measure", "share").where("share IS NOT NULL")
     correlation = """IF(min(rate) < max(rate) AND min(share) < max(share),
         try_divide(covar_pop(rate, share), stddev_pop(rate) * stddev_pop(share)), NULL)"""

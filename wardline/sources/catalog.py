@@ -105,6 +105,14 @@ def register_weeks(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(_identifier(table))
 
 
+def newest_week(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the newest week of a table that is partitioned by `week`. The catalog alone says which that is."""
+    name = _identifier(table)
+    partitions = spark.sql(f"SHOW PARTITIONS {name}")
+    newest = partitions.selectExpr("max(try_cast(substring_index(partition, '=', -1) AS DATE)) AS week")
+    return spark.table(name).where(datasets.in_weeks(datasets.weeks_in(newest)))
+
+
 @dataclass(frozen=True)
 class Connector:
     """A table outside the catalog, named by a Spark data source and its options.

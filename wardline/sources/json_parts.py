@@ -183,12 +183,17 @@ def _split_files(files: DataFrame, folder: str, part_bytes: int, tasks: int, wit
 
 
 def split(
-    files: DataFrame, folder: str, part_bytes: int = PART_BYTES, within: str | None = None
+    files: DataFrame,
+    folder: str,
+    part_bytes: int = PART_BYTES,
+    within: str | None = None,
+    known: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """The `PARTS` of a listing (path, size_bytes, modified_at) of `folder`, and the tasks to read them with.
 
     The listing is computed once. `part_bytes` changes no record: a file is still sound or corrupt as a
-    whole, and a corrupt one is a single part. That part ends after `part_bytes`, with an ellipsis.
+    whole, and a corrupt one is a single part. That part ends after `part_bytes`, with an ellipsis. A file
+    that has `known` parts from an earlier call, and the same size and time as then, is not opened.
     """
     files, totals = scratch.materialize_and_measure(
         files.select(*_FILE),
@@ -202,6 +207,9 @@ def split(
     # A file of one range has no border to place.
     parts = files.where(f"size_bytes <= {part_bytes}").selectExpr("*", "0L start", "size_bytes stop", "false broken")
     if size := totals["divisible"]:
-        tasks = task_count(size // PART_BYTES + cores, size, cores)
-        parts = parts.union(_split_files(files.where(f"size_bytes > {part_bytes}"), folder, part_bytes, tasks, within))
+        large, tasks = files.where(f"size_bytes > {part_bytes}"), task_count(size // PART_BYTES + cores, size, cores)
+        if known is not None:
+            unchanged = scratch.materialize(known.join(large, _FILE, "left_semi"), "known", within)
+            parts, large = parts.union(unchanged), large.join(unchanged, _FILE, "left_anti")
+        parts = parts.union(_split_files(large, folder, part_bytes, tasks, within))
     return parts, task_count(totals["files"] + totals["size"] // PART_BYTES, totals["size"], cores)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardline.session import prepare
 from wardline.sources import json_parts, listing, paths, scratch
 from wardline.sources.file_log import FileLog
-from wardline.sources.folders import restored, stored_name
+from wardline.sources.folders import list_folder, restored, stored_name
 
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -124,14 +124,20 @@ class RawZone:
         cores = self.spark.sparkContext.defaultParallelism
         return FileIndex(self.folder, parts, json_parts.task_count(totals["parts"], totals["size"] or 0, cores))
 
-    def index(self) -> FileIndex:
-        """The files of all whole snapshots, and the loose ones."""
-        parts, tasks = json_parts.split(self.loose_files(), self.folder, self.part_bytes)
+    def index(self, known: DataFrame | None = None) -> FileIndex:
+        """The files of all whole snapshots, and the loose ones. The `known` parts of an earlier index are reused."""
+        parts, tasks = json_parts.split(self.loose_files(), self.folder, self.part_bytes, known=known)
         if not self.log.end():
             return FileIndex(self.folder, parts, tasks)
         landed = self.snapshot_index()
         return FileIndex(self.folder, parts.union(landed.parts), max(tasks, landed.tasks))
 
+    def list_files(self) -> DataFrame:
+        """Like `folders.list_folder`, with the files of whole snapshots too, named `<snapshot>/<file>`."""
+        name = restored(F.substring_index("path", "/", -2))
+        landed = self.log.parts(range(self.log.end())).where("start = 0").select(name, "size_bytes", "modified_at")
+        return list_folder(self.spark, self.folder).union(landed)
+
     def documents(self) -> DataFrame:
         """Everything in the zone as (file_name, modified_at, content) rows, a large file as several."""
         return self.index().documents()
