@@ -295,21 +295,22 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to the `documents` that `labels` (`doc_id`, `toxic` as 0 or 1) marks.
 
-    The fit uses a repeatable sample of at most `max_examples` rows, half from each class, less those
+    The fit uses a repeatable sample of at most `max_examples` rows, up to half of them toxic, less those
     longer than `max_example_bytes`; only that sample reaches the driver. Labels with nulls are ignored.
     An id with both labels is toxic, and of a repeated id the greatest text counts. Empty tables give a
     model that finds every text clean.
     """
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    toxic_labels, toxic_share = known.selectExpr("count_if(toxic)", "avg(double(toxic))").first()
+    toxic_examples = min(toxic_labels, max_examples // 2)
     toxic, clean = (
-        known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
-        for side in ("toxic", "NOT toxic")
+        known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+        for side, examples in (("toxic", toxic_examples), ("NOT toxic", max_examples - toxic_examples))
     )
     short = corpus.texts(documents).where(F.octet_length("text") <= max_example_bytes)
     sample = short.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text"))
     _, labelled, texts = sample.toArrow().sort_by("doc_id").columns
-    toxic_share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     return fit(texts.to_pylist(), labelled.to_pylist(), training, toxic_share)
 
 
