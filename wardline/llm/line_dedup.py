@@ -62,7 +62,9 @@ def _common_prefixes(items: DataFrame, pairs: DataFrame) -> DataFrame:
     compared = compared.selectExpr("*", "pos + step AS at", "source_pos + step AS source_at")
     sources = items.selectExpr("doc_id AS source_id", "pos AS source_at", "id AS other", "number AS source_line")
     lines = items.withColumnRenamed("pos", "at").drop("end")
-    compared = compared.join(sources, ["source_id", "source_at"]).join(lines, ["doc_id", "at"])
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    compared = compared.join(sources.hint("merge"), ["source_id", "source_at"])
+    compared = compared.join(lines.hint("merge"), ["doc_id", "at"])
     equal_so_far = F.bool_and(F.expr("id = other")).over(Window.partitionBy(*_PAIR).orderBy("step"))
     matched = compared.withColumn("equal", equal_so_far).where("equal")
     return matched.select(*_PAIR, "source_line", "id", "number", "chars", "worded")
