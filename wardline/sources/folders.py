@@ -12,7 +12,6 @@ import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
