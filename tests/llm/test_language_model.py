@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, words_of
-from wardline.llm import bloom_counts, language_model, mapped
+from wardline.llm import bloom_counts, language_model, mapped, routed_probes
 
 
 def markov_text(chance: random.Random, length: int) -> str:
@@ -52,6 +52,10 @@ def exact_score(training: list, text: str) -> float:
     return total
 
 
+def levels_in(counts: bloom_counts.CountFilter, pieces: dict, keys: np.ndarray, *kinds: int) -> list[np.ndarray]:
+    return bloom_counts.read_levels(bloom_counts.Reader.of_broadcast(pieces, counts.segments).probe, keys, *kinds)
+
+
 @pytest.mark.parametrize("frequent_share", [2**-22, 0.02])
 def test_the_baseline_is_exact_for_odd_rows(spark, training, model, monkeypatch, frequent_share):
     monkeypatch.setattr(language_model, "_FREQUENT_SHARE", frequent_share)
@@ -84,20 +88,32 @@ def test_a_passage_seen_twice_is_scored_with_its_n_grams(spark):
     assert scores[0].perplexity < 2 < scores[2].perplexity
 
 
-def test_shards_change_no_score(spark, training, model, monkeypatch):
+@pytest.mark.parametrize(("pieces", "task_bytes"), [(32, 256 << 20), (2, 50_000)])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, training, monkeypatch, pieces, task_bytes):
     monkeypatch.setattr(bloom_counts, "_BITS_PER_INSERT", 4000)
-    rows = documents(spark, list(enumerate(training)))
-    wide = language_model.train(rows)
+    monkeypatch.setattr(routed_probes, "_MIN_PIECES", pieces)
+    monkeypatch.setattr(routed_probes, "_TASK_BYTES", task_bytes)
+    wide = language_model.train(documents(spark, list(enumerate(training))))
     assert wide.counts.segments > 2
-    whole, sharded = (by_id(language_model.score(rows, wide, size << 20)) for size in (999, wide.counts.segments // 2))
-    assert [sharded[key].score for key in whole] == pytest.approx([row.score for row in whole.values()])
+    rows = documents(spark, [*enumerate([*training, *ODD_TEXTS]), (None, "w1"), (None, "w1"), (0, "w2 w15")])
+    whole = language_model.score(rows, wide).collect()
+
+    monkeypatch.delattr(bloom_counts.CountFilter, "broadcast")
+    routed = language_model.score(rows, wide, wide.counts.size_bytes // 2).collect()
+    assert Counter(routed) == Counter(whole)
+    assert language_model.score(rows.limit(0), wide, 0).count() == 0
+
+
+def test_keys_sent_to_an_empty_filter_are_all_absent(spark):
+    untrained, rows = language_model.train(documents(spark, [])), documents(spark, [(1, "a b"), (2, None)])
+    assert by_id(language_model.score(rows, untrained, 0)) == by_id(language_model.score(rows, untrained))
 
 
 def test_the_filter_never_reads_too_low_and_seldom_too_high(spark):
     entries = spark.range(200_000).selectExpr("1 AS kind", "id AS key", "1 + id % 7 * (id % 5) AS count", "true AS round_up")
-    (shard,) = bloom_counts.CountFilter.build(entries).shards(1 << 30)
-    keys = np.arange(200_000, dtype=np.uint64)
-    stored, absent = bloom_counts.Reader(*shard).levels(keys, 1, 2)
+    counts, keys = bloom_counts.CountFilter.build(entries), np.arange(200_000, dtype=np.uint64)
+    with counts.broadcast() as pieces:
+        stored, absent = levels_in(counts, pieces, keys, 1, 2)
     error = stored.astype(int) - bloom_counts.level_above(1 + keys % 7 * (keys % 5))
     assert error.min() == 0 and (error > 0).mean() < 0.01 and (absent > 0).mean() < 0.01
 
@@ -106,11 +122,11 @@ def test_pieces_change_no_level(spark, monkeypatch):
     monkeypatch.setattr(bloom_counts, "_BITS_PER_INSERT", 400)
     entries = spark.range(20_000).selectExpr("1 AS kind", "id AS key", "1 + id % 9 AS count", "true AS round_up")
     counts, keys = bloom_counts.CountFilter.build(entries), np.arange(40_000, dtype=np.uint64)
-    (whole,) = counts.shards(1 << 30)
-    monkeypatch.setattr(bloom_counts, "_PIECE_SEGMENTS", 2)
-    (cut,) = counts.shards(1 << 30)
-    assert len(whole.pieces) == 1 and len(cut.pieces) > 2
-    (expected,), (found,) = (bloom_counts.Reader(*shard).levels(keys, 1) for shard in (whole, cut))
+    with counts.broadcast() as whole:
+        monkeypatch.setattr(bloom_counts, "PIECE_SEGMENTS", 2)
+        with counts.broadcast() as cut:
+            assert len(whole) == 1 and len(cut) > 2
+            (expected,), (found,) = (levels_in(counts, pieces, keys, 1) for pieces in (whole, cut))
     assert expected[:20_000].all() and (found == expected).all()
 
 
@@ -125,8 +141,9 @@ def test_broadcast_bytes_read_the_same_with_and_without_a_plain_file(spark, leng
 def test_the_filter_holds_counts_up_to_the_top_of_the_ladder(spark):
     counts = bloom_counts.LADDER[1:]
     entries = spark.createDataFrame(list(enumerate(counts.tolist())), "key long, count long")
-    (shard,) = bloom_counts.CountFilter.build(entries.selectExpr("*", "1 AS kind", "true AS round_up")).shards(1 << 30)
-    (levels,) = bloom_counts.Reader(*shard).levels(np.arange(len(counts), dtype=np.uint64), 1)
+    built = bloom_counts.CountFilter.build(entries.selectExpr("*", "1 AS kind", "true AS round_up"))
+    with built.broadcast() as pieces:
+        (levels,) = levels_in(built, pieces, np.arange(len(counts), dtype=np.uint64), 1)
     assert bloom_counts.LADDER[levels].tolist() == counts.tolist()
 
 

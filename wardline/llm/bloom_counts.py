@@ -6,13 +6,14 @@ and each level too high is as unlikely as another false positive. A key's levels
 words, so that climbing them stays within a few cache lines.
 
 The filter is broadcast in pieces. Workers map those from the executor's disk, so they share one copy,
-which the operating system can evict, and their own memory does not grow with the filter.
+which the operating system can evict, and their own memory does not grow with the filter. One that is
+too large for an executor's disk stays a table, and `routed_probes` takes the keys to it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,15 @@ from wardline.llm.batches import bucket_order, mix, pack_buckets, unpack
 BASE = 1.25
 LADDER = np.concatenate([[0], np.unique(np.round(BASE ** np.arange(190)))]).astype(np.int64)
 SEGMENT_BYTES = 1 << 20
-_PIECE_SEGMENTS = 64
+PIECE_SEGMENTS = 64
 _BITS_PER_INSERT = 16
 _WORD_BITS = 17
 _ENTRIES_AT_ONCE = 1 << 20
 _LEVEL_MULTIPLIERS = mix(np.arange(len(LADDER), dtype=np.uint64)) | 1
 
+# Gives the level of each of some `filter_keys`.
+Probe = Callable[[np.ndarray], np.ndarray]
+
 
 def _bit_patterns() -> np.ndarray:
     """An insert sets six bits of a single word, so that a probe reads memory once."""
@@ -48,7 +52,20 @@ def level_above(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LADDER, counts).astype(np.uint8)
 
 
-def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+def filter_keys(keys: np.ndarray, kinds: np.ndarray | int) -> np.ndarray:
+    """What the filter knows a kind of count of each key by."""
+    return mix(mix(keys) + np.asarray(kinds).astype(np.uint64))
+
+
+def read_levels(probe: Probe, keys: np.ndarray, *kinds: int) -> list[np.ndarray]:
+    """For each kind of count, the levels of `keys`; 0 if absent. Equal keys are probed once."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    return [probe(filter_keys(distinct, kind)).take(numbers) for kind in kinds]
+
+
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each of some `filter_keys`. It rises with the key."""
     return ((keys >> 32) * np.uint64(segments) >> 32).view(np.int64)
 
 
@@ -64,10 +81,10 @@ def _bits(keys: np.ndarray, level: int, patterns: np.ndarray) -> np.ndarray:
 def _deal(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
     def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         entries = pa.Table.from_batches(held)
-        keys = mix(mix(entries["key"].to_numpy()) + entries["kind"].to_numpy().astype(np.uint64))
+        keys = filter_keys(entries["key"].to_numpy(), entries["kind"].to_numpy())
         counts = entries["count"].to_numpy()
         levels = np.where(entries["round_up"].to_numpy(), level_above(counts), nearest_level(counts))
-        order = bucket_order(segment := _segment_of(keys, segments), segments)
+        order = bucket_order(segment := segment_of(keys, segments), segments)
         return pa.record_batch(pack_buckets(segment[order], keys=keys[order], levels=levels[order]))
 
     held = []
@@ -89,29 +106,22 @@ def _fill(entries: pa.Table) -> pa.Table:
     return pa.table({"segment": entries["bucket"][:1], "words": [words.tobytes()]})
 
 
-class Shard(NamedTuple):
-    """Successive segments of a filter, broadcast in `pieces` by their first segment, of `segments` in all."""
-
-    pieces: dict[int, Broadcast]
-    segments: int
-    last: bool
-
-    def destroy(self) -> None:
-        for piece in self.pieces.values():
-            piece.destroy()
-
-
 class Reader:
-    """Probes one shard."""
+    """Probes `pieces` of a filter of `segments`: the bytes of successive segments, by the number of the first."""
 
-    def __init__(self, pieces: dict[int, Broadcast], segments: int, last: bool):
-        # Items of eight plain bytes can be gathered wherever the mapping starts; integers would need alignment.
-        self.pieces = {first: mapped.view(piece).view("V8") for first, piece in pieces.items()}
-        self.segments, self.last, self.patterns = segments, last, _bit_patterns()
+    def __init__(self, pieces: dict[int, np.ndarray], segments: int):
+        # Items of eight plain bytes can be gathered wherever a mapping starts; integers would need alignment.
+        self.pieces = {first: piece.view("V8") for first, piece in pieces.items()}
+        self.segments, self.patterns = segments, _bit_patterns()
 
-    def _probe(self, keys: np.ndarray) -> np.ndarray:
-        """Keys are taken segment by segment, so that successive probes read nearby pages."""
-        order = bucket_order(segment := _segment_of(keys, self.segments), self.segments)
+    @classmethod
+    def of_broadcast(cls, pieces: dict[int, Broadcast], segments: int) -> "Reader":
+        """The reader of what `CountFilter.broadcast` gave."""
+        return cls({first: mapped.view(piece) for first, piece in pieces.items()}, segments)
+
+    def probe(self, keys: np.ndarray) -> np.ndarray:
+        """The levels of some `filter_keys`, taken segment by segment so that successive probes read nearby pages."""
+        order = bucket_order(segment := segment_of(keys, self.segments), self.segments)
         keys, segment = keys.take(order), segment.take(order)
         places, levels = (segment << _WORD_BITS) + _ground(keys), np.zeros(len(keys), np.uint8)
         for first, words in self.pieces.items():
@@ -133,12 +143,6 @@ class Reader:
             levels[held] = reached
         return levels
 
-    def levels(self, keys: np.ndarray, *kinds: int) -> list[np.ndarray]:
-        """For each kind of count, the levels of `keys`; 0 if absent or in another shard. Equal keys are probed once."""
-        encoded = pa.array(keys).dictionary_encode()
-        mixed, numbers = mix(encoded.dictionary.to_numpy()), encoded.indices.to_numpy().astype(np.intp)
-        return [self._probe(mix(mixed + np.uint64(kind))).take(numbers) for kind in kinds]
-
 
 @dataclass(frozen=True)
 class CountFilter:
@@ -162,12 +166,18 @@ class CountFilter:
             words[row.segment - first] = np.frombuffer(row.words, np.uint8)
         return mapped.broadcast(self.table.sparkSession, words)
 
-    def shards(self, max_bytes: int) -> Iterator[Shard]:
-        """The fewest equal parts that are at most `max_bytes` long. Each is broadcast when its turn comes."""
-        parts = corpus.bucket_count(self.segments, max(max_bytes // SEGMENT_BYTES, 1))
-        size = corpus.bucket_count(self.segments, parts)
-        for first in range(0, self.segments, size):
-            stop = min(first + size, self.segments)
-            starts = range(first, stop, _PIECE_SEGMENTS)
-            pieces = {start: self._piece(start, min(start + _PIECE_SEGMENTS, stop)) for start in starts}
-            yield Shard(pieces, self.segments, stop == self.segments)
+    @property
+    def size_bytes(self) -> int:
+        """The bytes of all segments."""
+        return self.segments * SEGMENT_BYTES
+
+    @contextmanager
+    def broadcast(self) -> Iterator[dict[int, Broadcast]]:
+        """The whole filter in pieces, by their first segment, for as long as the context lasts."""
+        starts = range(0, self.segments, PIECE_SEGMENTS)
+        pieces = {start: self._piece(start, min(start + PIECE_SEGMENTS, self.segments)) for start in starts}
+        try:
+            yield pieces
+        finally:
+            for piece in pieces.values():
+                piece.destroy()

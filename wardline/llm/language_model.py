@@ -6,15 +6,20 @@ Probabilities are interpolated, with an absolute discount of one:
 
 `kept(h)` sums the discounted counts after h, and `escape(h)` is the rest of h's count. The shortest
 history is add-one smoothed. All three numbers are read from the filter by membership probes.
+
+The filter is broadcast, and texts are scored where they lie. Where it outgrows an executor, the texts are
+tokenised once and their keys are sent to the filter's pieces, so the cost stays in proportion to the corpus.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +37,8 @@ from wardline.llm.batches import (
     segment_sums,
     unpack,
 )
-from wardline.llm.bloom_counts import LADDER, CountFilter, Reader, Shard, nearest_level
+from wardline.llm.bloom_counts import LADDER, CountFilter, Probe, Reader, filter_keys, nearest_level, read_levels
+from wardline.llm.routed_probes import Routes, answered
 from wardline.llm.words import hash_words
 from wardline.sources import scratch
 
@@ -47,6 +53,9 @@ _FREQUENT_SHARE = 2**-22
 _GRAM, _KEPT, _ESCAPE = range(3)
 _COUNTS = "key long, count long, stored long, history long, as_history long"
 _SCORED = "doc_id long, n_tokens long, n_frequent long, frequent_sum double, rare array<long>, score double"
+# A chunk of texts is an `asker`. It has a row with the `tokens` of each text, and one with the `keys` for each `piece`.
+_ASKING = {"asker": "long", "doc_id": "long", "tokens": "binary", "piece": "long", "keys": "binary", "size": "long"}
+_ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary()}
 
 
 def _kind(order: int, what: int) -> int:
@@ -149,46 +158,36 @@ def train(documents: DataFrame, order: int = 3) -> LanguageModel:
     return LanguageModel(order, counts, words.select("key", "count"), *totals)
 
 
-def _reader(shard: Shard) -> Reader:
-    """Make room first: the worker may still hold the Arrow buffers of the counting tasks."""
-    pa.default_memory_pool().release_unused()
-    return Reader(*shard)
-
-
-def _probe(chunk: pa.RecordBatch, reader: Reader, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, offsets, and a row of levels for each token, with those that earlier shards gave.
-
-    An n-gram is stored only if its history and its end are. With the last shard their levels are
-    final, so what they rule out is not probed, and a false positive of an earlier shard is cleared.
-    """
-    tokens, offsets = _tokens(chunk["text"])
+def _levels(tokens: np.ndarray, offsets: np.ndarray, probe: Probe, order: int) -> np.ndarray:
+    """A row of levels for each token. An n-gram is stored only if its history and its end are, so no other is read."""
     levels = np.zeros((3 * order - 2, len(tokens)), np.uint8)
-    if "levels" in chunk.schema.names:
-        levels |= unpack(chunk["levels"], np.uint8)[0].reshape(levels.T.shape).T
 
     def look_up(rows: np.ndarray, keys: np.ndarray, wanted: np.ndarray, *kinds: int) -> None:
         at = np.flatnonzero(wanted)
-        for row, found in zip(rows, reader.levels(keys.take(at), *kinds)):
-            row[at] |= found
-        rows *= wanted
+        for row, found in zip(rows, read_levels(probe, keys.take(at), *kinds)):
+            row[at] = found
 
     for n, (keys, wanted) in enumerate(_grams(tokens, offsets, order), 1):
         gram = max(3 * n - 5, 0)
         if n > 1:
-            shorter = (levels[max(gram - 3, 0)] > 0) | (not reader.last)
-            history = levels[gram + 1 : gram + 3]
+            shorter, history = levels[max(gram - 3, 0)] > 0, levels[gram + 1 : gram + 3]
             wanted = wanted & np.roll(shorter, 1)
             look_up(history, keys >> _WORD_BITS, wanted, _kind(n, _KEPT), _kind(n, _ESCAPE))
-            wanted &= shorter & (history.all(axis=0) | (not reader.last))
+            wanted &= shorter & history.all(axis=0)
         look_up(levels[gram : gram + 1], keys, wanted, _kind(n, _GRAM))
-    return tokens, offsets, levels.T
+    return levels.T
 
 
-def _carry_levels(batches: Iterator[pa.RecordBatch], shard: Shard, order: int) -> Iterator[pa.RecordBatch]:
-    reader = _reader(shard)
-    for chunk in chunks(batches, "text", _PROBE_BYTES):
-        _, offsets, levels = _probe(chunk, reader, order)
-        yield chunk.select(["doc_id", "text"]).append_column("levels", pack(levels.ravel(), offsets * levels.shape[1]))
+def _asked(tokens: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """Every key of the filter that `_levels` may read for these texts, once each and sorted."""
+    asked = []
+    for n, (keys, valid) in enumerate(_grams(tokens, offsets, order), 1):
+        keys = np.sort(keys[valid])
+        asked.append(filter_keys(keys := keys[run_starts(keys)], _kind(n, _GRAM)))
+        if n > 1:
+            histories = (keys >> _WORD_BITS)[run_starts(keys >> _WORD_BITS)]
+            asked += [filter_keys(histories, _kind(n, what)) for what in (_KEPT, _ESCAPE)]
+    return np.sort(np.concatenate(asked))
 
 
 def _probabilities(levels: np.ndarray, unigram_total: int) -> np.ndarray:
@@ -203,54 +202,97 @@ def _probabilities(levels: np.ndarray, unigram_total: int) -> np.ndarray:
     return probability
 
 
-def _score(
-    batches: Iterator[pa.RecordBatch], shard: Shard, frequent: Broadcast, order: int, unigram_total: int
-) -> Iterator[pa.RecordBatch]:
-    reader, (frequent_words, frequent_logs) = _reader(shard), frequent.value
-    for chunk in chunks(batches, "text", _PROBE_BYTES):
-        tokens, offsets, levels = _probe(chunk, reader, order)
+@dataclass(frozen=True)
+class _Scorer:
+    """What tasks need of a model beside its filter: `frequent` holds sorted words and the logs of their counts."""
+
+    order: int
+    unigram_total: int
+    frequent: Broadcast
+
+    def _scores(self, ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, probe: Probe) -> pa.RecordBatch:
+        (frequent_words, frequent_logs), levels = self.frequent.value, _levels(tokens, offsets, probe, self.order)
         encoded = pa.array(tokens.view(np.int64)).dictionary_encode()
         found, places = find(frequent_words, encoded.dictionary.to_numpy())
         logs = np.zeros(len(found))
         logs[found] = frequent_logs[places]
         found, logs = found[encoded.indices.to_numpy()], logs[encoded.indices.to_numpy()]
         rare_offsets = offsets_of(~found)[offsets].astype(np.int32)
-        yield pa.record_batch(
+        return pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "doc_id": ids,
                 "n_tokens": np.diff(offsets),
                 "n_frequent": segment_sums(found, offsets),
                 "frequent_sum": segment_sums(logs, offsets),
                 "rare": pa.ListArray.from_arrays(rare_offsets, tokens[~found].view(np.int64)),
-                "score": segment_sums(np.log10(_probabilities(levels, unigram_total)), offsets),
+                "score": segment_sums(np.log10(_probabilities(levels, self.unigram_total)), offsets),
             }
         )
 
+    def in_place(self, texts: DataFrame, pieces: dict[int, Broadcast], segments: int) -> DataFrame:
+        """Score the texts against a broadcast filter, without a shuffle."""
+
+        def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Make room first: the worker may still hold the Arrow buffers of the counting tasks.
+            pa.default_memory_pool().release_unused()
+            reader = Reader.of_broadcast(pieces, segments)
+            for chunk in chunks(batches, "text", _PROBE_BYTES):
+                yield self._scores(chunk["doc_id"], *_tokens(chunk["text"]), reader.probe)
+
+        return texts.mapInArrow(score_chunks, _SCORED)
+
+    def routed(self, texts: DataFrame, counts: CountFilter, folder: str) -> DataFrame:
+        """Score the texts against a filter that stays a table. A chunk asks for a key once, so no word is a hot key."""
+        routes = Routes.to(counts)
+
+        def score_chunk(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens, offsets = unpack(rows["tokens"], np.uint64)
+            probe = answered(_asked(tokens, offsets, self.order), answers)
+            return pa.table(self._scores(rows["doc_id"].combine_chunks(), tokens, offsets, probe))
+
+        ask, schema = partial(_ask, routes=routes, order=self.order), ", ".join(map(" ".join, _ASKING.items()))
+        # Writing the chunks down fixes their numbers, which a repeated task might give otherwise.
+        asking = corpus.spill(texts.mapInArrow(ask, schema), "asking", folder)
+        answers = routes.answers(counts, asking.where("piece IS NOT NULL"), corpus.total(asking, "size"))
+        rows = asking.where("piece IS NULL").selectExpr("asker AS chunk", "doc_id", "tokens")
+        return rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score_chunk, _SCORED)
+
+
+def _asking_rows(asker: int, count: int, **columns: pa.Array) -> pa.RecordBatch:
+    absent = {name: pa.nulls(count, _ARROW_TYPES[data_type]) for name, data_type in _ASKING.items()}
+    return pa.record_batch(absent | columns | {"asker": np.full(count, asker)})
+
+
+def _ask(batches: Iterator[pa.RecordBatch], routes: Routes, order: int) -> Iterator[pa.RecordBatch]:
+    for asker, chunk in enumerate(chunks(batches, "text", _PROBE_BYTES), TaskContext.get().partitionId() << 32):
+        tokens, offsets = _tokens(chunk["text"])
+        yield _asking_rows(asker, len(chunk), doc_id=chunk["doc_id"], tokens=pack(tokens, offsets))
+        requests = routes.requests(_asked(tokens, offsets, order))
+        size = pc.binary_length(requests["keys"]).cast(pa.int64())
+        yield _asking_rows(asker, len(size), size=size, **requests)
+
 
-def score(documents: DataFrame, model: LanguageModel, shard_bytes: int = 2 << 30) -> DataFrame:
+def score(documents: DataFrame, model: LanguageModel, broadcast_bytes: int = 2 << 30) -> DataFrame:
     """The model's log10 probability of every row's text, beside an exact add-one unigram baseline.
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score`,
-    `score` and `perplexity`. An executor's disk holds at most `shard_bytes` of the filter at a time, and
-    each such shard takes one pass over the texts; the scores do not depend on that size. A null or empty
-    text is one end token, and a very long one is scored whole. Null and repeated ids pass through, an empty
-    table gives no rows, and other columns are ignored.
+    `score` and `perplexity`. A filter of up to `broadcast_bytes` is broadcast to the executors' disks; the
+    keys are sent to a larger one. Either way the texts are read once, and the scores are the same. A null
+    or empty text is one end token, and a very long one is scored whole. Null and repeated ids pass through,
+    an empty table gives no rows, and other columns are ignored.
     """
-    spark, rows = documents.sparkSession, corpus.texts(documents)
+    spark, texts, counts = documents.sparkSession, corpus.texts(documents), model.counts
     frequent = model.words.where(F.col("count") > model.tokens * _FREQUENT_SHARE).toArrow().sort_by("key")
     frequent = spark.sparkContext.broadcast((frequent["key"].to_numpy(), np.log10(frequent["count"].to_numpy() + 1)))
+    scorer = _Scorer(model.order, model.stored_tokens + model.distinct_tokens + 1, frequent)
     with scratch.temporary_folder(spark, "scoring") as folder:
-        for shard in model.counts.shards(shard_bytes):
-            if not shard.last:
-                carry = partial(_carry_levels, shard=shard, order=model.order)
-                rows = corpus.spill(rows.mapInArrow(carry, "doc_id long, text string, levels binary"), "levels", folder)
+        with ExitStack() as broadcasts:
+            broadcasts.callback(frequent.destroy)
+            if counts.size_bytes <= broadcast_bytes:
+                scored = scorer.in_place(texts, broadcasts.enter_context(counts.broadcast()), counts.segments)
             else:
-                total = model.stored_tokens + model.distinct_tokens + 1
-                finish = partial(_score, shard=shard, frequent=frequent, order=model.order, unigram_total=total)
-                scored = rows.mapInArrow(finish, _SCORED).withColumn("row", F.monotonically_increasing_id())
-                rows = corpus.spill(scored, "scored", folder)
-            shard.destroy()
-        frequent.destroy()
+                scored = scorer.routed(texts, counts, folder)
+            rows = corpus.spill(scored.withColumn("row", F.monotonically_increasing_id()), "scored", folder)
 
         rare = rows.select("row", F.explode("rare").alias("key")).join(model.words, "key").groupBy("row")
         rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
