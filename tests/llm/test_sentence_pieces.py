@@ -64,6 +64,25 @@ def test_a_unigram_model_gives_the_best_path_of_the_library(unigram, texts):
         assert sorted(ours) == sorted(theirs) and library.decode(ours) == library.decode(theirs)
 
 
+def all_paths(text: str, pieces: dict) -> list[list[str]]:
+    """Every way to cut a text into pieces and unknown characters."""
+    heads = [text[:end] for end in range(1, len(text) + 1) if end == 1 or text[:end] in pieces]
+    return [[head, *rest] for head in heads for rest in all_paths(text[len(head) :], pieces)] if text else [[]]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abc x", max_size=12))
+def test_no_other_way_to_cut_a_text_scores_higher(unigram, text):
+    segmenter, _ = unigram
+
+    def total(path: list[str]) -> float:
+        return sum(segmenter.model.scores.get(piece, segmenter.unknown_score) for piece in path)
+
+    paths = all_paths(text, segmenter.model.scores)
+    best = max(map(total, paths))
+    assert segmenter.segment(text) in [path for path in paths if total(path) == best]
+
+
 def test_odd_rows_make_the_round_trip(spark, model_path):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, " " * 100 + "no id")]
     encoded = sentence_pieces.encode(documents(spark, rows), model_path)
