@@ -37,6 +37,38 @@ def test_recall_against_brute_force_with_uneven_norms_and_a_hot_vector(spark, mo
     assert windows[0] < 400
 
 
+@pytest.mark.parametrize("window", [1, 7, 300])
+def test_a_window_holds_exactly_the_items_within_its_reach(window):
+    chance = np.random.default_rng(window)
+    items, queries = chance.standard_normal((500, 5)), chance.standard_normal((700, 5))
+    places = np.sort(chance.integers(-window, 500 + window, 700))
+    expected = set()
+    for query, place in enumerate(places):
+        reached = np.flatnonzero(np.abs(np.arange(500) - place) <= window)
+        expected |= {(query, item) for item in reached[np.argsort(-items[reached] @ queries[query])[:4]]}
+    assert set(map(tuple, neighbours._shortlist_windows(queries, places, items, window, 4))) == expected
+
+
+def test_vectors_with_leading_directions_need_a_fraction_of_brute_force_at_any_block_size(spark, monkeypatch):
+    vectors = np.random.default_rng(1).standard_normal((12_000, 32)) / np.arange(1, 33)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    windows, search = [], neighbours._search_windows
+
+    def search_twice(points, places, size, window, k):
+        windows.append(window)
+        in_wide_blocks = search(points, places, size, window, k)
+        monkeypatch.setattr(neighbours, "_BLOCK", 50)
+        assert sorted(search(points, places, size, window, k).collect()) == sorted(in_wide_blocks.collect())
+        return in_wide_blocks
+
+    monkeypatch.setattr(neighbours, "_search_windows", search_twice)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, sample_queries=50).collect()
+    nearest = np.argsort(-vectors[::20] @ vectors.T)[:, 1:11]
+    assert np.mean([row.vec_id in nearest[row.query_id // 20] for row in found]) >= 0.9 and len(found) == nearest.size
+    assert 16 * (2 * windows[0] + 1) < len(vectors) / 4
+
+
 def test_odd_rows_and_ties(spark):
     good = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
     bad = [(4, None), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [math.inf, 1.0]), (9, [9.0]), (10, []), (None, [9.0, 9.0])]

@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves (Liao et al., ICDE 2001).
 
-Each curve orders the vectors by the Hilbert key of another random, shifted projection. A query meets
-the vectors in a window around its own place on every curve, and the best of all windows are ranked
-by their exact inner products.
+Each curve orders the vectors by the Hilbert key of another shifted projection, drawn at random but leaning
+towards the directions in which the vectors vary most. A query meets the vectors in a window around its own
+place on every curve, and the best of all windows are ranked by their exact inner products.
 
 How wide the window must be depends on the data, so it is measured: a sample of the queries is
 searched exactly, and the window is made just wide enough to find `recall` of their neighbours.
 Clustered embeddings need a narrow one. Vectors without structure need a share of the whole table.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus
-from wardline.llm.batches import groups, held_and_streamed, offsets_of, run_starts
+from wardline.llm.batches import groups, held_and_streamed, offsets_of, pack, ranges, run_starts, unpack
 from wardline.operators.ranking import top_per_group
 from wardline.sources import scratch
 
+_log = logging.getLogger(__name__)
+
 _AXES, _BITS = 12, 5
 _SHIFT = 0.2
-_MIN_BLOCK, _MAX_BLOCK = 64, 8192
+_MIN_WINDOW = 64
+# A task holds so many successive items of a curve at a time.
+_BLOCK = 8192
+# Probes share a matrix product if their places differ by less than an eighth of the window, or than this.
+_MIN_STRIDE = 16
 _QUERIES_AT_ONCE = 256
 _FOUND = "probe long, ids array<long>, scores array<double>"
 
@@ -72,9 +80,10 @@ class _Curves:
     @classmethod
     def fit(cls, sample: np.ndarray, greatest_norm: float, count: int) -> "_Curves":
         points, chance = _on_sphere(sample, np.zeros(len(sample), bool), greatest_norm), np.random.default_rng(0)
-        projections, offsets = [], []
+        centred, projections, offsets = points - points.mean(axis=0), [], []
         for _ in range(count):
-            axes = np.linalg.qr(chance.standard_normal((points.shape[1], _AXES)))[0]
+            # One product with the covariance. More would turn all curves to the same few directions.
+            axes = np.linalg.qr(centred.T @ (centred @ chance.standard_normal((points.shape[1], _AXES))))[0]
             projections.append(axes / np.maximum((points @ axes).std(axis=0), 1e-6))
             offsets.append(chance.normal(0, _SHIFT, axes.shape[1]) - np.median(points @ projections[-1], axis=0))
         return cls(greatest_norm, projections, offsets)
@@ -91,34 +100,83 @@ class _Curves:
                 )
 
 
-def _best(probes: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    """The `k` best items for each probe. A matrix product shortlists them, and sums in index order decide."""
-    for first in range(0, len(probes), _QUERIES_AT_ONCE):
-        some = probes.slice(first, _QUERIES_AT_ONCE)
-        queries = _matrix(some["vector"])
-        rough, kth = queries @ items.T, min(k, len(items))
-        rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(items).max()
-        query, item = np.nonzero(~(rough < (np.partition(rough, -kth)[:, -kth] - rounding)[:, None]))
-        scores = np.zeros(len(query))
-        for query_part, item_part in zip(queries.T, items.T):
-            scores += query_part[query] * item_part[item]
-        order = np.lexsort((ids[item], -scores, query))
-        chosen = order[(run_starts(query)[:, None] + np.arange(kth)).ravel()]
-        offsets = offsets_of(np.full(len(some), kth)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids[item[chosen]], scores[chosen])]
-        yield pa.record_batch([some["id"], *lists], ["probe", "ids", "scores"])
+def _shortlist(
+    queries: np.ndarray, items: np.ndarray, largest: float, k: int, inside: np.ndarray | bool = True
+) -> np.ndarray:
+    """The (query, item) pairs that may be among a query's `k` best `inside` its window, allowing for rounding.
+
+    No entry of an item exceeds `largest`.
+    """
+    rough, kth = np.where(inside, queries @ items.T, -np.inf), min(k, len(items))
+    rounding = 1e-12 * np.abs(queries).sum(axis=1) * largest
+    return np.argwhere(inside & ~(rough < (np.partition(rough, -kth)[:, -kth] - rounding)[:, None]))
+
+
+def _exact_scores(queries: np.ndarray, items: np.ndarray, query: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Inner products summed in index order, so that a pair gets the same score wherever it meets."""
+    scores = np.zeros(len(query))
+    for query_part, item_part in zip(queries.T, items.T):
+        scores += query_part[query] * item_part[item]
+    return scores
+
+
+def _best(probes: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """Of some scored pairs, the `k` best distinct items of each probe."""
+    order = np.lexsort((ids, -scores, probes))
+    order = order[run_starts(probes[order], ids[order])]
+    starts = run_starts(probes[order])
+    counts = np.diff(starts, append=len(order)).clip(max=k)
+    chosen, offsets = order[ranges(starts, counts)], offsets_of(counts).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values[chosen]) for values in (ids, scores)]
+    return pa.record_batch([probes[order[starts]], *lists], ["probe", "ids", "scores"])
 
 
 def _search_all(batches: Iterator[pa.RecordBatch], probes: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        yield from _best(probes, batch["id"].to_numpy(), _matrix(batch["vector"]), k)
+        ids, items = batch["id"].to_numpy(), _matrix(batch["vector"])
+        for some in pa.table(probes).to_batches(_QUERIES_AT_ONCE):
+            queries = _matrix(some["vector"])
+            query, item = _shortlist(queries, items, np.abs(items).max(), k).T
+            yield _best(some["id"].to_numpy()[query], ids[item], _exact_scores(queries, items, query, item), k)
+
+
+def _shortlist_windows(queries: np.ndarray, places: np.ndarray, items: np.ndarray, window: int, k: int) -> np.ndarray:
+    """The `_shortlist` of the items within `window` of each query's place. Places rise, and count from item 0."""
+    largest, stride, pairs = np.abs(items).max(), max(window // 8, _MIN_STRIDE), []
+    starts = run_starts(places // stride, np.arange(len(places)) // _QUERIES_AT_ONCE)
+    for start, stop in pairwise([*starts, len(places)]):
+        first, end = max(places[start] - window, 0), min(places[stop - 1] + window + 1, len(items))
+        inside = np.abs(np.arange(first, end) - places[start:stop, None]) <= window
+        pairs.append(_shortlist(queries[start:stop], items[first:end], largest, k, inside) + (start, first))
+    return np.concatenate(pairs)
+
 
+def _search_blocks(batches: Iterator[pa.RecordBatch], entry: type, window: int, k: int) -> Iterator[pa.RecordBatch]:
+    """A block brings its items and then its probes, each in the order of their places, with packed vectors."""
+
+    def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return unpack(rows["vector"], entry)[0].reshape(len(rows), -1).astype(np.float64)
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for parts in groups(batches, "block"):
-        items, probes = held_and_streamed(parts, "is_query")
+        held, probes = held_and_streamed(parts, "is_query")
         for some in probes:
-            yield from _best(some, items["id"].to_numpy(), _matrix(items["vector"]), k)
+            queries, items, places = matrix(some), matrix(held), some["place"].to_numpy() - held["place"][0].as_py()
+            query, item = _shortlist_windows(queries, places, items, window, k).T
+            scores = _exact_scores(queries, items, query, item)
+            yield _best(some["id"].to_numpy()[query], held["id"].to_numpy()[item], scores, k)
+
+
+def _pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = pack(batch["vector"].flatten().to_numpy(), offsets_of(batch["vector"].value_lengths().to_numpy()))
+        yield batch.select(["is_query", "id"]).append_column("vector", packed)
+
+
+def _combine(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Merge the lists that a batch holds for each probe, so that few are left to be ranked row by row."""
+    for batch in filter(len, batches):
+        probes = np.repeat(batch["probe"].to_numpy(), batch["ids"].value_lengths().to_numpy())
+        yield _best(probes, batch["ids"].flatten().to_numpy(), batch["scores"].flatten().to_numpy(), k)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -160,6 +218,20 @@ def _measure_window(items: DataFrame, probes: DataFrame, places: DataFrame, k: i
     return int(nearest.agg(F.ceil(F.percentile("distance", recall))).first()[0])
 
 
+def _search_windows(points: DataFrame, places: DataFrame, size: int, window: int, k: int) -> DataFrame:
+    """Each probe's `k` best among the items within `window` places of it, on any curve of `size` items."""
+    entry = np.float32 if dict(points.dtypes)["vector"] == "array<float>" else np.float64
+    packed = points.mapInArrow(_pack_vectors, "is_query boolean, id long, vector binary")
+    reach = f"if(is_query, {window}, 0)"
+    reached = f"sequence(greatest(place - {reach}, 0) div {_BLOCK}, least(place + {reach}, {size - 1}) div {_BLOCK})"
+    visits = places.join(packed, ["is_query", "id"]).withColumn("block", F.explode(F.expr(reached)))
+    visits = visits.selectExpr(f"curve * {size} + block AS block", "is_query", "place", "id", "vector")
+    blocks = visits.repartition("block").sortWithinPartitions("block", "is_query", "place")
+    found = blocks.mapInArrow(partial(_search_blocks, entry=entry, window=window, k=k), _FOUND)
+    gathered = found.repartition("probe").sortWithinPartitions("probe")
+    return _merge(gathered.mapInArrow(partial(_combine, k=k), _FOUND), k)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     element = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
     vectors = rows.selectExpr("CAST(vec_id AS bigint) AS id", f"CAST(embedding AS array<{element}>) AS vector")
@@ -180,15 +252,9 @@ def _search(
         size, greatest_norm = items.agg(F.count("*"), F.max(norm)).first()
         sample = _matrix(items.orderBy(F.xxhash64("id"), "id").limit(sample_items).toArrow()["vector"])
         places = _places(points, _Curves.fit(sample, greatest_norm, curves), size, folder)
-        window = max(_measure_window(items, probes, places, k + 1, recall, sample_queries), _MIN_BLOCK, k + 1)
-
-        width = min(window, _MAX_BLOCK)
-        reach = f"if(is_query, {window}, 0)"
-        reached = f"sequence(greatest(place - {reach}, 0) div {width}, least(place + {reach}, {size - 1}) div {width})"
-        visits = places.join(points, ["is_query", "id"]).withColumn("block", F.explode(F.expr(reached)))
-        visits = visits.selectExpr(f"block * {curves} + curve AS block", "is_query", "id", "vector")
-        blocks = visits.repartition("block").sortWithinPartitions("block", "is_query")
-        best = corpus.spill(_merge(blocks.mapInArrow(partial(_search_blocks, k=k + 1), _FOUND), k + 1), "best", folder)
+        window = max(_measure_window(items, probes, places, k + 1, recall, sample_queries), _MIN_WINDOW, k + 1)
+        _log.info("A query meets up to %d of %d vectors on each of %d curves.", min(2 * window + 1, size), size, curves)
+        best = corpus.spill(_search_windows(points, places, size, window, k + 1), "best", folder)
 
         members = asked.withColumnRenamed("id", "query_id").join(probes.withColumnRenamed("id", "probe"), "vector")
         others = members.drop("vector").join(best, "probe").where("id <> query_id")
