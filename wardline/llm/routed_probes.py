@@ -67,7 +67,8 @@ class Routes:
         )
         asking = requests.selectExpr("piece", f"pmod(xxhash64(asker), {copies}) AS copy", "asker", "keys AS data")
         rows = held.unionByName(asking, allowMissingColumns=True).selectExpr("*", f"piece * {copies} + copy AS route")
-        routed = rows.repartition(pieces * copies, "route").sortWithinPartitions("route", "asker")
+        # Hashing would give some tasks several routes and others none.
+        routed = rows.repartitionById(pieces * copies, rows["route"].cast("int")).sortWithinPartitions("route", "asker")
         return routed.mapInArrow(self._probe_pieces, "asker long, piece long, levels binary")
 
 
