@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.operators import dashboard, quality, raw_files
-from wardline.plans import cycle, ingestion, loading
+from wardline.plans import cycle, ingestion, inspection, loading
 from wardline.plans.refresh import publish_to_warehouse, refresh
 from wardline.plans.reports import REPORTS
 from wardline.plans.retry import RETRY_PAUSE_SECONDS
@@ -112,6 +112,21 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return raw_files.inventory(RawZone(spark, args.folder).list_files())
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the raw files that are corrupt or blank, or whose records lack a field."""
+    return inspection.check_files(RawZone(spark, args.raw)).where("NOT sound OR incomplete > 0")
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Recover the complete records of raw files that broke off."""
+    return inspection.salvage(RawZone(spark, args.raw))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the snapshot files on which the log and the store disagree."""
+    return inspection.audit(RawZone(spark, args.raw)).where("status <> 'intact'")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the raw folder's distinct records as Parquet."""
     ingestion.compact(spark, args.raw, args.archive)
@@ -177,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "processed", "connector")
     command(_validate, "raw", "processed", "table")
     command(_inventory, "folder")
+    command(_check, "raw")
+    command(_salvage, "raw")
+    command(_audit, "raw")
     command(_compact, "raw", "archive")
     command(_dashboard, "table", "state")
     command(_report, "data_dir").add_argument(

@@ -117,6 +117,11 @@ def is_corrupt(name: str, parsed: str) -> Column:
     return F.col(parsed).isNull() & (F.ltrim(name, F.lit(_WHITE_SPACE)) != "")
 
 
+def is_unfinished_array(name: str) -> Column:
+    """True if the document starts as an array but is not sound, like one that was cut off."""
+    return F.col(name).rlike(r"^\s*\[") & record_count(name).isNull()
+
+
 def closed_after_last_record(name: str) -> Column:
     """A cut-off JSON array, shortened to its complete elements and closed; null if it has none.
 

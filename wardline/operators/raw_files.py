@@ -85,7 +85,7 @@ def check(files: DataFrame, required: Sequence[str] = FIELDS) -> DataFrame:
 
 def salvage(files: DataFrame) -> DataFrame:
     """The complete records of files that were cut off mid-array, which a normal read loses whole."""
-    truncated = is_json() & F.col("content").rlike(r"^\s*\[") & documents.record_count("content").isNull()
+    truncated = is_json() & documents.is_unfinished_array("content")
     repaired = files.where(truncated).select(
         "file_name", documents.closed_after_last_record("content").alias("repaired")
     )

@@ -20,6 +20,8 @@ from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wardline.functions import documents
 from wardline.sources import folders, paths, scratch
@@ -104,8 +106,8 @@ def _content(file: pa.NativeFile, part: dict) -> bytes:
     return b"[" * (part["start"] > 0) + text + b"]" * (0 < part["stop"] < part["size_bytes"])
 
 
-def load(uri: str, parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: the `CONTENTS` of parts of the folder at `uri`, a few megabytes at a time."""
+def load(uri: str, parts: Iterable[pa.RecordBatch], schema: pa.Schema = _CONTENTS) -> Iterator[pa.RecordBatch]:
+    """Inside a task: parts of the folder at `uri` with their `content`, a few megabytes at a time."""
     file_system, root = arrow_fs.FileSystem.from_uri(uri)
     rows, held = [], 0
     for part in (row for batch in parts for row in batch.to_pylist()):
@@ -113,10 +115,10 @@ def load(uri: str, parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append({**part, "content": _content(file, part)})
         held += len(rows[-1]["content"]) + len(part["path"])
         if held >= PART_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+            yield pa.RecordBatch.from_pylist(rows, schema)
             rows, held = [], 0
     if rows:
-        yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def task_count(parts: int, size_bytes: int, cores: int) -> int:
@@ -124,10 +126,11 @@ def task_count(parts: int, size_bytes: int, cores: int) -> int:
     return max(math.ceil((size_bytes + parts * OPENING_BYTES) / TASK_BYTES), min(parts, cores), 1)
 
 
-def _contents(parts: DataFrame, folder: str, tasks: int) -> DataFrame:
-    dealt = parts.select(*_FILE, "start", "stop", "broken").repartition(tasks)
-    loaded = dealt.mapInArrow(partial(load, paths.arrow_uri(parts.sparkSession, folder)), CONTENTS)
-    return loaded.withColumn("content", F.col("content").cast("string"))
+def with_content(parts: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Add each part's `content` to a table of `PARTS`, which may have further columns."""
+    schema = StructType([*parts.schema, StructField("content", BinaryType())])
+    loading = partial(load, paths.arrow_uri(parts.sparkSession, folder), schema=to_arrow_schema(schema))
+    return parts.repartition(tasks).mapInArrow(loading, schema).withColumn("content", F.col("content").cast("string"))
 
 
 def as_documents(contents: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def as_documents(contents: DataFrame) -> DataFrame:
 
 def read(parts: DataFrame, folder: str, tasks: int) -> DataFrame:
     """One (file_name, modified_at, content) row for each part. Only the parts' places are shuffled."""
-    return as_documents(_contents(parts, folder, tasks))
+    return as_documents(with_content(parts, folder, tasks))
 
 
 def _between_records(surveyed: DataFrame) -> DataFrame:
@@ -166,14 +169,18 @@ def _between_records(surveyed: DataFrame) -> DataFrame:
     return starts.select(*_FILE, "start", stop.alias("stop"), "broken")
 
 
-def _split_files(files: DataFrame, folder: str, part_bytes: int, tasks: int, within: str | None) -> DataFrame:
+def divide(files: DataFrame, folder: str, part_bytes: int, tasks: int, within: str | None = None) -> DataFrame:
+    """All `PARTS` of a listing of files that are not empty. Unlike in `split`, a `broken` file keeps every part."""
     starts = files.select(*_FILE, F.explode(F.expr(f"sequence(0L, size_bytes - 1, {part_bytes})")).alias("start"))
     ranges = starts.withColumn("stop", F.expr(f"least(start + {part_bytes}, size_bytes)")).repartition(tasks)
     surveyed = ranges.mapInArrow(partial(_survey_ranges, paths.arrow_uri(files.sparkSession, folder)), _SURVEYED)
-    parts = scratch.materialize(_between_records(surveyed), "parts", within)
+    return scratch.materialize(_between_records(surveyed), "parts", within)
+
 
+def _split_files(files: DataFrame, folder: str, part_bytes: int, tasks: int, within: str | None) -> DataFrame:
+    parts = divide(files, folder, part_bytes, tasks, within)
     # A file is sound if each of its parts is, and holds a record: an empty one means a stray comma.
-    doubtful = _contents(parts.where("NOT broken AND stop > 0 AND stop - start < size_bytes"), folder, tasks)
+    doubtful = with_content(parts.where("NOT broken AND stop > 0 AND stop - start < size_bytes"), folder, tasks)
     unsound = doubtful.where(F.coalesce(documents.record_count("content"), F.lit(0)) == 0).select("path")
     verdicts = scratch.materialize(unsound.distinct().withColumn("unsound", F.lit(True)), "verdicts", within)
     judged = parts.join(verdicts, "path", "left").withColumn("broken", F.expr("broken OR unsound IS NOT NULL"))

@@ -91,6 +91,11 @@ def snapshot_of(path: Column | str = "path") -> Column:
     return restored(F.nullif(F.regexp_extract(path, f"^{_SNAPSHOTS}/[^/]+/([^/]+)/", 1), F.lit("")))
 
 
+def name_of(path: Column | str = "path") -> Column:
+    """What users call the file at a path of the index: `<snapshot>/<file>`, or a loose file's relative path."""
+    return restored(F.regexp_replace(path, f"^{_SNAPSHOTS}/[^/]+/", ""))
+
+
 @dataclass(frozen=True)
 class FileIndex:
     """The zone's files at one moment, as a table of `json_parts.PARTS`. Every read of it sees the same files."""
@@ -134,9 +139,18 @@ class RawZone:
 
     def list_files(self) -> DataFrame:
         """Like `folders.list_folder`, with the files of whole snapshots too, named `<snapshot>/<file>`."""
-        name = restored(F.substring_index("path", "/", -2))
-        landed = self.log.parts(range(self.log.end())).where("start = 0").select(name, "size_bytes", "modified_at")
-        return list_folder(self.spark, self.folder).union(landed)
+        return list_folder(self.spark, self.folder).union(self.logged_files().withColumn("path", name_of()))
+
+    def logged_files(self) -> DataFrame:
+        """(path, size_bytes, modified_at) of the files of whole snapshots, as the log has them."""
+        return self.log.parts(range(self.log.end())).where("start = 0").select("path", "size_bytes", "modified_at")
+
+    def written_files(self) -> DataFrame:
+        """Like `logged_files`, but as the store has them, and so with those of unfinished landings."""
+        if not paths.exists(self.spark, self.log.folder):
+            return self.logged_files().limit(0)
+        in_snapshots = listing.all_files(self.spark, self.log.folder).where("path LIKE '%/%/%'")
+        return in_snapshots.withColumn("path", F.concat(F.lit(f"{_SNAPSHOTS}/"), "path"))
 
     def documents(self) -> DataFrame:
         """Everything in the zone as (file_name, modified_at, content) rows, a large file as several."""
