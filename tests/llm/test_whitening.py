@@ -75,6 +75,24 @@ def test_vectors_without_variance_have_no_component(spark, rows):
     assert whitening.whiten(embeddings(spark, rows)).collect() == [(1, [])] * len(rows)
 
 
+def test_later_vectors_of_any_length_are_whitened_by_the_earlier_fit(spark):
+    model = whitening.fit(embeddings(spark, [(0, [10.0 + x, y]) for x in (-4.0, 4.0) for y in (-2.0, 2.0)]))
+    later = [(1, [18.0, 1.0]), (1, [18.0, 1.0, 99.0]), (None, [6.0]), (2, []), (3, None), (4, [1.0, 1.0, math.nan])]
+    found = model.transform(embeddings(spark, later)).collect()
+    assert found == [(1, [2.0, 0.5]), (1, [2.0, 0.5]), (None, [-1.0, 0.0]), (2, [-2.5, 0.0])]
+    assert model.transform(embeddings(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_fit_comes_back_exactly(spark, tmp_path, count):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(2).standard_normal((count, 5)).tolist())))
+    model = whitening.fit(table, 3)
+    model.save(spark, str(tmp_path / "fit"))
+    loaded = whitening.Whitening.load(spark, str(tmp_path / "fit"))
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert [len(row.whitened) for row in loaded.transform(table).collect()] == [len(model.variances)] * count
+
+
 def test_the_query_whitens_every_embedding(spark, data_dirs):
     found = np.array([row.whitened for row in queries.whitened_embeddings(spark, data_dirs["small"]).collect()])
     assert len(found) == queries.table(spark, data_dirs["small"], "embeddings").count()

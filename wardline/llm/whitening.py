@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import eigen
@@ -62,6 +62,15 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
 
 
+def _finite(embeddings: DataFrame) -> DataFrame:
+    rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    return rows.where("forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))")
+
+
+def _padded(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.withColumn("embedding", F.expr(f"concat(embedding, array_repeat(0D, {length} - size(embedding)))"))
+
+
 @dataclass(frozen=True)
 class Whitening:
     """A fit on `count` vectors: their `sums` by dimension, and `components` as columns with their `variances`."""
@@ -89,6 +98,33 @@ class Whitening:
 
         return whitened(vector)
 
+    def transform(self, embeddings: DataFrame) -> DataFrame:
+        """`vec_id` and `whitened` for any table, such as later arrivals or search queries, without a shuffle.
+
+        Odd rows fare as in `whiten`. Entries beyond the fitted length are ignored, as the fit saw no variance there.
+        """
+        length = len(self.sums)
+        vectors = _padded(_finite(embeddings).withColumn("embedding", F.slice("embedding", 1, length)), length)
+        return vectors.select("vec_id", self.apply(F.col("embedding")).alias("whitened"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new Parquet folder, a row for each component. Row 0 has the sums and the total variance."""
+        vectors = [self.sums, *np.ascontiguousarray(self.components.T)]
+        columns = {
+            "component": np.arange(len(vectors)),
+            "count": np.full(len(vectors), self.count),
+            "variance": np.append(self.total_variance, self.variances),
+            "vector": pa.array(vectors, pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(columns)).coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that `save` wrote, to the last bit."""
+        rows = spark.read.parquet(folder).toArrow().sort_by("component")
+        vectors, variances = _matrix(rows["vector"].combine_chunks()), rows["variance"].to_numpy()
+        return cls(rows["count"][0].as_py(), vectors[0], vectors[1:].T, variances[1:], float(variances[0]))
+
     def identity_error(self, vectors: DataFrame) -> float:
         """The largest entry by which the covariance of the whitened `embedding`s departs from the identity.
 
@@ -103,10 +139,8 @@ class Whitening:
 
 def usable(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows whose vectors hold only finite numbers, padded with zeros to one length."""
-    rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
-    finite = rows.where("forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))")
-    length = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
-    return finite.withColumn("embedding", F.expr(f"concat(embedding, array_repeat(0D, {length} - size(embedding)))"))
+    finite = _finite(embeddings)
+    return _padded(finite, finite.agg(F.max(F.size("embedding"))).first()[0] or 0)
 
 
 def fit(vectors: DataFrame, components: int | None = None) -> Whitening:
@@ -139,5 +173,4 @@ def whiten(embeddings: DataFrame, components: int | None = None) -> DataFrame:
     all count, and null or repeated ids pass through. If all vectors are equal the whitened ones are empty,
     and an empty table gives no rows. Other columns are ignored.
     """
-    vectors = usable(embeddings)
-    return vectors.select("vec_id", fit(vectors, components).apply(F.col("embedding")).alias("whitened"))
+    return fit(usable(embeddings), components).transform(embeddings)
