@@ -25,6 +25,9 @@ from wardline.llm.license_templates import TEMPLATES, Template
 # With A-Z in lower case: runs of a-z, digits and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# What stands between words, and a word in any case with all that follows it up to the next.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_WORD_AS_WRITTEN = r"[\p{Alnum}\P{ASCII}]+[\p{ASCII}&&\P{Alnum}]*"
 
 # A vote is one number: the template's in the high bits, and below it the start plus an offset that keeps it positive.
 _START_BITS = 33
@@ -40,7 +43,7 @@ def _words_of(text: str) -> list[str]:
 
 def _worded(documents: DataFrame) -> DataFrame:
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return corpus.texts(documents).select("doc_id", F.regexp_extract_all(lower, F.lit(_WORD), 0).alias("words"))
+    return corpus.texts(documents).withColumn("words", F.regexp_extract_all(lower, F.lit(_WORD), 0))
 
 
 def _literal(value: object, data_type: str) -> Column:
@@ -159,6 +162,15 @@ def label_list(matches: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
 
+def _matched(documents: DataFrame, templates: Sequence[Template], min_coverage: float) -> DataFrame:
+    index = LicenseIndex.build(templates, inverse_frequencies(documents, templates))
+    voted = _worded(documents).withColumn("votes", index.votes(F.col("words")))
+    checked = voted.withColumn("found", index.verified(index.candidates(F.col("votes")), F.col("words"), min_coverage))
+    # A filter cannot move below a generator. Else it would split the text anew for every mention of its words.
+    matches = F.explode(F.array(index.once_each(F.col("found"))))
+    return checked.select("doc_id", "text", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
+
+
 def scan(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75) -> DataFrame:
     """For every row its `doc_id`, `n_words`, `matches`, their `labels`, and a `score` from 0 to 1.
 
@@ -170,11 +182,27 @@ def scan(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_co
     no labels and the score 0. Of equally rare words the longer is indexed. Rows are independent, so null and
     repeated ids pass through, and an empty table gives no rows. Other columns are ignored.
     """
-    index = LicenseIndex.build(templates, inverse_frequencies(documents, templates))
-    voted = _worded(documents).withColumn("votes", index.votes(F.col("words")))
-    checked = voted.withColumn("found", index.verified(index.candidates(F.col("votes")), F.col("words"), min_coverage))
-    # A filter cannot move below a generator. Else it would split the text anew for every mention of its words.
-    matches = F.explode(F.array(index.once_each(F.col("found"))))
-    scanned = checked.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
+    scanned = _matched(documents, templates, min_coverage).drop("text")
     best = F.expr("array_max(transform(matches, match -> match.coverage * match.length / (match.length + 2)))")
     return scanned.withColumns({"labels": label_list(F.col("matches")), "score": F.coalesce(best, F.lit(0.0))})
+
+
+def evidence(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75, context: int = 8
+) -> DataFrame:
+    """One row for each match of `scan`: its `doc_id`, its fields, and the `excerpt` on which it rests.
+
+    The excerpt is the text as written, over the template's length and `context` words on either side. It lets
+    a person tell a grant from a mention, such as "not under the MIT License". Odd rows fare as in `scan`, and
+    those without a match give no row. A text is split once, however long it is and however many matches it has.
+    """
+
+    def quoted(match: Column) -> Column:
+        first, end = F.greatest(match["start"] - context, F.lit(0)), match["start"] + match["length"] + context
+        words = F.slice("written", (first + 1).cast("int"), (end - first).cast("int"))
+        return match.withField("excerpt", F.rtrim(F.array_join(words, ""), F.lit(_SEPARATORS)))
+
+    # Without the generator, Spark would move the splitting into `quoted` and repeat it for every match.
+    written = F.explode(F.array(F.regexp_extract_all("text", F.lit(_WORD_AS_WRITTEN), 0)))
+    matched = _matched(documents, templates, min_coverage).where("size(matches) > 0").withColumn("written", written)
+    return matched.select("doc_id", F.inline(F.transform("matches", quoted)))
