@@ -61,6 +61,16 @@ def test_whitening_matches_a_direct_solution_far_from_the_origin_and_with_a_hot_
     assert model.identity_error(table) < 1e-9 < model.identity_error(table.limit(100))
 
 
+def test_long_vectors_share_tasks_so_that_the_matrices_sent_stay_a_small_part_of_them(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(1, numPartitions=100 * cores)
+
+    def tasks(count, length):
+        return whitening._in_fewer_tasks(table, count, length).rdd.getNumPartitions()
+
+    assert [tasks(10**9, 63), tasks(16 * 4096 * 3 * cores, 4095), tasks(10, 4095)] == [100 * cores, 3 * cores, cores]
+
+
 def test_odd_rows(spark):
     good = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [-1.0]), (2, [-1.0, 0.0]), (3, [])]
     bad = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0, 1.0])]

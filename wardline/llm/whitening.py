@@ -17,6 +17,8 @@ from wardline.llm import eigen
 from wardline.llm.batches import groups, pack, unpack
 
 _MATRIX_ROWS = "row long, entries binary"
+# Every task sends a whole square matrix, so it should have read this many times as many entries.
+_READ_PER_SENT = 16
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -62,6 +64,12 @@ def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
 
 
+def _in_fewer_tasks(vectors: DataFrame, count: int, length: int) -> DataFrame:
+    """Merge the partitions of long vectors, whose matrices would outweigh them. No core is left without a task."""
+    tasks = count // (_READ_PER_SENT * (length + 1))
+    return vectors.coalesce(max(tasks, vectors.sparkSession.sparkContext.defaultParallelism))
+
+
 def _finite(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     return rows.where("forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))")
@@ -154,7 +162,7 @@ def fit(vectors: DataFrame, components: int | None = None) -> Whitening:
     if totals is None:
         return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
     sums, count = totals[0, :-1], int(totals[0, -1])
-    covariance = _covariance(vectors, sums / count)
+    covariance = _covariance(_in_fewer_tasks(vectors, count, len(sums)), sums / count)
     if not np.isfinite(covariance).all():
         raise OverflowError("The vectors are too large for their covariance to fit double precision.")
     variances, directions = eigen.decompose(covariance)
