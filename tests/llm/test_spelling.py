@@ -5,6 +5,7 @@ import random
 import duckdb
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.llm.helpers import ODD_TEXTS, documents
 from wardline.llm import queries, spelling, statements
 from wardline.sources import scratch
@@ -65,6 +66,27 @@ def test_ties_chains_and_odd_rows(spark):
     assert spelling.group_variants(documents(spark, [])).count() == 0
 
 
+def test_variants_are_written_as_their_roots_and_all_else_stays(spark):
+    table = [("colour", "color"), ("colour", "colors"), ("cafée", "café"), ("color", "color"), ("one", None), (None, "x")]
+    variants = spark.createDataFrame(table, "word string, root string")
+    text, respelt = "Colour,COLOUR\ncolour2 colours écolour Cafée 😀", "Color,COLOR\ncolor2 colours écolour Café 😀"
+    rows = [*enumerate(ODD_TEXTS), (None, text), *[(99, text)] * 2, (100, "colour " * 50_000)]
+    expected = [(doc_id, (odd or "")) for doc_id, odd in enumerate(ODD_TEXTS)]
+    expected += [(None, respelt), *[(99, respelt)] * 2, (100, "color " * 50_000)]
+    assert_same_rows(spelling.respell(documents(spark, rows), variants), expected)
+    assert spelling.respell(documents(spark, []), variants).count() == 0
+
+
+def test_a_respelt_corpus_holds_each_root_as_often_as_its_whole_group(spark):
+    chance = random.Random(7)
+    words = ["".join(chance.choices("aaabbc", k=chance.randint(5, 6))) for _ in range(6000)]
+    corpus = documents(spark, [(start, " ".join(words[start : start + 40])) for start in range(0, len(words), 40)])
+    variants = spelling.group_variants(corpus, min_count=1)
+    found = spelling.occurrences(spelling.respell(corpus, variants)).groupBy("word").count()
+    assert variants.where("word <> root").count() > 100
+    assert_same_rows(found, variants.groupBy("root").sum("n"))
+
+
 def test_the_query_matches_its_statement(spark, data_dirs):
     database = duckdb.connect()
     database.read_parquet(f"{data_dirs['small']}/documents.parquet").create_view("documents")

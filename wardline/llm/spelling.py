@@ -7,6 +7,7 @@ leaves the other as it is; words that share that other half form a block, and on
 is found in exactly one block, and pairs are counted as bits, never listed.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from functools import reduce
@@ -24,6 +25,8 @@ from wardline.llm.bit_slices import one_edit_apart
 from wardline.sources import scratch
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 _FOUND = "word string, n_near long, best string, best_n long"
 
 
@@ -151,3 +154,43 @@ def group_variants(documents: DataFrame, min_length: int = 5, min_count: int = 3
     not and whatever its id. A very long word is compared whole. Other columns are ignored.
     """
     return group_words(occurrences(documents, min_length), min_length, min_count, dominance)
+
+
+def _with_roots(text: str, roots: dict[str, str]) -> str:
+    def root_of(match: re.Match) -> str:
+        run = match[0]
+        if (root := roots.get(run.translate(_LOWER))) is None:
+            return run
+        capitals = len(root) if run.isupper() else int(run[0] in string.ascii_uppercase)
+        return root[:capitals].translate(_UPPER) + root[capitals:]
+
+    return re.sub(f"{_LETTER}+", root_of, text) if roots else text
+
+
+def _texts_with_roots(texts: pa.Array, roots: pa.Array) -> pa.Array:
+    pairs = zip(texts.to_pylist(), roots.to_pylist())
+    return pa.array([_with_roots(text, dict(own or ())) for text, own in pairs], pa.string())
+
+
+def respell(documents: DataFrame, variants: DataFrame) -> DataFrame:
+    """Every row's `doc_id` and `text`, with each `word` of `variants` written as its group's `root`.
+
+    A rare word may be right although it is one edit from a frequent one, so pass only the variants that are
+    trusted, such as those of a high `dominance`. A leading capital and all capitals carry over, for A-Z.
+
+    The variants are joined with each text's distinct words, so they need not fit one machine, and a text of any
+    length is rewritten in one pass. A null text becomes empty. Null and repeated ids pass through, an empty table
+    gives no rows, and other columns are ignored. Null roots are skipped, and of a word's several roots the first
+    in code-point order counts.
+    """
+    # Copies of a text share their roots. Texts whose digests collide merely get some that they do not need.
+    texts = corpus.texts(documents).withColumn("digest", F.xxhash64("text"))
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.explode(F.array_distinct(F.regexp_extract_all(lower, F.lit(f"{_LETTER}+"), 0)))
+    with scratch.temporary_folder(documents.sparkSession, "respelling") as folder:
+        roots = variants.groupBy("word").agg(F.min("root").alias("root")).where("word <> root")
+        needed = texts.select("digest", words.alias("word")).join(corpus.spill(roots, "roots", folder), "word")
+        own = needed.groupBy("digest").agg(F.expr("map_from_entries(collect_set(struct(word, root))) AS roots"))
+        own = corpus.spill(own, "roots")
+    rewritten = F.arrow_udf(_texts_with_roots, "string")("text", "roots")
+    return texts.join(own, "digest", "left").select("doc_id", rewritten.alias("text"))
