@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.operators import dashboard, quality, raw_files
-from wardline.plans import cycle, ingestion, inspection, loading
+from wardline.plans import cycle, ingestion, inspection, loading, retention
 from wardline.plans.refresh import publish_to_warehouse, refresh
 from wardline.plans.reports import REPORTS
 from wardline.plans.retry import RETRY_PAUSE_SECONDS
@@ -69,6 +69,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     cycle.land_feed(spark, args.url, args.raw, _policy(args))
 
 
+def _download(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a feed that has no pages as one file, however large its answer."""
+    ingestion.land_download(spark, args.url, args.raw, feed.FetchPolicy(deadline_seconds=args.deadline))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the processed folder and the serving table from the raw folder."""
     return quality.coverage(refresh(spark, args.raw, args.processed, _destination(args), args.run_id, _schema(args)))
@@ -99,7 +104,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     if unreadable := folders.unreadable_files(spark, args.raw).count():
         print(f"FAILED  readable_names: {unreadable} JSON file(s) start with a dot or an underscore, or hold a colon")
         raise SystemExit(1)
-    files = RawZone(spark, args.raw).documents()
+    files = RawZone(spark, args.raw).index(live_only=True).documents()
     checks = quality.release_checklist(files, spark.read.parquet(args.processed), spark.table(args.table)).collect()
     for check in checks:
         print(f"{'passed' if check.passed else 'FAILED'}  {check.check_name}: {check.violations} violation(s)")
@@ -127,6 +132,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inspection.audit(RawZone(spark, args.raw)).where("status <> 'intact'")
 
 
+def _retire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Leave the raw files that later snapshots have wholly superseded out of later refreshes, and list them."""
+    return retention.retire_superseded(RawZone(spark, args.raw), args.dry_run).where("superseded")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the raw folder's distinct records as Parquet."""
     ingestion.compact(spark, args.raw, args.archive)
@@ -154,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for name in required:
             subparser.add_argument("--" + name.replace("_", "-"), required=True, help=_OPTIONS[name])
-        if "url" in required:
+        if job in (_cycle, _ingest):
             subparser.add_argument("--page-size", type=int, default=feed.FetchPolicy.page_size, help="records per page")
             subparser.add_argument(
                 "--parallelism", type=int, default=feed.FetchPolicy.parallelism, help="requests at once"
@@ -165,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
             end.add_argument(
                 "--empty-pages", type=int, default=feed.FetchPolicy.empty_pages, help="so many in a row end the feed"
             )
+        if "url" in required:
             subparser.add_argument(
                 "--deadline", type=float, default=feed.FetchPolicy.deadline_seconds, help="seconds for the whole fetch"
             )
@@ -185,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_cycle, "url", "raw", "processed")
     command(_ingest, "url", "raw")
+    command(_download, "url", "raw")
     command(_refresh, "raw", "processed").add_argument("--run-id", help="repeat an id to resume that run")
     command(_incremental, "raw", "processed", "checkpoint")
     command(_follow, "raw", "archive", "checkpoint")
@@ -195,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_check, "raw")
     command(_salvage, "raw")
     command(_audit, "raw")
+    command(_retire, "raw").add_argument("--dry-run", action="store_true", help="only list the files")
     command(_compact, "raw", "archive")
     command(_dashboard, "table", "state")
     command(_report, "data_dir").add_argument(

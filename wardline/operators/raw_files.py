@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import calendar, documents
+from wardline.functions import calendar, documents, values
 from wardline.operators.ranking import with_position
+from wardline.operators.records import KEY, week_of
 from wardline.schema import FIELDS
 from wardline.sources import scratch
 
@@ -112,6 +113,29 @@ def copies(files: DataFrame) -> DataFrame:
     return paired.where("file_name <> original").select("file_name", "original", "records")
 
 
+def live_records(files: DataFrame) -> DataFrame:
+    """For each sound file with a stamp: its columns but `content`, its `records`, and how many are `live_records`.
+
+    A record is superseded once such a file with a later stamp holds its county and week, whatever the values.
+    All others are live, also those without a key. Rows that differ only in `content` are parts of one file.
+    """
+    file = files.drop("content").columns
+    stamped = files.withColumn("snapshot_at", calendar.snapshot_time("file_name")).where("snapshot_at IS NOT NULL")
+    parsed = stamped.withColumn("parsed", documents.records("content", ("fips_code", "week_end_date")))
+    flagged = parsed.withColumn("sound", F.isnotnull("parsed"))
+    exploded = flagged.select(*file, "snapshot_at", "sound", F.explode_outer("parsed").alias("record"))
+    fields = exploded.selectExpr(*file, "snapshot_at", "sound", "record IS NOT NULL AS is_record", "record.*")
+    keyed = fields.withColumns({"fips_code": values.non_empty("fips_code"), "week": week_of(fields)})
+    keys = scratch.materialize(keyed.drop("week_end_date"), "keys").where("sound")
+
+    newest = keys.dropna(subset=KEY).groupBy(*KEY).agg(F.max("snapshot_at").alias("newest"))
+    dated = keys.join(scratch.materialize(newest, "newest"), list(KEY), "left")
+    return dated.groupBy(*file).agg(
+        F.count_if("is_record").alias("records"),
+        F.expr("count_if(is_record AND coalesce(snapshot_at = newest, true)) AS live_records"),
+    )
+
+
 def distinct_records(files: DataFrame) -> DataFrame:
     """Each distinct record once, with its number of `copies` and the first and last snapshot of it."""
     return (

@@ -1,8 +1,10 @@
 """Land what the feed answered in the raw folder, uncleaned, and keep that folder manageable."""
 
+import logging
 import math
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from wardline.functions import calendar, documents
 from wardline.operators import raw_files
 from wardline.operators import responses as response_log
 from wardline.schema import FIELDS
-from wardline.sources import datasets, feed, folders, paths, scratch
-from wardline.sources.raw_zone import RawZone
+from wardline.sources import datasets, feed, folders, paging, paths, scratch
+from wardline.sources.raw_zone import FileIndex, RawZone
+
+log = logging.getLogger(__name__)
 
 
 def land_runs(
@@ -68,14 +72,56 @@ def land_snapshots(raw: DataFrame, raw_folder: str, before_commit: Callable[[],
     zone.land(files.withColumn("snapshot", calendar.stamp(calendar.snapshot_time("file_name"))), before_commit)
 
 
+def _payload_names(spark: SparkSession, fetched_at: datetime | None) -> tuple[str, str]:
+    """The name of a fetch's snapshot, and that of its only file."""
+    time = F.lit(fetched_at or feed.now())
+    return spark.range(1).select(calendar.stamp(time), calendar.stamped_name(F.lit("feed"), time)).first()
+
+
 def land_payload(records: DataFrame, raw_folder: str, fetched_at: datetime | None = None) -> None:
     """Land one fetch's records as a single indented JSON array, for consumers that expect one file per fetch."""
-    zone, time = RawZone(records.sparkSession, raw_folder), F.lit(fetched_at or feed.now())
-    names = zone.spark.range(1).select(calendar.stamp(time), calendar.stamped_name(F.lit("feed"), time)).first()
+    zone = RawZone(records.sparkSession, raw_folder)
+    names = _payload_names(zone.spark, fetched_at)
     indented = F.to_json(F.struct(*FIELDS), {"pretty": "true", "ignoreNullFields": "false"})
     zone.land_array(records.select(F.concat(F.lit("  "), F.replace(indented, F.lit("\n"), F.lit("\n  ")))), *names)
 
 
+def land_download(
+    spark: SparkSession,
+    url: str,
+    raw_folder: str,
+    policy: feed.FetchPolicy = feed.FetchPolicy(),
+    fetched_at: datetime | None = None,
+    source: type[feed.FeedSource] = feed.FeedSource,
+) -> None:
+    """Land a feed that has no pages as one file, without ever holding its answer in memory.
+
+    One task copies the answer as it arrives, and then all tasks check its parts. An answer that fails,
+    breaks off or is no JSON records is asked for again. Once the retries or the policy's time run out,
+    this raises and nothing has landed.
+    """
+    zone, deadline = RawZone(spark, raw_folder), policy.deadline()
+    names = _payload_names(spark, fetched_at)
+
+    def vet(file: FileIndex) -> None:
+        counts = file.documents().select(documents.record_count("content").alias("records"))
+        records, sound = counts.agg(F.sum("records"), F.bool_and(F.isnotnull("records"))).first()
+        if not sound:
+            raise OSError("The answer is not an array of JSON objects or a lone object.")
+        feed.require_in_time(deadline)
+        log.info("Received %s record(s) for %s", records, raw_folder)
+
+    failure = None
+    for attempt, timeout_seconds in paging.attempts(policy, deadline):
+        try:
+            return zone.land_file(partial(source({"url": url}).download, timeout_seconds, deadline), *names, vet)
+        except OSError as error:
+            log.warning("Attempt %s at the download failed. %s", attempt, error)
+            failure = error
+    feed.require_in_time(deadline)
+    raise feed.FeedError(f"Every attempt at the download failed, so nothing was landed. {failure}") from failure
+
+
 def collect_feeds(
     feeds: DataFrame,
     output_folder: str,

@@ -50,6 +50,13 @@ def copied_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.copies(tables.raw_files(spark, data_dir))
 
 
+def superseded_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each raw file's records no later snapshot has replaced, and so whether a refresh still needs it."""
+    files = tables.raw_files(spark, data_dir).select("file_name", "content")
+    counted = files.select("file_name").join(raw_files.live_records(files), "file_name", "left")
+    return counted.selectExpr("*", "live_records <=> 0 AS superseded")
+
+
 def salvage_truncated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records inside files that broke off, which a refresh loses."""
     return raw_files.salvage(tables.raw_files(spark, data_dir))

@@ -21,7 +21,18 @@ from wardline.operators import responses as response_log
 from wardline.schema import RESPONSE_SCHEMA
 from wardline.session import prepare, register_source
 from wardline.sources import paths, scratch
-from wardline.sources.paging import EMPTY, FAILED, FILLED, LAST, MISSING, REPEATED, FetchPolicy, Pager, request_page
+from wardline.sources.paging import (
+    EMPTY,
+    FAILED,
+    FILLED,
+    LAST,
+    MISSING,
+    REPEATED,
+    FetchPolicy,
+    Pager,
+    request_page,
+    stream_body,
+)
 
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,6 +90,10 @@ class FeedSource(DataSource):
         """A task's own function like `urllib.request.urlopen`."""
         return urllib.request.urlopen
 
+    def download(self, timeout_seconds: float, deadline: float) -> Iterator[bytes]:
+        """Inside a task: the body at `url` in blocks, for a feed whose one answer is too large for a row."""
+        return stream_body(self.opener(), self.options["url"], timeout_seconds, deadline)
+
     def reader(self, schema) -> DataSourceReader:
         given = (field.name for field in fields(FetchPolicy) if field.name in self.options)
         policy = FetchPolicy(**{name: json.loads(self.options[name]) for name in given})

@@ -4,6 +4,7 @@
     <folder>/_snapshots/<landing>/<stamp>/*.json    a snapshot's files, written once and never moved
     <folder>/_snapshots/<landing>/manifest-*        the list of those files
     <folder>/_snapshots/log/<number>.json           the commit of one landing
+    <folder>/_retired/log/<number>.json             a list of files that refreshes need not read any more
 
 A landing that stops before its entry is written leaves files that no reader ever sees.
 """
@@ -12,6 +13,7 @@ import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -29,8 +31,10 @@ from wardline.sources.folders import list_folder, restored, stored_name
 # Send this module's task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SNAPSHOTS = "_snapshots"
+_SNAPSHOTS, _RETIRED = "_snapshots", "_retired"
 _WRITTEN = "path string, size_bytes long"
+_TRANSFER = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("failure", pa.string())])
+_VERSION = ["path", "size_bytes", "modified_at"]
 
 
 def _write_files(uri: str, landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +90,20 @@ def _write_array(uri: str, path: str, elements_uri: str, batches: Iterator[pa.Re
     yield pa.RecordBatch.from_pylist([_write_file(file_system, root, path, pieces())])
 
 
+def _transfer(
+    uri: str, path: str, blocks: Callable[[], Iterable[bytes]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write a file from `blocks`. A failure is reported and not raised, or Spark would add retries of its own."""
+    file_system, root = arrow_fs.FileSystem.from_uri(uri)
+    file_system.create_dir(f"{root}/{path.rpartition('/')[0]}")
+    for _ in batches:
+        try:
+            outcome = _write_file(file_system, root, path, map(pa.BufferReader, blocks()))
+        except OSError as error:
+            outcome = {"failure": f"{type(error).__name__}: {error}"}
+        yield pa.RecordBatch.from_pylist([outcome], _TRANSFER)
+
+
 def snapshot_of(path: Column | str = "path") -> Column:
     """The name of the snapshot that a path of the index belongs to; null for a loose file."""
     return restored(F.nullif(F.regexp_extract(path, f"^{_SNAPSHOTS}/[^/]+/([^/]+)/", 1), F.lit("")))
@@ -115,28 +133,47 @@ class RawZone:
     def __init__(self, spark: SparkSession, folder: str, part_bytes: int = json_parts.PART_BYTES):
         self.spark, self.folder, self.part_bytes = prepare(spark), folder, part_bytes
         self.log = FileLog(spark, paths.join(folder, _SNAPSHOTS))
+        self.retired = FileLog(spark, paths.join(folder, _RETIRED))
         self.uri = paths.arrow_uri(spark, folder)
 
     def loose_files(self) -> DataFrame:
         """The listing of the JSON files that others put in the folder. Snapshots are never listed."""
         return listing.visible_files(self.spark, self.folder).where("endswith(path, '.json')")
 
-    def snapshot_index(self) -> FileIndex:
-        """The files of all whole snapshots, from the log alone."""
+    def _snapshot_index(self, logged: DataFrame) -> FileIndex:
         parts, totals = scratch.materialize_and_measure(
-            self.log.parts(range(self.log.end())), "index", parts=F.count("*"), size=F.expr("sum(stop - start)")
+            logged, "index", parts=F.count("*"), size=F.expr("sum(stop - start)")
         )
         cores = self.spark.sparkContext.defaultParallelism
         return FileIndex(self.folder, parts, json_parts.task_count(totals["parts"], totals["size"] or 0, cores))
 
-    def index(self, known: DataFrame | None = None) -> FileIndex:
-        """The files of all whole snapshots, and the loose ones. The `known` parts of an earlier index are reused."""
-        parts, tasks = json_parts.split(self.loose_files(), self.folder, self.part_bytes, known=known)
-        if not self.log.end():
+    def index(self, known: DataFrame | None = None, live_only: bool = False) -> FileIndex:
+        """The files of all whole snapshots, and the loose ones. The `known` parts of an earlier index are reused.
+
+        With `live_only`, retired files are left out unopened.
+        """
+        # Retirements are fixed first, so the files that made them possible are sure to be found.
+        retirements = range(self.retired.end() if live_only else 0)
+        retired = scratch.materialize(self.retired.parts(retirements), "retired") if retirements else None
+
+        def live(files: DataFrame) -> DataFrame:
+            return files if retired is None else files.join(retired, _VERSION, "left_anti")
+
+        parts, tasks = json_parts.split(live(self.loose_files()), self.folder, self.part_bytes, known=known)
+        if not (landings := range(self.log.end())):
             return FileIndex(self.folder, parts, tasks)
-        landed = self.snapshot_index()
+        landed = self._snapshot_index(live(self.log.parts(landings)))
         return FileIndex(self.folder, parts.union(landed.parts), max(tasks, landed.tasks))
 
+    def retire(self, parts: DataFrame) -> None:
+        """Leave the files of some parts of an index out of every later `live_only` one, all at once or none.
+
+        The files stay where they are. A loose one counts again as soon as its size or its time changes.
+        """
+        manifest = self.retired.write_manifest(parts, uuid.uuid4().hex)
+        while manifest and not self.retired.commit(self.retired.end(), manifest):
+            continue
+
     def list_files(self) -> DataFrame:
         """Like `folders.list_folder`, with the files of whole snapshots too, named `<snapshot>/<file>`."""
         return list_folder(self.spark, self.folder).union(self.logged_files().withColumn("path", name_of()))
@@ -182,14 +219,34 @@ class RawZone:
         """
         with scratch.temporary_folder(self.spark, "landing") as workspace:
             landing, folder = _Landing(self, workspace), paths.join(workspace, "elements")
-            if landing.only_new(self.spark.range(1).withColumn("snapshot", F.lit(snapshot))).isEmpty():
+            if not landing.is_new(snapshot):
                 return
             elements.select(F.concat(F.lit(",\n"), elements[0])).write.text(folder, compression="none", lineSep=" ")
             pieces = listing.visible_files(self.spark, folder).where("size_bytes > 0").repartition(1)
-            path = paths.join(landing.path, stored_name(snapshot), stored_name(file_name))
+            path = landing.path_of(snapshot, file_name)
             write = partial(_write_array, self.uri, path, paths.arrow_uri(self.spark, folder))
             landing.commit(pieces.mapInArrow(write, _WRITTEN))
 
+    def land_file(
+        self, blocks: Callable[[], Iterable[bytes]], snapshot: str, file_name: str, vet: Callable[[FileIndex], None]
+    ) -> None:
+        """Land the bytes that `blocks` gives in a task as a snapshot of one file, however large.
+
+        `vet` sees the file's parts before any reader can. If it raises, or `blocks` raises OSError, so
+        does this, and nothing lands. A snapshot that has landed is left as it is, and neither is called.
+        """
+        with scratch.temporary_folder(self.spark, "landing") as workspace:
+            landing = _Landing(self, workspace)
+            if not landing.is_new(snapshot):
+                return
+            transfer = partial(_transfer, self.uri, landing.path_of(snapshot, file_name), blocks)
+            with landing.undone_on_failure():
+                writing = self.spark.range(1, numPartitions=1).mapInArrow(transfer, f"{_WRITTEN}, failure string")
+                written = scratch.materialize(writing, "written", workspace)
+                if failure := written.first().failure:
+                    raise OSError(failure)
+            landing.commit(written, vet=vet)
+
 
 class _Landing:
     """One attempt to land snapshots, with a folder of its own in the zone. It knows the log as it was at its start."""
@@ -202,19 +259,37 @@ class _Landing:
     def only_new(self, rows: DataFrame) -> DataFrame:
         return self.zone.without_landed(rows, self.known, self.workspace)
 
-    def commit(self, writing: DataFrame, before_commit: Callable[[], None] = lambda: None) -> None:
+    def is_new(self, snapshot: str) -> bool:
+        return not self.only_new(self.zone.spark.range(1).withColumn("snapshot", F.lit(snapshot))).isEmpty()
+
+    def path_of(self, snapshot: str, file_name: str) -> str:
+        return paths.join(self.path, stored_name(snapshot), stored_name(file_name))
+
+    @contextmanager
+    def undone_on_failure(self) -> Iterator[None]:
+        """If the block raises, remove the folder that this landing made."""
+        try:
+            yield
+        except Exception:
+            file_system, own_folder = paths.locate(self.zone.spark, paths.join(self.zone.folder, self.path))
+            file_system.delete(own_folder, True)
+            raise
+
+    def commit(
+        self,
+        writing: DataFrame,
+        before_commit: Callable[[], None] = lambda: None,
+        vet: Callable[[FileIndex], None] = lambda index: None,
+    ) -> None:
         """Run a plan that writes files and yields their (path, size_bytes), and enter them in the log."""
         zone, log = self.zone, self.zone.log
         paths.make_folder(zone.spark, zone.folder)
-        try:
+        with self.undone_on_failure():
             files = writing.withColumn("modified_at", F.current_timestamp())
-            parts, _ = json_parts.split(files, zone.folder, zone.part_bytes, self.workspace)
+            parts, tasks = json_parts.split(files, zone.folder, zone.part_bytes, self.workspace)
+            vet(FileIndex(zone.folder, parts, tasks))
             manifest = log.write_manifest(parts, self.name)
             before_commit()
-        except Exception:
-            file_system, own_folder = paths.locate(zone.spark, paths.join(zone.folder, self.path))
-            file_system.delete(own_folder, True)
-            raise
         while manifest and not log.commit(self.known.stop, manifest):
             # Another landing came first, and may have brought some of the same snapshots.
             self.known = range(self.known.stop, log.end())
