@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, rows_of, utc
 from wardline.operators import raw_files
 from wardline.plans import ingestion, refresh
 from wardline.schema import FIELDS
-from wardline.sources import listing, paths
+from wardline.sources import json_parts, listing, paths, scratch
 from wardline.sources.file_log import FileLog, LogFiles, Page
 from wardline.sources.raw_zone import RawZone
 from wardline.streaming import log_source, runner
@@ -106,6 +106,22 @@ def test_a_payload_lands_as_one_indented_array(spark, tmp_path, table, count):
     assert_same_rows(served.select("state"), [(row["state"][1:] if row else None,) for row in rows])
 
 
+def test_landing_a_payload_needs_little_more_room_than_its_file(spark, tmp_path, monkeypatch):
+    workspace, split, held = tmp_path / "workspace", json_parts.split, []
+
+    def split_and_measure(*arguments):
+        parts = split(*arguments)
+        held.append(sum(file.stat().st_size for file in workspace.rglob("*") if file.is_file()))
+        return parts
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(workspace))
+    monkeypatch.setattr(json_parts, "split", split_and_measure)
+    ingestion.land_payload(raw(spark, [record(str(code), code % 50) for code in range(3000)]), str(tmp_path / "raw"))
+    [file] = (tmp_path / "raw").rglob("feed_*.json")
+    assert sorted(int(found["fips_code"]) for found in json.loads(file.read_text())) == list(range(3000))
+    assert 0 < max(held) < file.stat().st_size / 10
+
+
 def test_a_follower_takes_late_snapshots_once_and_never_looks_back(spark, tmp_path, monkeypatch):
     folder, output, checkpoint = (str(tmp_path / name) for name in ("raw", "out", "checkpoint"))
     monkeypatch.setattr(listing, "all_files", kill)
