@@ -1,5 +1,6 @@
 """Landing one answer of any size. All answers are made up, and HTTP behaviour is played by a stand-in."""
 
+import gzip
 import http.client
 import io
 import json
@@ -84,6 +85,24 @@ def test_an_answer_is_never_held_whole():
     assert size == 64 << 20 and peak < 1 << 20
 
 
+def test_a_gzip_answer_of_several_members_is_unpacked_and_a_damaged_one_raises():
+    text = '[{"state": "é😀"}]'.encode()
+    packed = gzip.compress(text[:13]) + gzip.compress(b"") + gzip.compress(text[13:])
+    assert body_of(Trickle(packed)) == body_of(io.BytesIO(packed)) == text
+    for damaged in (packed[:-1], packed[:1], packed + b"junk", packed[:-8] + bytes(8)):
+        with pytest.raises(OSError):
+            body_of(io.BytesIO(damaged))
+
+
+def test_a_gzip_answer_is_never_unpacked_whole():
+    answer = io.BytesIO(gzip.compress(b" " * (16 << 20)))
+    tracemalloc.start()
+    size = sum(map(len, paging.stream_body(lambda url, timeout: answer, "url", 30, math.inf)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size == 16 << 20 and peak < 1 << 20
+
+
 def test_bad_answers_are_retried_and_the_good_one_lands_once_byte_for_byte(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "wardline")
     good = json.dumps([{"state": str(number), "note": "x" * 900} for number in range(5000)], indent=2).encode()
