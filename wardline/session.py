@@ -12,6 +12,9 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         # Raw files are mostly a few kilobytes. At the stock opening cost of 4 MB a task would read
         # only 32 of them and then write a tiny Parquet file.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
+        # The feed repeats itself, so its rows take some twenty times the room of their Parquet files, and a
+        # task sorts all that it reads before it drops copies. The stock 128 MB would be gigabytes of rows.
+        "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
         # A stream looks up each new file, by default with one task per file for up to 10,000.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 16)),
         # Converting 22 columns can generate a method too long for the JVM to compile; split it then.
