@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, record
-from wardline.operators import ranking
+from wardline.operators import ranking, records
 from wardline.schema import SNAPSHOT_RECORD_SCHEMA
 from wardline.session import prepare
+from wardline.sources import tables
 from wardline.streaming import distinct, runner
 
 FILES, ROWS_PER_FILE = 3, 900
@@ -65,3 +66,8 @@ def test_a_batch_of_distinct_records_is_ranked_in_small_shares(one_core, data_di
     follow(one_core, data_dir, distinct.append_distinct_records, tmp_path)
     assert ranked == [ROWS_PER_FILE]
     assert distinct.read_distinct_records(one_core, str(tmp_path / "store")).count() == FILES * ROWS_PER_FILE
+
+
+def test_current_records_are_ranked_in_small_shares(one_core, data_dir, ranked):
+    assert records.current_records(tables.raw_admissions(one_core, data_dir)).count() == FILES * ROWS_PER_FILE
+    assert ranked == [ROWS_PER_FILE]
