@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, record
-from wardline.operators import ranking, records
+from tests.builders import arrow_table, raw, record
+from wardline.operators import cleaning, ranking, records
+from wardline.plans import loading
 from wardline.schema import SNAPSHOT_RECORD_SCHEMA
 from wardline.session import prepare
-from wardline.sources import tables
+from wardline.sources import catalog, tables
 from wardline.streaming import distinct, runner
 
 FILES, ROWS_PER_FILE = 3, 900
@@ -71,3 +72,10 @@ def test_a_batch_of_distinct_records_is_ranked_in_small_shares(one_core, data_di
 def test_current_records_are_ranked_in_small_shares(one_core, data_dir, ranked):
     assert records.current_records(tables.raw_admissions(one_core, data_dir)).count() == FILES * ROWS_PER_FILE
     assert ranked == [ROWS_PER_FILE]
+
+
+def test_a_large_serving_table_is_ranked_in_small_shares_before_its_newest_week(one_core, data_dir, ranked, table):
+    catalog.publish(cleaning.conform(tables.raw_admissions(one_core, data_dir)), table)
+    loading.upsert(raw(one_core, [record("new", 1)]), table)
+    assert ranked == [ROWS_PER_FILE, 1]
+    assert [row.fips_code for row in catalog.newest_week(one_core, table).collect()] == ["new"]
