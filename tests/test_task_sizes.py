@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, raw, record
 from wardline.operators import cleaning, ranking, records
-from wardline.plans import loading
+from wardline.plans import loading, star
 from wardline.schema import SNAPSHOT_RECORD_SCHEMA
 from wardline.session import prepare
 from wardline.sources import catalog, tables
@@ -79,3 +79,8 @@ def test_a_large_serving_table_is_ranked_in_small_shares_before_its_newest_week(
     loading.upsert(raw(one_core, [record("new", 1)]), table)
     assert ranked == [ROWS_PER_FILE, 1]
     assert [row.fips_code for row in catalog.newest_week(one_core, table).collect()] == ["new"]
+
+
+def test_the_facts_of_a_star_schema_are_ranked_in_small_shares(one_core, data_dir, ranked, table):
+    facts = star.publish_star_schema(tables.raw_admissions(one_core, data_dir), f"{table}_facts", f"{table}_counties")
+    assert ranked == [ROWS_PER_FILE] and facts.count() == FILES * ROWS_PER_FILE
