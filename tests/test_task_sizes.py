@@ -15,7 +15,7 @@ from wardline.plans import loading, star
 from wardline.schema import SNAPSHOT_RECORD_SCHEMA
 from wardline.session import prepare
 from wardline.sources import catalog, tables
-from wardline.streaming import distinct, runner
+from wardline.streaming import current, distinct, runner
 
 FILES, ROWS_PER_FILE = 3, 900
 
@@ -84,3 +84,9 @@ def test_a_large_serving_table_is_ranked_in_small_shares_before_its_newest_week(
 def test_the_facts_of_a_star_schema_are_ranked_in_small_shares(one_core, data_dir, ranked, table):
     facts = star.publish_star_schema(tables.raw_admissions(one_core, data_dir), f"{table}_facts", f"{table}_counties")
     assert ranked == [ROWS_PER_FILE] and facts.count() == FILES * ROWS_PER_FILE
+
+
+def test_a_batch_of_current_records_is_ranked_in_small_shares(one_core, data_dir, ranked, tmp_path):
+    follow(one_core, data_dir, current.maintain_current_records, tmp_path)
+    assert ranked[0] == ROWS_PER_FILE
+    assert current.read_current_records(one_core, str(tmp_path / "store")).count() == FILES * ROWS_PER_FILE
