@@ -90,3 +90,8 @@ def test_a_batch_of_current_records_is_ranked_in_small_shares(one_core, data_dir
     follow(one_core, data_dir, current.maintain_current_records, tmp_path)
     assert ranked[0] == ROWS_PER_FILE
     assert current.read_current_records(one_core, str(tmp_path / "store")).count() == FILES * ROWS_PER_FILE
+
+
+def test_a_batch_is_ranked_in_small_shares_before_its_alerts(one_core, data_dir, ranked, tmp_path):
+    follow(one_core, data_dir, current.maintain_level_alerts, tmp_path)
+    assert ranked[0] == ROWS_PER_FILE and current.read_alerts(one_core, str(tmp_path / "store")).isEmpty()
