@@ -95,3 +95,10 @@ def test_a_batch_of_current_records_is_ranked_in_small_shares(one_core, data_dir
 def test_a_batch_is_ranked_in_small_shares_before_its_alerts(one_core, data_dir, ranked, tmp_path):
     follow(one_core, data_dir, current.maintain_level_alerts, tmp_path)
     assert ranked[0] == ROWS_PER_FILE and current.read_alerts(one_core, str(tmp_path / "store")).isEmpty()
+
+
+def test_the_snapshots_of_a_merge_are_ranked_in_small_shares(one_core, data_dir, ranked, table):
+    catalog.publish(cleaning.conform(raw(one_core, [record("old", 0)])), table)
+    merged = loading.upsert(tables.raw_admissions(one_core, data_dir), table)
+    assert ranked == [1, ROWS_PER_FILE]
+    assert dict(merged.groupBy("outcome").count().collect()) == {"kept": 1, "inserted": FILES * ROWS_PER_FILE}
