@@ -80,16 +80,18 @@ class Trie:
         """For each way to pick a subsequence: its extent, its gaps, and its edge from the first `starts` places."""
         symbols = np.zeros(starts + self.kernel.span, np.intp)
         symbols[: len(text)] = self.symbols.take(text[: len(symbols)], mode="clip")
-
-        def extend(states: np.ndarray, length: int, gaps: int) -> Iterator[tuple[int, int, np.ndarray]]:
-            for total in self.kernel.gaps(length)[gaps:]:
-                edges = states + symbols[length + total - 1 :][:starts]
-                if length in self.kernel.lengths:
-                    yield length + total, total, edges
-                if length < max(self.kernel.lengths):
-                    yield from extend(self.table.take(edges), length + 1, total)
-
-        return extend(self.table.take(self.root + symbols[:starts]), 2, 0)
+        return self._extend(symbols, self.table.take(self.root + symbols[:starts]), 2, 0)
+
+    def _extend(
+        self, symbols: np.ndarray, states: np.ndarray, length: int, gaps: int
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        # As a nested function this would refer to itself, and keep the trie and the text until a garbage collection.
+        for total in self.kernel.gaps(length)[gaps:]:
+            edges = states + symbols[length + total - 1 :][: len(states)]
+            if length in self.kernel.lengths:
+                yield length + total, total, edges
+            if length < max(self.kernel.lengths):
+                yield from self._extend(symbols, self.table.take(edges), length + 1, total)
 
 
 class SpanSums:
