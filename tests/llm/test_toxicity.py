@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from itertools import combinations
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +124,23 @@ def test_without_two_classes_the_score_is_constant(texts, labels, toxic):
 @pytest.mark.parametrize("texts", [["a", "b"], ["same words", "same words"], ["x", "some clean words"]])
 def test_labels_that_teach_nothing_still_give_scores(texts):
     assert all(0 <= score <= 1 for score in scores_of(toxicity.fit(texts, [True, False]), ["", *texts]))
+
+
+def megabytes_kept_by_a_fit() -> float:
+    def held() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    chance, toxic = random.Random(3), [number % 2 == 1 for number in range(2000)]
+    words = [chance.randbytes(3).hex() for _ in range(5000)]
+    texts = [" ".join([*chance.choices(words, k=400), "nincompoop" if label else "today"]) for label in toxic]
+    training = toxicity.Training(landmarks=32, fits=1, hard_spans=50)
+    toxicity.fit(texts[:20], toxic[:20], training)
+    before, model = held(), toxicity.fit(texts, toxic, training)
+    kept = held() - before
+    assert (scores_of(model, texts[:2]) >= 0.5).tolist() == toxic[:2]
+    return kept
+
+
+def test_a_fit_gives_its_memory_back():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        assert fresh.submit(megabytes_kept_by_a_fit).result() < 3

@@ -1,5 +1,7 @@
 """What the operators share inside a task: Arrow batches as NumPy arrays, and packed rows for shuffles."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -27,6 +29,13 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = CHUN
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow's allocator keeps it for reuse, and so does glibc's for NumPy."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of successive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

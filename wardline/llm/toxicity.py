@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import corpus
-from wardline.llm.batches import chunk_bounds, run_starts
+from wardline.llm.batches import chunk_bounds, release_memory, run_starts
 from wardline.llm.plain_text import HYPHEN, PlainTexts, Simplifier
 from wardline.llm.string_kernel import PADDING, Kernel, Landmarks, SpanSums
 
@@ -73,7 +73,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(scorer.scores(texts)) for texts in batches)
+            yield from (pa.array(scorer.scores(texts)) for texts in batches)
+            release_memory()
 
         return toxicity(F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")))
 
@@ -156,6 +157,8 @@ def _suspects(plain: PlainTexts, toxic: np.ndarray, training: Training) -> dict[
         better = np.flatnonzero((evidence > 0.95 * strongest[: len(stops)]) & toxic[owners[: len(stops)]])
         better = better[plain.owners(stops[better]) == owners[better]]
         strongest[better], ends[better] = evidence[better], stops[better]
+        del evidence
+        release_memory()
     best = np.zeros(len(toxic), np.float32)
     np.maximum.at(best, owners, strongest)
     enough, places, explaining = min(np.log(len(starts)), np.median(best[toxic])), defaultdict(list), set()
@@ -264,28 +267,36 @@ def _threshold(margins: np.ndarray, toxic: np.ndarray, toxic_share: float) -> fl
     return float(thresholds[errors.argmin()])
 
 
-def fit(
-    texts: list[str], toxic: list[bool], training: Training = Training(), toxic_share: float | None = None
-) -> ToxicityModel:
-    """Fit the machine to labelled texts in memory. If no phrase tells the classes apart, the score is constant.
-
-    Up to half of the landmarks are the suspect phrases and their fragments, and the rest hard clean spans.
-    Give `toxic_share` if the texts were sampled by class.
-    """
-    texts, toxic = pa.array(texts, pa.string()), np.array(toxic, bool)
+def _fit(texts: pa.Array, toxic: np.ndarray, training: Training, toxic_share: float | None) -> ToxicityModel:
     kernel, simplify = training.kernel, Simplifier(training.kernel.span)
     if not (examples := _examples(simplify(texts), toxic, training)):
         return ToxicityModel(kernel, [], np.zeros(0), 1.0 if len(toxic) and toxic.all() else -1.0)
     (own, insults), clean, hard = examples, simplify(texts.filter(~toxic)), {}
     model = ToxicityModel(kernel, own, np.ones(len(own)) / len(own), -1.0)
     for _ in range(training.fits):
+        release_memory()
         for rank, span in enumerate(_hard_spans(clean, model, training.hard_spans)):
             hard[span] = min(rank, hard.get(span, rank))
         landmarks = list(dict.fromkeys([*own, *sorted(hard, key=hard.get)]))[: training.landmarks]
+        release_memory()
         model = _fit_spans(insults, list(hard), landmarks, training)
     return replace(model, threshold=_threshold(Scorer(model).margins(texts), toxic, toxic_share or toxic.mean()))
 
 
+def fit(
+    texts: list[str] | pa.Array, toxic: list[bool], training: Training = Training(), toxic_share: float | None = None
+) -> ToxicityModel:
+    """Fit the machine to labelled texts in memory. If no phrase tells the classes apart, the score is constant.
+
+    Up to half of the landmarks are the suspect phrases and their fragments, and the rest hard clean spans.
+    Give `toxic_share` if the texts were sampled by class. The fit needs many times the room of its texts, and
+    gives that back, so that the jobs which follow in the same process do not carry it.
+    """
+    model = _fit(pa.array(texts, pa.string()), np.array(toxic, bool), training, toxic_share)
+    release_memory()
+    return model
+
+
 def train(
     documents: DataFrame,
     labels: DataFrame,
@@ -311,7 +322,9 @@ def train(
     short = corpus.texts(documents).where(F.octet_length("text") <= max_example_bytes)
     sample = short.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text"))
     _, labelled, texts = sample.toArrow().sort_by("doc_id").columns
-    return fit(texts.to_pylist(), labelled.to_pylist(), training, toxic_share)
+    texts = texts.combine_chunks()
+    release_memory()
+    return fit(texts, labelled.to_pylist(), training, toxic_share)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
