@@ -1,13 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, words_of
-from wardline.llm import bloom_counts, language_model, mapped, routed_probes
+from wardline.llm import batches, bloom_counts, language_model, mapped, routed_probes
 
 
 def markov_text(chance: random.Random, length: int) -> str:
@@ -151,3 +154,22 @@ def test_empty_tables(spark, model):
     assert language_model.score(documents(spark, []), model).count() == 0
     untrained = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, [(1, "a b")]), untrained).collect() == [(1, 3, 0, 0, 0.0, 0.0, 1.0)]
+
+
+@pytest.mark.parametrize("size", [3, 1_000_000])
+def test_a_bucket_is_summed_exactly_in_less_room_than_its_keys_take(spark, monkeypatch, size):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda groups, function, schema: function)
+    add_up = language_model._count(documents(spark, [(1, "a b")]).select("text"), 3, 1)
+    keys, counts = batches.mix(np.arange(size, dtype=np.uint64)), np.ones(size, np.uint32)
+    repeated = keys[::100].copy()
+    rows = [(keys, counts), (repeated, 4 * counts[: len(repeated)])]
+    packed = [[batches.pack(values, np.array([0, len(values)])) for values in row] for row in rows]
+    bucket = pa.Table.from_batches([pa.record_batch(row, names=["keys", "counts"]) for row in packed])
+
+    tracemalloc.start()
+    try:
+        summed, peak = add_up(bucket), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert summed["key"].to_pylist() == np.sort(repeated).view(np.int64).tolist()
+    assert set(summed["count"].to_pylist()) == {5} and peak < max(keys.nbytes, 1 << 20)

@@ -33,6 +33,7 @@ from wardline.llm.batches import (
     pack,
     pack_buckets,
     ranges,
+    release_memory,
     run_starts,
     segment_sums,
     unpack,
@@ -46,6 +47,8 @@ _END = np.uint64(0x9E3779B97F4A7C15)
 # An n-gram's key is 40 bits for its history and 24 for its last word.
 _WORD_BITS = 24
 _BUCKET_BYTES = 12 << 20
+# A bucket is summed in ranges of keys that share so many leading bits.
+_RANGE_BITS = 4
 # Probing keeps some twenty numbers per token, but reads a key only once in a chunk.
 _PROBE_BYTES = 2 << 20
 # A word with more than this share of all tokens is broadcast with its exact count: 4 million words at most.
@@ -93,19 +96,34 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> It
         yield pa.record_batch(pack_buckets(bucket[order], keys=keys[order], counts=counts[order]))
 
 
+def _key_ranges(bucket: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A bucket's keys and counts, one range of keys after another. Only that range is ever copied."""
+    parts = []
+    for part in bucket.to_batches():
+        keys, counts = unpack(part["keys"], np.uint64)[0], unpack(part["counts"], np.uint32)[0]
+        parts.append((keys, counts, np.right_shift(keys, 64 - _RANGE_BITS, out=np.empty(len(keys), np.uint8))))
+    for number in range(1 << _RANGE_BITS):
+        picked = [(keys[at := np.flatnonzero(numbers == number)], counts[at]) for keys, counts, numbers in parts]
+        yield tuple(map(np.concatenate, zip(*picked)))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray, discount: int) -> pa.Table:
+    order = np.argsort(keys)
+    starts = run_starts(keys := keys[order])
+    counts = segment_sums(counts[order], np.append(starts, len(keys)))
+    keys, counts = keys[starts[counts > discount]], counts[counts > discount]
+    columns = {"key": keys, "count": counts, "stored": LADDER[nearest_level(counts - discount)]}
+    columns |= {"history": keys >> _WORD_BITS, "as_history": _history(keys)}
+    return pa.table({name: values.view(np.int64) for name, values in columns.items()})
+
+
 def _count(texts: DataFrame, n: int, buckets: int) -> DataFrame:
     """The n-grams whose count exceeds their discount. Chunks are counted first, so a frequent one is no hot key."""
-    discount = int(n > 1)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        order = np.argsort(keys := unpack(bucket["keys"], np.uint64)[0])
-        starts = run_starts(keys := keys[order])
-        counts = segment_sums(unpack(bucket["counts"], np.uint32)[0][order], np.append(starts, len(keys)))
-        keys, counts = keys[starts[counts > discount]], counts[counts > discount]
-        stored = LADDER[nearest_level(counts - discount)]
-        columns = {"key": keys, "count": counts, "stored": stored}
-        columns |= {"history": keys >> _WORD_BITS, "as_history": _history(keys)}
-        return pa.table({name: values.view(np.int64) for name, values in columns.items()})
+        # Sorting takes several times the room of the keys, and the worker may still hold that of its last task.
+        release_memory()
+        return pa.concat_tables([_summed(keys, counts, discount=int(n > 1)) for keys, counts in _key_ranges(bucket)])
 
     counted = texts.mapInArrow(partial(_count_chunks, n=n, buckets=buckets), "bucket long, keys binary, counts binary")
     return counted.groupBy("bucket").applyInArrow(add_up, _COUNTS)
@@ -233,8 +251,8 @@ class _Scorer:
         """Score the texts against a broadcast filter, without a shuffle."""
 
         def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Make room first: the worker may still hold the Arrow buffers of the counting tasks.
-            pa.default_memory_pool().release_unused()
+            # Make room first: the worker may still hold the buffers of the counting tasks.
+            release_memory()
             reader = Reader.of_broadcast(pieces, segments)
             for chunk in chunks(batches, "text", _PROBE_BYTES):
                 yield self._scores(chunk["doc_id"], *_tokens(chunk["text"]), reader.probe)
