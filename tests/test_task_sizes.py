@@ -13,8 +13,8 @@ from tests.builders import arrow_table, raw, record
 from wardline.operators import cleaning, ranking, records
 from wardline.plans import loading, star
 from wardline.schema import SNAPSHOT_RECORD_SCHEMA
-from wardline.session import prepare
-from wardline.sources import catalog, tables
+from wardline.session import prepare, small_tasks
+from wardline.sources import catalog, scratch, tables
 from wardline.streaming import current, distinct, runner
 
 FILES, ROWS_PER_FILE = 3, 900
@@ -53,6 +53,29 @@ def ranked(monkeypatch):
     return largest
 
 
+@pytest.fixture
+def coarse(one_core):
+    """A session whose own settings put all records into one task, both before and after a shuffle."""
+    one_core.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    one_core.conf.set("spark.sql.shuffle.partitions", "1")
+    one_core.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    return one_core
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """For each intermediate table, the most rows that one task wrote to it."""
+    largest, materialize = [], scratch.materialize
+
+    def materialize_and_note(*arguments):
+        rows = materialize(*arguments)
+        largest.append(rows.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0])
+        return rows
+
+    monkeypatch.setattr(scratch, "materialize", materialize_and_note)
+    return largest
+
+
 def follow(session, data_dir, job, folder):
     stream = runner.record_stream(session, str(data_dir / "raw_admissions.parquet"))
     runner.catch_up(job(stream, str(folder / "store"), str(folder / "checkpoint")))
@@ -102,3 +125,30 @@ def test_the_snapshots_of_a_merge_are_ranked_in_small_shares(one_core, data_dir,
     merged = loading.upsert(tables.raw_admissions(one_core, data_dir), table)
     assert ranked == [1, ROWS_PER_FILE]
     assert dict(merged.groupBy("outcome").count().collect()) == {"kept": 1, "inserted": FILES * ROWS_PER_FILE}
+
+
+@pytest.mark.parametrize("merged_before", [False, True])
+def test_a_merge_keeps_its_tasks_small_under_coarse_settings(coarse, data_dir, ranked, written, table, merged_before):
+    catalog.publish(cleaning.conform(raw(coarse, [record("old", 0)])), table)
+    if merged_before:
+        loading.upsert(raw(coarse, [record("old", 0)]), table)
+    loading.upsert(tables.raw_admissions(coarse, data_dir), table)
+    assert ranked[-2:] == [1, ROWS_PER_FILE] and written[-1] < 2 * ROWS_PER_FILE
+    assert catalog.newest_week(coarse, table).count() == FILES * ROWS_PER_FILE + 1
+
+
+def test_the_session_gets_its_settings_back_after_a_failure(coarse, data_dir):
+    rows = tables.raw_admissions(coarse, data_dir)
+    before = coarse.conf.getAll
+    with pytest.raises(ConnectionError), small_tasks(rows):
+        assert coarse.conf.getAll != before
+        raise ConnectionError
+    assert coarse.conf.getAll == before
+
+
+def test_finer_settings_stay_and_an_input_of_unknown_size_adds_no_partitions(one_core):
+    one_core.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    one_core.conf.set("spark.sql.shuffle.partitions", "7")
+    with small_tasks(one_core.createDataFrame(one_core.sparkContext.parallelize([(1,)]), "id long")):
+        assert one_core.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+        assert one_core.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"

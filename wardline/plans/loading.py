@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wardline.functions import values
 from wardline.operators import cleaning, records
 from wardline.schema import ADMISSIONS, CLEANED_SCHEMA, DECLARED_SCHEMA, FIELDS
+from wardline.session import small_tasks
 from wardline.sources import catalog, datasets, scratch
 
 WEEKLY_SCHEMA = StructType([*CLEANED_SCHEMA, StructField("week", DateType())])
@@ -31,6 +32,11 @@ def load_declared(raw: DataFrame, table: str, quarantine_folder: str) -> DataFra
     return screened.drop("raw")
 
 
+def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    with small_tasks(stored, incoming):
+        return scratch.materialize(records.merge(stored, incoming), "merged")
+
+
 def upsert(incoming: DataFrame, table: str) -> DataFrame:
     """Merge raw snapshots into the serving table, and return its rows with `week` and `outcome`.
 
@@ -44,14 +50,14 @@ def upsert(incoming: DataFrame, table: str) -> DataFrame:
         stored = spark.table(table)
         if stored.dtypes != [(field.name, field.dataType.simpleString()) for field in DECLARED_SCHEMA]:
             stored = cleaning.conform(stored)
-        merged = scratch.materialize(records.merge(stored, incoming), "merged")
+        merged = _merge(stored, incoming)
         datasets.replace(merged.to(_MERGED_SCHEMA), store.folder, ["week"])
         catalog.serve_weekly_store(store, table)
         return merged
 
     store.recover()
     arriving = datasets.in_weeks(datasets.weeks_in(records.keyed(incoming)))
-    merged = scratch.materialize(records.merge(store.read().where(arriving).drop("week"), incoming), "merged")
+    merged = _merge(store.read().where(arriving).drop("week"), incoming)
     if changed := datasets.weeks_in(merged.where("outcome <> 'kept'")):
         store.replace_weeks(merged.where(datasets.in_weeks(changed)))
     catalog.register_weeks(spark, table)

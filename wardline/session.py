@@ -1,10 +1,14 @@
 """The Spark session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource
 
+_SPLIT_BYTES = 16 * 1024 * 1024
+
 
 def _tuning(spark: SparkSession) -> dict[str, str]:
     """Settings that suit this data. They apply only where the deployment has not chosen a value."""
@@ -14,7 +18,7 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         # The feed repeats itself, so its rows take some twenty times the room of their Parquet files, and a
         # task sorts all that it reads before it drops copies. The stock 128 MB would be gigabytes of rows.
-        "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(_SPLIT_BYTES),
         # A stream looks up each new file, by default with one task per file for up to 10,000.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 16)),
         # Converting 22 columns can generate a method too long for the JVM to compile; split it then.
@@ -37,6 +41,42 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _source_bytes(rows: DataFrame, unknown: int) -> int:
+    """The size of the sources that `rows` are read from, without those that Spark gives the size `unknown`."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return sum(size for size in sizes if size != unknown)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame, *more_rows: DataFrame) -> Iterator[None]:
+    """Make the actions in this block sort larger inputs in more tasks, not in larger ones.
+
+    A scan's splits are at most 16 MB, whatever size suits the session's other tables. A shuffle starts
+    with at least a partition per 16 MB of the given inputs, and adaptive execution merges those that
+    turn out small. The session gets its own settings back when the block ends.
+    """
+    spark = rows.sparkSession
+    current = spark._jsparkSession.sessionState().conf()
+    size = sum(_source_bytes(each, current.defaultSizeInBytes()) for each in (rows, *more_rows))
+    partitions = max(current.numShufflePartitions(), math.ceil(size / _SPLIT_BYTES))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(current.filesMaxPartitionBytes(), _SPLIT_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def register_source(spark: SparkSession, source: type[DataSource]) -> str:
     """Make a Python data source known to the session, and return its format name."""
     # Spark looks sources up in the active session, which a new thread does not have.
