@@ -152,3 +152,9 @@ def test_finer_settings_stay_and_an_input_of_unknown_size_adds_no_partitions(one
     with small_tasks(one_core.createDataFrame(one_core.sparkContext.parallelize([(1,)]), "id long")):
         assert one_core.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
         assert one_core.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
+
+
+def test_a_star_schema_keeps_its_tasks_small_under_coarse_settings(coarse, data_dir, ranked, written, table):
+    facts = star.publish_star_schema(tables.raw_admissions(coarse, data_dir), f"{table}_facts", f"{table}_counties")
+    assert ranked == [ROWS_PER_FILE] and written[0] < 2 * ROWS_PER_FILE
+    assert facts.count() == FILES * ROWS_PER_FILE

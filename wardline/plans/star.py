@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import records
 from wardline.schema import ADMISSIONS, FIELDS
+from wardline.session import small_tasks
 from wardline.sources import catalog, scratch
 
 ATTRIBUTES = ("state", "county", "county_population", "health_sa_number")
@@ -29,7 +30,8 @@ def publish_star_schema(raw: DataFrame, fact_table: str, county_table: str) -> D
 
     A version is valid from its first week up to, but not including, the first week of the next.
     """
-    versioned = scratch.materialize(versioned_records(raw), "versioned")
+    with small_tasks(raw):
+        versioned = scratch.materialize(versioned_records(raw), "versioned")
     valid_to = F.lead("week").over(Window.partitionBy("fips_code").orderBy("week"))
     versions = versioned.where("changes").select(
         "fips_code", "version", F.col("week").alias("valid_from"), valid_to.alias("valid_to"), *ATTRIBUTES
